@@ -24,7 +24,8 @@ def dominating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every vertex's value along its edges, and give each receiver the count, extremes and sum."""
     combine = {f"msg_{name}": F.expr(f"{name}(msg)") for name in ("count", "min", "max", "sum")}
-    return messaging.aggregate_messages(inputs.valued_network(spark, data_dir), F.col("src.value"), combine)
+    graph = inputs.valued_network(spark, data_dir)
+    return messaging.aggregate_messages(graph, F.col("src.value"), combine, reads_dst=False)
 
 
 def update_vertices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def propagate(spark: SparkSession, data_dir: str, max_steps: int = 8) -> DataFra
     """Level values by custom rules: a vertex gains half its largest gap to a higher vertex that points at it."""
     graph = inputs.valued_network(spark, data_dir)
     return messaging.propagate(
-        graph.with_vertices(graph.vertices.selectExpr("id", "bigint(value) AS value", "0L AS last_round")),
+        graph.bare().with_vertices(graph.vertices.selectExpr("id", "bigint(value) AS value", "0L AS last_round")),
         send=F.expr("CASE WHEN src.value - dst.value >= 2 THEN (src.value - dst.value) div 2 END"),
         combine=F.max("msg"),
         update={"value": F.expr("value + msg"), "last_round": F.col("step")},

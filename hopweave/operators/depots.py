@@ -3,27 +3,47 @@
 ``depots`` has one row per ``id``. A depot reaches itself at cost 0 even if it has no edges.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.edges import reverse_edges
 from hopweave.operators.relaxation import Relaxation
-from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, predecessors, zero_cost
+from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, zero_cost
 from hopweave.plans.adjacency import OWN, Adjacency
 from hopweave.plans.joins import lookup
+from hopweave.plans.ordering import distinct_pages
 from hopweave.plans.scratch import materialize
 
+DEPOTS_PER_RUN = 12
+
 
 def depot_costs(edges: DataFrame, depots: DataFrame) -> DataFrame:
     """``(depot_id, id, cost)``: the least cost from each depot to each id that it reaches."""
+    found = [depots.select(F.expr("id AS depot_id"), zero_cost(edges).alias("cost"), "id").limit(0)]
     with cheapest_edges(edges) as adjacency:
-        return _search(adjacency, edges, depots).values.selectExpr("depot_id", "id", "value AS cost")
+        for page, values in _searches(adjacency, depots, zero_cost(edges)):
+            costs = F.map_from_arrays(F.lit(page), F.array(*(f"value_{slot}" for slot in range(len(page)))))
+            found.append(values.select(F.explode(costs), "id"))
+    return reduce(DataFrame.union, found).where("cost IS NOT NULL").select("depot_id", "id", "cost")
 
 
-def depot_trees(edges: DataFrame, depots: DataFrame) -> DataFrame:
-    """``(id, depot_id, cost, hops, pred)``: the tree of best routes of each depot."""
+def best_legs(edges: DataFrame, depots: DataFrame) -> DataFrame:
+    """``(depot_id, src, dst)`` for each edge on a best route from a depot: a cheapest one with the fewest edges."""
+    found = [depots.selectExpr("id AS depot_id", "id AS src", "id AS dst").limit(0)]
     with cheapest_edges(edges) as adjacency:
-        return predecessors(_search(adjacency, edges, depots))
+        for page, values in _searches(adjacency, depots, zero_cost(edges), count_hops=True):
+            ends = lookup(adjacency.follow(values), values.selectExpr("id AS dst", "struct(*) AS goal"), "dst")
+            users = [
+                F.when(F.expr(f"value_{slot} + weight = goal.value_{slot} AND hops_{slot} + 1 = goal.hops_{slot}"), depot)
+                for slot, depot in enumerate(page)
+            ]
+            legs = ends.select(F.explode(F.array(*users)).alias("depot_id"), F.expr("id AS src"), "dst")
+            found.append(materialize(legs.where("depot_id IS NOT NULL")))
+    return reduce(DataFrame.union, found)
 
 
 def nearest_depot(edges: DataFrame, depots: DataFrame) -> DataFrame:
@@ -68,40 +88,39 @@ def depot_betweenness(edges: DataFrame, depots: DataFrame) -> DataFrame:
     Best routes are the cheapest with the fewest edges. As in Brandes' algorithm, they are counted
     forwards from the depot, and each target's one unit of credit is then passed back along them.
     """
-    with cheapest_edges(edges) as adjacency:
-        found = _search(adjacency, edges, depots).values
-        offers = adjacency.follow(found).selectExpr(
-            "depot_id", "id AS src", "dst", f"{ADD_WEIGHT} AS value", "hops + 1 AS hops"
-        )
-        best_legs = lookup(offers, found.withColumnRenamed("id", "dst"), ["depot_id", "dst", "value", "hops"])
-        best_legs = materialize(best_legs.select("depot_id", "src", "dst"))
-
-    routes = push_amounts(best_legs, depots.selectExpr("id AS depot_id", "id", "1D AS amount"))
-    routes = routes.where("id <> depot_id").withColumnRenamed("received", "routes")
-    credit = push_amounts(reverse_edges(best_legs), routes.selectExpr("depot_id", "id", "1 / routes AS amount"))
-    return (
-        routes.join(credit.where("received > 0"), ["depot_id", "id"])
-        .groupBy("id")
-        .agg(F.expr("sum(routes * received) AS betweenness"))
-    )
+    legs = best_legs(edges, depots)
+    routes = push_amounts(legs, depots.selectExpr("id AS depot_id", "id", "1D AS amount")).toDF("depot_id", "id", "routes")
+    credit = push_amounts(reverse_edges(legs), routes.selectExpr("depot_id", "id", "1 / routes AS amount"))
+    return routes.join(credit, ["depot_id", "id"]).groupBy("id").agg(F.expr("sum(routes * received) AS betweenness"))
 
 
 def push_amounts(legs: DataFrame, amounts: DataFrame) -> DataFrame:
     """Send ``amounts(depot_id, id, amount)`` down every path of each depot's acyclic ``legs(depot_id, src, dst)``.
 
-    Returns ``(depot_id, id, received)``, the total that arrives at each vertex.
+    Returns ``(depot_id, id, received)`` with the total for each vertex at which anything arrives. At
+    each checkpoint the totals so far are set aside, and only the amounts still under way go on.
     """
-    arriving = f"coalesce(sum(if({OWN}, NULL, amount)), 0)"
-    totals = [F.expr(f"{arriving} AS amount"), F.expr(f"sum(if({OWN}, received, amount)) AS received")]
-    state = amounts.selectExpr("id", "depot_id", "amount", "amount * 0 AS received")
+    totals = [F.expr(f"sum(if({OWN}, NULL, amount)) AS amount"), F.expr(f"sum(if({OWN}, received, amount)) AS received")]
+    arrivals = []
     with Adjacency(legs, ["depot_id"]) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
-            return adjacency.deliver(state, sends="amount <> 0").agg(*totals)
-
-        return adjacency.settle(state, step, "amount <> 0").select("depot_id", "id", "received")
-
-
-def _search(adjacency: Adjacency, edges: DataFrame, depots: DataFrame) -> Relaxation:
-    seeds = depots.select("id", F.expr("id AS depot_id"), zero_cost(edges).alias("value"))
-    return Relaxation(adjacency, seeds, ADD_WEIGHT, by=["depot_id"]).settle()
+            return adjacency.deliver(state, sends="amount IS NOT NULL").agg(*totals)
+
+        while True:
+            state = amounts.selectExpr("id", "depot_id", "amount", "nullif(amount, amount) AS received")
+            state, measured = adjacency.advance(state, step, STEPS_PER_CHECKPOINT, moving=F.count("amount"))
+            arrivals.append(state.where("received IS NOT NULL"))
+            if not measured["moving"]:
+                break
+            amounts = state.where("amount IS NOT NULL")
+    return reduce(DataFrame.union, arrivals).groupBy("depot_id", "id").agg(F.expr("sum(received) AS received"))
+
+
+def _searches(
+    adjacency: Adjacency, depots: DataFrame, zero: Column, count_hops: bool = False
+) -> Iterator[tuple[list[Any], DataFrame]]:
+    """Pages of depots, each with a table that has their costs side by side, so that one message carries them all."""
+    for page in distinct_pages(depots, "id", DEPOTS_PER_RUN):
+        seeds = [F.when(F.col("id") == depot, zero).alias(f"value_{slot}") for slot, depot in enumerate(page)]
+        yield page, Relaxation(adjacency, depots.select("id", *seeds), ADD_WEIGHT, count_hops=count_hops).settle().values

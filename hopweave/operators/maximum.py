@@ -25,7 +25,7 @@ def propagate_max(graph: Graph, column: str = "value") -> DataFrame:
     with Adjacency(graph.bare().resolved().edges) as adjacency:
         seeds = graph.vertices.select("id", F.col(column).alias("value"))
         spread = Relaxation(adjacency, seeds, best="max").settle()
-    return graph.vertices.select("id").join(spread.values.drop("hops"), "id", "left")
+    return graph.vertices.select("id").join(spread.values, "id", "left")
 
 
 def max_value_origin(graph: Graph, column: str = "value") -> DataFrame:

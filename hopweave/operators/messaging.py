@@ -8,29 +8,38 @@ The rules are column expressions, so they run inside Spark's generated code:
 """
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.graph import Graph
 from hopweave.plans.joins import lookup
-from hopweave.plans.scratch import save
+from hopweave.plans.partitioning import fixed_partitioning
+from hopweave.plans.scratch import checkpoint, materialize
+from hopweave.plans.triplets import TripletView
+
+# A checkpoint inherits Catalyst's size estimate, which a superstep's joins raise to the third power.
+# A saved table starts again from its true size, before the arithmetic on that number takes noticeable time.
+STEPS_PER_SAVE = 8
 
 
 def triplets(graph: Graph) -> DataFrame:
     """One row per edge between two vertices, as the structs ``src``, ``edge`` and ``dst``."""
-    return _triplets(graph.vertices, graph.edges, graph.vertices)
+    return _with_ends(graph, ["src", "dst"]).select("src", "edge", "dst")
+
 
+def send_messages(graph: Graph, send: Column, reads_dst: bool = True) -> DataFrame:
+    """``(src, dst, msg)`` for every edge on which ``send`` is not null.
 
-def send_messages(graph: Graph, send: Column) -> DataFrame:
-    """``(src, dst, msg)`` for every edge on which ``send`` is not null."""
-    return _messages(triplets(graph), send)
+    Saying that ``send`` does not read ``dst`` saves a join.
+    """
+    return _messages(_with_ends(graph, ["src"] if graph.complete and not reads_dst else ["src", "dst"]), send)
 
 
-def aggregate_messages(graph: Graph, send: Column, combine: Mapping[str, Column]) -> DataFrame:
+def aggregate_messages(graph: Graph, send: Column, combine: Mapping[str, Column], reads_dst: bool = True) -> DataFrame:
     """One row per ``id`` that receives a message, with a column for each aggregate in ``combine``."""
-    return _combine(send_messages(graph, send).withColumnRenamed("dst", "id"), combine)
+    return _combine(send_messages(graph, send, reads_dst).withColumnRenamed("dst", "id"), combine)
 
 
 def update_vertices(
@@ -66,32 +75,35 @@ def propagate(
     from 1, as ``step``. The run ends when nothing is sent, or after ``max_steps``. If ``initial`` is
     given, all vertices first receive it as the message of step 0.
     """
-    columns = graph.vertices.columns
     vertices = graph.vertices
     if initial is not None:
-        vertices = vertices.withColumns({"msg": initial, "step": F.lit(0)}).withColumns(dict(update)).select(*columns)
-    state = save(vertices.withColumn("_received", F.lit(True)))
-    for step in itertools.islice(itertools.count(1), max_steps):
-        vertices = state.frame.select(*columns)
-        senders = state.frame.where("_received").select(*columns)
-        messages = _messages(_triplets(senders, graph.edges, vertices), send).withColumnRenamed("dst", "id")
-        inbox = _combine(messages, {"msg": combine, "step": F.lit(step)})
-        previous, state = state, save(_apply_update(vertices, inbox, update), receivers=F.count_if("_received"))
-        previous.discard()
-        if not state.metrics["receivers"]:
-            break
-    return state.frame.select(*columns)
-
-
-def _triplets(sources: DataFrame, edges: DataFrame, destinations: DataFrame) -> DataFrame:
-    rows = edges.selectExpr("src AS src_id", "dst AS dst_id", "struct(*) AS edge")
-    rows = lookup(rows, sources.selectExpr("id AS src_id", "struct(*) AS src"), "src_id")
-    rows = lookup(rows, destinations.selectExpr("id AS dst_id", "struct(*) AS dst"), "dst_id")
-    return rows.select("src", "edge", "dst")
+        greeted = vertices.withColumns({"msg": initial, "step": F.lit(0)})
+        vertices = greeted.withColumns(dict(update)).select(*vertices.columns)
+    state = materialize(vertices.withColumn("_received", F.lit(True)))
+
+    with TripletView(graph.edges) as view, fixed_partitioning(state.sparkSession, view.partitions):
+        for step in itertools.islice(itertools.count(1), max_steps):
+            if step > 1 and step % STEPS_PER_SAVE == 1:
+                state = materialize(state)
+            vertices = state.drop("_received")
+            messages = _messages(view.between(state.where("_received").drop("_received"), vertices), send)
+            inbox = _combine(messages.withColumnRenamed("dst", "id"), {"msg": combine, "step": F.lit(step)})
+            state, measured = checkpoint(_apply_update(vertices, inbox, update), receivers=F.count_if("_received"))
+            if not measured["receivers"]:
+                break
+    return state.drop("_received")
+
+
+def _with_ends(graph: Graph, ends: Sequence[str]) -> DataFrame:
+    rows = graph.edges.selectExpr("src AS src_id", "dst AS dst_id", "struct(*) AS edge")
+    for end in ends:
+        rows = lookup(rows, graph.vertices.selectExpr(f"id AS {end}_id", f"struct(*) AS {end}"), f"{end}_id")
+    return rows
 
 
 def _messages(triplet_rows: DataFrame, send: Column) -> DataFrame:
-    return triplet_rows.select("edge.src", "edge.dst", send.alias("msg")).where("msg IS NOT NULL")
+    messages = triplet_rows.select(F.expr("src_id AS src"), F.expr("dst_id AS dst"), send.alias("msg"))
+    return messages.where("msg IS NOT NULL")
 
 
 def _combine(messages: DataFrame, combine: Mapping[str, Column]) -> DataFrame:

@@ -3,6 +3,7 @@
 Largest values, cheapest costs, widest routes and component labels are all this one loop.
 """
 
+import re
 from collections.abc import Sequence
 from typing import Literal, Self
 
@@ -15,14 +16,16 @@ from hopweave.plans.adjacency import OWN, STEPS_PER_CHECKPOINT, Adjacency, own
 class Relaxation:
     """A run in which every vertex keeps the ``best`` value it has been offered.
 
-    ``seeds`` has one row ``(id, value)`` per starting vertex, layer and value of ``by``; each ``by``
-    is a search of its own over the same edges. A seed whose optional ``active`` column is false has
-    made its offers before. ``offer`` is a SQL expression over the sender's ``value`` and the edge's
-    attributes, in which null offers nothing. Only vertices that have just improved make offers, and
-    vertices without a value have no row.
+    ``seeds`` has one row ``(id, value)`` per starting vertex. A seed whose optional ``active`` column
+    is false has made its offers before. ``offer`` is a SQL expression over the sender's ``value`` and
+    the edge's attributes, in which null offers nothing. Only vertices that have just improved make
+    offers, and vertices without a value have no row.
 
-    ``hops`` is the superstep in which a vertex last improved. That is the fewest edges over which its
-    value can arrive.
+    Several searches can share the supersteps. If they reach much the same vertices, give each a column
+    ``value_0``, ``value_1``, ...; otherwise give each its own rows, told apart by the columns ``by``.
+
+    With ``count_hops``, each value comes with ``hops`` (or ``hops_0``, ...), the superstep in which it
+    last improved. That is the fewest edges over which it can arrive.
     """
 
     def __init__(
@@ -32,28 +35,39 @@ class Relaxation:
         offer: str = "value",
         best: Literal["min", "max"] = "min",
         by: Sequence[str] = (),
+        count_hops: bool = False,
     ):
         self.adjacency = adjacency
-        self.by = list(by)
         self.keys = ["id", *adjacency.layers, *by]
-        active = "active" if "active" in seeds.columns else "true AS active"
-        self.state = seeds.where("value IS NOT NULL").selectExpr(*self.keys, "value", "0L AS hops", active)
         self.steps = 0
         self.reached = 0
         self.settled = False
+        self._by = by
+
+        values = [name for name in seeds.columns if re.fullmatch(r"value(_\d+)?", name)]
+        # Per column of the state: its expression over the seeds, and its aggregate in a superstep.
+        columns = {"clock": ("0L", "max(clock) + 1")} if count_hops else {}
+        improvements = []
+        for name in values:
+            offered = re.sub(r"\bvalue\b", name, offer)
+            kept = f"{best}(if({OWN}, {name}, {offered}))"
+            improved = f"NOT ({kept} <=> {own(name)})"
+            columns[name] = (name, kept)
+            improvements.append(improved)
+            if count_hops:
+                hops = name.replace("value", "hops")
+                columns[hops] = ("0L", f"if({improved}, max(clock) + 1, {own(hops)})")
+        columns["active"] = ("active" if "active" in seeds.columns else "true", " OR ".join(improvements))
 
-        value = f"{best}(if({OWN}, value, {offer}))"
-        improved = f"NOT ({value} <=> {own('value')})"
-        self._aggregates = [
-            F.expr(f"{value} AS value"),
-            F.expr(f"if({improved}, max(hops) + 1, {own('hops')}) AS hops"),
-            F.expr(f"{improved} AS active"),
-        ]
+        self._has_value = " OR ".join(f"{name} IS NOT NULL" for name in values)
+        self._aggregates = [F.expr(f"{aggregate} AS {name}") for name, (_, aggregate) in columns.items()]
+        starts = [f"{start} AS {name}" for name, (start, _) in columns.items()]
+        self.state = seeds.where(self._has_value).selectExpr(*self.keys, *starts)
 
     @property
     def values(self) -> DataFrame:
-        """The keys with their current ``value`` and ``hops``."""
-        return self.state.drop("active")
+        """The keys with their current values and, if counted, hops."""
+        return self.state.drop("active", "clock")
 
     def advance(self, steps: int = STEPS_PER_CHECKPOINT) -> Self:
         """Run some supersteps."""
@@ -70,5 +84,4 @@ class Relaxation:
         return self
 
     def _step(self, state: DataFrame) -> DataFrame:
-        offers = self.adjacency.deliver(state, self.by, sends="active")
-        return offers.agg(*self._aggregates).where("value IS NOT NULL")
+        return self.adjacency.deliver(state, self._by, sends="active").agg(*self._aggregates).where(self._has_value)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.operators.depots import depot_costs, depot_trees, push_amounts
+from hopweave.operators.depots import best_legs, depot_costs, push_amounts
 from hopweave.operators.edges import reverse_edges
 from hopweave.operators.shortest import zero_cost
 from hopweave.plans.joins import lookup, meeting_points
@@ -25,14 +25,16 @@ def edge_loads(edges: DataFrame, depots: DataFrame, requests: DataFrame) -> Data
 
     Requests are counted per destination, and the counts then climb the depot's tree together.
     """
-    trees = depot_trees(edges, depots).where("pred IS NOT NULL")
+    stop = ["depot_id", "id"]
+    trees = best_legs(edges, depots).groupBy("depot_id", F.expr("dst AS id")).agg(F.expr("min(src) AS pred"))
+    trees = materialize(trees)
     demand = requests.groupBy(F.expr("src AS depot_id"), F.expr("dst AS id")).agg(F.expr("count(1) AS amount"))
-    stops = materialize(trees.join(demand, ["depot_id", "id"], "left").select("depot_id", "id", "pred", "amount"))
-    passing = push_amounts(stops.selectExpr("depot_id", "id AS src", "pred AS dst"), stops.where("amount > 0"))
+    ending = demand.join(trees, stop, "left_semi")
+    passing = push_amounts(trees.selectExpr("depot_id", "id AS src", "pred AS dst"), ending)
     return (
-        stops.join(passing, ["depot_id", "id"])
+        trees.join(ending.union(passing), stop)
         .groupBy(F.expr("pred AS src"), F.expr("id AS dst"))
-        .agg(F.expr("sum(received + coalesce(amount, 0)) AS request_count"))
+        .agg(F.expr("sum(amount) AS request_count"))
     )
 
 

@@ -20,8 +20,8 @@ from hopweave.plans.scratch import materialize
 def routing_table(edges: DataFrame, source: Any) -> DataFrame:
     """``(id, cost, pred)`` for the ids that ``source`` reaches. All weights must be zero or more."""
     with cheapest_edges(edges) as adjacency:
-        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT).settle()
-        return predecessors(search).select("id", "cost", "pred")
+        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT, count_hops=True).settle()
+        return predecessors(adjacency, search.values).select("id", "cost", "pred")
 
 
 def refresh_routing_table(stored: DataFrame, edges: DataFrame, source: Any) -> DataFrame:
@@ -37,8 +37,9 @@ def refresh_routing_table(stored: DataFrame, edges: DataFrame, source: Any) -> D
     standing = materialize(stored.join(chains.where(F.col("root_id") == source), "id", "left_semi"))
 
     with cheapest_edges(edges) as adjacency:
-        search = Relaxation(adjacency, standing.selectExpr("id", "cost AS value"), ADD_WEIGHT).settle()
-        found = predecessors(search)
+        seeds = standing.selectExpr("id", "cost AS value")
+        search = Relaxation(adjacency, seeds, ADD_WEIGHT, count_hops=True).settle()
+        found = predecessors(adjacency, search.values)
     kept = standing.selectExpr("id", "pred AS kept_pred")
     return found.join(kept, "id", "left").selectExpr("id", "cost", "coalesce(pred, kept_pred) AS pred")
 
@@ -69,7 +70,7 @@ def negative_cycles(edges: DataFrame) -> DataFrame:
     proven = [suspects.select("component_id").limit(0)]
     with cheapest_edges(lookup(inside, suspects.select("component_id"), "component_id"), ["component_id"]) as adjacency:
         # A negative cycle has a start from which the running total stays below 0, so no other offer matters.
-        search = Relaxation(adjacency, seeds, f"if({ADD_WEIGHT} < 0, {ADD_WEIGHT}, NULL)")
+        search = Relaxation(adjacency, seeds, f"if({ADD_WEIGHT} < 0, {ADD_WEIGHT}, NULL)", count_hops=True)
         next_check = 2 * STEPS_PER_CHECKPOINT
         while not search.advance().settled:
             if search.steps >= next_check:

@@ -21,13 +21,6 @@ def start_at(edges: DataFrame, source: Any) -> DataFrame:
     return edges.sparkSession.range(1, numPartitions=1).select(vertex.alias("id"), zero_cost(edges).alias("value"))
 
 
-def reached_costs(edges: DataFrame, source: Any) -> DataFrame:
-    """``(id, cost)`` for the ids that ``source`` reaches."""
-    with cheapest_edges(edges) as adjacency:
-        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT).settle()
-    return search.values.selectExpr("id", "value AS cost")
-
-
 def round_trip_costs(graph: Graph, source: Any) -> DataFrame:
     """``(id, out_cost, back_cost)``: the least costs from ``source`` to each vertex and back, or null.
 
@@ -48,7 +41,7 @@ def hop_limited_costs(edges: DataFrame, source: Any, max_hops: int) -> DataFrame
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, not {max_hops}")
     with cheapest_edges(edges) as adjacency:
-        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT)
+        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT, count_hops=True)
         improvements = [search.advance(1).state.where("active") for _ in range(max_hops)]
     return reduce(DataFrame.union, improvements).selectExpr("id", "hops", "value AS cost")
 

@@ -15,7 +15,7 @@ from hopweave.errors import NegativeCycleError
 from hopweave.graph import Graph, require_columns
 from hopweave.operators.paths import find_roots, trace_paths
 from hopweave.operators.relaxation import Relaxation
-from hopweave.plans.adjacency import Adjacency
+from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.joins import lookup
 
 # Supersteps before a search that has not settled is first examined for a negative cycle.
@@ -82,23 +82,24 @@ def shortest_paths(graph: Graph, source: Any, stop: str = "id") -> DataFrame:
     return graph.vertices.join(tree.select("id", "cost").join(paths, "id"), "id", "left")
 
 
-def predecessors(search: Relaxation) -> DataFrame:
-    """The keys of a cost search with ``cost``, ``hops`` and ``pred``, the neighbour with the best offer.
+def predecessors(adjacency: Adjacency, found: DataFrame) -> DataFrame:
+    """Turn the ``value`` and ``hops`` that a cost search has ``found`` into ``cost``, ``hops`` and ``pred``.
 
-    Choosing predecessors in one pass at the end keeps the supersteps to plain numbers.
+    The predecessor is the neighbour with the best offer. Choosing it in one pass at the end keeps the
+    supersteps to plain numbers.
     """
-    others = search.keys[1:]
+    by = [name for name in found.columns if name not in ("id", "value", "hops", *adjacency.layers)]
 
     def choose(state: DataFrame) -> DataFrame:
-        offers = search.adjacency.follow(state).selectExpr(
-            "dst AS id", *others, f"struct({ADD_WEIGHT} AS cost, hops, id AS sender) AS offer"
-        )
-        best = offers.groupBy(*search.keys).agg(F.expr("min(offer).sender AS sender"))
-        return state.join(best, search.keys, "left").selectExpr(
-            *search.keys, "value AS cost", "hops", "if(hops > 0, sender, NULL) AS pred"
-        )
+        best = f"min(if({OWN}, NULL, struct({ADD_WEIGHT} AS cost, hops, sender))).sender"
+        offers = adjacency.deliver(state.selectExpr("*", "id AS sender"), by)
+        return offers.agg(
+            F.expr(f"{own('value')} AS cost"),
+            F.expr(f"{own('hops')} AS hops"),
+            F.expr(f"if({own('hops')} > 0, {best}, NULL) AS pred"),
+        ).where("cost IS NOT NULL")
 
-    return search.adjacency.advance(search.values, choose, 1)[0]
+    return adjacency.advance(found, choose, 1)[0]
 
 
 def behind_negative_cycles(search: Relaxation) -> DataFrame:
@@ -107,16 +108,17 @@ def behind_negative_cycles(search: Relaxation) -> DataFrame:
     No predecessor offers more than the vertex's cost, and one that offers just that has fewer hops,
     so such a circle has negative weight. Costs that keep falling must sooner or later form one.
     """
-    return find_roots(predecessors(search), search.keys[1:]).where("root_id IS NULL").drop("root_id")
+    chains = find_roots(predecessors(search.adjacency, search.values), search.keys[1:])
+    return chains.where("root_id IS NULL").drop("root_id")
 
 
 def _reached_tree(graph: Graph, source: Any) -> DataFrame:
     with cheapest_edges(graph.resolved().edges) as adjacency:
-        return predecessors(_search(adjacency, source_seed(graph, source)))
+        return predecessors(adjacency, _search(adjacency, source_seed(graph, source)).values)
 
 
 def _search(adjacency: Adjacency, seed: DataFrame) -> Relaxation:
-    search = Relaxation(adjacency, seed, ADD_WEIGHT)
+    search = Relaxation(adjacency, seed, ADD_WEIGHT, count_hops=True)
     next_check = FIRST_CYCLE_CHECK
     while not search.advance().settled:
         if search.steps >= search.reached:

@@ -8,19 +8,16 @@ The edges stay cached where they are, and the aggregation combines messages befo
 so a vertex with very many incoming edges receives one row per task.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from hopweave.plans.partitioning import Lanes, fixed_partitioning
 from hopweave.plans.scratch import checkpoint
 
 STEPS_PER_CHECKPOINT = 5
-EDGES_PER_PARTITION = 500_000
 
 # True on the row in which a vertex meets its own state, as opposed to a neighbour's.
 OWN = "(dst IS NULL)"
@@ -37,23 +34,20 @@ class Adjacency:
     """The outgoing edges of every vertex, cached and partitioned by source. Use it in a ``with`` block.
 
     Parallel edges that agree on the ``kept`` columns become one, whose other attributes are the
-    aggregates given as ``merged``. A vertex with more edges than a partition's share is a hub: its
-    edges are dealt out over several lanes, and its state is copied to each. The columns ``layers``
-    tell separate graphs in one table apart; the state must have them too. ``edges`` is read twice and
-    must have no null ends.
+    aggregates given as ``merged``. The edges of a hub are salted over several partitions. The columns
+    ``layers`` tell separate graphs in one table apart; the state must have them too. ``edges`` is read
+    twice and must have no null ends.
     """
 
     def __init__(self, edges: DataFrame, layers: Sequence[str] = (), kept: Sequence[str] = (), **merged: Column):
         self.layers = list(layers)
+        self.lanes = Lanes(edges, "src")
         self._spark = edges.sparkSession
-        self.partitions, self.hubs = _measure(edges)
-        matched = {"id": "src"} | {layer: f"_edge_{layer}" for layer in layers}
-        if self.hubs:
-            matched["_lane"] = "_edge_lane"
-            self._lanes = F.explode(F.sequence(F.lit(0), self._lane_count("id") - 1))
-        self._edge_keys = list(matched.values())
-        self._match = " AND ".join(f"{left} = {right}" for left, right in matched.items())
-        with self._fixed_partitioning():
+        # The edge table's name for each column of the state that the two are joined on.
+        self._keys = {"id": "src"} | {layer: f"_edge_{layer}" for layer in layers}
+        self._lane_keys = self._keys | ({"_lane": "_edge_lane"} if self.lanes.hubs else {})
+        self._match = " AND ".join(f"{ours} = {theirs}" for ours, theirs in self._lane_keys.items())
+        with fixed_partitioning(self._spark, self.lanes.partitions):
             self._table = self._lay_out(edges, kept, merged).persist()
 
     def __enter__(self) -> Self:
@@ -65,13 +59,13 @@ class Adjacency:
     @property
     def sources(self) -> DataFrame:
         """One row per ``id`` with outgoing edges, with the ``merged`` aggregates over all of them."""
-        names = {"src": "id"} | {f"_edge_{layer}": layer for layer in self.layers}
+        names = {theirs: ours for ours, theirs in self._keys.items()}
         return self._table.where(OWN).drop("dst", "_edge_lane").withColumnsRenamed(names)
 
     def follow(self, senders: DataFrame) -> DataFrame:
         """One row per sender and outgoing edge, with the edge's ``dst`` and attributes added."""
         joined = self._on_lanes(senders).join(self._table.where(f"NOT {OWN}"), F.expr(self._match))
-        return joined.drop("_lane", *self._edge_keys)
+        return joined.drop("_lane", *self._lane_keys.values())
 
     def deliver(self, state: DataFrame, by: Sequence[str | Column] = (), sends: str = "true") -> GroupedData:
         """Hand each state row to its own vertex and, where ``sends`` holds, along its outgoing edges.
@@ -81,7 +75,7 @@ class Adjacency:
         """
         condition = F.expr(f"{self._match} AND ({OWN} OR {sends})")
         joined = self._on_lanes(state).join(self._table, condition, "left")
-        if self.hubs:
+        if self.lanes.hubs:
             joined = joined.where(f"_lane = 0 OR NOT {OWN}")
         return joined.groupBy(F.expr("coalesce(dst, id) AS id"), *self.layers, *by)
 
@@ -91,7 +85,7 @@ class Adjacency:
         Up to ``STEPS_PER_CHECKPOINT`` steps run as one Spark job that ends in a reliable checkpoint,
         so a lost executor costs at most those steps. ``step`` should read its input only once.
         """
-        with self._fixed_partitioning():
+        with fixed_partitioning(self._spark, self.lanes.partitions):
             for done in range(times):
                 if done and done % STEPS_PER_CHECKPOINT == 0:
                     state, _ = checkpoint(state)
@@ -107,75 +101,22 @@ class Adjacency:
 
     def _lay_out(self, edges: DataFrame, kept: Sequence[str], merged: Mapping[str, Column]) -> DataFrame:
         """Merge parallel edges and add to each source a row without ``dst``, which carries its own state."""
-        edges = edges.withColumnsRenamed({layer: f"_edge_{layer}" for layer in self.layers})
-        pair = [key for key in self._edge_keys if key != "_edge_lane"] + ["dst", *kept]
-        if not self.hubs:
-            edges = edges.repartition(self.partitions, *self._edge_keys)
+        keys, lane_keys = list(self._keys.values()), list(self._lane_keys.values())
+        edges = edges.withColumnsRenamed({layer: self._keys[layer] for layer in self.layers})
+        if not self.lanes.hubs:
+            # No source is too large for a task, so this one shuffle serves the merge as well.
+            edges = edges.repartition(self.lanes.partitions, *keys)
         edges = edges.withColumn("dst", F.expr("explode(array(dst, NULL))"))
-        for name in kept:
-            edges = edges.withColumn(name, F.expr(f"if({OWN}, NULL, `{name}`)"))
+        if kept:
+            edges = edges.withColumns({name: F.expr(f"if({OWN}, NULL, `{name}`)") for name in kept})
         if merged:
-            table = edges.groupBy(*pair).agg(*(aggregate.alias(name) for name, aggregate in merged.items()))
+            table = edges.groupBy(*keys, "dst", *kept).agg(*(column.alias(name) for name, column in merged.items()))
         else:
-            table = edges.select(*pair).distinct()
-        if self.hubs:
-            lane = F.when(F.expr(OWN), 0).otherwise(F.pmod(F.hash("dst"), self._lane_count("src")))
-            table = table.withColumn("_edge_lane", lane).repartition(self.partitions, *self._edge_keys)
-        return table.sortWithinPartitions(*self._edge_keys)
-
-    def _lane_count(self, column: str) -> Column:
-        hubs_by_lanes = defaultdict(list)
-        for hub, lanes in self.hubs.items():
-            hubs_by_lanes[lanes].append(hub)
-        cases = [F.when(F.col(column).isin(hubs), lanes) for lanes, hubs in hubs_by_lanes.items()]
-        return F.coalesce(*cases, F.lit(1))
+            table = edges.select(*keys, "dst", *kept).distinct()
+        if self.lanes.hubs:
+            lane = F.when(F.expr(OWN), 0).otherwise(self.lanes.pick("src", "dst"))
+            table = table.withColumn("_edge_lane", lane).repartition(self.lanes.partitions, *lane_keys)
+        return table.sortWithinPartitions(*lane_keys)
 
     def _on_lanes(self, state: DataFrame) -> DataFrame:
-        return state.withColumn("_lane", self._lanes) if self.hubs else state
-
-    def _fixed_partitioning(self):
-        """Plan with the edges' partition count throughout, so that state comes out where it is needed next."""
-        return session_settings(
-            self._spark,
-            {
-                "spark.sql.shuffle.partitions": str(self.partitions),
-                "spark.sql.adaptive.enabled": "false",
-                "spark.sql.autoBroadcastJoinThreshold": "-1",
-                # Lets all supersteps share one compiled class.
-                "spark.sql.codegen.useIdInClassName": "false",
-            },
-        )
-
-
-def _measure(edges: DataFrame) -> tuple[int, dict[Any, int]]:
-    """Choose a partition count, and a number of lanes for each hub.
-
-    A hub has more than one partition's share of the edges, so there are fewer hubs than partitions.
-    """
-    spark = edges.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    observation = Observation()
-    degrees = edges.groupBy("src").count().observe(observation, F.expr("coalesce(sum(count), 0) AS edges"))
-    busiest = degrees.orderBy(F.desc("count")).limit(most).collect()
-    total = observation.get["edges"]
-    partitions = min(most, max(spark.sparkContext.defaultParallelism, math.ceil(total / EDGES_PER_PARTITION)))
-    share = math.ceil(total / partitions)
-    # Lanes of at most a quarter share even out over the partitions that they hash to.
-    lanes = {vertex: 4 * 2 ** math.ceil(math.log2(degree / share)) for vertex, degree in busiest if degree > share}
-    return partitions, lanes
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        return state.withColumn("_lane", self.lanes.each("id")) if self.lanes.hubs else state

@@ -15,20 +15,18 @@ Order = Sequence[str | Column]
 def number_rows(frame: DataFrame, order: Order, name: str = "position", start: int = 1) -> DataFrame:
     """Number all rows without gaps by ``order``, which must not have ties.
 
-    The rows are sorted into ranges and counted within each. Only one row per range goes through the
-    running total that turns those local counts into positions.
+    The rows are sorted into ranges, one per shuffle partition, and numbered within each. Only the
+    sizes of the ranges are collected, to turn those local numbers into positions.
     """
-    ranged = materialize(
-        frame.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
-        )
-    )
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.expr("count(1) AS size"), F.expr("min(_serial) AS first"))
-        .selectExpr("_range", f"{start} + sum(size) OVER (ORDER BY _range) - size - first AS _shift")
-    )
-    return ranged.join(F.broadcast(shifts), "_range").select(*frame.columns, F.expr("_serial + _shift").alias(name))
+    local = ["spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"]
+    ranged = materialize(frame.orderBy(*order).selectExpr("*", *local))
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    for index, size, first in ranges:
+        shifts[index] = start - first
+        start += size
+    shift = f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]"
+    return ranged.select(*frame.columns, F.expr(f"_serial + {shift}").alias(name))
 
 
 def number_within(frame: DataFrame, group: Sequence[str], order: Order, name: str = "position") -> DataFrame:

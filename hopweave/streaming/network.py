@@ -58,7 +58,7 @@ class SpreadMaximum(StreamJob):
                 "id", "greatest(value, msg) AS value", f"({raised}) IS TRUE AS active"
             )
             settled = Relaxation(self._adjacency, seeds, best="max").settle()
-            return vertices.select("id").join(settled.values.drop("hops"), "id", "left")
+            return vertices.select("id").join(settled.values, "id", "left")
 
         merge_batch(self.values, batch_id, spread)
 

@@ -1,5 +1,3 @@
-from collections import defaultdict
-
 from hopweave.jobs import upkeep, upkeep_sql
 from tests.support import brute
 from tests.support.checks import assert_close, assert_matches_sql, assert_rows, rows, stored
@@ -42,12 +40,4 @@ def test_refresh_pagerank(spark, data, tmp_path):
 
 def test_negative_cycle_check(spark, data):
     edges = [edge for edge in data.changed_edges if edge[2] is not None]
-    component, inside = brute.strong_components(brute.ends(edges), edges), defaultdict(list)
-    for src, dst, weight in edges:
-        if component[src] == component[dst]:
-            inside[component[src]].append((src, dst, weight))
-    expected = []
-    for group, own in inside.items():
-        if negative := sum(weight < 0 for _, _, weight in own):
-            expected.append((*group, negative, brute.bellman_ford(own, brute.ends(own)) is None))
-    assert_rows(upkeep.negative_cycle_check(spark, data.folder), expected)
+    assert_rows(upkeep.negative_cycle_check(spark, data.folder), brute.negative_cycles(edges))

@@ -124,6 +124,18 @@ def strong_components(vertices, edges):
     return found
 
 
+def negative_cycles(edges):
+    """``(smallest id, size, negative edges, has a negative cycle)`` per strong component with a negative edge."""
+    component, inside, found = strong_components(ends(edges), edges), defaultdict(list), []
+    for src, dst, weight in edges:
+        if component[src] == component[dst]:
+            inside[component[src]].append((src, dst, weight))
+    for group, own in inside.items():
+        if negative := sum(weight < 0 for _, _, weight in own):
+            found.append((*group, negative, bellman_ford(own, ends(own)) is None))
+    return found
+
+
 def spanning_forest(edges):
     """Kruskal's algorithm."""
     groups, forest = {vertex: {vertex} for vertex in ends(edges)}, []

@@ -1,5 +1,7 @@
 """Comparing DataFrames with expected rows."""
 
+import contextlib
+import io
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -59,3 +61,11 @@ def text_lines(spark, folder):
 
 def notes(output_dir):
     return [note.read_text("utf-8").rstrip("\n") for note in sorted(Path(output_dir, "notes").glob("[0-9]*.txt"))]
+
+
+def executed_plan(frame):
+    """The physical plan as it ran, after adaptive execution."""
+    frame.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
