@@ -1,5 +1,7 @@
 """Integer stand-ins for vertex ids."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -7,9 +9,9 @@ from pyspark.sql.types import LongType
 from hopweave.graph import Graph
 from hopweave.operators.construction import graph_of_edges
 from hopweave.operators.edges import undirected_pairs
-from hopweave.plans.joins import lookup, lookup_ends
+from hopweave.plans.joins import add_columns, lookup, lookup_ends
 from hopweave.plans.ordering import number_rows
-from hopweave.plans.scratch import materialize, save
+from hopweave.plans.scratch import materialize
 
 TARGETS_PER_PIECE = 100_000
 
@@ -23,20 +25,25 @@ class CodedGraph:
     """
 
     def __init__(self, graph: Graph):
-        id_types = [graph.vertices.schema["id"], graph.edges.schema["src"], graph.edges.schema["dst"]]
-        self._is_identity = all(field.dataType == LongType() for field in id_types)
-        if self._is_identity:
-            saved = save(graph.vertices.withColumn("_code", F.col("id")))
-        else:
-            saved = save(graph.vertices.orderBy("id").withColumn("_code", F.monotonically_increasing_id()))
-        self._vertices = saved.frame
-        self.vertex_count = saved.rows
-        self.ids = saved.frame.selectExpr("_code AS id")
-        if self._is_identity:
-            self.edges = graph.edges if graph.complete else materialize(graph.resolved().edges)
+        self._graph = graph
+        id_fields = [graph.vertices.schema["id"], graph.edges.schema["src"], graph.edges.schema["dst"]]
+        self._is_identity = all(field.dataType == LongType() for field in id_fields)
+        if self._is_identity and graph.complete:
+            self.edges = graph.edges
         else:
             self.edges = materialize(self.encode(graph.edges, "src", "dst"))
 
+    @cached_property
+    def _vertices(self) -> DataFrame:
+        if self._is_identity:
+            return materialize(self._graph.vertices).withColumn("_code", F.col("id"))
+        return number_rows(self._graph.vertices, ["id"], "_code")
+
+    @property
+    def ids(self) -> DataFrame:
+        """The coded ``id`` of every vertex."""
+        return self._vertices.selectExpr("_code AS id")
+
     def encode(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the ids in ``columns`` by their codes, dropping rows with an id that is no vertex."""
         return self._translate(rows, columns, "id", "_code")
@@ -47,7 +54,7 @@ class CodedGraph:
 
     def attach(self, results: DataFrame, how: str = "left") -> DataFrame:
         """The original vertex rows, with the columns of ``results``, which has one row per coded ``id``."""
-        return self._vertices.join(results.withColumnRenamed("id", "_code"), "_code", how).drop("_code")
+        return add_columns(self._vertices, results.withColumnRenamed("id", "_code"), "_code", how).drop("_code")
 
     def _translate(self, rows: DataFrame, columns: tuple[str, ...], given: str, wanted: str) -> DataFrame:
         for column in columns:

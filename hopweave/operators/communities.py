@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hopweave.operators.coding import simple_graph
 from hopweave.operators.edges import both_directions, edge_ends
-from hopweave.plans.adjacency import OWN, Adjacency
+from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.joins import lookup, lookup_ends
 from hopweave.plans.scratch import materialize, save
 
@@ -71,7 +71,8 @@ def _move_nodes(nodes: DataFrame, ties: DataFrame, total: float, min_gain: float
     """
     states = [nodes.selectExpr("id", "volume", "inside", "id AS community")]
     scores = []
-    with Adjacency(both_directions(ties), weight=F.sum("weight")) as adjacency:
+    directed = lookup(both_directions(ties), nodes.selectExpr("id AS dst", "volume AS dst_volume"), "dst")
+    with Adjacency(directed, weight=F.sum("weight"), dst_volume=F.max("dst_volume")) as adjacency:
         for turn in itertools.count():
             moved = save(_move_once(adjacency, states[-1], total, turn), score=F.sum("score"), gain=F.sum("gain"))
             scores.append(moved.metrics["score"])
@@ -84,13 +85,20 @@ def _move_nodes(nodes: DataFrame, ties: DataFrame, total: float, min_gain: float
 
 def _move_once(adjacency: Adjacency, state: DataFrame, total: float, turn: int) -> DataFrame:
     """The next state, with each node's ``score`` in the modularity of ``state`` and its best possible ``gain``."""
-    bonds = adjacency.deliver(state, ["community"]).agg(F.expr(f"sum(if({OWN}, 0D, weight)) AS bond"))
     volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))
-    options = lookup(lookup(bonds, volumes, "community"), state.withColumnRenamed("community", "home"), "id")
-    worth = f"(bond - volume * (community_volume - if(community = home, volume, 0D)) / {total!r}D) / {total!r}D"
-    choices = options.groupBy("id", "volume", "inside", "home").agg(
-        F.expr(f"max(struct({worth} AS worth, community = home, xxhash64(community), community)) AS best"),
-        F.expr(f"max(if(community = home, {worth}, NULL)) AS home_worth"),
+    options = adjacency.deliver(lookup(state, volumes, "community").hint("merge"), ["community"]).agg(
+        F.expr(f"sum(if({OWN}, 0D, weight)) AS bond"),
+        F.expr(f"max({OWN}) AS is_home"),
+        F.expr(f"max(if({OWN}, volume, dst_volume)) AS volume"),
+        F.expr(f"min(community_volume - if({OWN}, volume, 0D)) AS others_volume"),
+        F.expr(f"{own('inside')} AS inside"),
+    )
+    worth = f"(bond - volume * others_volume / {total!r}D) / {total!r}D"
+    choices = options.groupBy("id", "volume").agg(
+        F.expr(f"max(struct({worth} AS worth, is_home, xxhash64(community), community)) AS best"),
+        F.expr(f"max({worth}) FILTER (WHERE is_home) AS home_worth"),
+        F.expr("max(community) FILTER (WHERE is_home) AS home"),
+        F.expr("max(inside) AS inside"),
     )
     return choices.selectExpr(
         "id",

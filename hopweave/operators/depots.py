@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hopweave.operators.edges import reverse_edges
 from hopweave.operators.relaxation import Relaxation
 from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, zero_cost
-from hopweave.plans.adjacency import OWN, Adjacency
+from hopweave.plans.adjacency import OWN, STEPS_PER_CHECKPOINT, Adjacency
 from hopweave.plans.joins import lookup
 from hopweave.plans.ordering import distinct_pages
 from hopweave.plans.scratch import materialize

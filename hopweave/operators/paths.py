@@ -1,7 +1,7 @@
 """Following chains of predecessors to their roots.
 
-Every pass joins each unfinished chain to the chain of its furthest known ancestor. The known length
-doubles, so chains of depth d take about log2(d) passes.
+By pointer jumping: a jump joins each unfinished chain to the chain of its furthest known ancestor. The
+known lengths multiply with every pass, so the passes grow with the logarithm of the depth.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from hopweave.errors import PredecessorCycleError
 from hopweave.plans.joins import lookup
 from hopweave.plans.scratch import save
 
+JUMPS_PER_PASS = 2
+
 
 def trace_paths(predecessors: DataFrame, stop: str = "id") -> DataFrame:
     """``(id, root_id, hops, path)`` for a table ``(id, pred)``, in which a null ``pred`` marks a root.
@@ -44,18 +46,21 @@ def _climb(predecessors: DataFrame, by: Sequence[str] = (), stop: str | None = N
         start["path"] = f"array(`{stop}`)"
         extended["path"] = "coalesce(concat(above.path, path), path)"
 
-    def save_chains(rows: DataFrame, columns: dict[str, str]) -> tuple[DataFrame, int]:
-        named = [f"{expression} AS {name}" for name, expression in columns.items()]
-        saved = save(rows.selectExpr("id", *by, *named), unfinished=F.count("pred"))
+    def select(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+        return rows.selectExpr("id", *by, *(f"{expression} AS {name}" for name, expression in columns.items()))
+
+    def save_chains(rows: DataFrame) -> tuple[DataFrame, int]:
+        saved = save(rows, unfinished=F.count("pred"))
         return saved.frame, saved.metrics["unfinished"]
 
-    latest, unfinished = save_chains(predecessors, start)
+    latest, unfinished = save_chains(select(predecessors, start))
     chains = latest
     while unfinished:
         above = chains.selectExpr("id AS pred", *by, f"struct({', '.join(start)}) AS above")
-        joined = lookup(latest.where("pred IS NOT NULL"), above, ["pred", *by], "left")
-        before = unfinished
-        latest, unfinished = save_chains(joined, extended)
+        latest, before = latest.where("pred IS NOT NULL"), unfinished
+        for _ in range(JUMPS_PER_PASS):
+            latest = select(lookup(latest, above, ["pred", *by], "left"), extended)
+        latest, unfinished = save_chains(latest)
         chains = chains.where("pred IS NULL").union(latest)
         # While any chain with a root is unfinished, every pass finishes at least one.
         if unfinished == before:

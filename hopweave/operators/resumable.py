@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.graph import Graph
+from hopweave.operators.coding import CodedGraph
 from hopweave.operators.pagerank import RESET, RankIteration, Walk, rank_links
 from hopweave.sources.store import VersionedTable
 
@@ -21,12 +22,13 @@ def continue_pagerank(
     done = progress.latest_version() or 0
     if done >= iterations:
         return 0
-    vertices = progress.read(done).select("id", "raw_rank") if done else graph.vertices.select("id")
-    with rank_links(graph.bare().resolved().edges) as links:
+    coded = CodedGraph(graph.bare())
+    vertices = coded.encode(progress.read(done).select("id", "raw_rank"), "id") if done else coded.ids
+    with rank_links(coded.edges) as links:
         run = RankIteration(links, vertices, {"raw_rank": Walk(reset)})
         while (left := iterations - done - run.iterations) > 0:
             reached = done + run.advance(min(left, save_every)).iterations
-            progress.write(run.state.selectExpr("id", "raw_rank", f"{reached}L AS iteration"), version=reached)
+            progress.write(coded.attach(run.state.selectExpr("id", "raw_rank", f"{reached}L AS iteration")), reached)
     return run.iterations
 
 

@@ -16,7 +16,7 @@ from hopweave.graph import Graph, require_columns
 from hopweave.operators.paths import find_roots, trace_paths
 from hopweave.operators.relaxation import Relaxation
 from hopweave.plans.adjacency import OWN, Adjacency, own
-from hopweave.plans.joins import lookup
+from hopweave.plans.joins import add_columns, lookup
 
 # Supersteps before a search that has not settled is first examined for a negative cycle.
 FIRST_CYCLE_CHECK = 40
@@ -62,7 +62,7 @@ def shortest_costs(graph: Graph, source: Any) -> DataFrame:
     """The vertices with their least ``cost`` from ``source``. Raises ``NegativeCycleError`` if one is reachable."""
     with cheapest_edges(graph.resolved().edges) as adjacency:
         search = _search(adjacency, source_seed(graph, source))
-    return graph.vertices.join(search.values.selectExpr("id", "value AS cost"), "id", "left")
+    return add_columns(graph.vertices, search.values.selectExpr("id", "value AS cost"))
 
 
 def shortest_path_tree(graph: Graph, source: Any) -> DataFrame:
@@ -71,7 +71,7 @@ def shortest_path_tree(graph: Graph, source: Any) -> DataFrame:
     The best route is the cheapest, then the one with the fewest edges, then the one whose last stop
     before the vertex has the smallest id.
     """
-    return graph.vertices.join(_reached_tree(graph, source), "id", "left")
+    return add_columns(graph.vertices, _reached_tree(graph, source))
 
 
 def shortest_paths(graph: Graph, source: Any, stop: str = "id") -> DataFrame:
@@ -79,7 +79,7 @@ def shortest_paths(graph: Graph, source: Any, stop: str = "id") -> DataFrame:
     tree = _reached_tree(graph, source)
     stops = graph.vertices.select("id", F.col(stop).alias("stop"))
     paths = trace_paths(tree.join(stops, "id"), "stop").select("id", "path")
-    return graph.vertices.join(tree.select("id", "cost").join(paths, "id"), "id", "left")
+    return add_columns(graph.vertices, tree.select("id", "cost").join(paths, "id"))
 
 
 def predecessors(adjacency: Adjacency, found: DataFrame) -> DataFrame:

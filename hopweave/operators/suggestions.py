@@ -1,8 +1,8 @@
 """Suggesting new neighbours by the number of neighbours in common.
 
 An ordinary vertex introduces its neighbours to each other. A hub cannot, since that would be far too
-many pairs. Instead, vertices next to the same hubs form a circle. All members of a circle have the
-same hubs in common with any candidate, so one short ranked list serves them all. The result is exact.
+many pairs. Instead, all vertices next to the same hubs share short ranked lists of the candidates with
+the most of those hubs in common. The result is exact either way.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,15 @@ from hopweave.operators.coding import simple_graph
 from hopweave.operators.edges import both_directions
 from hopweave.plans.joins import lookup
 from hopweave.plans.ordering import number_within, top_per_group
+from hopweave.plans.partitioning import shuffle_partitions
 from hopweave.plans.scratch import materialize, save
 
 # A vertex with more neighbours than this is a hub. The value affects speed only.
 HUB_DEGREE = 500
 
+# How many of a vertex's hubs, largest first, get a ranked list each. Any further hubs share one.
+LEADING_HUBS = 8
+
 
 def suggest_neighbours(edges: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """``(id, position, candidate, mutual)``: each id's ``k`` non-neighbours with the most neighbours in common.
@@ -41,6 +45,8 @@ def mutual_counts(pairs: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> Dat
 
     introductions = (
         ties.where(f"degree BETWEEN 2 AND {hub_degree}")
+        # The pairs far outnumber the ties, so Spark must not merge these partitions by their size.
+        .repartition(shuffle_partitions(pairs.sparkSession), "via")
         .groupBy("via")
         .agg(F.expr("collect_list(id) AS ids"), F.expr("1 / count(1) AS closeness"))
         .selectExpr("explode(ids) AS id", "ids", "closeness")
@@ -49,12 +55,11 @@ def mutual_counts(pairs: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> Dat
     if not degrees.metrics["hubs"]:
         return _sum_for_strangers(introductions, pairs)
 
-    hub_ties = ties.where(f"degree > {hub_degree}")
-    circles = materialize(hub_ties.groupBy("id").agg(F.expr("sort_array(collect_list(via)) AS hubs")))
-    shortlists = _circle_shortlists(circles, degrees.frame, k).selectExpr("id", "candidate", "0L", "0D")
-    counted = _sum_for_strangers(introductions.union(shortlists), pairs)
-    counted = lookup(lookup(counted, circles, "id", "left"), circles.toDF("candidate", "theirs"), "candidate", "left")
-    return counted.selectExpr(
+    largest_first = F.expr("sort_array(collect_list(struct(-degree, via))).via AS hubs")
+    hub_sets = materialize(ties.where(f"degree > {hub_degree}").groupBy("id").agg(largest_first))
+    shortlisted = _shortlisted(hub_sets, degrees.frame, k).selectExpr("id", "candidate", "0L", "0D")
+    counted = lookup(_sum_for_strangers(introductions.union(shortlisted), pairs), hub_sets, "id", "left")
+    return lookup(counted, hub_sets.toDF("candidate", "theirs"), "candidate", "left").selectExpr(
         "id", "candidate", "mutual + coalesce(array_size(array_intersect(hubs, theirs)), 0) AS mutual", "closeness"
     )
 
@@ -72,21 +77,44 @@ def _sum_for_strangers(introductions: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _circle_shortlists(circles: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
+def _shortlisted(hub_sets: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
     """``(id, candidate)``: the best by common hubs alone, enough that ``k`` are neither the id nor its neighbours.
 
-    The length of a list is rounded up to a power of two, so that members of similar degree share it.
+    Vertices with the same hubs form a circle. A circle reads one list per leading part of its hubs,
+    which ranks only the neighbours of that part's last hub: a good candidate is on the list of the
+    smallest hub in common. The larger a hub, the fewer parts end in it, and the largest has one list
+    for everyone. Lengths are rounded up to a power of two, so that vertices of similar degree share them.
     """
-    named = materialize(circles.groupBy("hubs").agg(F.expr("min(id) AS circle")))
-    members = lookup(circles, named, "hubs").join(degrees, "id")
+    circles = materialize(hub_sets.groupBy("hubs").agg(F.expr("min(id) AS circle")))
+    members = lookup(hub_sets, circles, "hubs").join(degrees, "id")
     members = members.selectExpr("id", "circle", f"shiftleft(1L, int(ceil(log2(degree + {k + 1})))) AS length")
-    members = materialize(number_within(members, ["circle"], ["id"], "seat"))
-
-    by_hub = named.selectExpr("circle", "explode(hubs) AS hub")
-    overlaps = lookup(by_hub, by_hub.toDF("other", "hub"), "hub").groupBy("circle", "other").count()
-    wanted = materialize(lookup(overlaps, members.select("circle", "length").distinct(), "circle"))
-    seats = members.selectExpr("circle AS other", "id AS candidate", "seat")
-    front_seats = lookup(seats, wanted.select("other", "length").distinct(), "other").where("seat <= length")
-    offered = lookup(wanted, front_seats, ["other", "length"]).select("circle", "length", "count", "candidate")
-    lists = number_within(offered, ["circle", "length"], [F.desc("count"), "candidate"]).where("position <= length")
-    return lookup(members, lists, ["circle", "length"]).select("id", "candidate")
+    members = number_within(members, ["circle"], ["id"], "seat")
+
+    parts = circles.selectExpr("*", f"explode(sequence(1, least(size(hubs), {LEADING_HUBS + 1}))) AS last").selectExpr(
+        "circle",
+        "slice(hubs, 1, last - 1) AS larger",
+        f"slice(hubs, last, if(last > {LEADING_HUBS}, size(hubs), 1)) AS probed",
+    )
+    lists = materialize(parts.drop("circle").distinct().withColumn("list", F.monotonically_increasing_id()))
+    readings = lookup(members, lookup(parts, lists, ["larger", "probed"]), "circle").select("id", "list", "length")
+    readings = materialize(readings)
+
+    overlaps = lookup(_overlaps(lists, circles), readings.drop("id").distinct(), "list")
+    return lookup(readings, _ranked(materialize(overlaps), members), ["list", "length"]).select("id", "candidate")
+
+
+def _overlaps(lists: DataFrame, circles: DataFrame) -> DataFrame:
+    """``(list, circle, common)``: how many of a list's hubs each circle next to a probed one has."""
+    probes = lists.selectExpr("list", "larger", "explode(probed) AS hub")
+    met = lookup(probes, circles.selectExpr("circle", "explode(hubs) AS hub"), "hub")
+    return lookup(met.groupBy("list", "larger", "circle").count(), circles, "circle").selectExpr(
+        "list", "circle", "count + size(array_intersect(larger, hubs)) AS common"
+    )
+
+
+def _ranked(overlaps: DataFrame, members: DataFrame) -> DataFrame:
+    """``(list, length, candidate)``. Members of a circle tie, so only its ``length`` smallest ids can be listed."""
+    seats = members.selectExpr("circle", "id AS candidate", "seat")
+    front_seats = lookup(seats, overlaps.select("circle", "length").distinct(), "circle").where("seat <= length")
+    offered = lookup(overlaps, front_seats, ["circle", "length"]).select("list", "length", "common", "candidate")
+    return number_within(offered, ["list", "length"], [F.desc("common"), "candidate"]).where("position <= length")

@@ -32,6 +32,11 @@ def lookup_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> Da
     return edges
 
 
+def add_columns(table: DataFrame, results: DataFrame, key: str = "id", how: str = "left") -> DataFrame:
+    """Join two tables with one row per ``key``. A column of ``results`` replaces one of the same name."""
+    return table.drop(*(name for name in results.columns if name != key)).join(results, key, how)
+
+
 def meeting_points(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """For each pair ``(src, dst)``, the ``via`` values in both ``left(src, via)`` and ``right(dst, via)``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.plans.joins import lookup
-from hopweave.plans.scratch import materialize
+from hopweave.plans.scratch import save
 
 Order = Sequence[str | Column]
 
@@ -19,14 +19,17 @@ def number_rows(frame: DataFrame, order: Order, name: str = "position", start: i
     sizes of the ranges are collected, to turn those local numbers into positions.
     """
     local = ["spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"]
-    ranged = materialize(frame.orderBy(*order).selectExpr("*", *local))
-    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    ranged = save(frame.orderBy(*order).selectExpr("*", *local), last_range=F.max("_range"))
+    if ranged.metrics["last_range"]:
+        ranges = sorted(ranged.frame.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
+    else:
+        ranges = [(0, ranged.rows, 0)]
+    shifts = [0] * (ranges[-1][0] + 1)
     for index, size, first in ranges:
         shifts[index] = start - first
         start += size
     shift = f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]"
-    return ranged.select(*frame.columns, F.expr(f"_serial + {shift}").alias(name))
+    return ranged.frame.select(*frame.columns, F.expr(f"_serial + {shift}").alias(name))
 
 
 def number_within(frame: DataFrame, group: Sequence[str], order: Order, name: str = "position") -> DataFrame:

@@ -14,6 +14,11 @@ EDGES_PER_PARTITION = 500_000
 LANES_PER_SHARE = 4
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Lanes:
     """How to partition ``edges`` evenly by their column ``end``.
 
@@ -24,7 +29,7 @@ class Lanes:
 
     def __init__(self, edges: DataFrame, end: str):
         spark = edges.sparkSession
-        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = shuffle_partitions(spark)
         observation = Observation()
         degrees = edges.groupBy(end).count().observe(observation, F.expr("coalesce(sum(count), 0) AS edges"))
         busiest = degrees.orderBy(F.desc("count")).limit(most).collect()

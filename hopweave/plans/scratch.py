@@ -15,7 +15,6 @@ from urllib.parse import urlparse
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hopweave.sources.files import OwnFolder
@@ -85,15 +84,16 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str
     Unlike a saved table, a checkpoint remembers how its rows are partitioned.
     """
     scratch_root(frame.sparkSession)
-    observed, observation = _observe(frame, metrics)
+    # Renaming gives the columns new identities; the analyzer cannot always join checkpoints that share some.
+    observed, observation = _observe(frame.toDF(*frame.columns), metrics)
     return observed.checkpoint(), observation.get
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows as a DataFrame. Sent as Arrow, they have a known size and need no Python worker."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def _observe(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:

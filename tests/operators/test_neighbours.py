@@ -14,8 +14,9 @@ from tests.support.graphs import edge_table, graph_from, random_islands
 CROWD = 60_000
 
 
-@pytest.mark.parametrize("hub_degree", [1, 12])
-def test_suggestions_are_exact_whichever_vertices_count_as_hubs(spark, hub_degree):
+@pytest.mark.parametrize("hub_degree, leading_hubs", [(1, 2), (12, 8)])
+def test_suggestions_are_exact_whichever_vertices_count_as_hubs(spark, monkeypatch, hub_degree, leading_hubs):
+    monkeypatch.setattr("hopweave.operators.suggestions.LEADING_HUBS", leading_hubs)
     rng = random.Random(hub_degree)
     edges = [(rng.randrange(120), rng.randrange(120)) for _ in range(150)]
     edges += [(hub, rng.randrange(150)) for hub in (0, 1, 70, 149) for _ in range(70)]
