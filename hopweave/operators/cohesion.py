@@ -11,6 +11,7 @@ from hopweave.operators.edges import both_directions, edge_ends
 from hopweave.plans.adjacency import OWN, Adjacency
 from hopweave.plans.joins import lookup_ends
 from hopweave.plans.scratch import materialize
+from hopweave.plans.supersteps import Supersteps
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -57,5 +58,6 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             )
 
         degrees = materialize(adjacency.sources)
-        cores = adjacency.settle(degrees.selectExpr("id", "degree AS core_number"), step, "fell")
+        estimates = degrees.selectExpr("id", "degree AS core_number")
+        cores = Supersteps(estimates, step, adjacency.partitions).run_while("fell")
     return coded.attach(degrees.join(cores.drop("fell"), "id"))

@@ -13,6 +13,7 @@ from hopweave.operators.edges import both_directions, edge_ends
 from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.joins import lookup, lookup_ends
 from hopweave.plans.scratch import materialize, save
+from hopweave.plans.supersteps import Supersteps
 
 # The share of vertices, in percent, that may move at once. Were it all, neighbours would swap for ever.
 MOVING_PERCENT = 70
@@ -31,7 +32,8 @@ def label_communities(edges: DataFrame, steps: int = 5) -> DataFrame:
         def step(state: DataFrame) -> DataFrame:
             return adjacency.deliver(state, ["community"]).count().groupBy("id").agg(commonest)
 
-        members, _ = adjacency.advance(coded.ids.selectExpr("id", "id AS community"), step, steps)
+        alone = coded.ids.selectExpr("id", "id AS community")
+        members = Supersteps(alone, step, adjacency.partitions).advance(steps).state
     sizes = members.groupBy("community").agg(F.expr("count(1) AS community_size"))
     return coded.decode(lookup(members, sizes, "community"), "id", "community")
 

@@ -44,20 +44,23 @@ def extend_components(members: DataFrame | None, edges: DataFrame) -> DataFrame:
     return renamed.selectExpr("id", "coalesce(merged_id, component_id) AS component_id").union(newcomers)
 
 
-def strong_components(graph: Graph) -> DataFrame:
-    """``(id, component_id, component_size, closed)`` for the groups of vertices that all reach one another.
+def strong_components(graph: Graph, flag_closed: bool = True) -> DataFrame:
+    """``(id, component_id, component_size)`` for the groups of vertices that all reach one another.
 
-    A component is named by its smallest id, and is ``closed`` if no edge leaves it.
+    A component is named by its smallest id. With ``flag_closed``, the column ``closed`` tells whether
+    no edge leaves it.
     """
     coded = CodedGraph(graph.bare())
     members = materialize(_name_groups(coded.ids, _strong_groups(coded.edges)))
-    leaking = (
-        lookup_ends(coded.edges, members.select("id", "component_id"))
-        .where("src_component_id <> dst_component_id")
-        .selectExpr("src_component_id AS component_id", "false AS closed")
-        .distinct()
-    )
-    return coded.decode(lookup(members, leaking, "component_id", "left").fillna({"closed": True}), "id", "component_id")
+    if flag_closed:
+        leaking = (
+            lookup_ends(coded.edges, members.select("id", "component_id"))
+            .where("src_component_id <> dst_component_id")
+            .selectExpr("src_component_id AS component_id", "false AS closed")
+            .distinct()
+        )
+        members = lookup(members, leaking, "component_id", "left").fillna({"closed": True})
+    return coded.decode(members, "id", "component_id")
 
 
 def nearby_groups(edges: DataFrame) -> tuple[DataFrame, bool]:

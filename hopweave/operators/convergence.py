@@ -11,7 +11,8 @@ from hopweave.errors import NotConvergedError
 from hopweave.graph import Graph
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.pagerank import RESET, Walk, rank_links, with_out_weight
-from hopweave.plans.adjacency import STEPS_PER_CHECKPOINT, own
+from hopweave.plans.adjacency import own
+from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT, Supersteps
 
 MAX_ITERATIONS = 1000
 
@@ -55,19 +56,19 @@ def converged_pagerank(
         def step(state: DataFrame) -> DataFrame:
             return links.deliver(state).agg(*advanced, *(aged[name] for name in state.columns if name in aged))
 
-        state = with_out_weight(links, vertices)
+        run = Supersteps(with_out_weight(links, vertices), step, links.partitions)
         progress_mark = math.inf
-        for _ in range(0, max_iterations, STEPS_PER_CHECKPOINT):
-            state, measured = links.advance(state, step, STEPS_PER_CHECKPOINT, **metrics)
+        while run.steps < max_iterations:
+            measured = run.advance(**metrics).measured
             if error_bound(measured["largest_change"], measured["total_change"], reset) <= tolerance:
                 rescaled = (F.col("rank_0") / F.lit(measured["mean"])).alias("pagerank")
-                return coded.attach(state.select("id", rescaled, F.expr("rank_0 AS raw_rank")))
+                return coded.attach(run.state.select("id", rescaled, F.expr("rank_0 AS raw_rank")))
             # Extrapolating only while the changes keep halving leaves plain iteration as the fallback.
             restart = F.col("rank_0")
             if measured["total_change"] <= progress_mark / 2:
                 progress_mark = measured["total_change"]
                 restart = F.greatest(_extrapolate(measured), F.lit(reset))
-            state = state.select("id", "out_weight", restart.alias("rank_0"))
+            run.state = run.state.select("id", "out_weight", restart.alias("rank_0"))
     raise NotConvergedError(f"the ranks are not within {tolerance} of their limits after {max_iterations} iterations")
 
 

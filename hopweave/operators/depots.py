@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from hopweave.operators.edges import reverse_edges
 from hopweave.operators.relaxation import Relaxation
 from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, zero_cost
-from hopweave.plans.adjacency import OWN, STEPS_PER_CHECKPOINT, Adjacency
+from hopweave.plans.adjacency import OWN, Adjacency
 from hopweave.plans.joins import lookup
 from hopweave.plans.ordering import distinct_pages
 from hopweave.plans.scratch import materialize
+from hopweave.plans.supersteps import Supersteps
 
 DEPOTS_PER_RUN = 12
 
@@ -62,9 +63,9 @@ def service_areas(edges: DataFrame, depots: DataFrame) -> DataFrame:
     seeds = depots.where("budget IS NULL OR budget >= 0").select(
         "id", F.expr("id AS depot_id"), "budget", zero_cost(edges).alias("value")
     )
-    affordable = f"if({ADD_WEIGHT} > budget, NULL, {ADD_WEIGHT})"
+    affordable = f"budget IS NULL OR {ADD_WEIGHT} <= budget"
     with cheapest_edges(edges) as adjacency:
-        areas = Relaxation(adjacency, seeds, affordable, by=["depot_id", "budget"]).settle().values
+        areas = Relaxation(adjacency, seeds, ADD_WEIGHT, by=["depot_id", "budget"], allowed=affordable).settle().values
     overlaps = areas.groupBy("id").agg(F.expr("count(1) AS served_by"))
     return lookup(areas, overlaps, "id").selectExpr("depot_id", "id", "value AS cost", "served_by")
 
@@ -102,18 +103,21 @@ def push_amounts(legs: DataFrame, amounts: DataFrame) -> DataFrame:
     """
     totals = [F.expr(f"sum(if({OWN}, NULL, amount)) AS amount"), F.expr(f"sum(if({OWN}, received, amount)) AS received")]
     arrivals = []
+
+    def under_way(state: DataFrame) -> DataFrame:
+        nothing = F.lit(None).cast(amounts.schema["amount"].dataType)
+        return state.where("amount IS NOT NULL").select("id", "depot_id", "amount", nothing.alias("received"))
+
     with Adjacency(legs, ["depot_id"]) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
             return adjacency.deliver(state, sends="amount IS NOT NULL").agg(*totals)
 
-        while True:
-            state = amounts.selectExpr("id", "depot_id", "amount", "nullif(amount, amount) AS received")
-            state, measured = adjacency.advance(state, step, STEPS_PER_CHECKPOINT, moving=F.count("amount"))
-            arrivals.append(state.where("received IS NOT NULL"))
-            if not measured["moving"]:
-                break
-            amounts = state.where("amount IS NOT NULL")
+        run = Supersteps(under_way(amounts), step, adjacency.partitions, keep_history=True)
+        while not arrivals or run.measured["moving"]:
+            run.advance(moving=F.count("amount"))
+            arrivals.append(run.state.where("received IS NOT NULL"))
+            run.state = under_way(run.state)
     return reduce(DataFrame.union, arrivals).groupBy("depot_id", "id").agg(F.expr("sum(received) AS received"))
 
 

@@ -7,6 +7,7 @@ from hopweave.graph import Graph
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.edges import reverse_edges
 from hopweave.plans.adjacency import OWN, Adjacency, own
+from hopweave.plans.supersteps import Supersteps
 
 # Scores grow with every iteration; rescaling this often keeps them far from overflow.
 ITERATIONS_PER_RESCALE = 3
@@ -34,8 +35,8 @@ def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
         def step(state: DataFrame) -> DataFrame:
             return backwards.deliver(forwards.deliver(state).agg(authority)).agg(*both)
 
-        state = coded.ids.selectExpr("id", "1D AS hub")
-        for done in range(0, iterations, ITERATIONS_PER_RESCALE):
-            state, measured = forwards.advance(state, step, min(ITERATIONS_PER_RESCALE, iterations - done), **means)
-            state = state.withColumns({score: F.col(score) / (measured[score] or 1.0) for score in means})
-    return coded.attach(state)
+        run = Supersteps(coded.ids.selectExpr("id", "1D AS hub"), step, forwards.partitions)
+        while run.steps < iterations:
+            run.advance(min(ITERATIONS_PER_RESCALE, iterations - run.steps), **means)
+            run.state = run.state.withColumns({score: F.col(score) / (run.measured[score] or 1.0) for score in means})
+    return coded.attach(run.state)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from hopweave.graph import Graph
 from hopweave.plans.joins import lookup
-from hopweave.plans.partitioning import fixed_partitioning
-from hopweave.plans.scratch import checkpoint, materialize
+from hopweave.plans.scratch import materialize
+from hopweave.plans.supersteps import Supersteps
 from hopweave.plans.triplets import TripletView
 
 # A checkpoint inherits Catalyst's size estimate, which a superstep's joins raise to the third power.
@@ -79,19 +79,22 @@ def propagate(
     if initial is not None:
         greeted = vertices.withColumns({"msg": initial, "step": F.lit(0)})
         vertices = greeted.withColumns(dict(update)).select(*vertices.columns)
-    state = materialize(vertices.withColumn("_received", F.lit(True)))
-
-    with TripletView(graph.edges) as view, fixed_partitioning(state.sparkSession, view.partitions):
-        for step in itertools.islice(itertools.count(1), max_steps):
-            if step > 1 and step % STEPS_PER_SAVE == 1:
-                state = materialize(state)
-            vertices = state.drop("_received")
-            messages = _messages(view.between(state.where("_received").drop("_received"), vertices), send)
-            inbox = _combine(messages.withColumnRenamed("dst", "id"), {"msg": combine, "step": F.lit(step)})
-            state, measured = checkpoint(_apply_update(vertices, inbox, update), receivers=F.count_if("_received"))
-            if not measured["receivers"]:
+    numbers = itertools.count(1)
+
+    with TripletView(graph.edges) as view:
+
+        def step(state: DataFrame) -> DataFrame:
+            everyone, senders = state.drop("_received"), state.where("_received").drop("_received")
+            messages = _messages(view.between(senders, everyone), send).withColumnRenamed("dst", "id")
+            return _apply_update(everyone, _combine(messages, {"msg": combine, "step": F.lit(next(numbers))}), update)
+
+        run = Supersteps(vertices.withColumn("_received", F.lit(True)), step, view.partitions)
+        while max_steps is None or run.steps < max_steps:
+            if run.steps % STEPS_PER_SAVE == 0:
+                run.state = materialize(run.state)
+            if not run.advance(1, receivers=F.count_if("_received")).measured["receivers"]:
                 break
-    return state.drop("_received")
+    return run.state.drop("_received")
 
 
 def _with_ends(graph: Graph, ends: Sequence[str]) -> DataFrame:

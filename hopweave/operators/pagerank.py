@@ -22,6 +22,7 @@ from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.joins import lookup
 from hopweave.plans.ordering import distinct_pages, top_per_group, top_rows
 from hopweave.plans.scratch import materialize
+from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT, Supersteps
 
 RESET = 0.15
 
@@ -67,7 +68,7 @@ class Walk:
             {1 - self.reset!r}D * {column} * (weight / out_weight)))"""
 
 
-class RankIteration:
+class RankIteration(Supersteps):
     """A PageRank run that can be advanced and inspected.
 
     Each of ``walks`` is a column of the state, so that several share all joins and shuffles. A walk
@@ -75,36 +76,25 @@ class RankIteration:
     """
 
     def __init__(self, links: Adjacency, vertices: DataFrame, walks: Mapping[str, Walk]):
-        self._links = links
-        self._walks = walks
         starts = [f"double({walk.restart}) AS {name}" for name, walk in walks.items() if name not in vertices.columns]
-        self.state = with_out_weight(links, vertices.selectExpr("*", *starts))
-        self.iterations = 0
-        self._measured = {}
-        carried = [name for name in self.state.columns if name not in ("id", *links.layers, *walks)]
-        self._aggregates = [F.expr(f"{own(name)} AS {name}") for name in carried]
-        self._aggregates += [F.expr(f"{walk.next_rank(name)} AS {name}") for name, walk in walks.items()]
-
-    def advance(self, iterations: int) -> Self:
-        """Run some more iterations."""
-        if iterations < 0:
-            raise ValueError(f"the number of iterations cannot be {iterations}")
-        means = {name: F.avg(name) for name in self._walks}
-        self.state, self._measured = self._links.advance(self.state, self._step, iterations, **means)
-        self.iterations += iterations
-        return self
+        state = with_out_weight(links, vertices.selectExpr("*", *starts))
+        carried = [name for name in state.columns if name not in ("id", *links.layers, *walks)]
+        aggregates = [F.expr(f"{own(name)} AS {name}") for name in carried]
+        aggregates += [F.expr(f"{walk.next_rank(name)} AS {name}") for name, walk in walks.items()]
+        super().__init__(state, lambda ranks: links.deliver(ranks).agg(*aggregates), links.partitions)
+        self._means = {name: F.avg(name) for name in walks}
+
+    def advance(self, times: int = STEPS_PER_CHECKPOINT, **metrics: Column) -> Self:
+        return super().advance(times, **self._means, **metrics)
 
     def rescaled(self, walk: str) -> Column:
         """The current ranks of a walk, rescaled to average 1."""
-        return F.col(walk) / F.lit(self._measured[walk])
+        return F.col(walk) / F.lit(self.measured[walk])
 
     def ranks(self, walk: str) -> DataFrame:
         """``(id, pagerank)`` with the current rescaled ranks of a walk."""
         return self.state.select("id", self.rescaled(walk).alias("pagerank"))
 
-    def _step(self, state: DataFrame) -> DataFrame:
-        return self._links.deliver(state).agg(*self._aggregates)
-
 
 def pagerank(graph: Graph, iterations: int = 10, reset: float = RESET, weight: str | None = None) -> DataFrame:
     """The vertices with their ``pagerank``. With a ``weight`` column, rank is passed on in proportion to it."""

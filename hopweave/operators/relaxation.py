@@ -7,19 +7,20 @@ import re
 from collections.abc import Sequence
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.plans.adjacency import OWN, STEPS_PER_CHECKPOINT, Adjacency, own
+from hopweave.plans.adjacency import OWN, Adjacency, own
+from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT, Supersteps
 
 
-class Relaxation:
+class Relaxation(Supersteps):
     """A run in which every vertex keeps the ``best`` value it has been offered.
 
     ``seeds`` has one row ``(id, value)`` per starting vertex. A seed whose optional ``active`` column
-    is false has made its offers before. ``offer`` is a SQL expression over the sender's ``value`` and
-    the edge's attributes, in which null offers nothing. Only vertices that have just improved make
-    offers, and vertices without a value have no row.
+    is false has made its offers before. ``offer``, and the condition ``allowed`` on it, are SQL
+    expressions over the sender's ``value`` and the edge's attributes. Only vertices that have just
+    improved make offers, and vertices without a value have no row.
 
     Several searches can share the supersteps. If they reach much the same vertices, give each a column
     ``value_0``, ``value_1``, ...; otherwise give each its own rows, told apart by the columns ``by``.
@@ -35,15 +36,12 @@ class Relaxation:
         offer: str = "value",
         best: Literal["min", "max"] = "min",
         by: Sequence[str] = (),
+        allowed: str = "true",
         count_hops: bool = False,
+        keep_history: bool = False,
     ):
         self.adjacency = adjacency
         self.keys = ["id", *adjacency.layers, *by]
-        self.steps = 0
-        self.reached = 0
-        self.settled = False
-        self._by = by
-
         values = [name for name in seeds.columns if re.fullmatch(r"value(_\d+)?", name)]
         # Per column of the state: its expression over the seeds, and its aggregate in a superstep.
         columns = {"clock": ("0L", "max(clock) + 1")} if count_hops else {}
@@ -59,29 +57,30 @@ class Relaxation:
                 columns[hops] = ("0L", f"if({improved}, max(clock) + 1, {own(hops)})")
         columns["active"] = ("active" if "active" in seeds.columns else "true", " OR ".join(improvements))
 
-        self._has_value = " OR ".join(f"{name} IS NOT NULL" for name in values)
-        self._aggregates = [F.expr(f"{aggregate} AS {name}") for name, (_, aggregate) in columns.items()]
+        aggregates = [F.expr(f"{aggregate} AS {name}") for name, (_, aggregate) in columns.items()]
         starts = [f"{start} AS {name}" for name, (start, _) in columns.items()]
-        self.state = seeds.where(self._has_value).selectExpr(*self.keys, *starts)
+
+        def step(state: DataFrame) -> DataFrame:
+            return adjacency.deliver(state, by, sends=f"active AND ({allowed})").agg(*aggregates)
+
+        state = seeds.dropna("all", subset=values).selectExpr(*self.keys, *starts)
+        super().__init__(state, step, adjacency.partitions, keep_history)
 
     @property
     def values(self) -> DataFrame:
         """The keys with their current values and, if counted, hops."""
         return self.state.drop("active", "clock")
 
-    def advance(self, steps: int = STEPS_PER_CHECKPOINT) -> Self:
-        """Run some supersteps."""
-        self.state, measured = self.adjacency.advance(self.state, self._step, steps, active=F.count_if("active"))
-        self.steps += steps
-        self.reached = measured["rows"]
-        self.settled = not measured["active"]
-        return self
+    @property
+    def settled(self) -> bool:
+        """Whether the last superstep improved nothing."""
+        return self.measured.get("active") == 0
+
+    def advance(self, times: int = STEPS_PER_CHECKPOINT, **metrics: Column) -> Self:
+        return super().advance(times, active=F.count_if("active"), **metrics)
 
     def settle(self) -> Self:
         """Run until a superstep improves nothing."""
         while not self.settled:
             self.advance()
         return self
-
-    def _step(self, state: DataFrame) -> DataFrame:
-        return self.adjacency.deliver(state, self._by, sends="active").agg(*self._aggregates).where(self._has_value)

@@ -26,10 +26,10 @@ def continue_pagerank(
     vertices = coded.encode(progress.read(done).select("id", "raw_rank"), "id") if done else coded.ids
     with rank_links(coded.edges) as links:
         run = RankIteration(links, vertices, {"raw_rank": Walk(reset)})
-        while (left := iterations - done - run.iterations) > 0:
-            reached = done + run.advance(min(left, save_every)).iterations
+        while (left := iterations - done - run.steps) > 0:
+            reached = done + run.advance(min(left, save_every)).steps
             progress.write(coded.attach(run.state.selectExpr("id", "raw_rank", f"{reached}L AS iteration")), reached)
-    return run.iterations
+    return run.steps
 
 
 def saved_pagerank(progress: VersionedTable, iteration: int | None = None) -> DataFrame:

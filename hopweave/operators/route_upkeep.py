@@ -12,9 +12,9 @@ from hopweave.operators.paths import find_roots
 from hopweave.operators.relaxation import Relaxation
 from hopweave.operators.route_variants import start_at
 from hopweave.operators.shortest import ADD_WEIGHT, behind_negative_cycles, cheapest_edges, predecessors, zero_cost
-from hopweave.plans.adjacency import STEPS_PER_CHECKPOINT
 from hopweave.plans.joins import lookup, lookup_ends
 from hopweave.plans.scratch import materialize
+from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT
 
 
 def routing_table(edges: DataFrame, source: Any) -> DataFrame:
@@ -57,20 +57,21 @@ def negative_cycles(edges: DataFrame) -> DataFrame:
     negative cycle settles. One with such a cycle is taken out when its predecessors run in a circle.
     """
     edges = edges.select("src", "dst", "weight").where("weight IS NOT NULL")
-    members = strong_components(graph_of_edges(edges)).select("id", "component_id", "component_size")
+    members = strong_components(graph_of_edges(edges), flag_closed=False)
     inside = materialize(
-        lookup_ends(edges, materialize(members))
+        lookup_ends(edges, members)
         .where("src_component_id = dst_component_id")
         .selectExpr("src", "dst", "weight", "src_component_id AS component_id", "src_component_size AS component_size")
     )
     negative = inside.where("weight < 0")
-    suspects = negative.groupBy("component_id", "component_size").agg(F.expr("count(1) AS negative_edges"))
+    suspects = materialize(negative.groupBy("component_id", "component_size").agg(F.expr("count(1) AS negative_edges")))
     seeds = negative.select(F.expr("src AS id"), "component_id", zero_cost(edges).alias("value")).distinct()
 
     proven = [suspects.select("component_id").limit(0)]
-    with cheapest_edges(lookup(inside, suspects.select("component_id"), "component_id"), ["component_id"]) as adjacency:
+    searched = lookup(inside, suspects.select("component_id"), "component_id")
+    with cheapest_edges(searched, ["component_id"], allow_negative=True) as adjacency:
         # A negative cycle has a start from which the running total stays below 0, so no other offer matters.
-        search = Relaxation(adjacency, seeds, f"if({ADD_WEIGHT} < 0, {ADD_WEIGHT}, NULL)", count_hops=True)
+        search = Relaxation(adjacency, seeds, ADD_WEIGHT, allowed=f"{ADD_WEIGHT} < 0", count_hops=True)
         next_check = 2 * STEPS_PER_CHECKPOINT
         while not search.advance().settled:
             if search.steps >= next_check:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from hopweave.graph import Graph
 from hopweave.operators.edges import both_directions
 from hopweave.operators.relaxation import Relaxation
-from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, source_seed, zero_cost
+from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, non_negative, source_seed, zero_cost
 from hopweave.plans.adjacency import OWN, Adjacency
 from hopweave.plans.ordering import top_per_group
 from hopweave.plans.scratch import materialize
+from hopweave.plans.supersteps import Supersteps
 
 
 def start_at(edges: DataFrame, source: Any) -> DataFrame:
@@ -41,7 +42,7 @@ def hop_limited_costs(edges: DataFrame, source: Any, max_hops: int) -> DataFrame
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, not {max_hops}")
     with cheapest_edges(edges) as adjacency:
-        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT, count_hops=True)
+        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT, count_hops=True, keep_history=True)
         improvements = [search.advance(1).state.where("active") for _ in range(max_hops)]
     return reduce(DataFrame.union, improvements).selectExpr("id", "hops", "value AS cost")
 
@@ -61,7 +62,7 @@ def alternative_costs(edges: DataFrame, source: Any, k: int) -> DataFrame:
     Routes may repeat vertices and edges. Only a cost among a vertex's lowest ``k`` can lead to one
     among the lowest ``k`` of the next, and likewise only the ``k`` lowest weights of parallel edges.
     """
-    distinct = edges.select("src", "dst", "weight").where("weight IS NOT NULL").distinct()
+    distinct = non_negative(edges).select("src", "dst", "weight").distinct()
     useful = materialize(top_per_group(distinct, ["src", "dst"], ["weight"], k).drop("position"))
     state = start_at(edges, source).selectExpr("id", "value AS cost", "true AS fresh")
     arriving = [F.expr(f"if({OWN}, cost, cost + weight) AS cost")]
@@ -72,7 +73,7 @@ def alternative_costs(edges: DataFrame, source: Any, k: int) -> DataFrame:
         def step(state: DataFrame) -> DataFrame:
             return top_per_group(adjacency.deliver(state, arriving, sends="fresh").agg(is_fresh), ["id"], ["cost"], k)
 
-        return adjacency.settle(state, step, "fresh").select("id", "position", "cost")
+        return Supersteps(state, step, adjacency.partitions).run_while("fresh").select("id", "position", "cost")
 
 
 def busiest_destination(edges: DataFrame, other_than: Any) -> Any:
@@ -87,10 +88,10 @@ def outage_costs(edges: DataFrame, source: Any, closed: Any) -> DataFrame:
 
     There is a row for every other id reached before. Both searches run in the same supersteps.
     """
-    marked = edges.where("weight IS NOT NULL").withColumn("blocked", F.col("dst").eqNullSafe(F.lit(closed)))
+    marked = non_negative(edges).withColumn("blocked", F.col("dst").eqNullSafe(F.lit(closed)))
     seeds = start_at(edges, source).selectExpr("*", "explode(array(false, true)) AS outage")
     with Adjacency(marked, weight=F.min("weight"), blocked=F.max("blocked")) as adjacency:
-        search = Relaxation(adjacency, seeds, f"if(outage AND blocked, NULL, {ADD_WEIGHT})", by=["outage"]).settle()
+        search = Relaxation(adjacency, seeds, ADD_WEIGHT, by=["outage"], allowed="NOT (outage AND blocked)").settle()
     return (
         search.values.where(~F.col("id").eqNullSafe(F.lit(closed)))
         .groupBy("id")

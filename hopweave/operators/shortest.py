@@ -17,6 +17,7 @@ from hopweave.operators.paths import find_roots, trace_paths
 from hopweave.operators.relaxation import Relaxation
 from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.joins import add_columns, lookup
+from hopweave.plans.supersteps import Supersteps
 
 # Supersteps before a search that has not settled is first examined for a negative cycle.
 FIRST_CYCLE_CHECK = 40
@@ -30,9 +31,15 @@ def zero_cost(edges: DataFrame) -> Column:
     return F.expr("0L" if isinstance(edges.schema["weight"].dataType, IntegralType) else "0D")
 
 
-def cheapest_edges(edges: DataFrame, layers: Sequence[str] = ()) -> Adjacency:
+def non_negative(edges: DataFrame) -> DataFrame:
+    """The edges that have a weight. A negative one fails the job that reads it, where it could loop for ever."""
+    return edges.where("weight IS NOT NULL AND assert_true(nvl(weight, 0) >= 0, 'negative weight: ' || weight) IS NULL")
+
+
+def cheapest_edges(edges: DataFrame, layers: Sequence[str] = (), allow_negative: bool = False) -> Adjacency:
     """Lay out the edges that have a weight for a search. Of parallel edges, the cheapest decides."""
-    weighted = edges.select("src", "dst", "weight", *layers).where("weight IS NOT NULL")
+    edges = edges.select("src", "dst", "weight", *layers)
+    weighted = edges.where("weight IS NOT NULL") if allow_negative else non_negative(edges)
     return Adjacency(weighted, layers, weight=F.min("weight"))
 
 
@@ -60,7 +67,7 @@ def relax_edges(edges: DataFrame, costs: DataFrame) -> DataFrame:
 
 def shortest_costs(graph: Graph, source: Any) -> DataFrame:
     """The vertices with their least ``cost`` from ``source``. Raises ``NegativeCycleError`` if one is reachable."""
-    with cheapest_edges(graph.resolved().edges) as adjacency:
+    with cheapest_edges(graph.resolved().edges, allow_negative=True) as adjacency:
         search = _search(adjacency, source_seed(graph, source))
     return add_columns(graph.vertices, search.values.selectExpr("id", "value AS cost"))
 
@@ -99,7 +106,7 @@ def predecessors(adjacency: Adjacency, found: DataFrame) -> DataFrame:
             F.expr(f"if({own('hops')} > 0, {best}, NULL) AS pred"),
         ).where("cost IS NOT NULL")
 
-    return adjacency.advance(found, choose, 1)[0]
+    return Supersteps(found, choose, adjacency.partitions).advance(1).state
 
 
 def behind_negative_cycles(search: Relaxation) -> DataFrame:
@@ -113,7 +120,7 @@ def behind_negative_cycles(search: Relaxation) -> DataFrame:
 
 
 def _reached_tree(graph: Graph, source: Any) -> DataFrame:
-    with cheapest_edges(graph.resolved().edges) as adjacency:
+    with cheapest_edges(graph.resolved().edges, allow_negative=True) as adjacency:
         return predecessors(adjacency, _search(adjacency, source_seed(graph, source)).values)
 
 
@@ -121,7 +128,7 @@ def _search(adjacency: Adjacency, seed: DataFrame) -> Relaxation:
     search = Relaxation(adjacency, seed, ADD_WEIGHT, count_hops=True)
     next_check = FIRST_CYCLE_CHECK
     while not search.advance().settled:
-        if search.steps >= search.reached:
+        if search.steps >= search.measured["rows"]:
             raise NegativeCycleError("costs still fall on routes with more edges than there are vertices")
         if search.steps >= next_check:
             next_check *= 2

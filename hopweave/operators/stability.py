@@ -44,7 +44,7 @@ def top_list_history(
     with rank_links(coded.edges) as links:
         run = RankIteration(links, coded.ids, {name: Walk(search.reset) for name, search in searches.items()})
         while unfinished := [name for name, search in searches.items() if not search.finished]:
-            if run.iterations >= max_iterations:
+            if run.steps >= max_iterations:
                 raise NotConvergedError(f"the top {k} still changes after {max_iterations} iterations")
             run.advance(1)
             tops = [top_ranked(run.ranks(name), k).withColumn("walk", F.lit(name)) for name in unfinished]

@@ -8,22 +8,17 @@ The edges stay cached where they are, and the aggregation combines messages befo
 so a vertex with very many incoming edges receives one row per task.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any, Self
+from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hopweave.plans.partitioning import Lanes, fixed_partitioning
-from hopweave.plans.scratch import checkpoint
-
-STEPS_PER_CHECKPOINT = 5
 
 # True on the row in which a vertex meets its own state, as opposed to a neighbour's.
 OWN = "(dst IS NULL)"
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def own(column: str) -> str:
     """The aggregate that carries a vertex's own ``column`` through a superstep."""
@@ -42,12 +37,12 @@ class Adjacency:
     def __init__(self, edges: DataFrame, layers: Sequence[str] = (), kept: Sequence[str] = (), **merged: Column):
         self.layers = list(layers)
         self.lanes = Lanes(edges, "src")
-        self._spark = edges.sparkSession
+        self.partitions = self.lanes.partitions
         # The edge table's name for each column of the state that the two are joined on.
         self._keys = {"id": "src"} | {layer: f"_edge_{layer}" for layer in layers}
         self._lane_keys = self._keys | ({"_lane": "_edge_lane"} if self.lanes.hubs else {})
         self._match = " AND ".join(f"{ours} = {theirs}" for ours, theirs in self._lane_keys.items())
-        with fixed_partitioning(self._spark, self.lanes.partitions):
+        with fixed_partitioning(edges.sparkSession, self.partitions):
             self._table = self._lay_out(edges, kept, merged).persist()
 
     def __enter__(self) -> Self:
@@ -79,33 +74,13 @@ class Adjacency:
             joined = joined.where(f"_lane = 0 OR NOT {OWN}")
         return joined.groupBy(F.expr("coalesce(dst, id) AS id"), *self.layers, *by)
 
-    def advance(self, state: DataFrame, step: Step, times: int, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Apply ``step`` to ``state`` several ``times``; return the new state and ``metrics`` over it.
-
-        Up to ``STEPS_PER_CHECKPOINT`` steps run as one Spark job that ends in a reliable checkpoint,
-        so a lost executor costs at most those steps. ``step`` should read its input only once.
-        """
-        with fixed_partitioning(self._spark, self.lanes.partitions):
-            for done in range(times):
-                if done and done % STEPS_PER_CHECKPOINT == 0:
-                    state, _ = checkpoint(state)
-                state = step(state)
-            return checkpoint(state, **metrics)
-
-    def settle(self, state: DataFrame, step: Step, unsettled: str) -> DataFrame:
-        """Apply ``step`` until no row meets the condition ``unsettled``. Further steps must then change nothing."""
-        while True:
-            state, measured = self.advance(state, step, STEPS_PER_CHECKPOINT, left=F.expr(f"count_if({unsettled})"))
-            if not measured["left"]:
-                return state
-
     def _lay_out(self, edges: DataFrame, kept: Sequence[str], merged: Mapping[str, Column]) -> DataFrame:
         """Merge parallel edges and add to each source a row without ``dst``, which carries its own state."""
         keys, lane_keys = list(self._keys.values()), list(self._lane_keys.values())
         edges = edges.withColumnsRenamed({layer: self._keys[layer] for layer in self.layers})
         if not self.lanes.hubs:
             # No source is too large for a task, so this one shuffle serves the merge as well.
-            edges = edges.repartition(self.lanes.partitions, *keys)
+            edges = edges.repartition(self.partitions, *keys)
         edges = edges.withColumn("dst", F.expr("explode(array(dst, NULL))"))
         if kept:
             edges = edges.withColumns({name: F.expr(f"if({OWN}, NULL, `{name}`)") for name in kept})
@@ -115,7 +90,7 @@ class Adjacency:
             table = edges.select(*keys, "dst", *kept).distinct()
         if self.lanes.hubs:
             lane = F.when(F.expr(OWN), 0).otherwise(self.lanes.pick("src", "dst"))
-            table = table.withColumn("_edge_lane", lane).repartition(self.lanes.partitions, *lane_keys)
+            table = table.withColumn("_edge_lane", lane).repartition(self.partitions, *lane_keys)
         return table.sortWithinPartitions(*lane_keys)
 
     def _on_lanes(self, state: DataFrame) -> DataFrame:

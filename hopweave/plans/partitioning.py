@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EDGES_PER_PARTITION = 500_000
@@ -29,19 +29,14 @@ class Lanes:
 
     def __init__(self, edges: DataFrame, end: str):
         spark = edges.sparkSession
-        most = shuffle_partitions(spark)
-        observation = Observation()
-        degrees = edges.groupBy(end).count().observe(observation, F.expr("coalesce(sum(count), 0) AS edges"))
-        busiest = degrees.orderBy(F.desc("count")).limit(most).collect()
-        total = observation.get["edges"]
+        degrees = edges.groupBy(end).count()
+        total, largest = degrees.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total / EDGES_PER_PARTITION))
+        self.partitions = min(wanted, shuffle_partitions(spark))
 
-        self.partitions = min(most, max(spark.sparkContext.defaultParallelism, math.ceil(total / EDGES_PER_PARTITION)))
         share = math.ceil(total / self.partitions)
-        self.hubs = {
-            vertex: LANES_PER_SHARE * 2 ** math.ceil(math.log2(degree / share))
-            for vertex, degree in busiest
-            if degree > share
-        }
+        hubs = degrees.where(f"count > {share}").collect() if largest > share else []
+        self.hubs = {vertex: LANES_PER_SHARE * 2 ** math.ceil(math.log2(degree / share)) for vertex, degree in hubs}
 
     def pick(self, vertex: str, *salt: str | Column) -> Column:
         """The lane of an edge whose end is in the column ``vertex``, chosen by a hash of ``salt``."""
@@ -66,8 +61,11 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            # Lets all supersteps share one compiled class.
+            # All supersteps share one compiled class, and their long plans are optimised faster.
             "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.constraintPropagation.enabled": "false",
+            # The shuffle files behind a checkpoint are never read again.
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         },
     )
 

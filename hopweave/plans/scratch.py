@@ -46,20 +46,24 @@ def _local_folder(master: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in the shared scratch space, named after its purpose."""
-    return OwnFolder(spark, scratch_root(spark), purpose)
+    return OwnFolder.new(spark, scratch_root(spark), purpose)
 
 
 @dataclass(frozen=True)
 class Saved:
-    """A scratch table, with its row count and the aggregates measured while it was written."""
+    """A scratch table or checkpoint, with the aggregates measured while it was written."""
 
     frame: DataFrame
-    rows: int
     metrics: dict[str, Any]
     folder: OwnFolder
 
+    @property
+    def rows(self) -> int:
+        """The number of rows."""
+        return self.metrics["rows"]
+
     def discard(self) -> None:
-        """Free the table's files once nothing reads them any more."""
+        """Free the files once nothing reads them any more."""
         self.folder.remove()
 
 
@@ -69,8 +73,7 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     folder = scratch_folder(spark, "table")
     observed, observation = _observe(frame, metrics)
     observed.write.parquet(folder.path)
-    measured = observation.get
-    return Saved(spark.read.schema(frame.schema).parquet(folder.path), measured["rows"], measured, folder)
+    return Saved(spark.read.schema(frame.schema).parquet(folder.path), observation.get, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -78,15 +81,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return save(frame).frame
 
 
-def checkpoint(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` reliably and return it with ``metrics`` and its count of ``rows``.
-
-    Unlike a saved table, a checkpoint remembers how its rows are partitioned.
-    """
+def checkpoint(frame: DataFrame, **metrics: Column) -> Saved:
+    """Like ``save``, but as a reliable checkpoint, which remembers how its rows are partitioned."""
     scratch_root(frame.sparkSession)
     # Renaming gives the columns new identities; the analyzer cannot always join checkpoints that share some.
     observed, observation = _observe(frame.toDF(*frame.columns), metrics)
-    return observed.checkpoint(), observation.get
+    written = observed.checkpoint()
+    path = written._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return Saved(written, observation.get, OwnFolder(frame.sparkSession, path))
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -12,6 +12,7 @@ class TripletView:
     """Every edge row, cached and partitioned by source, with hubs salted at either end. Use it in a ``with`` block."""
 
     def __init__(self, edges: DataFrame):
+        edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
         self._lanes = {end: Lanes(edges, end) for end in ("src", "dst")}
         self.partitions = self._lanes["src"].partitions
         # The input partition is part of the salt, so that many copies of one edge spread out too.

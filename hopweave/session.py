@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     # Joins outside the superstep loops leave hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Loops replace their checkpoints as they go; Spark deletes the ones no longer in use.
+    # Spark deletes the last checkpoint of a loop once its result is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     # Loops build many small plans. Recording a call site for every expression slows that down.

@@ -1,6 +1,8 @@
 """Small file operations that work on any file system Spark can read."""
 
 import uuid
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -34,14 +36,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+@dataclass(frozen=True)
 class OwnFolder:
-    """A uniquely named folder that this run makes, and the only kind it ever removes."""
+    """A folder that this run makes, and the only kind that it ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def new(cls, spark: SparkSession, parent: str, prefix: str) -> Self:
+        """Name a folder in ``parent`` that does not exist yet."""
+        return cls(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         """Delete the folder with everything in it."""
-        system, location = _locate(self._spark, self.path)
+        system, location = _locate(self.spark, self.path)
         system.delete(location, True)

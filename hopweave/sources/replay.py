@@ -5,12 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hopweave.plans.partitioning import session_settings
 from hopweave.plans.scratch import scratch_folder
 from hopweave.sources import files
 from hopweave.sources.store import VersionedTable
 
 REPLAY_BATCHES = 3
-MIN_FILES_PER_BATCH = 2
 
 
 def export_lines(lines: DataFrame) -> str:
@@ -39,6 +39,7 @@ def replay(table: DataFrame, folder: str, file_format: str = "parquet", batches:
     spark = table.sparkSession
     copy = VersionedTable(spark, folder, file_format)
     if not copy.exists():
-        copy.write(table.repartition(max(table.rdd.getNumPartitions(), batches * MIN_FILES_PER_BATCH)))
+        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(math.ceil(table.count() / batches))}):
+            copy.write(table)
     landed = [name for name in files.child_names(spark, copy.folder()) if name.startswith("part-")]
-    return stream_folder(spark, copy.folder(), table.schema, file_format, math.ceil(len(landed) / batches))
+    return stream_folder(spark, copy.folder(), table.schema, file_format, max(1, len(landed) // batches))

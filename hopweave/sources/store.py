@@ -38,7 +38,7 @@ class _NumberedFolders:
                 yield int(match[1]), f"{self.path}/{name}"
 
     def _write(self, frame: DataFrame, version: int) -> files.OwnFolder:
-        folder = files.OwnFolder(self.spark, self.path, f"v{version:010d}")
+        folder = files.OwnFolder.new(self.spark, self.path, f"v{version:010d}")
         writer = frame.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder.path)
         return folder

@@ -21,18 +21,16 @@ class UnconfiguredSession:
         self.folder = folder
 
 
-def test_tables_and_checkpoints_go_to_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
-    before = set(shared.glob("*/rdd-*"))
-    saved = save(spark.range(10), total=F.sum("id"))
-    frame, measured = checkpoint(saved.frame, largest=F.max("id"))
-    assert (saved.rows, saved.metrics["total"], measured, frame.count()) == (10, 45, {"rows": 10, "largest": 9}, 10)
-    assert Path(urlparse(saved.folder.path).path).is_relative_to(shared)
-    assert set(shared.glob("*/rdd-*")) - before
-
-
-def test_discarding_removes_only_that_table(spark):
-    kept, dropped = save(spark.range(3)), save(spark.range(4))
+@pytest.mark.parametrize("write", [save, checkpoint])
+def test_rows_go_to_the_folder_that_the_session_names(spark, write):
+    saved = write(spark.range(10), total=F.sum("id"))
+    assert (saved.rows, saved.metrics["total"], saved.frame.count()) == (10, 45, 10)
+    assert Path(urlparse(saved.folder.path).path).is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
+
+
+@pytest.mark.parametrize("write", [save, checkpoint])
+def test_discarding_removes_nothing_else(spark, write):
+    kept, dropped = write(spark.range(3)), write(spark.range(4))
     dropped.discard()
     assert not Path(urlparse(dropped.folder.path).path).exists()
     assert kept.frame.count() == 3
