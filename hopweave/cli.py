@@ -19,14 +19,15 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--output-dir", help="where to keep the result and whatever else the job writes")
+        command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         for option in _options(job):
-            flag = "--" + option.name.replace("_", "-")
-            if isinstance(option.default, bool):
+            flag, default = "--" + option.name.replace("_", "-"), option.default
+            if isinstance(default, bool):
                 command.add_argument(flag, action="store_true")
-            elif option.default is None:
+            elif default is None:
                 command.add_argument(flag, metavar="PATH", help="text files to read instead of the table of lines")
             else:
-                command.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
+                command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
     return parser
 
 
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = JOBS[arguments.job]
     parameters = list(inspect.signature(job).parameters)[1:]
-    spark = build_session()
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
     result = job(spark, **{name: getattr(arguments, name) for name in parameters})
     if arguments.output_dir is not None:
         result = JobOutput(spark, arguments.job, arguments.output_dir).table("result").write(result)

@@ -1 +1 @@
-"""Column expressions: report sentences and UTC calendar arithmetic."""
+"""Column expressions: report sentences, UTC calendar arithmetic and weighted sums."""

@@ -98,7 +98,8 @@ def weighted_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10)
 def topic_pagerank(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Find the articles most relevant to each topic, by PageRank that restarts at the topic's labelled articles."""
     relevance = ranks.topic_pagerank(inputs.link_graph(spark, data_dir), read_table(spark, data_dir, "article_topics"))
-    return top_per_group(relevance, ["topic"], ranks.by_score("pagerank"), k).select("topic", "position", "id", "pagerank")
+    leaders = top_per_group(relevance, ["topic"], ranks.by_score("pagerank"), k)
+    return leaders.select("topic", "position", "id", "pagerank")
 
 
 def monthly_follow_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

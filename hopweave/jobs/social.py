@@ -85,7 +85,8 @@ def modularity_communities(spark: SparkSession, data_dir: str, output_dir: str |
 
 def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Suggest new friends for each person by their number of mutual friends."""
-    return suggestions.suggest_neighbours(_friendships(spark, data_dir), k).withColumnRenamed("mutual", "mutual_friends")
+    suggested = suggestions.suggest_neighbours(_friendships(spark, data_dir), k)
+    return suggested.withColumnRenamed("mutual", "mutual_friends")
 
 
 def _friendships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,9 @@ def stream_daily_follows(spark: SparkSession, data_dir: str, k: int = 10, output
     return DailyFollows(spark, folder, k).catch_up(inputs.follows(_replayed(spark, data_dir, "social_edges", folder)))
 
 
-def stream_follow_backs(spark: SparkSession, data_dir: str, hours: int = 168, output_dir: str | None = None) -> DataFrame:
+def stream_follow_backs(
+    spark: SparkSession, data_dir: str, hours: int = 168, output_dir: str | None = None
+) -> DataFrame:
     """Detect in a stream of edges when a follow is returned within a week."""
     folder = JobOutput(spark, "stream_follow_backs", output_dir).folder
     follows = inputs.follows(_replayed(spark, data_dir, "social_edges", folder))

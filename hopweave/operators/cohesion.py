@@ -28,10 +28,14 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         )
     )
     lists = upward.groupBy(F.expr("src AS id")).agg(F.expr("collect_list(dst) AS above"))
-    apexes = lookup_ends(upward, lists).selectExpr("src", "dst", "explode(array_intersect(src_above, dst_above)) AS apex")
-    corners = apexes.selectExpr("explode(array(src, dst, apex)) AS id").groupBy("id").count()
-    counted = degrees.join(corners, "id", "left").selectExpr("id", "degree", "coalesce(count, 0) AS triangles")
-    return coded.attach(counted.selectExpr("*", "if(degree > 1, triangles / (0.5D * degree * (degree - 1)), 0D) AS clustering"))
+    corners = (
+        lookup_ends(upward, lists)
+        .selectExpr("src", "dst", "explode(array_intersect(src_above, dst_above)) AS apex")
+        .selectExpr("explode(array(src, dst, apex)) AS id")
+    )
+    counted = degrees.join(corners.groupBy("id").agg(F.expr("count(1) AS triangles")), "id", "left").fillna(0)
+    clustering = "if(degree > 1, triangles / (0.5D * degree * (degree - 1)), 0D) AS clustering"
+    return coded.attach(counted.selectExpr("*", clustering))
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:

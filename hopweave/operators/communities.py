@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.coding import simple_graph
-from hopweave.operators.edges import both_directions, edge_ends
+from hopweave.operators.edges import both_directions, edge_ends, low_to_high
 from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.joins import lookup, lookup_ends
 from hopweave.plans.scratch import materialize, save
@@ -114,12 +114,8 @@ def _move_once(adjacency: Adjacency, state: DataFrame, total: float, turn: int)
 
 def _merge_nodes(nodes: DataFrame, ties: DataFrame, assigned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes and ties of the next level."""
-    merged = materialize(
-        lookup_ends(ties, assigned)
-        .selectExpr("least(src_community, dst_community) AS src", "greatest(src_community, dst_community) AS dst", "weight")
-        .groupBy("src", "dst")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
+    between = low_to_high(lookup_ends(ties, assigned), "src_community", "dst_community", "weight")
+    merged = materialize(between.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
     parts = nodes.join(assigned, "id").selectExpr("community AS id", "volume", "inside")
     parts = parts.union(merged.where("src = dst").selectExpr("src", "0D", "2 * weight"))
     merged_nodes = parts.groupBy("id").agg(F.expr("sum(volume) AS volume"), F.expr("sum(inside) AS inside"))

@@ -119,7 +119,8 @@ def _strong_groups(edges: DataFrame) -> DataFrame:
         )
         found.append(marks.where("upstream = downstream").selectExpr("id", "upstream AS group"))
         undecided = lookup_ends(edges, marks.where("upstream <> downstream"))
-        rest = save(undecided.where("src_upstream = dst_upstream AND src_downstream = dst_downstream").select("src", "dst"))
+        alike = undecided.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+        rest = save(alike.select("src", "dst"))
         if not rest.rows:
             return reduce(DataFrame.union, found)
         edges = rest.frame

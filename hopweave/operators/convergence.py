@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.errors import NotConvergedError
+from hopweave.functions.algebra import weighted_sum
 from hopweave.graph import Graph
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.pagerank import RESET, Walk, rank_links, with_out_weight
@@ -91,4 +92,4 @@ def _extrapolate(measured: dict[str, float]) -> Column:
     size = len(_CHANGES)
     products = np.array([[measured[f"product_{min(i, j)}_{max(i, j)}"] for j in range(size)] for i in range(size)])
     weights = np.linalg.solve(products / products.trace() + 1e-14 * np.eye(size), np.ones(size))
-    return F.expr(" + ".join(f"{weight!r}D * {rank}" for weight, rank in zip((weights / weights.sum()).tolist(), _RANKS)))
+    return F.expr(weighted_sum(weights / weights.sum(), _RANKS[:size]))

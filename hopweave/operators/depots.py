@@ -3,7 +3,7 @@
 ``depots`` has one row per ``id``. A depot reaches itself at cost 0 even if it has no edges.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import Any
 
@@ -22,14 +22,17 @@ from hopweave.plans.supersteps import Supersteps
 DEPOTS_PER_RUN = 12
 
 
-def depot_costs(edges: DataFrame, depots: DataFrame) -> DataFrame:
-    """``(depot_id, id, cost)``: the least cost from each depot to each id that it reaches."""
-    found = [depots.select(F.expr("id AS depot_id"), zero_cost(edges).alias("cost"), "id").limit(0)]
-    with cheapest_edges(edges) as adjacency:
+def depot_costs(edges: DataFrame, depots: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
+    """``(depot_id, id, cost)``: the least cost from each depot to each id that it reaches.
+
+    Columns ``layers``, which both tables and the result then have, tell several networks apart.
+    """
+    found = [depots.select(F.expr("id AS depot_id"), zero_cost(edges).alias("cost"), "id", *layers).limit(0)]
+    with cheapest_edges(edges, layers) as adjacency:
         for page, values in _searches(adjacency, depots, zero_cost(edges)):
             costs = F.map_from_arrays(F.lit(page), F.array(*(f"value_{slot}" for slot in range(len(page)))))
-            found.append(values.select(F.explode(costs), "id"))
-    return reduce(DataFrame.union, found).where("cost IS NOT NULL").select("depot_id", "id", "cost")
+            found.append(values.select(F.explode(costs), "id", *layers))
+    return reduce(DataFrame.union, found).where("cost IS NOT NULL").select("depot_id", "id", "cost", *layers)
 
 
 def best_legs(edges: DataFrame, depots: DataFrame) -> DataFrame:
@@ -38,10 +41,8 @@ def best_legs(edges: DataFrame, depots: DataFrame) -> DataFrame:
     with cheapest_edges(edges) as adjacency:
         for page, values in _searches(adjacency, depots, zero_cost(edges), count_hops=True):
             ends = lookup(adjacency.follow(values), values.selectExpr("id AS dst", "struct(*) AS goal"), "dst")
-            users = [
-                F.when(F.expr(f"value_{slot} + weight = goal.value_{slot} AND hops_{slot} + 1 = goal.hops_{slot}"), depot)
-                for slot, depot in enumerate(page)
-            ]
+            is_best = "value_{0} + weight = goal.value_{0} AND hops_{0} + 1 = goal.hops_{0}"
+            users = [F.when(F.expr(is_best.format(slot)), depot) for slot, depot in enumerate(page)]
             legs = ends.select(F.explode(F.array(*users)).alias("depot_id"), F.expr("id AS src"), "dst")
             found.append(materialize(legs.where("depot_id IS NOT NULL")))
     return reduce(DataFrame.union, found)
@@ -90,7 +91,8 @@ def depot_betweenness(edges: DataFrame, depots: DataFrame) -> DataFrame:
     forwards from the depot, and each target's one unit of credit is then passed back along them.
     """
     legs = best_legs(edges, depots)
-    routes = push_amounts(legs, depots.selectExpr("id AS depot_id", "id", "1D AS amount")).toDF("depot_id", "id", "routes")
+    routes = push_amounts(legs, depots.selectExpr("id AS depot_id", "id", "1D AS amount"))
+    routes = routes.withColumnRenamed("received", "routes")
     credit = push_amounts(reverse_edges(legs), routes.selectExpr("depot_id", "id", "1 / routes AS amount"))
     return routes.join(credit, ["depot_id", "id"]).groupBy("id").agg(F.expr("sum(routes * received) AS betweenness"))
 
@@ -101,7 +103,8 @@ def push_amounts(legs: DataFrame, amounts: DataFrame) -> DataFrame:
     Returns ``(depot_id, id, received)`` with the total for each vertex at which anything arrives. At
     each checkpoint the totals so far are set aside, and only the amounts still under way go on.
     """
-    totals = [F.expr(f"sum(if({OWN}, NULL, amount)) AS amount"), F.expr(f"sum(if({OWN}, received, amount)) AS received")]
+    arriving = F.expr(f"sum(if({OWN}, NULL, amount)) AS amount")
+    received = F.expr(f"sum(if({OWN}, received, amount)) AS received")
     arrivals = []
 
     def under_way(state: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def push_amounts(legs: DataFrame, amounts: DataFrame) -> DataFrame:
     with Adjacency(legs, ["depot_id"]) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
-            return adjacency.deliver(state, sends="amount IS NOT NULL").agg(*totals)
+            return adjacency.deliver(state, sends="amount IS NOT NULL").agg(arriving, received)
 
         run = Supersteps(under_way(amounts), step, adjacency.partitions, keep_history=True)
         while not arrivals or run.measured["moving"]:
@@ -126,5 +129,6 @@ def _searches(
 ) -> Iterator[tuple[list[Any], DataFrame]]:
     """Pages of depots, each with a table that has their costs side by side, so that one message carries them all."""
     for page in distinct_pages(depots, "id", DEPOTS_PER_RUN):
-        seeds = [F.when(F.col("id") == depot, zero).alias(f"value_{slot}") for slot, depot in enumerate(page)]
-        yield page, Relaxation(adjacency, depots.select("id", *seeds), ADD_WEIGHT, count_hops=count_hops).settle().values
+        starts = [F.when(F.col("id") == depot, zero).alias(f"value_{slot}") for slot, depot in enumerate(page)]
+        seeds = depots.select("id", *adjacency.layers, *starts)
+        yield page, Relaxation(adjacency, seeds, ADD_WEIGHT, count_hops=count_hops).settle().values

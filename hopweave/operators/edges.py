@@ -26,9 +26,14 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)", *attributes)
 
 
+def low_to_high(edges: DataFrame, one: str, other: str, *kept: str) -> DataFrame:
+    """The smaller of the columns ``one`` and ``other`` as ``src``, the larger as ``dst``, and the ``kept`` columns."""
+    return edges.selectExpr(f"least({one}, {other}) AS src", f"greatest({one}, {other}) AS dst", *kept)
+
+
 def undirected_pairs(edges: DataFrame) -> DataFrame:
     """Each pair of different, non-null ids that an edge joins, once, with ``src`` below ``dst``."""
-    return edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+    return low_to_high(edges.where("src <> dst"), "src", "dst").distinct()
 
 
 def collapse_parallel_edges(edges: DataFrame) -> DataFrame:

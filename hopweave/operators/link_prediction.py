@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.algebra import weighted_sum
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.construction import graph_of_edges
 from hopweave.operators.edges import both_directions, edge_ends
@@ -48,8 +49,9 @@ def predict_ties(edges: DataFrame, relationship: str, k: int = 5) -> DataFrame:
         .agg(F.expr("min(instant) AS met_at"), F.expr("min(instant) FILTER (WHERE is_tie) AS tied_at"))
     )
     coded = CodedGraph(graph_of_edges(materialize(pairs)))
-    log_odds = _fit(coded.edges, k)
-    scored = _candidates(coded.edges, k).selectExpr("id", "candidate", f"round(1 / (1 + exp(-({log_odds}))), 9) AS score")
+    probability = f"1 / (1 + exp(-({_fit(coded.edges, k)})))"
+    # Rounded, so that equal candidates tie whatever order their features were added up in.
+    scored = _candidates(coded.edges, k).selectExpr("id", "candidate", f"rint({probability} * 1e9) / 1e9 AS score")
     best = top_per_group(scored, ["id"], [F.desc("score"), "candidate"], k)
     return coded.decode(best.select("id", "position", "candidate", "score"), "id", "candidate")
 
@@ -58,7 +60,8 @@ def _candidates(pairs: DataFrame, k: int) -> DataFrame:
     """``id``, ``candidate`` and the ``FEATURES`` of the possible new ties among ``pairs``."""
     ties = pairs.where("tied_at IS NOT NULL").select("src", "dst")
     degrees = edge_ends(ties).groupBy("id").agg(F.expr("count(1) AS degree"))
-    others = both_directions(pairs.where("tied_at IS NULL")).selectExpr("src AS id", "dst AS candidate", "1 AS acquainted")
+    others = both_directions(pairs.where("tied_at IS NULL"))
+    others = others.selectExpr("src AS id", "dst AS candidate", "1 AS acquainted")
     rows = lookup(mutual_counts(ties, k), degrees, "id")
     rows = lookup(rows, degrees.toDF("candidate", "candidate_degree"), "candidate")
     rows = lookup(rows, others, ["id", "candidate"], "left")
@@ -73,10 +76,9 @@ def _fit(pairs: DataFrame, k: int) -> str:
     earlier = pairs.where(f"met_at <= {split}").withColumn("tied_at", F.expr(f"if(tied_at <= {split}, tied_at, NULL)"))
     later = pairs.where(f"tied_at > {split}").selectExpr("src AS id", "dst AS candidate", "1D AS label")
     labelled = _candidates(earlier, k).where("id < candidate").join(later, ["id", "candidate"], "left")
-    examples = save(labelled.selectExpr(*FEATURES, "coalesce(label, 0D) AS label"), formed=F.expr("count_if(label = 1)"))
+    examples = save(labelled.select(*FEATURES, "label").fillna({"label": 0.0}), formed=F.expr("count_if(label = 1)"))
     if min(examples.metrics["formed"], examples.rows - examples.metrics["formed"]) < MIN_EXAMPLES:
         return UNTRAINED_LOG_ODDS
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.frame)
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(vectors)
-    terms = [f"{weight!r}D * {name}" for weight, name in zip(model.coefficients.toArray().tolist(), FEATURES)]
-    return " + ".join([f"{model.intercept!r}D", *terms])
+    return weighted_sum([model.intercept, *model.coefficients.toArray()], ["1", *FEATURES])

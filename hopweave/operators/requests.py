@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.depots import best_legs, depot_costs, push_amounts
-from hopweave.operators.edges import reverse_edges
+from hopweave.operators.edges import both_directions, reverse_edges
 from hopweave.operators.shortest import zero_cost
 from hopweave.plans.joins import lookup, meeting_points
 from hopweave.plans.scratch import materialize
@@ -12,8 +12,10 @@ from hopweave.plans.scratch import materialize
 
 def price_via_depot(edges: DataFrame, depots: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, depot_id, cost)``: the cheapest route through a depot, the smallest on a tie, or nulls."""
-    inbound = depot_costs(reverse_edges(edges), depots).selectExpr("id AS src", "depot_id", "cost AS inbound")
-    outbound = depot_costs(edges, depots).selectExpr("id AS dst", "depot_id", "cost AS outbound")
+    starts = depots.selectExpr("id", "explode(array(true, false)) AS forward")
+    costs = depot_costs(both_directions(edges), starts, ["forward"])
+    inbound = costs.where("NOT forward").selectExpr("id AS src", "depot_id", "cost AS inbound")
+    outbound = costs.where("forward").selectExpr("id AS dst", "depot_id", "cost AS outbound")
     pairs = requests.select("src", "dst").distinct()
     offers = lookup(lookup(pairs, inbound, "src"), outbound, ["dst", "depot_id"])
     best = offers.groupBy("src", "dst").agg(F.expr("min(struct(inbound + outbound AS cost, depot_id)) AS best"))

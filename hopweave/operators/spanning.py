@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.components import nearby_groups
 from hopweave.operators.construction import graph_of_edges
-from hopweave.operators.edges import both_directions
+from hopweave.operators.edges import both_directions, low_to_high
 from hopweave.plans.joins import lookup_ends
 from hopweave.plans.scratch import Saved, materialize, save
 
@@ -37,5 +37,5 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
 
 
 def _cheapest_between(edges: DataFrame) -> Saved:
-    pairs = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "original")
+    pairs = low_to_high(edges.where("src <> dst"), "src", "dst", "original")
     return save(pairs.groupBy("src", "dst").agg(F.expr("min(original) AS original")))

@@ -38,10 +38,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self._on_batch).start()
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -57,6 +57,17 @@ class StreamJob(ABC):
             saved.discard()
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch where it first appears.
+
+    This is an aggregation rather than ``dropDuplicates``, which would send all copies of a row to one
+    task. A batch emits the groups that it touched, and a group is new if no other batch ever did.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    groups = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"))
+    return groups.where("_new").drop("_new")
+
+
 def merge_batch(table: VersionedTable, batch_id: int, merge: Callable[[DataFrame | None], DataFrame]) -> None:
     """Replace ``table`` by ``merge`` of its rows, which are None at first, unless it has the batch already."""
     if not table.has_reached(batch_id):

@@ -10,7 +10,7 @@ from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.joins import lookup
 from hopweave.plans.scratch import materialize
 from hopweave.sources.store import AppendTable, VersionedTable
-from hopweave.streaming.job import StreamJob, add_to_totals, merge_batch
+from hopweave.streaming.job import StreamJob, add_to_totals, first_sightings, merge_batch
 
 
 class EdgeState(StreamJob):
@@ -78,8 +78,8 @@ class RouteQuotes(StreamJob):
         self.totals = VersionedTable(self.spark, f"{folder}/daily_totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        requests = stream.select("request_id", F.expr("src AS depot_id"), "dst", utc_day("requested_at").alias("request_date"))
-        return requests.dropDuplicates(["request_id"])
+        day = utc_day("requested_at").alias("request_date")
+        return first_sightings(stream.select("request_id", F.expr("src AS depot_id"), "dst", day))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         quotes = lookup(lookup(batch, self._depots, "depot_id"), self._costs, ["depot_id", "dst"], "left")

@@ -1,6 +1,6 @@
 """Streams of new social edges ``(src, dst, created_at)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.calendar import MICROS_PER_HOUR, period_number, utc_day
@@ -8,7 +8,7 @@ from hopweave.operators.components import extend_components
 from hopweave.plans.joins import lookup
 from hopweave.plans.ordering import top_per_group
 from hopweave.sources.store import AppendTable, VersionedTable
-from hopweave.streaming.job import StreamJob, merge_batch
+from hopweave.streaming.job import StreamJob, first_sightings, merge_batch
 
 
 class DailyFollows(StreamJob):
@@ -21,15 +21,15 @@ class DailyFollows(StreamJob):
         self.leaders = VersionedTable(spark, f"{folder}/daily_leaders")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(utc_day("created_at").alias("follow_date"), F.expr("dst AS id"), "src").dropDuplicates()
+        return first_sightings(stream.select(utc_day("created_at").alias("follow_date"), F.expr("dst AS id"), "src"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.gains.append(batch.groupBy("follow_date", "id").agg(F.expr("count(1) AS followers")), batch_id)
 
         def rerank(stored: DataFrame | None) -> DataFrame:
-            first, last = batch.agg(F.min("follow_date"), F.max("follow_date")).first()
-            touched = F.lit(False) if first is None else F.col("follow_date").between(first, last)
-            totals = self.gains.read().where(touched).groupBy("follow_date", "id").agg(F.expr("sum(followers) AS followers"))
+            touched = _within_range(batch, "follow_date")
+            gains = self.gains.read().where(touched)
+            totals = gains.groupBy("follow_date", "id").agg(F.expr("sum(followers) AS followers"))
             leaders = top_per_group(totals, ["follow_date"], [F.desc("followers"), "id"], self._k)
             return leaders if stored is None else leaders.unionByName(stored.where(~touched))
 
@@ -46,29 +46,34 @@ class FollowBacks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, hours: int = 168):
         super().__init__(spark, folder)
         self._limit = hours * MICROS_PER_HOUR
+        self.follows = AppendTable(spark, f"{folder}/follows")
         self.matches = AppendTable(spark, f"{folder}/follow_backs")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Join each pair's two directions. The period in the key keeps a busy pair's distant follows apart."""
-        follows = stream.select("src", "dst", "created_at").dropDuplicates()
-        follows = follows.withColumn("period", period_number("created_at", max(self._limit, 1)))
-        upwards = follows.where("src < dst").selectExpr(
-            "src AS low", "dst AS high", "created_at AS up_at", "explode(sequence(period - 1, period + 1)) AS period"
-        )
-        downwards = follows.where("src > dst").selectExpr("dst AS low", "src AS high", "created_at AS down_at", "period")
-        return (
-            upwards.join(downwards, ["low", "high", "period"])
-            .where(f"abs(unix_micros(up_at) - unix_micros(down_at)) <= {self._limit}")
+        return first_sightings(stream.select("src", "dst", "created_at").where("src <> dst"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Joining on the period as well keeps the distant follows of a busy pair apart.
+        follows = batch.withColumn("period", period_number("created_at", max(self._limit, 1)))
+        self.follows.append(follows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+
+        probes = follows.withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
+        nearby = self.follows.read().where(_within_range(probes, "period"))
+        opposite = nearby.selectExpr("dst AS src", "src AS dst", "period", "created_at AS opposite_at", "batch_id")
+        starts = "created_at < opposite_at OR (created_at = opposite_at AND src < dst)"
+        matches = (
+            lookup(probes, opposite, ["src", "dst", "period"])
+            .where(f"abs(unix_micros(created_at) - unix_micros(opposite_at)) <= {self._limit}")
+            # Two follows of this batch find each other twice.
+            .where(f"batch_id < {batch_id} OR src < dst")
             .selectExpr(
-                "if(up_at <= down_at, low, high) AS starter",
-                "if(up_at <= down_at, high, low) AS responder",
-                "least(up_at, down_at) AS followed_at",
-                "greatest(up_at, down_at) AS answered_at",
+                f"if({starts}, src, dst) AS starter",
+                f"if({starts}, dst, src) AS responder",
+                "least(created_at, opposite_at) AS followed_at",
+                "greatest(created_at, opposite_at) AS answered_at",
             )
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.matches.append(batch, batch_id)
+        self.matches.append(matches, batch_id)
 
     def result(self) -> DataFrame:
         """``(starter, responder, followed_at, answered_at)``. At equal times the smaller id is the starter."""
@@ -90,3 +95,9 @@ class LiveComponents(StreamJob):
         members = self.members.read()
         sizes = members.groupBy("component_id").agg(F.expr("count(1) AS component_size"))
         return lookup(members, sizes, "component_id")
+
+
+def _within_range(batch: DataFrame, column: str) -> Column:
+    """A condition for the range of ``column`` that ``batch`` covers, by which a scan can skip whole files."""
+    first, last = batch.agg(F.min(column), F.max(column)).first()
+    return F.lit(False) if first is None else F.col(column).between(first, last)

@@ -28,7 +28,8 @@ def test_stream_link_ingest_counts_no_file_twice(spark, data, tmp_path):
     edges = AppendTable(spark, str(tmp_path / "edges"))
     assert edges.latest_version() >= (2 if data.links else 0)
     assert_rows(edges.read(), [(*link, "References") for link in data.links])
-    assert AppendTable(spark, str(tmp_path / "quarantine")).read().count() == len(data.rows("link_lines")) - len(data.links)
+    quarantine = AppendTable(spark, str(tmp_path / "quarantine"))
+    assert quarantine.read().count() == len(data.rows("link_lines")) - len(data.links)
 
 
 def test_stream_friend_components(spark, data):

@@ -19,7 +19,8 @@ def test_edge_history(spark, data, tmp_path):
 
 def test_refresh_shortest_costs_can_be_repeated(spark, data, tmp_path):
     old, new = brute.costs(data.roads, 1), brute.costs(passable(data.changed_edges), 1)
-    expected = [(vertex, old.get(vertex), new.get(vertex)) for vertex in old | new if old.get(vertex) != new.get(vertex)]
+    changed = {vertex for vertex, _ in old.items() ^ new.items()}
+    expected = [(vertex, old.get(vertex), new.get(vertex)) for vertex in changed]
     tables = []
     for _ in range(2):
         assert_rows(upkeep.refresh_shortest_costs(spark, data.folder, output_dir=str(tmp_path)), expected)

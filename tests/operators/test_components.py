@@ -16,7 +16,8 @@ def test_a_long_chain_needs_no_superstep_per_edge(spark):
 
 def test_strong_components_of_random_graphs_and_a_chain_of_cycles(spark):
     edges = random_islands(seed=3)
-    edges += [(-vertex, -vertex - 1) for vertex in range(1, 12)] + [(-vertex - 1, -vertex) for vertex in range(1, 12, 2)]
+    edges += [(-vertex, -vertex - 1) for vertex in range(1, 12)]
+    edges += [(-vertex - 1, -vertex) for vertex in range(1, 12, 2)]
     found = strong_components(graph_from(spark, edges)).drop("closed")
     assert_rows(found, as_rows(brute.strong_components(brute.ends(edges), edges)))
 

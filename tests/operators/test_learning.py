@@ -51,7 +51,8 @@ def test_the_nearest_embedding_is_in_the_same_group(spark):
 def test_tie_prediction_learns_that_acquaintances_become_friends(spark):
     rng = random.Random(10)
     friends = brute.neighbours(EDGES)
-    strangers = [(a, b) for a, b in itertools.combinations(VERTICES, 2) if b not in friends[a] and friends[a] & friends[b]]
+    pairs = itertools.combinations(VERTICES, 2)
+    strangers = [(a, b) for a, b in pairs if b not in friends[a] and friends[a] & friends[b]]
     acquainted = rng.sample(strangers, 340)
     befriended, waiting = acquainted[:240], acquainted[240:]
     history = [(*pair, "friend", 1) for pair in EDGES] + [(*pair, "follow", 1) for pair in acquainted]

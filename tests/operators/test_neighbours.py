@@ -43,7 +43,8 @@ def test_short_routes_through_two_huge_hubs(spark):
 
 def test_core_numbers_of_random_graphs(spark):
     edges = random_islands(seed=6)
-    assert_rows(core_numbers(edge_table(spark, edges)).drop("degree"), brute.core_numbers(brute.neighbours(edges)).items())
+    expected = brute.core_numbers(brute.neighbours(edges))
+    assert_rows(core_numbers(edge_table(spark, edges)).drop("degree"), expected.items())
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])

@@ -16,7 +16,8 @@ MULTI = [(0, 1), (0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (1, 1), (4, 0)]
 def circle(spark):
     """Seven people, of whom g is alone, d and f tie, and b and c keep swapping places."""
     edges = [tuple(pair) for pair in ("ab", "bc", "cb", "fc", "ef", "ed", "da", "ae")]
-    return Graph(small_table(spark, list(zip("abcdefg")), "id string"), small_table(spark, edges, "src string, dst string"))
+    people = small_table(spark, [(person,) for person in "abcdefg"], "id string")
+    return Graph(people, small_table(spark, edges, "src string, dst string"))
 
 
 @pytest.mark.parametrize(
@@ -81,7 +82,8 @@ def test_a_half_written_state_is_ignored_on_resuming(spark, tmp_path):
 def test_topics_are_ranked_page_by_page(spark, monkeypatch):
     monkeypatch.setattr(ranking, "TOPICS_PER_RUN", 2)
     anchors = {"x": {0}, "y": {0, 3}, "z": {4}}
-    table = small_table(spark, [(vertex, topic) for topic in anchors for vertex in anchors[topic]], "id long, topic string")
+    labels = [(vertex, topic) for topic in anchors for vertex in anchors[topic]]
+    table = small_table(spark, labels, "id bigint, topic string")
     expected = [
         (vertex, topic, rank)
         for topic in anchors

@@ -3,6 +3,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from hopweave import (
     Graph,
@@ -61,7 +62,8 @@ def test_the_tree_matches_bellman_ford(spark, edges):
 
 
 def test_text_ids_and_fractional_weights(spark):
-    edges = small_table(spark, [("a", "b", 0.5), ("b", "c", 0.25), ("a", "c", 1.0)], "src string, dst string, weight double")
+    legs = [("a", "b", 0.5), ("b", "c", 0.25), ("a", "c", 1.0)]
+    edges = small_table(spark, legs, "src string, dst string, weight double")
     expected = [("a", 0.0, ("a",)), ("b", 0.5, ("a", "b")), ("c", 0.75, ("a", "b", "c"))]
     assert_rows(shortest_paths(graph_of_edges(edges), "a"), expected)
 
@@ -98,6 +100,11 @@ def test_depots_are_searched_page_by_page(spark, monkeypatch):
     assert_rows(depots.depot_costs(edge_table(spark, edges), spark.range(3)), expected)
 
 
+def test_a_depot_search_rejects_negative_weights_instead_of_looping(spark):
+    with pytest.raises(PySparkException, match="negative weight: -2"):
+        depots.depot_costs(edge_table(spark, [(0, 1, 1), (1, 0, -2), (0, 2, None)]), spark.range(1))
+
+
 def test_a_refreshed_routing_table_can_be_refreshed_again(spark):
     rng = random.Random(3)
 

@@ -10,7 +10,7 @@ from tests.support.checks import assert_rows, notes, stored
 
 @pytest.fixture
 def main(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     return cli.main
 
 
