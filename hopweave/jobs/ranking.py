@@ -80,6 +80,8 @@ def resume_pagerank(
     spark: SparkSession, data_dir: str, stop_after: int = 8, iterations: int = 20, output_dir: str | None = None
 ) -> DataFrame:
     """Stop a PageRank run midway, then finish it from the saved state without redoing any iteration."""
+    if not 0 < stop_after <= iterations:
+        raise ValueError(f"a run of {iterations} iterations cannot stop after iteration {stop_after}")
     graph = inputs.link_graph(spark, data_dir)
     output = JobOutput(spark, "resume_pagerank", output_dir)
     for target in (stop_after, iterations):

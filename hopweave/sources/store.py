@@ -74,10 +74,11 @@ class VersionedTable(_NumberedFolders):
 
     def write(self, frame: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``frame``, which may read this table, as ``version`` or the next one. Returns the stored rows."""
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-        folder = self._write(frame, version)
+        latest = self.latest_version()
+        following = 0 if latest is None else latest + 1
+        if version is not None and version < following:
+            raise ValueError(f"{self.path} is already at version {latest}, so it cannot take version {version}")
+        folder = self._write(frame, following if version is None else version)
         self._written.append(folder)
         if len(self._written) > self.KEPT_VERSIONS:
             self._written.pop(0).remove()

@@ -34,7 +34,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table as of the last finished batch."""
+        """The job's main table as of the last finished batch. Raises ``FileNotFoundError`` before the first."""
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""

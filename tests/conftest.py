@@ -11,14 +11,16 @@ pytest.register_assert_rewrite("tests.support.checks")
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="sf0.001,awkward",
-        help="what to run the jobs on: folders under TEST_DATA_DIR, or the built-in 'awkward' and 'empty' tables",
+        help="run every job test on these: folders under TEST_DATA_DIR, or the built-in 'awkward' and 'empty' tables",
     )
 
 
 def pytest_generate_tests(metafunc):
+    """By default a job test runs on the awkward tables, and on the given tables that its marker names."""
     if "dataset_name" in metafunc.fixturenames:
-        metafunc.parametrize("dataset_name", metafunc.config.getoption("--datasets").split(","), scope="session")
+        chosen = metafunc.config.getoption("--datasets", None)
+        marked = [marker.args[0] for marker in metafunc.definition.iter_markers("also_on")]
+        metafunc.parametrize("dataset_name", chosen.split(",") if chosen else ["awkward", *marked])
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ def awkward(tmp_path_factory):
     return Dataset.write(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def data(dataset_name, request, tmp_path_factory):
     if dataset_name == "awkward":
         return request.getfixturevalue("awkward")

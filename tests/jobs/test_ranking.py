@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
 
+import pytest
+
 from hopweave.jobs import ranking
 from tests.support import brute
 from tests.support.checks import assert_close, assert_rows, notes, stored
 from tests.support.dataset import greatest_by_id
 
 
+@pytest.mark.also_on("sf0.001")
 def test_pagerank(spark, data):
     ranks = brute.pagerank(data.titles, data.links)
     expected = [(article, title, ranks[article]) for article, title in data.titles.items()]
@@ -20,6 +23,7 @@ def test_top_ranked(spark, data):
     assert_close(ranking.top_ranked(spark, data.folder), expected)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_stable_ranking(spark, data, tmp_path, capsys):
     lists = brute.top_lists_until_repeat(data.titles, data.links)
     iterations = len(lists) - 1

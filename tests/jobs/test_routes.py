@@ -23,6 +23,7 @@ from tests.support.dataset import Dataset
         pytest.param(routes.report_lines, routes_sql.REPORT_LINES, id="report_lines"),
     ],
 )
+@pytest.mark.also_on("sf0.001")
 def test_job_matches_its_sql(spark, data, job, query):
     assert_matches_sql(job(spark, data.folder), data, query)
 
@@ -37,6 +38,7 @@ def expected_report(data):
     return data.sql(f"SELECT line FROM ({routes_sql.REPORT_LINES}) ORDER BY id")["line"].to_pylist()
 
 
+@pytest.mark.also_on("sf0.001")
 def test_shortest_costs(spark, data, tmp_path):
     costs = routes.shortest_costs(spark, data.folder, output_dir=str(tmp_path))
     assert_matches_sql(costs, data, routes_sql.SHORTEST_COSTS)
@@ -45,6 +47,7 @@ def test_shortest_costs(spark, data, tmp_path):
     assert notes(tmp_path)[-1] == f"Edges skipped for lack of a weight: {weightless}"
 
 
+@pytest.mark.also_on("sf0.001")
 def test_shortest_paths(spark, data, tmp_path):
     paths = routes.shortest_paths(spark, data.folder, output_dir=str(tmp_path))
     assert_matches_sql(paths, data, routes_sql.SHORTEST_PATHS)

@@ -18,10 +18,12 @@ from tests.support.checks import assert_close, assert_matches_sql, assert_rows,
         pytest.param(social.friend_suggestions, social_sql.FRIEND_SUGGESTIONS, id="friend_suggestions"),
     ],
 )
+@pytest.mark.also_on("sf0.001")
 def test_job_matches_its_sql(spark, data, job, query):
     assert_matches_sql(job(spark, data.folder), data, query)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_property_graph(spark, data, tmp_path, capsys):
     assert_matches_sql(social.property_graph(spark, data.folder, str(tmp_path)), data, social_sql.PROPERTY_GRAPH)
     assert notes(tmp_path) == [
@@ -39,6 +41,7 @@ def test_friend_subgraph(spark, data, tmp_path):
     assert_rows(stored(spark, tmp_path / "vertices").select("id", "age"), kept)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_triangle_counts(spark, data):
     around, expected = brute.neighbours(data.social), []
     for account, own in around.items():

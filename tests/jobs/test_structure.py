@@ -1,3 +1,5 @@
+import pytest
+
 from hopweave.jobs import structure, structure_sql
 from tests.support import brute
 from tests.support.checks import assert_matches_sql, assert_rows
@@ -12,6 +14,7 @@ def test_collapse_parallel_edges(spark, data):
     assert_matches_sql(collapsed, data, structure_sql.COLLAPSE_PARALLEL_EDGES)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_connected_components(spark, data):
     expected = [(vertex, *component) for vertex, component in brute.components(data.values, data.edges).items()]
     assert_rows(structure.connected_components(spark, data.folder), expected)

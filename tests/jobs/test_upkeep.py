@@ -1,3 +1,5 @@
+import pytest
+
 from hopweave.jobs import upkeep, upkeep_sql
 from tests.support import brute
 from tests.support.checks import assert_close, assert_matches_sql, assert_rows, rows, stored
@@ -12,6 +14,7 @@ def test_apply_edge_changes_can_be_repeated(spark, data, tmp_path):
         assert_rows(stored(spark, tmp_path / "quarantine"), rejected)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_edge_history(spark, data, tmp_path):
     assert_matches_sql(upkeep.edge_history(spark, data.folder, str(tmp_path)), data, upkeep_sql.EDGE_HISTORY)
     assert_matches_sql(stored(spark, tmp_path / "history"), data, upkeep_sql.EDGE_HISTORY)

@@ -17,6 +17,8 @@ def test_a_table_can_be_rewritten_from_its_own_rows(spark, tmp_path):
     table.write(table.read().selectExpr("id + 10 AS id"))
     assert_rows(table.read(), [(10,), (11,)])
     assert_rows(table.read(0), [(0,), (1,)])
+    with pytest.raises(ValueError, match="already at version 1"):
+        table.write(spark.range(2), version=1)
 
 
 def test_a_write_that_stops_midway_leaves_the_old_table(spark, tmp_path):
