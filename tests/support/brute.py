@@ -2,6 +2,9 @@
 
 import heapq
 from collections import Counter, defaultdict, deque
+from graphlib import CycleError, TopologicalSorter
+
+import numpy as np
 
 
 def outgoing(edges):
@@ -68,9 +71,19 @@ def bellman_ford(edges, sources):
                 best[dst] = min(best.get(dst, offer), offer)
         if best == before:
             return best
+        if _has_circular_predecessors(best):
+            break
     return None
 
 
+def _has_circular_predecessors(best):
+    try:
+        TopologicalSorter({vertex: [pred] for vertex, (_, _, pred) in best.items()}).prepare()
+    except CycleError:
+        return True
+    return False
+
+
 def best_legs(edges, best):
     """Per vertex, the vertices directly before it on any of its best routes."""
     before = defaultdict(set)
@@ -153,22 +166,16 @@ def rescaled(scores):
     return {vertex: score * len(scores) / total if total else 0.0 for vertex, score in scores.items()}
 
 
-def rank_iterations(vertices, edges, reset=0.15, anchors=None):
-    """The rescaled ranks after 1, 2, 3, ... iterations."""
-    lists = outgoing(edges)
-    ranks = start = {vertex: float(anchors is None or vertex in anchors) for vertex in vertices}
-    while True:
-        following = {vertex: reset * weight for vertex, weight in start.items()}
-        for src, leaving in lists.items():
-            share = (1 - reset) * ranks[src] / sum(weight for _, weight in leaving)
-            for dst, weight in leaving:
-                following[dst] += share * weight
-        ranks = following
-        yield rescaled(ranks)
-
-
-def pagerank(vertices, edges, iterations=10, **options):
-    return next(ranks for n, ranks in enumerate(rank_iterations(vertices, edges, **options), 1) if n == iterations)
+def pagerank(vertices, edges, iterations=10, reset=0.15, anchors=None):
+    """Power iteration, rescaled at the end."""
+    index = {vertex: position for position, vertex in enumerate(vertices)}
+    columns = [(index[src], index[dst], *(weight or [1])) for src, dst, *weight in edges]
+    src, dst, weight = np.array(columns, dtype=int).reshape(-1, 3).T
+    share = weight / np.bincount(src, weight)[src]
+    ranks = start = np.array([float(anchors is None or vertex in anchors) for vertex in index])
+    for _ in range(iterations):
+        ranks = reset * start + (1 - reset) * np.bincount(dst, ranks[src] * share, len(index))
+    return rescaled(dict(zip(index, ranks.tolist())))
 
 
 def top(scores, k=10):
@@ -179,8 +186,8 @@ def top(scores, k=10):
 
 def top_lists_until_repeat(vertices, edges, reset=0.15):
     lists = []
-    for ranks in rank_iterations(vertices, edges, reset):
-        lists.append(top(ranks))
+    while True:
+        lists.append(top(pagerank(vertices, edges, len(lists) + 1, reset)))
         if len(lists) > 1 and [row[1] for row in lists[-1]] == [row[1] for row in lists[-2]]:
             return lists
 
