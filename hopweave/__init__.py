@@ -16,6 +16,7 @@ from hopweave.operators.pagerank import pagerank, top_ranked
 from hopweave.operators.paths import trace_paths
 from hopweave.operators.shortest import shortest_costs, shortest_path_tree, shortest_paths
 from hopweave.operators.stability import stable_ranking
+from hopweave.plans.scratch import scratch_scope
 from hopweave.session import build_session
 from hopweave.sources.text import read_edges, read_vertices
 
@@ -39,6 +40,7 @@ __all__ = [
     "property_graph",
     "read_edges",
     "read_vertices",
+    "scratch_scope",
     "shortest_costs",
     "shortest_path_tree",
     "shortest_paths",

@@ -6,8 +6,9 @@ import logging
 from collections.abc import Sequence
 
 from hopweave.jobs.catalog import JOBS, Job
-from hopweave.jobs.output import JobOutput
+from hopweave.plans.scratch import scratch_scope
 from hopweave.session import build_session
+from hopweave.sources.store import VersionedTable
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -40,10 +41,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.job]
     parameters = list(inspect.signature(job).parameters)[1:]
     spark = build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
-    result = job(spark, **{name: getattr(arguments, name) for name in parameters})
-    if arguments.output_dir is not None:
-        result = JobOutput(spark, arguments.job, arguments.output_dir).table("result").write(result)
-    result.show(truncate=80)
+    with scratch_scope():
+        result = job(spark, **{name: getattr(arguments, name) for name in parameters})
+        if arguments.output_dir is not None:
+            result = VersionedTable(spark, f"{arguments.output_dir}/result").write(result)
+        result.show(truncate=80)
 
 
 def _options(job: Job) -> list[inspect.Parameter]:

@@ -25,4 +25,4 @@ def maximum_sentence(maximum: int | None) -> str:
 
 def iterations_sentence(iterations: int, k: int) -> str:
     """The report line for the iteration count at which the top of a ranking first repeats."""
-    return f"The top {k} first repeats after {iterations} iterations"
+    return f"Iterations needed for a stable top {k}: {iterations}"

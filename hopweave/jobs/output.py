@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.plans.scratch import scratch_folder
+from hopweave.plans.scratch import scratch_root
 from hopweave.sources import files
 from hopweave.sources.store import VersionedTable
 
@@ -19,7 +19,7 @@ class JobOutput:
     def __init__(self, spark: SparkSession, job: str, output_dir: str | None):
         self._spark = spark
         self._job = job
-        self.folder = output_dir or scratch_folder(spark, job).path
+        self.folder = output_dir or files.OwnFolder.new(spark, scratch_root(spark), job).path
         log.info("%s: writing to %s", job, self.folder)
 
     def table(self, name: str) -> VersionedTable:

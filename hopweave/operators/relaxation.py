@@ -41,7 +41,6 @@ class Relaxation(Supersteps):
         keep_history: bool = False,
     ):
         self.adjacency = adjacency
-        self.keys = ["id", *adjacency.layers, *by]
         values = [name for name in seeds.columns if re.fullmatch(r"value(_\d+)?", name)]
         # Per column of the state: its expression over the seeds, and its aggregate in a superstep.
         columns = {"clock": ("0L", "max(clock) + 1")} if count_hops else {}
@@ -63,12 +62,12 @@ class Relaxation(Supersteps):
         def step(state: DataFrame) -> DataFrame:
             return adjacency.deliver(state, by, sends=f"active AND ({allowed})").agg(*aggregates)
 
-        state = seeds.dropna("all", subset=values).selectExpr(*self.keys, *starts)
+        state = seeds.dropna("all", subset=values).selectExpr("id", *adjacency.layers, *by, *starts)
         super().__init__(state, step, adjacency.partitions, keep_history)
 
     @property
     def values(self) -> DataFrame:
-        """The keys with their current values and, if counted, hops."""
+        """The vertices reached, with their current values and, if counted, hops."""
         return self.state.drop("active", "clock")
 
     @property

@@ -33,7 +33,8 @@ def zero_cost(edges: DataFrame) -> Column:
 
 def non_negative(edges: DataFrame) -> DataFrame:
     """The edges that have a weight. A negative one fails the job that reads it, where it could loop for ever."""
-    return edges.where("weight IS NOT NULL AND assert_true(nvl(weight, 0) >= 0, 'negative weight: ' || weight) IS NULL")
+    checked = F.expr("if(weight < 0, raise_error('negative weight: ' || weight), weight)")
+    return edges.where("weight IS NOT NULL").withColumn("weight", checked)
 
 
 def cheapest_edges(edges: DataFrame, layers: Sequence[str] = (), allow_negative: bool = False) -> Adjacency:
@@ -95,11 +96,10 @@ def predecessors(adjacency: Adjacency, found: DataFrame) -> DataFrame:
     The predecessor is the neighbour with the best offer. Choosing it in one pass at the end keeps the
     supersteps to plain numbers.
     """
-    by = [name for name in found.columns if name not in ("id", "value", "hops", *adjacency.layers)]
 
     def choose(state: DataFrame) -> DataFrame:
         best = f"min(if({OWN}, NULL, struct({ADD_WEIGHT} AS cost, hops, sender))).sender"
-        offers = adjacency.deliver(state.selectExpr("*", "id AS sender"), by)
+        offers = adjacency.deliver(state.selectExpr("*", "id AS sender"))
         return offers.agg(
             F.expr(f"{own('value')} AS cost"),
             F.expr(f"{own('hops')} AS hops"),
@@ -110,12 +110,12 @@ def predecessors(adjacency: Adjacency, found: DataFrame) -> DataFrame:
 
 
 def behind_negative_cycles(search: Relaxation) -> DataFrame:
-    """The keys of an unsettled cost search whose predecessors run in a circle.
+    """The vertices, per layer, of an unsettled cost search whose predecessors run in a circle.
 
     No predecessor offers more than the vertex's cost, and one that offers just that has fewer hops,
     so such a circle has negative weight. Costs that keep falling must sooner or later form one.
     """
-    chains = find_roots(predecessors(search.adjacency, search.values), search.keys[1:])
+    chains = find_roots(predecessors(search.adjacency, search.values), search.adjacency.layers)
     return chains.where("root_id IS NULL").drop("root_id")
 
 

@@ -7,7 +7,9 @@ in place of estimates that grow with every join of a loop.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlparse
@@ -21,6 +23,8 @@ from hopweave.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -45,8 +49,26 @@ def _local_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in the shared scratch space, named after its purpose."""
-    return OwnFolder.new(spark, scratch_root(spark), purpose)
+    """A new folder for intermediate data in the shared scratch space, named after its purpose."""
+    return _in_scope(OwnFolder.new(spark, scratch_root(spark), purpose))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate data made in a block when it ends. Write the results out inside the block."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def _in_scope(folder: OwnFolder) -> OwnFolder:
+    _made_in_scope.get([]).append(folder)
+    return folder
 
 
 @dataclass(frozen=True)
@@ -88,7 +110,7 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> Saved:
     observed, observation = _observe(frame.toDF(*frame.columns), metrics)
     written = observed.checkpoint()
     path = written._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    return Saved(written, observation.get, OwnFolder(frame.sparkSession, path))
+    return Saved(written, observation.get, _in_scope(OwnFolder(frame.sparkSession, path)))
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopweave.plans.scratch import save
+from hopweave.plans.scratch import save, scratch_scope
 from hopweave.sources.store import VersionedTable
 
 
@@ -49,12 +49,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Saving runs the streaming plan once, and lets the rest run in the job's own session.
-        saved = save(batch)
-        try:
-            self.process(self.spark.read.schema(batch.schema).parquet(saved.folder.path), batch_id)
-        finally:
-            saved.discard()
+        with scratch_scope():
+            # Saving runs the streaming plan once, and lets the rest run in the job's own session.
+            path = save(batch).folder.path
+            self.process(self.spark.read.schema(batch.schema).parquet(path), batch_id)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

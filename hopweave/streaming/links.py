@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hopweave.operators.degrees import edge_degrees
-from hopweave.plans.scratch import materialize, save
+from hopweave.plans.scratch import materialize
 from hopweave.sources.store import AppendTable, VersionedTable
 from hopweave.sources.validation import check_edge_lines, loaded_edges, rejected_lines
 from hopweave.streaming.job import StreamJob, add_to_totals
@@ -23,12 +23,11 @@ class LinkIngest(StreamJob):
         return stream.toDF("line")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = save(check_edge_lines(batch, self._vertices))
-        links = loaded_edges(checked.frame)
+        checked = materialize(check_edge_lines(batch, self._vertices))
+        links = loaded_edges(checked)
         self.edges.append(links, batch_id)
-        self.quarantine.append(rejected_lines(checked.frame), batch_id)
+        self.quarantine.append(rejected_lines(checked), batch_id)
         add_to_totals(self.degrees, batch_id, edge_degrees(links), "id")
-        checked.discard()
 
     def result(self) -> DataFrame:
         """``(id, in_degree, out_degree)`` for every end of a loaded link."""

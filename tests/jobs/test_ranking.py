@@ -34,7 +34,7 @@ def test_stable_ranking(spark, data, tmp_path, capsys):
     assert notes(tmp_path) == [
         f"Article lines skipped for lack of a tab: {tabless['article_lines']}",
         f"Link lines skipped for lack of a tab: {tabless['link_lines']}",
-        f"The top 10 first repeats after {iterations} iterations" if expected else "There are no articles to rank",
+        f"Iterations needed for a stable top 10: {iterations}" if expected else "There are no articles to rank",
     ]
     preview = capsys.readouterr().out
     assert "relationship" in preview and "title" in preview

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopweave.plans.partitioning import session_settings
-from hopweave.plans.scratch import CHECKPOINT_SETTING, checkpoint, save, scratch_root
+from hopweave.plans.scratch import CHECKPOINT_SETTING, checkpoint, save, scratch_root, scratch_scope
 
 
 class UnconfiguredSession:
@@ -36,6 +36,14 @@ def test_discarding_removes_nothing_else(spark, write):
     assert kept.frame.count() == 3
 
 
+def test_a_scope_removes_what_was_made_inside_it(spark):
+    outside = save(spark.range(3))
+    with scratch_scope():
+        inside = [save(outside.frame), checkpoint(outside.frame)]
+    assert not any(Path(urlparse(saved.folder.path).path).exists() for saved in inside)
+    assert outside.frame.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://example.invalid:7077", "k8s://example.invalid"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -41,5 +41,5 @@ def test_text_files_are_ranked_end_to_end(spark, main, tmp_path, capsys):
     files = [f"--articles={articles}", f"--links={links}", f"--output-dir={output}"]
     main(["stable_ranking", str(tmp_path), "--k=2", *files])
     assert_rows(stored(spark, output / "result").drop("pagerank"), [(1, "3", "Oak", 1), (2, "1", "Moss", 1)])
-    assert notes(output)[-1] == "The top 2 first repeats after 1 iterations"
+    assert notes(output)[-1] == "Iterations needed for a stable top 2: 1"
     assert "Oak" in capsys.readouterr().out
