@@ -10,7 +10,7 @@ from hopweave.graph import Graph
 from hopweave.jobs import inputs
 from hopweave.jobs.inputs import DEFAULT_SOURCE
 from hopweave.jobs.output import JobOutput
-from hopweave.operators import construction, paths, route_variants, shortest
+from hopweave.operators import construction, route_variants, shortest
 from hopweave.plans.ordering import number_rows
 from hopweave.plans.scratch import materialize, save
 from hopweave.sources.tables import read_table
@@ -72,14 +72,6 @@ def report_lines(
     return _reported_routes(spark, data_dir, source, JobOutput(spark, "report_lines", output_dir)).select("id", "line")
 
 
-def trace_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every vertex back to its root, where a vertex's predecessor is the largest smaller id that points at it."""
-    edges = read_table(spark, data_dir, "weighted_edges")
-    offers = edges.selectExpr("stack(2, dst, if(src < dst, src, NULL), src, NULL) AS (id, pred)")
-    traced = paths.trace_paths(offers.groupBy("id").agg(F.expr("max(pred) AS pred")))
-    return traced.withColumn("path", F.expr("array_join(cast(path AS array<string>), '>')"))
-
-
 def round_trip_costs(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE) -> DataFrame:
     """Find the least cost from the source to each vertex and back, which shows the one-way parts of the network."""
     graph = inputs.network(spark, data_dir)
@@ -113,11 +105,14 @@ def _labelled_network(spark: SparkSession, data_dir: str, source: int, output: J
     """The network with a ``label`` per vertex, and the source's label. Reports what is amiss with the input."""
     graph = inputs.network(spark, data_dir)
     labels = read_table(spark, data_dir, "vertex_labels")
-    vertices = save(construction.label_vertices(graph.vertices, labels), sources=F.count_if(F.col("id") == source))
-    if not vertices.metrics["sources"]:
+    source_label = F.max(F.when(F.col("id") == source, F.col("label")))
+    vertices = save(construction.label_vertices(graph.vertices, labels), origin=source_label)
+    origin = vertices.metrics["origin"]
+    if origin is None:
+        origin = construction.label_of(labels, source)
         output.note(f"The source {source} is not in the graph, so no vertex is reached", logging.WARNING)
     output.note(f"Edges skipped for lack of a weight: {graph.edges.where('weight IS NULL').count()}")
-    return graph.with_vertices(vertices.frame), F.lit(construction.label_of(labels, source))
+    return graph.with_vertices(vertices.frame), F.lit(origin)
 
 
 def _reported_routes(spark: SparkSession, data_dir: str, source: int, output: JobOutput) -> DataFrame:

@@ -74,15 +74,6 @@ SELECT id,
            || coalesce(' costs ' || cost || ' via ' || path, ' is unreachable') AS line
 FROM routes"""
 
-TRACE_PATHS = f"""
-WITH RECURSIVE {VALUED_VERTICES},
-tree AS (SELECT dst AS id, max(src) AS pred FROM weighted_edges WHERE src < dst GROUP BY dst),
-chains(id, root_id, hops, path) AS (
-    SELECT id, id, 0::BIGINT, id::VARCHAR FROM ends ANTI JOIN tree USING (id)
-    UNION ALL
-    SELECT tree.id, root_id, hops + 1, path || '>' || tree.id FROM chains JOIN tree ON pred = chains.id)
-SELECT id, root_id, hops, path FROM chains"""
-
 HOP_LIMITED_COSTS = """
 WITH RECURSIVE walks(id, hops, cost) AS (
     SELECT 1::BIGINT, 0::BIGINT, 0::BIGINT

@@ -11,7 +11,7 @@ pytest.register_assert_rewrite("tests.support.checks")
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        help="run every job test on these: folders under TEST_DATA_DIR, or the built-in 'awkward' and 'empty' tables",
+        help="run every job test on these: folders under TEST_DATA_DIR, or the built-in awkward, barren and empty",
     )
 
 

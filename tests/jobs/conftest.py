@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_tables, barren_tables
 from tests.support.dataset import Dataset
 
 
@@ -13,6 +13,6 @@ def awkward(tmp_path_factory):
 def data(dataset_name, request, tmp_path_factory):
     if dataset_name == "awkward":
         return request.getfixturevalue("awkward")
-    if dataset_name == "empty":
-        return Dataset.write(tmp_path_factory.mktemp("empty"), {})
+    if dataset_name in ("barren", "empty"):
+        return Dataset.write(tmp_path_factory.mktemp(dataset_name), barren_tables() if dataset_name == "barren" else {})
     return Dataset(request.getfixturevalue("data_root") / dataset_name)

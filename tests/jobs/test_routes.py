@@ -18,7 +18,6 @@ from tests.support.dataset import Dataset
         pytest.param(routes.seed_costs, routes_sql.SEED_COSTS, id="seed_costs"),
         pytest.param(routes.relax_edges, routes_sql.RELAX_EDGES, id="relax_edges"),
         pytest.param(routes.shortest_path_tree, routes_sql.SHORTEST_PATH_TREE, id="shortest_path_tree"),
-        pytest.param(routes.trace_paths, routes_sql.TRACE_PATHS, id="trace_paths"),
         pytest.param(routes.hop_limited_costs, routes_sql.HOP_LIMITED_COSTS, id="hop_limited_costs"),
         pytest.param(routes.report_lines, routes_sql.REPORT_LINES, id="report_lines"),
     ],

@@ -18,6 +18,24 @@ def awkward_tables():
     return _network(rng) | _link_graph(rng) | _social_graph(rng)
 
 
+def barren_tables():
+    """Tables with rows but nothing to work on: no source, no values, no kept links and nothing to learn from."""
+    return {
+        "valued_vertices": [(2, None), (3, None), (4, None)],
+        "weighted_edges": [(2, 2, 0), (2, 3, None), (3, 2, -1)],
+        "vertex_labels": [(1, "absent")],
+        "vertex_messages": [(2, None, START), (9, 5, START)],
+        "edge_changes": [(1, 2, 3, None, 1, START), (2, 8, 9, "delete", None, START)],
+        "depots": [(2, -1), (9, None)],
+        "route_requests": [(1, None, 2, START), (2, 2, 3, START), (3, 9, 9, START)],
+        "article_lines": [("a\t",), ("b\tB",), ("c",)],
+        "link_lines": [("a\tc",), ("c\tb",), ("",)],
+        "article_topics": [("a", "art", True), ("c", "zoo", False)],
+        "people": [("p0", None, 40), ("p7", None, 0), (None, None, None)],
+        "social_edges": [("p0", "p0", "friend", START), ("p0", None, "follow", START), (None, None, None, None)],
+    }
+
+
 def _moment(rng, days):
     return START + timedelta(hours=rng.randrange(24 * days))
 
