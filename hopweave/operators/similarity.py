@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopweave.graph import Graph
 from hopweave.operators.coding import CodedGraph
-from hopweave.plans.joins import lookup, meeting_points
+from hopweave.plans.joins import block_join, lookup, meeting_points
 from hopweave.plans.ordering import number_within
 from hopweave.plans.scratch import materialize
 
@@ -39,7 +39,7 @@ def similar_vertices(graph: Graph, threshold: float = 0.7, min_targets: int = 5)
         .union(copies.where("id <> src").selectExpr("src", "src AS dst", "1D").distinct())
     )
     pairs = lookup(similar, copies.selectExpr("src", "id AS one"), "src")
-    pairs = lookup(pairs, copies.selectExpr("src AS dst", "id AS other"), "dst").where("src <> dst OR one < other")
+    pairs = block_join(pairs, copies.selectExpr("src AS dst", "id AS other"), "dst").where("src <> dst OR one < other")
     ordered = pairs.selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b", "similarity")
     return coded.decode(ordered, "id_a", "id_b")
 
@@ -63,7 +63,7 @@ def _candidates(links: DataFrame, threshold: float) -> DataFrame:
     overlap_share = threshold / (1 + threshold)
     smaller = rare.where(f"remaining >= {2 * overlap_share!r}D * size").toDF("dst", "via", "dst_size", "dst_remaining")
     return (
-        lookup(rare, smaller, "via")
+        block_join(rare, smaller, "via")
         .where("dst_size < size OR (dst_size = size AND dst < src)")
         .where(f"least(remaining, dst_remaining) >= {overlap_share!r}D * (size + dst_size)")
         .selectExpr("src", "dst", "size + dst_size AS sizes")

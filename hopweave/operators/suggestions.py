@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hopweave.operators.coding import simple_graph
 from hopweave.operators.edges import both_directions
-from hopweave.plans.joins import lookup
+from hopweave.plans.joins import block_join, lookup
 from hopweave.plans.ordering import number_within, top_per_group
 from hopweave.plans.partitioning import shuffle_partitions
 from hopweave.plans.scratch import materialize, save
@@ -106,7 +106,7 @@ def _shortlisted(hub_sets: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
 def _overlaps(lists: DataFrame, circles: DataFrame) -> DataFrame:
     """``(list, circle, common)``: how many of a list's hubs each circle next to a probed one has."""
     probes = lists.selectExpr("list", "larger", "explode(probed) AS hub")
-    met = lookup(probes, circles.selectExpr("circle", "explode(hubs) AS hub"), "hub")
+    met = block_join(probes, circles.selectExpr("circle", "explode(hubs) AS hub"), "hub")
     return lookup(met.groupBy("list", "larger", "circle").count(), circles, "circle").selectExpr(
         "list", "circle", "count + size(array_intersect(larger, hubs)) AS common"
     )

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.plans.partitioning import shuffle_partitions
 from hopweave.plans.scratch import materialize
 
+ROWS_PER_BLOCK = 200
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to ``table`` on the columns ``on``.
@@ -37,6 +40,19 @@ def add_columns(table: DataFrame, results: DataFrame, key: str = "id", how: str
     return table.drop(*(name for name in results.columns if name != key)).join(results, key, how)
 
 
+def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join two tables that may both have many rows of one ``key``.
+
+    Adaptive execution goes by the size of the input, so it would leave all the pairs of such a key to
+    one task. Here the key's ``right`` rows are salted into small blocks, and its ``left`` rows visit each.
+    """
+    sizes = right.groupBy(key).agg(F.expr(f"ceil(count(1) / {ROWS_PER_BLOCK}) AS _blocks"))
+    blocks = lookup(right, sizes, key).withColumn("_block", F.pmod(F.xxhash64(*right.columns), "_blocks"))
+    visits = lookup(left, sizes, key).withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
+    visits = visits.repartition(shuffle_partitions(left.sparkSession), key, "_block")
+    return visits.join(blocks.hint("merge"), [key, "_block"]).drop("_block", "_blocks")
+
+
 def meeting_points(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """For each pair ``(src, dst)``, the ``via`` values in both ``left(src, via)`` and ``right(dst, via)``.
 

@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     # Joins outside the superstep loops leave hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skew is judged by compressed size, which understates the rows of a single key.
+    # Skew is measured by compressed size, which understates the rows of a single key.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Spark deletes the last checkpoint of a loop once its result is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -47,6 +47,12 @@ def test_core_numbers_of_random_graphs(spark):
     assert_rows(core_numbers(edge_table(spark, edges)).drop("degree"), expected.items())
 
 
+def test_a_large_group_of_copies_gives_each_pair_once(spark):
+    edges = [(src, dst) for src in range(500) for dst in range(-5, 0)] + [(499, -6)]
+    found = similar_vertices(graph_from(spark, edges)).where("id_a < id_b").groupBy("similarity").count()
+    assert_rows(found, [(1.0, 499 * 498 // 2), (5 / 6, 499)])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_no_similar_pair_is_missed(spark, threshold):
     rng = random.Random(8)

@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from hopweave.plans.joins import lookup, meeting_points
+from hopweave.plans.joins import block_join, lookup, meeting_points
 from hopweave.plans.partitioning import session_settings
 from hopweave.plans.scratch import small_table
 from tests.support.checks import assert_rows, executed_plan
@@ -29,6 +30,15 @@ def test_null_keys_match_nothing(spark):
     assert_rows(lookup(facts, table, "key", "left"), [(None, "a", None), (0, "b", "zero"), (1, "c", None)])
 
 
+def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(spark):
+    group = spark.range(2000).selectExpr("id div 2000 AS key", "id")
+    pairs = block_join(group.toDF("key", "one"), group.toDF("key", "other"), "key")
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert pairs.columns == ["key", "one", "other"]
+    assert sum(per_task) == 2000**2
+    assert max(per_task) < 0.6 * sum(per_task)
+
+
 def test_meeting_points_are_the_same_from_either_side(spark):
     pairs = small_table(spark, [(1, 10), (2, 20), (1, 20), (3, 10)], "src int, dst int")
     left = small_table(spark, [(1, via) for via in range(9)] + [(2, 5)], "src int, via int")
