@@ -15,6 +15,7 @@ from hopweave.operators.construction import property_graph
 from hopweave.operators.edges import tag_edges
 from hopweave.operators.route_variants import round_trip_costs
 from hopweave.plans.ordering import top_per_group
+from hopweave.plans.scratch import materialize
 from hopweave.sources import text
 from hopweave.sources.tables import read_table
 
@@ -50,7 +51,7 @@ def stable_ranking(
     edges = tag_edges(text.parse_edges(link_lines), text.LINK_RELATIONSHIP)
     graph = property_graph(text.parse_vertices(article_lines), edges)
     graph.show()
-    ranking = stability.stable_ranking(graph, k, reset)
+    ranking = materialize(stability.stable_ranking(graph, k, reset))
     leader = ranking.first()
     output.note("There are no articles to rank" if leader is None else iterations_sentence(leader.iterations, k))
     return ranking.orderBy("position")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.algebra import weighted_sum
+from hopweave.functions.calendar import MICROS_PER_HOUR, period_number
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.construction import graph_of_edges
 from hopweave.operators.edges import both_directions, edge_ends
@@ -42,11 +43,11 @@ def predict_ties(edges: DataFrame, relationship: str, k: int = 5) -> DataFrame:
         .select(
             F.expr("least(src, dst) AS src"),
             F.expr("greatest(src, dst) AS dst"),
-            F.expr("unix_micros(created_at) AS instant"),
+            period_number("created_at", MICROS_PER_HOUR).alias("hour"),
             (F.col("relationship") == relationship).alias("is_tie"),
         )
         .groupBy("src", "dst")
-        .agg(F.expr("min(instant) AS met_at"), F.expr("min(instant) FILTER (WHERE is_tie) AS tied_at"))
+        .agg(F.expr("min(hour) AS met_at"), F.expr("min(hour) FILTER (WHERE is_tie) AS tied_at"))
     )
     coded = CodedGraph(graph_of_edges(materialize(pairs)))
     probability = f"1 / (1 + exp(-({_fit(coded.edges, k)})))"
@@ -70,7 +71,8 @@ def _candidates(pairs: DataFrame, k: int) -> DataFrame:
 
 def _fit(pairs: DataFrame, k: int) -> str:
     """The fitted log odds of a new tie, as a SQL expression over the ``FEATURES``."""
-    split = pairs.agg(F.percentile_approx("tied_at", 1 - TRAINING_SHARE)).first()[0]
+    # Times are whole hours, so the exact percentile needs only a small histogram.
+    split = pairs.agg(F.floor(F.percentile("tied_at", 1 - TRAINING_SHARE))).first()[0]
     if split is None:
         return UNTRAINED_LOG_ODDS
     earlier = pairs.where(f"met_at <= {split}").withColumn("tied_at", F.expr(f"if(tied_at <= {split}, tied_at, NULL)"))

@@ -57,7 +57,7 @@ def test_tie_prediction_learns_that_acquaintances_become_friends(spark):
     befriended, waiting = acquainted[:240], acquainted[240:]
     history = [(*pair, "friend", 1) for pair in EDGES] + [(*pair, "follow", 1) for pair in acquainted]
     history += [(*pair, "friend", 2) for pair in befriended]
-    edges = small_table(spark, history, "src bigint, dst bigint, relationship string, second int")
+    edges = small_table(spark, history, "src bigint, dst bigint, relationship string, day int")
 
-    found = predict_ties(edges.selectExpr("*", "timestamp_seconds(second) AS created_at"), "friend")
+    found = predict_ties(edges.selectExpr("*", "timestamp_seconds(86400 * day) AS created_at"), "friend")
     assert len(set(rows(found.select("id", "candidate"))) & set(waiting)) >= 0.95 * len(waiting)
