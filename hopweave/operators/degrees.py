@@ -69,5 +69,6 @@ def popular_targets(edges: DataFrame, share: float) -> DataFrame:
             F.expr("hll_sketch_estimate(hll_sketch_agg(nvl2(dst, xxhash64(src), NULL), 12)) AS referrers"),
         )
     )
+    # The window holds the candidates and one row for all other destinations.
     totalled = counts.selectExpr("*", "sum(link_count) OVER () AS total")
     return totalled.where(f"dst IS NOT NULL AND link_count >= {share!r}D * total").drop("total")

@@ -12,14 +12,15 @@ from hopweave.operators.relaxation import Relaxation
 from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, non_negative, source_seed, zero_cost
 from hopweave.plans.adjacency import OWN, Adjacency
 from hopweave.plans.ordering import top_per_group
-from hopweave.plans.scratch import materialize
+from hopweave.plans.scratch import materialize, small_table
 from hopweave.plans.supersteps import Supersteps
 
 
 def start_at(edges: DataFrame, source: Any) -> DataFrame:
     """The seed ``(id, value)`` of a search from ``source``, which reaches itself even if it has no edges."""
-    vertex = F.lit(source).cast(edges.schema["src"].dataType)
-    return edges.sparkSession.range(1, numPartitions=1).select(vertex.alias("id"), zero_cost(edges).alias("value"))
+    # A row, not a literal: Catalyst would fold that into the first join and broadcast all the source's edges.
+    vertex = small_table(edges.sparkSession, [(source,)], f"id {edges.schema['src'].dataType.simpleString()}")
+    return vertex.withColumn("value", zero_cost(edges))
 
 
 def round_trip_costs(graph: Graph, source: Any) -> DataFrame:
