@@ -7,7 +7,7 @@ in place of estimates that grow with every join of a loop.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -98,6 +98,15 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     return Saved(spark.read.schema(frame.schema).parquet(folder.path), observation.get, folder)
 
 
+def saved_from(compute: Callable[..., DataFrame], *arguments: Any) -> Saved:
+    """Save the result of ``compute(*arguments)``, and remove the intermediate data that it made on the way."""
+    with scratch_scope():
+        result = save(compute(*arguments))
+        _made_in_scope.get().remove(result.folder)
+    _in_scope(result.folder)
+    return result
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for a result that several later steps read."""
     return save(frame).frame
