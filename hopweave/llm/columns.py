@@ -2,10 +2,11 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hopweave.plans.scratch import Saved
 
@@ -41,6 +42,13 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows of settings, such as rules or templates, as a table that lives in the plan."""
+    names = StructType.fromDDL(schema).names
+    listed = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(listed))
+
+
 def broadcast_if_small(table: Saved) -> DataFrame:
     """A saved table of narrow rows, marked for broadcast only if it has at most ``BROADCAST_ROWS``."""
     return F.broadcast(table.frame) if table.rows <= BROADCAST_ROWS else table.frame

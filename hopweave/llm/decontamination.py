@@ -7,7 +7,6 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +91,7 @@ class WindowSet:
         self._lengths = (self._rows >= 0).sum(axis=1)
         self._lengths_in_use = set(self._lengths.tolist())
 
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary), np.uint64)
+        word_hashes = words.vocabulary_hashes()
         self._hashes = np.zeros(len(self._rows), np.uint64)
         for codes in self._rows.T:
             self._hashes = np.where(codes >= 0, extend_hash(self._hashes, word_hashes[codes]), self._hashes)
@@ -103,7 +102,7 @@ class WindowSet:
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word, the length and the window of every occurrence. Equal hashes are checked word by word."""
-        word_hashes = words.hashes()
+        word_hashes = words.vocabulary_hashes()[words.codes]
         hashes, found = np.zeros(len(word_hashes), np.uint64), [np.empty((2, 0), np.int64)]
         for length in range(1, self._rows.shape[1] + 1):
             following = word_hashes[length - 1 :]
@@ -116,7 +115,8 @@ class WindowSet:
         if len(first):
             own_codes = np.array([self._codes.get(word, -2) for word in words.vocabulary])
             for place, codes in enumerate(self._rows.T):
-                genuine &= (codes[window] < 0) | (codes[window] == own_codes[words.codes.take(first + place, mode="clip")])
+                actual = own_codes[words.codes.take(first + place, mode="clip")]
+                genuine &= (codes[window] < 0) | (codes[window] == actual)
         return first[genuine], length[genuine], window[genuine]
 
     def items_of(self, windows: np.ndarray) -> set[str]:

@@ -5,11 +5,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.llm import decontamination, language, packing
+from hopweave.llm import chat, decontamination, language, near_duplicates, neighbours, packing, secret_scan, toxicity, urls
+from hopweave.llm.columns import constant_table
+from hopweave.llm.secret_examples import starter_findings
+from hopweave.llm.sketches import Sketcher
 from hopweave.llm.tables import read_corpus
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LANGUAGE_FOLDS = 5
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
+# Host, path and verdict.
+URL_RULES = [
+    ("net", "/", urls.BLOCK),
+    ("example.net", "/en/", urls.ALLOW),
+    ("example.com", "/de/", urls.BLOCK),
+    ("org", "/fr/", urls.ALLOW),
+]
 
 
 def default_tokenizer() -> str:
@@ -46,3 +59,77 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train_language_model(documents.where(~held_out))
     predicted = language.identify_language(documents.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The chain that the table of labels supports: first ``junk``, which is quality 0, then ``toxic``."""
+    labels = read_corpus(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return toxicity.train_toxicity_model(read_corpus(spark, data_dir, "documents"), labels, ["junk", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labelled documents, and give every document its probabilities of being junk and toxic."""
+    scored = toxicity.score_toxicity(read_corpus(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    junk, toxic = F.col("toxicity")["junk"], F.col("toxicity")["toxic"]
+    return scored.select(
+        "doc_id", (toxic >= toxicity.THRESHOLD).alias("toxic"), toxic.alias("toxic_score"), junk.alias("junk_score")
+    )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of 4-word shingles are at least 80% alike, and mark the first of each group."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(documents, Sketcher(shingle_words=4))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its url. A page that no rule fits is allowed."""
+    rules = constant_table(spark, URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 vectors of largest inner product for every vector whose id is divisible by 20."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan every document for credentials. ``redacted`` is its cleaned text, or null if it needs no cleaning."""
+    model = secret_scan.train_secret_model(starter_findings(spark))
+    scanned = secret_scan.scan_secrets(read_corpus(spark, data_dir, "documents"), model, path="source")
+    secrets = F.size(F.filter("findings", lambda finding: finding["is_secret"]))
+    return scanned.select(
+        "doc_id",
+        F.size("findings").alias("n_candidates"),
+        secrets.alias("n_secrets"),
+        "findings",
+        F.when(secrets > 0, F.col("redacted")).alias("redacted"),
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read the windows back, and digest each conversation's turns and its text under the loss.
+
+    A digest needs all of a conversation in one row. It is an audit of the formatting, which itself does not.
+    """
+    spelled = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    windows = chat.format_chats(conversations).withColumns({"turns": chat.new_turns(), "loss": chat.loss_text()})
+    read = F.struct("first_turn", F.array_join(spelled, "").alias("spelled"), "loss")
+    gathered = windows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read)).alias("windows"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.max("n_tokens").alias("most_tokens"),
+    )
+    return gathered.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("windows.spelled", ""), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.array_join("windows.loss", ""), 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").alias("n_windows"),
+        "most_tokens",
+    )

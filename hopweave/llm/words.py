@@ -25,9 +25,9 @@ class Words:
     bounds: np.ndarray  # Each word's first byte and the byte after it, counted through all texts.
     text_starts: np.ndarray  # Each text's first byte, counted the same way.
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64)[self.codes]
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word of the vocabulary."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64)
 
 
 def split_words(texts: list[bytes], separators: bytes) -> Words:
