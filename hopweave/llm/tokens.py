@@ -2,16 +2,25 @@
 
 import json
 import os
+import re
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 from hopweave.llm.batches import distinct, offsets_of, ranges, slices_of
 
 WORDS_PER_CALL = 256
 
+# Ranked merging takes quadratic time on a very long word.
+LONGEST_RANKED_CALL = 1 << 14
+
+# How byte-level tokenizers split a text before merging, and the bytes that their vocabularies spell as themselves.
+_BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 # First bytes of characters that surely are no white space. In UTF-8, C2 and E1 to E3 start some that are.
 _STARTS_VISIBLE = np.isin(
     np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
@@ -27,7 +36,13 @@ class Encoder:
     def __init__(self, definition: str, special_as_text: bool = False):
         self._definition = definition
         self._special_as_text = special_as_text
-        self._by_word = _splits_before_words(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _splits_before_words(settings)
+        self._token_bytes = _token_bytes(Tokenizer.from_str(definition).get_vocab())
+        self._ranks = _merge_ranks(settings) if self._by_word else None
+        # Added tokens are known to ``tokenizers`` alone, and the libraries may class recent characters differently.
+        additions = [re.escape(token["content"].encode()) for token in settings["added_tokens"]]
+        self._unusual = re.compile(b"|".join([rb"[\xe0-\xff]", *additions]))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts laid end to end, and the offsets at which each text's ids start."""
@@ -50,9 +65,18 @@ class Encoder:
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), starts)
 
     def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of([len(each) for each in ids])
+        ids = [self._encode_one(text) for text in texts]
+        return np.concatenate([np.empty(0, "<u4"), *ids]), offsets_of([len(each) for each in ids])
+
+    def _encode_one(self, text: bytes) -> np.ndarray:
+        if self._ranks and len(text) <= LONGEST_RANKED_CALL and not self._unusual.search(text):
+            return self._ranked.encode_to_numpy(text.decode(), disallowed_special=())
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding:
+        """The same merges in a library that keeps no track of offsets, and is about three times as fast."""
+        return tiktoken.Encoding("byte_level", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=self._ranks, special_tokens={})
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -63,14 +87,6 @@ class Encoder:
         tokenizer.encode_special_tokens = self._special_as_text
         return tokenizer
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return sizes
-
 
 def _word_starts(data: bytes) -> np.ndarray:
     """The spaces that precede a visible character. A byte-level tokenizer starts a new token at each."""
@@ -79,6 +95,13 @@ def _word_starts(data: bytes) -> np.ndarray:
     return spaces[_STARTS_VISIBLE[values[spaces + 1]]]
 
 
+def _token_bytes(vocabulary: dict[str, int]) -> np.ndarray:
+    """How many bytes each id stands for in a byte-level vocabulary, which spells a byte as one character."""
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return sizes
+
+
 def _splits_before_words(settings: dict) -> bool:
     """Whether a tokenizer gives the same ids word by word as for a whole text."""
     splitter = settings["pre_tokenizer"] or {}
@@ -89,3 +112,17 @@ def _splits_before_words(settings: dict) -> bool:
         for token in settings["added_tokens"]
     )
     return bool(byte_level and plain_additions and not alters_text)
+
+
+def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the model is a byte-pair encoding whose ids rise with the order of merging."""
+    model = settings["model"]
+    if model.get("type") != "BPE" or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"):
+        return None
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    spelling = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, 256))
+    ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, spelling), *merged]
+    if not ids.keys() >= set(tokens) or any(ids[first] >= ids[second] for first, second in pairwise(merged)):
+        return None
+    return {token.translate(spelling).encode("latin-1"): ids[token] for token in tokens}
