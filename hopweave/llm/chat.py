@@ -117,7 +117,7 @@ class _Segment:
 
     def __init__(self, turns: Column, sums: Column, budget: Budget, template: ChatTemplate):
         self.turns, self.sums, self.budget, self.template = turns, sums, budget, template
-        self.system_turns = (turns[0]["role"] == "system").cast("int")
+        self.system_turns = F.expr("int(turns[0].role = 'system' AND turns[0].position <= 1)")
 
     def windows(self) -> Column:
         """Extend each window turn by turn, and open the next where the budget is spent."""

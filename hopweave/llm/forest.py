@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.llm.columns import constant
+from hopweave.llm.columns import constant, let
 from hopweave.plans.scratch import scratch_folder
 
 _NODES = "array<struct<feature int, threshold double, left int, right int, share double>>"
@@ -48,14 +48,18 @@ class Forest:
         ]
         return cls(nodes, [places[tree, 0] for tree in range(trees)], depth)
 
-    def probability(self, features: Column) -> Column:
-        """The mean, over the trees, of the share of positive examples in the leaf that ``features`` reaches."""
-        nodes = constant(self.nodes, _NODES)
+    def probabilities(self, feature_arrays: Column) -> Column:
+        """For each array of features: the mean, over the trees, of the share of positive examples in its leaf."""
 
-        def descend(node: Column, _: Column) -> Column:
-            return nodes[F.when(features[node["feature"]] <= node["threshold"], node["left"]).otherwise(node["right"])]
+        def vote(nodes: Column, features: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                goes_left = features[node["feature"]] <= node["threshold"]
+                return nodes[F.when(goes_left, node["left"]).otherwise(node["right"])]
 
-        def add_tree(total: Column, root: Column) -> Column:
-            return total + F.aggregate(F.array_repeat(F.lit(0), self.depth), nodes[root], descend)["share"]
+            def add_tree(total: Column, root: Column) -> Column:
+                return total + F.aggregate(F.array_repeat(F.lit(0), self.depth), nodes[root], descend)["share"]
 
-        return F.aggregate(constant(self.roots, "array<int>"), F.lit(0.0), add_tree) / len(self.roots)
+            return F.aggregate(constant(self.roots, "array<int>"), F.lit(0.0), add_tree) / len(self.roots)
+
+        all_nodes = constant(self.nodes, _NODES)
+        return let(all_nodes, lambda nodes: F.transform(feature_arrays, lambda features: vote(nodes, features)))

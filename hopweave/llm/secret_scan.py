@@ -22,7 +22,7 @@ CANDIDATE = "|".join(
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
         r"(?<=:)(?=[^\s/:@]{4,}+@)(?<=://[^\s/:@]{1,64}:)[^@]++",
-        r"""(?<=[=:] {0,2}["']?)(?!//)[^\s"'`=,;<>()]{6,}+=*+(?!\()""",
+        r"""(?<=[=:] {0,2}["']?)(?!//|Bearer )[^\s"'`=,;<>()]{6,}+=*+(?!\()""",
         # A long run of key characters that is not simply a word.
         r"(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]{16,}+=*+",
     ]
@@ -76,13 +76,14 @@ def _scan(model: Forest, path: str | None, threshold: float) -> Column:
     context = F.lit(CONTEXT_CHARACTERS)
 
     def judge(values: Column, gaps: Column) -> Column:
-        def score(value: Column, index: Column) -> Column:
-            before, after = F.right(gaps[index], context), F.left(gaps[index + 1], context)
-            return let(_vector(location, before, value, after), model.probability)
+        def describe(value: Column, index: Column) -> Column:
+            before = F.concat_ws("", F.get(gaps, index - 1), F.get(values, index - 1), gaps[index])
+            return _vector(location, F.right(before, context), value, F.left(gaps[index + 1], context))
 
         def report(scores: Column, ends: Column) -> Column:
             def finding(value: Column, index: Column) -> Column:
-                return F.struct(ends[index + 1] - F.length(value), F.length(value), scores[index], scores[index] >= threshold)
+                length, score = F.length(value), scores[index]
+                return F.struct(ends[index + 1] - length, length, score, score >= threshold)
 
             def piece(gap: Column, index: Column) -> Column:
                 shown = F.when(F.get(scores, index) >= threshold, PLACEHOLDER).otherwise(F.get(values, index))
@@ -91,7 +92,8 @@ def _scan(model: Forest, path: str | None, threshold: float) -> Column:
             return F.struct(F.transform(values, finding), F.array_join(F.transform(gaps, piece), "")).cast(_SCAN)
 
         sizes = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return let(F.transform(values, score), lambda scores: let(prefix_sums(sizes), lambda ends: report(scores, ends)))
+        scored = model.probabilities(F.transform(values, describe))
+        return let(scored, lambda scores: let(prefix_sums(sizes), lambda ends: report(scores, ends)))
 
     def scan(values: Column) -> Column:
         judged = let(F.split("text", _CANDIDATE), lambda gaps: judge(values, gaps))
