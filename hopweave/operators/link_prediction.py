@@ -1,5 +1,9 @@
 """Predicting which ties form next, learnt from the ones that formed last."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,10 +14,10 @@ from hopweave.functions.calendar import MICROS_PER_HOUR, period_number
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.construction import graph_of_edges
 from hopweave.operators.edges import both_directions, edge_ends
-from hopweave.operators.suggestions import mutual_counts
-from hopweave.plans.joins import lookup
+from hopweave.operators.suggestions import HUB_DEGREE, most_mutual
+from hopweave.plans.joins import lookup, meeting_points
 from hopweave.plans.ordering import top_per_group
-from hopweave.plans.scratch import materialize, save
+from hopweave.plans.scratch import Saved, materialize, save, small_table
 
 # The model is trained to predict this latest share of the ties from the graph before them.
 TRAINING_SHARE = 0.2
@@ -26,17 +30,32 @@ FEATURES = {
     "acquainted": "nvl2(acquainted, 1D, 0D)",
 }
 
-# With fewer examples of either outcome than this, a fit is noise, and common neighbours alone decide.
-MIN_EXAMPLES = 20
-UNTRAINED_LOG_ODDS = "log_mutual - 4"
+# How many of an id's suggested neighbours, ranked by neighbours in common, the model ranks anew.
+CANDIDATES = 50
+
+# One imagined example of each outcome, with average features and this weight, makes every history fit to learn from.
+PRIOR_WEIGHT = 0.5
+
 
+@dataclass(frozen=True)
+class Prediction:
+    """The predicted ``ties``, and how many ``examples`` the model learnt from, of which how many ``formed`` a tie."""
 
-def predict_ties(edges: DataFrame, relationship: str, k: int = 5) -> DataFrame:
+    ties: DataFrame
+    examples: int
+    formed: int
+
+
+def predict_ties(
+    edges: DataFrame, relationship: str, k: int = 5, candidates: int = CANDIDATES, hub_degree: int = HUB_DEGREE
+) -> Prediction:
     """``(id, position, candidate, score)``: each id's ``k`` likeliest new ties of one ``relationship``.
 
-    ``edges`` has ``src``, ``dst``, ``relationship`` and a non-null ``created_at``; direction is
-    ignored. Candidates share a neighbour with the id. Their score is the probability given by a
-    logistic regression on the shared neighbours, the degrees, and whether any other edge joins the two.
+    ``edges`` has ``src``, ``dst``, ``relationship`` and a non-null ``created_at``; direction is ignored. In graphs of
+    any size and shape, an id's candidates are the ``candidates`` non-neighbours with the most neighbours in common,
+    and all that have one in common and are acquainted with it through another kind of edge. The score is the
+    probability given by a logistic regression on the common neighbours, the degrees and that acquaintance. Equal
+    scores keep the order by common neighbours. ``hub_degree`` affects speed only.
     """
     pairs = (
         edges.where("src <> dst")
@@ -50,37 +69,55 @@ def predict_ties(edges: DataFrame, relationship: str, k: int = 5) -> DataFrame:
         .agg(F.expr("min(hour) AS met_at"), F.expr("min(hour) FILTER (WHERE is_tie) AS tied_at"))
     )
     coded = CodedGraph(graph_of_edges(materialize(pairs)))
-    probability = f"1 / (1 + exp(-({_fit(coded.edges, k)})))"
+    describe = partial(_candidates, count=max(k, candidates), hub_degree=hub_degree)
+    examples = _examples(coded.edges, describe)
     # Rounded, so that equal candidates tie whatever order their features were added up in.
-    scored = _candidates(coded.edges, k).selectExpr("id", "candidate", f"rint({probability} * 1e9) / 1e9 AS score")
-    best = top_per_group(scored, ["id"], [F.desc("score"), "candidate"], k)
-    return coded.decode(best.select("id", "position", "candidate", "score"), "id", "candidate")
+    score = f"rint(1e9 / (1 + exp(-({_fit(examples)})))) / 1e9 AS score"
+    scored = describe(coded.edges).selectExpr("id", "candidate", "log_mutual", score)
+    best = top_per_group(scored, ["id"], [F.desc("score"), F.desc("log_mutual"), "candidate"], k)
+    ties = coded.decode(best.select("id", "position", "candidate", "score"), "id", "candidate")
+    return Prediction(ties, examples.rows, examples.metrics["formed"])
 
 
-def _candidates(pairs: DataFrame, k: int) -> DataFrame:
+def _candidates(pairs: DataFrame, count: int, hub_degree: int) -> DataFrame:
     """``id``, ``candidate`` and the ``FEATURES`` of the possible new ties among ``pairs``."""
     ties = pairs.where("tied_at IS NOT NULL").select("src", "dst")
-    degrees = edge_ends(ties).groupBy("id").agg(F.expr("count(1) AS degree"))
-    others = both_directions(pairs.where("tied_at IS NULL"))
-    others = others.selectExpr("src AS id", "dst AS candidate", "1 AS acquainted")
-    rows = lookup(mutual_counts(ties, k), degrees, "id")
+    degrees = materialize(edge_ends(ties).groupBy("id").agg(F.expr("count(1) AS degree")))
+    acquaintances = materialize(_acquaintances(pairs.where("tied_at IS NULL").select("src", "dst"), ties, degrees))
+    strangers = most_mutual(ties, count, hub_degree).join(acquaintances, ["id", "candidate"], "left_anti")
+    rows = lookup(strangers.unionByName(acquaintances, allowMissingColumns=True), degrees, "id")
     rows = lookup(rows, degrees.toDF("candidate", "candidate_degree"), "candidate")
-    rows = lookup(rows, others, ["id", "candidate"], "left")
     return rows.selectExpr("id", "candidate", *(f"{expression} AS {name}" for name, expression in FEATURES.items()))
 
 
-def _fit(pairs: DataFrame, k: int) -> str:
-    """The fitted log odds of a new tie, as a SQL expression over the ``FEATURES``."""
+def _acquaintances(others: DataFrame, ties: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``(id, candidate, mutual, closeness, acquainted)`` for the ``others`` that have a neighbour in common."""
+    onward = both_directions(ties).selectExpr("src", "dst AS via")
+    common = lookup(meeting_points(others, onward, onward.toDF("dst", "via")), degrees.toDF("via", "degree"), "via")
+    counted = common.groupBy("src", "dst").agg(F.expr("count(1) AS mutual"), F.expr("sum(1 / degree) AS closeness"))
+    return both_directions(counted).selectExpr("src id", "dst candidate", "mutual", "closeness", "1 AS acquainted")
+
+
+def _examples(pairs: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> Saved:
+    """The candidates of an earlier moment, with a ``label`` for whether they tied later, and the features' means."""
     # Times are whole hours, so the exact percentile needs only a small histogram.
-    split = pairs.agg(F.floor(F.percentile("tied_at", 1 - TRAINING_SHARE))).first()[0]
-    if split is None:
-        return UNTRAINED_LOG_ODDS
+    split = pairs.agg(F.floor(F.percentile("tied_at", 1 - TRAINING_SHARE))).first()[0] or 0
     earlier = pairs.where(f"met_at <= {split}").withColumn("tied_at", F.expr(f"if(tied_at <= {split}, tied_at, NULL)"))
-    later = pairs.where(f"tied_at > {split}").selectExpr("src AS id", "dst AS candidate", "1D AS label")
-    labelled = _candidates(earlier, k).where("id < candidate").join(later, ["id", "candidate"], "left")
-    examples = save(labelled.select(*FEATURES, "label").fillna({"label": 0.0}), formed=F.expr("count_if(label = 1)"))
-    if min(examples.metrics["formed"], examples.rows - examples.metrics["formed"]) < MIN_EXAMPLES:
-        return UNTRAINED_LOG_ODDS
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.frame)
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(vectors)
+    later = both_directions(pairs.where(f"tied_at > {split}"))
+    later = later.selectExpr("src AS id", "dst AS candidate", "1D AS label")
+    labelled = describe(earlier).join(later, ["id", "candidate"], "left").fillna({"label": 0.0})
+    means = {name: F.avg(name) for name in FEATURES}
+    return save(labelled.select(*FEATURES, "label"), formed=F.expr("count_if(label = 1)"), **means)
+
+
+def _fit(examples: Saved) -> str:
+    """The fitted log odds of a new tie, as a SQL expression over the ``FEATURES``."""
+    prior = [(*(examples.metrics[name] or 0.0 for name in FEATURES), label, PRIOR_WEIGHT) for label in (0.0, 1.0)]
+    weighted = examples.frame.withColumn("weight", F.lit(1.0))
+    weighted = weighted.union(small_table(weighted.sparkSession, prior, weighted.schema.toDDL()))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(weighted)
+    # The second term is a standard normal prior on the coefficients, which counts most for a short history.
+    penalty = 0.001 + 1 / (examples.rows + 1)
+    model = LogisticRegression(regParam=penalty, weightCol="weight", maxIter=25, tol=1e-5).fit(vectors)
+    examples.discard()
     return weighted_sum([model.intercept, *model.coefficients.toArray()], ["1", *FEATURES])

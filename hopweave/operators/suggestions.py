@@ -28,17 +28,20 @@ def suggest_neighbours(edges: DataFrame, k: int = 5, hub_degree: int = HUB_DEGRE
     The smaller candidate wins a tie. Direction, repeats and self-loops are ignored.
     """
     coded = simple_graph(edges)
-    best = top_per_group(mutual_counts(coded.edges, k, hub_degree), ["id"], [F.desc("mutual"), "candidate"], k)
+    best = most_mutual(coded.edges, k, hub_degree)
     return coded.decode(best.select("id", "position", "candidate", "mutual"), "id", "candidate")
 
 
-def mutual_counts(pairs: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """``(id, candidate, mutual, closeness)`` for non-neighbours in the undirected ``pairs(src, dst)``.
+def most_mutual(pairs: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """``(id, position, candidate, mutual, closeness)``: the suggestions for the undirected ``pairs(src, dst)``.
 
-    It has every pair with an ordinary neighbour in common, and among those with only hubs in common at
-    least the ones that can be in an id's top ``k``. ``mutual`` counts all common neighbours;
-    ``closeness`` sums 1 / degree over the ordinary ones.
+    ``mutual`` counts all common neighbours, and ``closeness`` sums 1 / degree over them.
     """
+    return top_per_group(_mutual_counts(pairs, k, hub_degree), ["id"], [F.desc("mutual"), "candidate"], k)
+
+
+def _mutual_counts(pairs: DataFrame, k: int, hub_degree: int) -> DataFrame:
+    """Every pair with an ordinary neighbour in common, and of the others at least those that can be in a top ``k``."""
     ties = both_directions(pairs).selectExpr("src AS id", "dst AS via")
     degrees = save(ties.groupBy("id").agg(F.expr("count(1) AS degree")), hubs=F.expr(f"any(degree > {hub_degree})"))
     ties = lookup(ties, degrees.frame.toDF("via", "degree"), "via")
@@ -55,12 +58,17 @@ def mutual_counts(pairs: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> Dat
     if not degrees.metrics["hubs"]:
         return _sum_for_strangers(introductions, pairs)
 
-    largest_first = F.expr("sort_array(collect_list(struct(-degree, via))).via AS hubs")
+    largest_first = F.expr("sort_array(collect_list(struct(degree, via)), false) AS hubs")
     hub_sets = materialize(ties.where(f"degree > {hub_degree}").groupBy("id").agg(largest_first))
-    shortlisted = _shortlisted(hub_sets, degrees.frame, k).selectExpr("id", "candidate", "0L", "0D")
+    shortlisted = _shortlisted(hub_sets.selectExpr("id", "hubs.via AS hubs"), degrees.frame, k)
+    shortlisted = shortlisted.selectExpr("id", "candidate", "0L", "0D")
     counted = lookup(_sum_for_strangers(introductions.union(shortlisted), pairs), hub_sets, "id", "left")
-    return lookup(counted, hub_sets.toDF("candidate", "theirs"), "candidate", "left").selectExpr(
-        "id", "candidate", "mutual + coalesce(array_size(array_intersect(hubs, theirs)), 0) AS mutual", "closeness"
+    both = lookup(counted, hub_sets.toDF("candidate", "theirs"), "candidate", "left")
+    return both.withColumn("shared", F.expr("coalesce(array_intersect(hubs, theirs), array())")).selectExpr(
+        "id",
+        "candidate",
+        "mutual + size(shared) AS mutual",
+        "aggregate(shared.degree, closeness, (sum, degree) -> sum + 1 / degree) AS closeness",
     )
 
 

@@ -11,9 +11,10 @@ from hopweave.operators.communities import modularity_communities
 from hopweave.operators.embedding import spectral_embeddings
 from hopweave.operators.inference import classify_vertices, estimate_values
 from hopweave.operators.link_prediction import predict_ties
+from hopweave.operators.suggestions import most_mutual
 from hopweave.plans.scratch import small_table
 from tests.support import brute
-from tests.support.checks import rows
+from tests.support.checks import assert_close, rows
 from tests.support.graphs import edge_table, graph_from, planted_groups
 
 SIZE = 60
@@ -59,5 +60,29 @@ def test_tie_prediction_learns_that_acquaintances_become_friends(spark):
     history += [(*pair, "friend", 2) for pair in befriended]
     edges = small_table(spark, history, "src bigint, dst bigint, relationship string, day int")
 
-    found = predict_ties(edges.selectExpr("*", "timestamp_seconds(86400 * day) AS created_at"), "friend")
+    found = predict_ties(edges.selectExpr("*", "timestamp_seconds(86400 * day) AS created_at"), "friend").ties
     assert len(set(rows(found.select("id", "candidate"))) & set(waiting)) >= 0.95 * len(waiting)
+
+
+def friendships(spark, pairs):
+    dated = "timestamp_seconds(86400 * pmod(hash(src, dst), 50)) AS created_at"
+    return edge_table(spark, pairs).selectExpr("*", "'friend' AS relationship", dated)
+
+
+def test_tie_prediction_does_not_depend_on_who_counts_as_a_hub(spark):
+    edges = friendships(spark, EDGES + [(1000, leaf) for leaf in range(200, 900)])
+    first, *others = (predict_ties(edges, "friend", 8, 8, hub_degree).ties for hub_degree in (2, 500, 10_000))
+    expected = rows(first)
+    for other in others:
+        assert_close(other, expected, rel=1e-5)
+
+
+def test_a_short_history_is_fitted_too(spark):
+    prediction = predict_ties(friendships(spark, planted_groups(seed=2, groups=2, size=8)), "friend")
+    assert 0 < prediction.formed < 20 and prediction.formed < prediction.examples
+    assert len({score for (score,) in rows(prediction.ties.select("score"))}) > 5
+
+
+def test_a_huge_star_is_ranked_without_listing_its_pairs(spark):
+    star = spark.range(1, 50_001).selectExpr("0L AS src", "id AS dst")
+    assert_close(most_mutual(star, 3).groupBy("mutual", "closeness").count(), [(1, 1 / 50_000, 150_000)])
