@@ -16,13 +16,18 @@ BEFORE_CHANGES = 0
 
 
 def apply_edge_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the change log into the stored edge table, and quarantine entries with an unknown operation."""
+    """Merge the change log into the stored edge table, and quarantine entries with an unknown operation.
+
+    Each pair's last change, deletes included, is stored too, so logs may come in any order over any number of runs.
+    It is written first and applied whole, which lets the next run finish the work of one that stopped in between.
+    """
     log = read_table(spark, data_dir, "edge_changes")
     output = JobOutput(spark, "apply_edge_changes", output_dir)
     output.table("quarantine").write(changes.rejected_changes(log))
-    table = output.table("edges")
+    history, table = output.table("last_changes"), output.table("edges")
+    states = history.write(changes.edge_states(log, history.read() if history.exists() else None))
     stored = table.read() if table.exists() else read_table(spark, data_dir, "weighted_edges")
-    return table.write(changes.apply_changes(stored, log))
+    return table.write(changes.apply_states(stored, states))
 
 
 def edge_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

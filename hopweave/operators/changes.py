@@ -27,15 +27,22 @@ def edge_states(changes: DataFrame, earlier: DataFrame | None = None) -> DataFra
     states = changes.where(_COUNTS).selectExpr(
         "src", "dst", "op = 'put' AS live", "if(op = 'put', weight, NULL) AS weight", "change_id", "changed_at"
     )
-    if earlier is not None:
-        states = states.unionByName(earlier)
+    return latest_states(states if earlier is None else states.unionByName(earlier))
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """Of several ``edge_states`` rows for one pair, the one that holds."""
     last = states.groupBy("src", "dst").agg(F.expr("max(struct(changed_at, change_id, live, weight)) AS last"))
     return last.select("src", "dst", "last.live", "last.weight", "last.change_id", "last.changed_at")
 
 
 def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """``(src, dst, weight, changed)``: a put replaces all of its pair's rows by one, and a delete by none."""
-    states = edge_states(changes)
+    return apply_states(edges, edge_states(changes))
+
+
+def apply_states(edges: DataFrame, states: DataFrame) -> DataFrame:
+    """Like ``apply_changes``, from the ``edge_states`` of a log."""
     untouched = lookup(edges, states.select("src", "dst"), ["src", "dst"], "left_anti")
     put = states.where("live").selectExpr("src", "dst", "weight", "true AS changed")
     return untouched.selectExpr("src", "dst", "weight", "false AS changed").union(put)

@@ -1,9 +1,11 @@
 import pytest
 
 from hopweave.jobs import upkeep, upkeep_sql
+from hopweave.operators import changes
 from tests.support import brute
+from tests.support.awkward import awkward_tables
 from tests.support.checks import assert_close, assert_matches_sql, assert_rows, rows, stored
-from tests.support.dataset import passable
+from tests.support.dataset import Dataset, passable
 
 
 def test_apply_edge_changes_can_be_repeated(spark, data, tmp_path):
@@ -45,3 +47,19 @@ def test_refresh_pagerank(spark, data, tmp_path):
 def test_negative_cycle_check(spark, data):
     edges = [edge for edge in data.changed_edges if edge[2] is not None]
     assert_rows(upkeep.negative_cycle_check(spark, data.folder), brute.negative_cycles(edges))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_logs_can_be_applied_in_any_order_and_after_a_stop(spark, awkward, tmp_path_factory, monkeypatch, order):
+    tables, output = awkward_tables(), tmp_path_factory.mktemp("edges")
+    log = sorted(tables["edge_changes"], key=lambda change: (change[5], change[0]))[::order]
+    first, second = (
+        Dataset.write(tmp_path_factory.mktemp("log"), tables | {"edge_changes": half})
+        for half in (log[: len(log) // 2], log[len(log) // 2 :])
+    )
+    upkeep.apply_edge_changes(spark, first.folder, str(output))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(changes, "apply_states", lambda edges, states: 1 / 0)
+        upkeep.apply_edge_changes(spark, second.folder, str(output))
+    assert_matches_sql(stored(spark, output / "edges"), first, upkeep_sql.CHANGED_EDGES)
+    assert_matches_sql(upkeep.apply_edge_changes(spark, second.folder, str(output)), awkward, upkeep_sql.CHANGED_EDGES)
