@@ -1,6 +1,7 @@
 """Sizing the partitions of an iterative job, and salting the hubs that would overflow one."""
 
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -13,6 +14,10 @@ EDGES_PER_PARTITION = 500_000
 # Lanes this much smaller than a partition even out over the partitions that they hash to.
 LANES_PER_SHARE = 4
 
+# Per session and setting: the session's own value under the key None, then the value of each open block.
+_overrides: dict[tuple[int, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
@@ -72,15 +77,42 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Change SQL settings for the length of a block.
+
+    Blocks of several threads may overlap in any order: the newest open one decides, and the last to close gives the
+    session its own values back.
+    """
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _overrides_lock:
+            for name, value in settings.items():
+                _overrides.setdefault((id(spark), name), {None: spark.conf.get(name, None)})[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in settings:
+                _withdraw(spark, name, block)
+
+
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session with the same SQL settings and cached data, whose settings can change without touching ``spark``."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _overrides.get((id(spark), name), {})
+    if block not in values:
+        return
+    del values[block]
+    current = next(reversed(values.values()))
+    if current is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, current)
+    if len(values) == 1:
+        del _overrides[id(spark), name]

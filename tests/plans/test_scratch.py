@@ -4,8 +4,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from hopweave.plans.partitioning import session_settings
-from hopweave.plans.scratch import CHECKPOINT_SETTING, checkpoint, save, scratch_root, scratch_scope
+from hopweave.plans.partitioning import fixed_partitioning, session_settings
+from hopweave.plans.scratch import CHECKPOINT_SETTING, checkpoint, save, saved_from, scratch_root, scratch_scope
 
 
 class UnconfiguredSession:
@@ -63,3 +63,21 @@ def test_settings_come_back_after_an_error(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "17"
         raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+def test_overlapping_blocks_give_the_settings_back(spark):
+    before = spark.conf.getAll
+    first, second = fixed_partitioning(spark, 2), fixed_partitioning(spark, 3)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.getAll == before
+
+
+def test_saved_from_keeps_only_the_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    result = saved_from(lambda size: save(spark.range(size)).frame.selectExpr("id + 1 AS id"), 2)
+    assert sorted(row.id for row in result.frame.collect()) == [1, 2]
+    assert len(set(shared.glob("*/*")) - before) == 1
