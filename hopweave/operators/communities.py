@@ -71,22 +71,27 @@ def _move_nodes(nodes: DataFrame, ties: DataFrame, total: float, min_gain: float
 
     ``nodes`` has each node's ``volume``, its sum of degrees, and the part of it that stays ``inside``.
     """
-    states = [nodes.selectExpr("id", "volume", "inside", "id AS community")]
+    state = best = save(nodes.selectExpr("id", "volume", "inside", "id AS community"))
     scores = []
     directed = lookup(both_directions(ties), nodes.selectExpr("id AS dst", "volume AS dst_volume"), "dst")
     with Adjacency(directed, weight=F.sum("weight"), dst_volume=F.max("dst_volume")) as adjacency:
         for turn in itertools.count():
-            moved = save(_move_once(adjacency, states[-1], total, turn), score=F.sum("score"), gain=F.sum("gain"))
+            moved = save(_move_once(adjacency, state.frame, total, turn), score=F.sum("score"), gain=F.sum("gain"))
+            if scores:
+                best, beaten = (state, best) if moved.metrics["score"] > max(scores) else (best, state)
+                beaten.discard()
             scores.append(moved.metrics["score"])
+            state = moved
             # Two turns in a row must disappoint, since chance alone can spoil one.
             if moved.metrics["gain"] < min_gain or (turn >= 3 and max(scores[-2:]) - max(scores[:-2]) < 2 * min_gain):
                 break
-            states.append(moved.frame.drop("score", "gain"))
-    return states[scores.index(max(scores))].select("id", "community"), scores[0], max(scores)
+    state.discard()
+    return best.frame.select("id", "community"), scores[0], max(scores)
 
 
 def _move_once(adjacency: Adjacency, state: DataFrame, total: float, turn: int) -> DataFrame:
     """The next state, with each node's ``score`` in the modularity of ``state`` and its best possible ``gain``."""
+    state = state.drop("score", "gain")
     volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))
     options = adjacency.deliver(lookup(state, volumes, "community").hint("merge"), ["community"]).agg(
         F.expr(f"sum(if({OWN}, 0D, weight)) AS bond"),

@@ -76,10 +76,12 @@ def nearby_groups(edges: DataFrame) -> tuple[DataFrame, bool]:
 
 def _connected_groups(edges: DataFrame) -> DataFrame:
     """Merge nearby vertices, level by level. Even a long chain shrinks by a constant factor each time."""
-    levels = []
+    levels, between = [], None
     while True:
         groups, whole = nearby_groups(edges)
         levels.append(groups)
+        if between:
+            between.discard()
         if whole:
             break
         between = save(undirected_pairs(lookup_ends(edges, groups).selectExpr("src_group AS src", "dst_group AS dst")))
@@ -103,7 +105,7 @@ def _strong_groups(edges: DataFrame) -> DataFrame:
     equal, the vertex is in the component of that priority's owner. An edge between vertices that
     differ in either lies on no cycle, so the rest of the graph falls apart for the next pass.
     """
-    found = []
+    found, rest = [], None
     edges = edges.where("src <> dst")
     while True:
         with Adjacency(both_directions(edges), ["forward"]) as adjacency:
@@ -120,7 +122,10 @@ def _strong_groups(edges: DataFrame) -> DataFrame:
         found.append(marks.where("upstream = downstream").selectExpr("id", "upstream AS group"))
         undecided = lookup_ends(edges, marks.where("upstream <> downstream"))
         alike = undecided.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-        rest = save(alike.select("src", "dst"))
+        searched, rest = rest, save(alike.select("src", "dst"))
+        spread.discard()
+        if searched:
+            searched.discard()
         if not rest.rows:
             return reduce(DataFrame.union, found)
         edges = rest.frame

@@ -62,9 +62,9 @@ def service_areas(edges: DataFrame, depots: DataFrame) -> DataFrame:
     ``served_by`` counts the depots that serve the id. No search goes beyond its budget.
     """
     seeds = depots.where("budget IS NULL OR budget >= 0").select(
-        "id", F.expr("id AS depot_id"), "budget", zero_cost(edges).alias("value")
+        "id", F.expr("id AS depot_id"), F.expr("coalesce(budget, -1) AS budget"), zero_cost(edges).alias("value")
     )
-    affordable = f"budget IS NULL OR {ADD_WEIGHT} <= budget"
+    affordable = f"budget = -1 OR {ADD_WEIGHT} <= budget"
     with cheapest_edges(edges) as adjacency:
         areas = Relaxation(adjacency, seeds, ADD_WEIGHT, by=["depot_id", "budget"], allowed=affordable).settle().values
     overlaps = areas.groupBy("id").agg(F.expr("count(1) AS served_by"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hopweave.graph import Graph
 from hopweave.plans.joins import lookup
-from hopweave.plans.scratch import materialize
+from hopweave.plans.scratch import save
 from hopweave.plans.supersteps import Supersteps
 from hopweave.plans.triplets import TripletView
 
@@ -89,11 +89,12 @@ def propagate(
             return _apply_update(everyone, _combine(messages, {"msg": combine, "step": F.lit(next(numbers))}), update)
 
         run = Supersteps(vertices.withColumn("_received", F.lit(True)), step, view.partitions)
-        while max_steps is None or run.steps < max_steps:
-            if run.steps % STEPS_PER_SAVE == 0:
-                run.state = materialize(run.state)
-            if not run.advance(1, receivers=F.count_if("_received")).measured["receivers"]:
-                break
+        while (max_steps is None or run.steps < max_steps) and run.measured.get("receivers") != 0:
+            resized = save(run.state) if run.steps % STEPS_PER_SAVE == 0 else None
+            run.state = resized.frame if resized else run.state
+            run.advance(1, receivers=F.count_if("_received"))
+            if resized:
+                resized.discard()
     return run.state.drop("_received")
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT, Supersteps
 
+# While at most this share of the state is changing, supersteps leave the rest alone. It affects the plan only.
+FRONTIER_SHARE = 0.1
+
 
 class Relaxation(Supersteps):
     """A run in which every vertex keeps the ``best`` value it has been offered.
@@ -23,7 +26,11 @@ class Relaxation(Supersteps):
     improved make offers, and vertices without a value have no row.
 
     Several searches can share the supersteps. If they reach much the same vertices, give each a column
-    ``value_0``, ``value_1``, ...; otherwise give each its own rows, told apart by the columns ``by``.
+    ``value_0``, ``value_1``, ...; otherwise give each its own rows, told apart by the non-null columns ``by``.
+
+    Once few vertices are active, the checkpointed state rests: it is neither shuffled, joined to edges nor
+    written again. Supersteps then carry only the rows that have improved on it, and open only the partitions of
+    edges and resting state in which such a row lies.
 
     With ``count_hops``, each value comes with ``hops`` (or ``hops_0``, ...), the superstep in which it
     last improved. That is the fewest edges over which it can arrive.
@@ -62,8 +69,13 @@ class Relaxation(Supersteps):
         def step(state: DataFrame) -> DataFrame:
             return adjacency.deliver(state, by, sends=f"active AND ({allowed})").agg(*aggregates)
 
+        self._keys, self._values, self._best = ["id", *adjacency.layers, *by], values, best
+        self._resting: DataFrame | None = None
+        self._resting_rows = 0
+        self._frontier: Supersteps | None = None
+        self._retired: Supersteps | None = None
         state = seeds.dropna("all", subset=values).selectExpr("id", *adjacency.layers, *by, *starts)
-        super().__init__(state, step, adjacency.partitions, keep_history)
+        super().__init__(state, step, adjacency.partitions, keep_history, sorted_by=self._keys)
 
     @property
     def values(self) -> DataFrame:
@@ -75,11 +87,52 @@ class Relaxation(Supersteps):
         """Whether the last superstep improved nothing."""
         return self.measured.get("active") == 0
 
-    def advance(self, times: int = STEPS_PER_CHECKPOINT, **metrics: Column) -> Self:
-        return super().advance(times, active=F.count_if("active"), **metrics)
+    def advance(self, times: int = STEPS_PER_CHECKPOINT) -> Self:
+        """Run some supersteps. ``measured`` then counts the ``rows`` of the state and those that are ``active``."""
+        if self._frontier is None:
+            return self._advance_all(times)
+        counts = self._frontier.advance(times, active=F.count_if("active"), added=F.count_if("added")).measured
+        changed = self._frontier.state.drop("added")
+        unchanged = self._resting.join(changed, self._keys, "left_anti").withColumn("active", F.lit(False))
+        self.state = unchanged.unionByName(changed)
+        self.measured = {"rows": self._resting_rows + counts["added"], "active": counts["active"]}
+        self.steps += times
+        if counts["active"] and counts["rows"] > FRONTIER_SHARE * self._resting_rows:
+            self._retired, self._frontier = self._frontier, None
+        return self
+
+    def resume_from(self, state: DataFrame) -> None:
+        """Go on with ``state``, a saved selection from the present one."""
+        self.state, self._retired, self._frontier = state, self._frontier or self._retired, None
 
     def settle(self) -> Self:
         """Run until a superstep improves nothing."""
         while not self.settled:
             self.advance()
         return self
+
+    def frontier_step(self, changed: DataFrame) -> DataFrame:
+        """One superstep over the rows that differ from the resting state. ``added`` marks those that it lacks."""
+        offered = self._step(changed.drop("added"))
+        attributes = [name for name in offered.columns if name not in self._keys]
+        rested = self._resting.withColumnsRenamed({name: f"rested_{name}" for name in attributes})
+        choose = "least" if self._best == "min" else "greatest"
+        better = {name: f"NOT ({choose}({name}, rested_{name}) <=> rested_{name})" for name in self._values}
+        kept = {
+            name: F.expr(f"if({better[value]}, {name}, rested_{name})")
+            for name in attributes
+            if (value := name.replace("hops", "value")) in better
+        }
+        improved = offered.join(rested, self._keys, "left").where(" OR ".join(better.values()))
+        return improved.withColumns(kept).select(*offered.columns, F.expr("rested_active IS NULL AS added"))
+
+    def _advance_all(self, times: int) -> Self:
+        super().advance(times, active=F.count_if("active"))
+        if self._retired is not None:
+            self._retired.discard()
+            self._retired = None
+        if 0 < self.measured["active"] <= FRONTIER_SHARE * self.measured["rows"]:
+            self._resting, self._resting_rows = self.state, self.measured["rows"]
+            active = self.state.where("active")
+            self._frontier = Supersteps(active, self.frontier_step, self._partitions, self._keep_history)
+        return self

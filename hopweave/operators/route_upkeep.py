@@ -77,6 +77,6 @@ def negative_cycles(edges: DataFrame) -> DataFrame:
             if search.steps >= next_check:
                 next_check *= 2
                 proven.append(materialize(behind_negative_cycles(search).select("component_id").distinct()))
-                search.state = materialize(lookup(search.state, proven[-1], "component_id", "left_anti"))
+                search.resume_from(materialize(lookup(search.state, proven[-1], "component_id", "left_anti")))
     flags = reduce(DataFrame.union, proven).selectExpr("component_id", "true AS negative_cycle")
     return suspects.join(flags, "component_id", "left").fillna({"negative_cycle": False})

@@ -9,12 +9,14 @@ so a vertex with very many incoming edges receives one row per task.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hopweave.plans.partitioning import Lanes, fixed_partitioning
+from hopweave.plans.scratch import joins_saved
 
 # True on the row in which a vertex meets its own state, as opposed to a neighbour's.
 OWN = "(dst IS NULL)"
@@ -30,11 +32,13 @@ class Adjacency:
 
     Parallel edges that agree on the ``kept`` columns become one, whose other attributes are the
     aggregates given as ``merged``. The edges of a hub are salted over several partitions. The columns
-    ``layers`` tell separate graphs in one table apart; the state must have them too. ``edges`` is read
-    twice and must have no null ends.
+    ``layers`` tell separate graphs in one table apart; the state must have them too. ``edges`` must
+    have no null ends.
     """
 
     def __init__(self, edges: DataFrame, layers: Sequence[str] = (), kept: Sequence[str] = (), **merged: Column):
+        self._held = ExitStack()
+        edges = self._held.enter_context(joins_saved(edges))
         self.layers = list(layers)
         self.lanes = Lanes(edges, "src")
         self.partitions = self.lanes.partitions
@@ -50,6 +54,7 @@ class Adjacency:
 
     def __exit__(self, *exception: object) -> None:
         self._table.unpersist()
+        self._held.close()
 
     @property
     def sources(self) -> DataFrame:

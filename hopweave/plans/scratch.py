@@ -5,6 +5,7 @@ in place of estimates that grow with every join of a loop.
 """
 
 import atexit
+import re
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
@@ -112,11 +113,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return save(frame).frame
 
 
-def checkpoint(frame: DataFrame, **metrics: Column) -> Saved:
-    """Like ``save``, but as a reliable checkpoint, which remembers how its rows are partitioned."""
+@contextmanager
+def joins_saved(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame``, read from a scratch table for the length of a block if it is the result of any join.
+
+    Loops plan without adaptive execution. Their input must be joined beforehand, while a hot key can still be split.
+    """
+    if not re.search(r"^[ :+-]*Join ", frame._jdf.queryExecution().analyzed().toString(), re.MULTILINE):
+        yield frame
+        return
+    saved = save(frame)
+    try:
+        yield saved.frame
+    finally:
+        saved.discard()
+
+
+def checkpoint(frame: DataFrame, sorted_by: Sequence[str] = (), **metrics: Column) -> Saved:
+    """Like ``save``, but as a reliable checkpoint, which remembers how its rows are partitioned and ordered."""
     scratch_root(frame.sparkSession)
     # Renaming gives the columns new identities; the analyzer cannot always join checkpoints that share some.
-    observed, observation = _observe(frame.toDF(*frame.columns), metrics)
+    renamed = frame.toDF(*frame.columns)
+    observed, observation = _observe(renamed.sortWithinPartitions(*sorted_by) if sorted_by else renamed, metrics)
     written = observed.checkpoint()
     path = written._jdf.logicalPlan().rdd().getCheckpointFile().get()
     return Saved(written, observation.get, _in_scope(OwnFolder(frame.sparkSession, path)))

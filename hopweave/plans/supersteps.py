@@ -1,6 +1,6 @@
 """The loop that all iterative jobs run in."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -20,15 +20,19 @@ class Supersteps:
     Up to ``STEPS_PER_CHECKPOINT`` steps run as one Spark job that ends in a reliable checkpoint, so a
     lost executor costs at most those steps. A ``step`` that reads its input more than once should be
     advanced one at a time. Each checkpoint replaces the one before, unless ``keep_history`` is set.
+    One whose partitions are ``sorted_by`` some columns is ready for any number of merge joins on them.
     """
 
-    def __init__(self, state: DataFrame, step: Step, partitions: int, keep_history: bool = False):
+    def __init__(
+        self, state: DataFrame, step: Step, partitions: int, keep_history: bool = False, sorted_by: Sequence[str] = ()
+    ):
         self.state = state
         self.steps = 0
         self.measured: dict[str, Any] = {}
         self._step = step
         self._partitions = partitions
         self._keep_history = keep_history
+        self._sorted_by = sorted_by
         self._latest: Saved | None = None
 
     def advance(self, times: int = STEPS_PER_CHECKPOINT, **metrics: Column) -> Self:
@@ -50,8 +54,12 @@ class Supersteps:
             pass
         return self.state
 
+    def discard(self) -> None:
+        """Free the latest checkpoint once nothing reads the state any more, unless history is kept."""
+        if self._latest is not None and not self._keep_history:
+            self._latest.discard()
+
     def _checkpoint(self, **metrics: Column) -> None:
-        replaced, self._latest = self._latest, checkpoint(self.state, **metrics)
-        self.state, self.measured = self._latest.frame, self._latest.metrics
-        if replaced is not None and not self._keep_history:
-            replaced.discard()
+        written = checkpoint(self.state, self._sorted_by, **metrics)
+        self.discard()
+        self._latest, self.state, self.measured = written, written.frame, written.metrics

@@ -1,18 +1,21 @@
 """An edge table laid out once for loops that need the state at both ends of every edge."""
 
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.plans.partitioning import Lanes, fixed_partitioning
+from hopweave.plans.scratch import joins_saved
 
 
 class TripletView:
     """Every edge row, cached and partitioned by source, with hubs salted at either end. Use it in a ``with`` block."""
 
     def __init__(self, edges: DataFrame):
-        edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
+        self._held = ExitStack()
+        edges = self._held.enter_context(joins_saved(edges.where("src IS NOT NULL AND dst IS NOT NULL")))
         self._lanes = {end: Lanes(edges, end) for end in ("src", "dst")}
         self.partitions = self._lanes["src"].partitions
         # The input partition is part of the salt, so that many copies of one edge spread out too.
@@ -28,6 +31,7 @@ class TripletView:
 
     def __exit__(self, *exception: object) -> None:
         self._table.unpersist()
+        self._held.close()
 
     def between(self, sources: DataFrame, destinations: DataFrame) -> DataFrame:
         """The structs ``src``, ``edge`` and ``dst`` of the edges from one vertex table to another."""
