@@ -3,20 +3,25 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopweave.plans.partitioning import session_settings
 from hopweave.plans.scratch import scratch_folder
 from hopweave.sources import files
 from hopweave.sources.store import VersionedTable
 
 REPLAY_BATCHES = 3
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# The span of ``monotonically_increasing_id`` that each partition has to itself.
+_ROWS_PER_PARTITION = 1 << 33
+
 
 def export_lines(lines: DataFrame) -> str:
     """Write a table of lines as UTF-8 text files in the scratch space and return their folder."""
     folder = scratch_folder(lines.sparkSession, "lines").path
-    lines.write.text(folder)
+    _keeping_first_marks(lines, _ROWS_PER_PARTITION).write.option("maxRecordsPerFile", 0).text(folder)
     return folder
 
 
@@ -39,7 +44,16 @@ def replay(table: DataFrame, folder: str, file_format: str = "parquet", batches:
     spark = table.sparkSession
     copy = VersionedTable(spark, folder, file_format)
     if not copy.exists():
-        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(math.ceil(table.count() / batches))}):
-            copy.write(table)
+        rows_per_file = max(1, math.ceil(table.count() / batches))
+        rows = _keeping_first_marks(table, rows_per_file) if file_format == "text" else table
+        copy.write(rows, maxRecordsPerFile=rows_per_file)
     landed = [name for name in files.child_names(spark, copy.folder()) if name.startswith("part-")]
     return stream_folder(spark, copy.folder(), table.schema, file_format, max(1, len(landed) // batches))
+
+
+def _keeping_first_marks(lines: DataFrame, rows_per_file: int) -> DataFrame:
+    """A reader drops one byte order mark from the start of a file, so a first line that has one gets another."""
+    line = F.col(lines.columns[0])
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION % rows_per_file == 0
+    extra = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    return lines.select(F.concat(extra, line).alias(lines.columns[0]))

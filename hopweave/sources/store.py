@@ -7,6 +7,7 @@ table as it was, on object stores too. A table has one writer at a time.
 
 import re
 from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,9 @@ from hopweave.sources import files
 _VERSION_FOLDER = re.compile(r"v(\d{10})-[0-9a-f]+")
 
 
-class _NumberedFolders:
+class NumberedFolders:
+    """The writes to one table, each in a numbered folder under ``path``."""
+
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
@@ -37,14 +40,17 @@ class _NumberedFolders:
             if match and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 yield int(match[1]), f"{self.path}/{name}"
 
-    def _write(self, frame: DataFrame, version: int) -> files.OwnFolder:
-        folder = files.OwnFolder.new(self.spark, self.path, f"v{version:010d}")
+    def _new_folder(self, version: int) -> files.OwnFolder:
+        return files.OwnFolder.new(self.spark, self.path, f"v{version:010d}")
+
+    def _write(self, frame: DataFrame, version: int, **options: Any) -> files.OwnFolder:
+        folder = self._new_folder(version)
         writer = frame.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder.path)
+        writer.save(folder.path, **options)
         return folder
 
 
-class VersionedTable(_NumberedFolders):
+class VersionedTable(NumberedFolders):
     """A table that is replaced as a whole. Readers see its latest complete version.
 
     Of the versions that this object wrote, the last ``KEPT_VERSIONS`` stay. Those of other runs are
@@ -72,20 +78,20 @@ class VersionedTable(_NumberedFolders):
         """The rows of ``version``, by default the latest."""
         return self.spark.read.format(self._format).load(self.folder(version))
 
-    def write(self, frame: DataFrame, version: int | None = None) -> DataFrame:
+    def write(self, frame: DataFrame, version: int | None = None, **options: Any) -> DataFrame:
         """Store ``frame``, which may read this table, as ``version`` or the next one. Returns the stored rows."""
         latest = self.latest_version()
         following = 0 if latest is None else latest + 1
         if version is not None and version < following:
             raise ValueError(f"{self.path} is already at version {latest}, so it cannot take version {version}")
-        folder = self._write(frame, following if version is None else version)
+        folder = self._write(frame, following if version is None else version, **options)
         self._written.append(folder)
         if len(self._written) > self.KEPT_VERSIONS:
             self._written.pop(0).remove()
         return self.spark.read.format(self._format).schema(frame.schema).load(folder.path)
 
 
-class AppendTable(_NumberedFolders):
+class AppendTable(NumberedFolders):
     """A table that grows by numbered batches. A batch that is offered again is ignored."""
 
     def append(self, frame: DataFrame, batch_id: int) -> None:

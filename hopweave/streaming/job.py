@@ -4,25 +4,35 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hopweave.plans.partitioning import private_session, session_settings
 from hopweave.plans.scratch import save, scratch_scope
 from hopweave.sources.store import VersionedTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Tables keyed by id are hashed into this many partitions, and dated tables have one per week.
+BUCKETS = 8
+DAYS_PER_PARTITION = 7
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under one ``folder``.
 
     After a failure Spark offers the unfinished batch again, with the same id. Every table is written
     under the batch id and skips one that it already has, so no row is lost or counted twice. There are
-    no watermarks: a row counts however late it comes.
+    no watermarks: a row counts however late it comes. State is therefore never dropped, and is kept off the
+    heap in RocksDB unless the session names another store.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._batch_session = private_session(spark)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming plan, with its state in Spark's state store."""
@@ -41,7 +51,10 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        session = stream.sparkSession
+        # A query copies its session's settings as it starts.
+        with session_settings(session, {STATE_STORE: session.conf.get(STATE_STORE, None) or ROCKSDB}):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -50,9 +63,9 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            # Saving runs the streaming plan once, and lets the rest run in the job's own session.
+            # Saving runs the streaming plan once. Loops over the batch change only the settings of its own session.
             path = save(batch).folder.path
-            self.process(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+            self.process(self._batch_session.read.schema(batch.schema).parquet(path), batch_id)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -72,11 +85,16 @@ def merge_batch(table: VersionedTable, batch_id: int, merge: Callable[[DataFrame
         table.write(merge(table.read() if table.exists() else None), version=batch_id)
 
 
-def add_to_totals(table: VersionedTable, batch_id: int, counts: DataFrame, *keys: str) -> None:
-    """Add a batch's ``counts`` to the running totals per ``keys`` in ``table``."""
-    sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
+def bucket_of(*keys: str) -> Column:
+    """The partition of a row in a table keyed by ``keys``."""
+    return F.pmod(F.xxhash64(*keys), BUCKETS)
+
+
+def week_of(day: str) -> Column:
+    """The partition of a row in a table dated by the column ``day``."""
+    return F.floor(F.unix_date(day) / DAYS_PER_PARTITION)
 
-    def merge(stored: DataFrame | None) -> DataFrame:
-        return counts if stored is None else stored.unionByName(counts).groupBy(*keys).agg(*sums)
 
-    merge_batch(table, batch_id, merge)
+def totals_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The rule that combines rows of equal ``keys`` by adding up all other columns."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from hopweave.operators.degrees import edge_degrees
 from hopweave.plans.scratch import materialize
-from hopweave.sources.store import AppendTable, VersionedTable
+from hopweave.sources.partitioned import PartitionedTable
+from hopweave.sources.store import AppendTable
 from hopweave.sources.validation import check_edge_lines, loaded_edges, rejected_lines
-from hopweave.streaming.job import StreamJob, add_to_totals
+from hopweave.streaming.job import StreamJob, bucket_of, totals_by
 
 
 class LinkIngest(StreamJob):
@@ -17,7 +18,7 @@ class LinkIngest(StreamJob):
         self._vertices = materialize(vertices.select("id"))
         self.edges = AppendTable(self.spark, f"{folder}/edges")
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine")
-        self.degrees = VersionedTable(self.spark, f"{folder}/degrees")
+        self.degrees = PartitionedTable(self.spark, f"{folder}/degrees", bucket_of("id"), totals_by("id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.toDF("line")
@@ -27,7 +28,7 @@ class LinkIngest(StreamJob):
         links = loaded_edges(checked)
         self.edges.append(links, batch_id)
         self.quarantine.append(rejected_lines(checked), batch_id)
-        add_to_totals(self.degrees, batch_id, edge_degrees(links), "id")
+        self.degrees.append(edge_degrees(links), batch_id)
 
     def result(self) -> DataFrame:
         """``(id, in_degree, out_degree)`` for every end of a loaded link."""

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.calendar import utc_day
-from hopweave.operators.changes import edge_states
+from hopweave.operators.changes import edge_states, latest_states
 from hopweave.operators.relaxation import Relaxation
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.joins import lookup
 from hopweave.plans.scratch import materialize
+from hopweave.sources.partitioned import PartitionedTable
 from hopweave.sources.store import AppendTable, VersionedTable
-from hopweave.streaming.job import StreamJob, add_to_totals, first_sightings, merge_batch
+from hopweave.streaming.job import StreamJob, bucket_of, first_sightings, merge_batch, totals_by, week_of
 
 
 class EdgeState(StreamJob):
@@ -18,18 +19,10 @@ class EdgeState(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.states = VersionedTable(spark, f"{folder}/edge_states")
+        self.states = PartitionedTable(spark, f"{folder}/edge_states", bucket_of("src", "dst"), latest_states)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def upsert(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return edge_states(batch)
-            pair = ["src", "dst"]
-            touched = batch.select(*pair).distinct()
-            updated = edge_states(batch, earlier=stored.join(touched, pair, "left_semi"))
-            return stored.join(touched, pair, "left_anti").unionByName(updated)
-
-        merge_batch(self.states, batch_id, upsert)
+        self.states.append(edge_states(batch), batch_id)
 
     def result(self) -> DataFrame:
         """``(src, dst, live, weight, change_id, changed_at)`` per changed pair."""
@@ -54,7 +47,8 @@ class SpreadMaximum(StreamJob):
 
         def spread(stored: DataFrame | None) -> DataFrame:
             vertices, raised = (self._start, "true") if stored is None else (stored, "value IS NULL OR msg > value")
-            seeds = vertices.join(offers, "id", "left").selectExpr(
+            # The batch leads the join, so that the search runs in the batch's session.
+            seeds = offers.join(vertices, "id", "right").selectExpr(
                 "id", "greatest(value, msg) AS value", f"({raised}) IS TRUE AS active"
             )
             settled = Relaxation(self._adjacency, seeds, best="max").settle()
@@ -75,21 +69,23 @@ class RouteQuotes(StreamJob):
         self._costs = materialize(costs.selectExpr("depot_id", "id AS dst", "cost"))
         self._depots = materialize(self._costs.select("depot_id").distinct())
         self.quotes = AppendTable(self.spark, f"{folder}/quotes")
-        self.totals = VersionedTable(self.spark, f"{folder}/daily_totals")
+        by_day = totals_by("request_date", "depot_id")
+        self.totals = PartitionedTable(self.spark, f"{folder}/daily_totals", week_of("request_date"), by_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_day("requested_at").alias("request_date")
-        return first_sightings(stream.select("request_id", F.expr("src AS depot_id"), "dst", day))
+        requests = stream.select("request_id", F.expr("src AS depot_id"), "dst", day)
+        return first_sightings(requests.join(self._depots, "depot_id", "left_semi").select(requests.columns))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        quotes = lookup(lookup(batch, self._depots, "depot_id"), self._costs, ["depot_id", "dst"], "left")
+        quotes = lookup(batch, self._costs, ["depot_id", "dst"], "left")
         self.quotes.append(quotes, batch_id)
         counts = quotes.groupBy("request_date", "depot_id").agg(
             F.expr("count(1) AS request_count"),
             F.expr("count(cost) AS quoted_count"),
             F.expr("coalesce(sum(cost), 0) AS total_cost"),
         )
-        add_to_totals(self.totals, batch_id, counts, "request_date", "depot_id")
+        self.totals.append(counts, batch_id)
 
     def result(self) -> DataFrame:
         """``(request_date, depot_id, request_count, quoted_count, total_cost)`` per UTC day and depot."""

@@ -1,14 +1,15 @@
 """Streams of new social edges ``(src, dst, created_at)``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.functions.calendar import MICROS_PER_HOUR, period_number, utc_day
+from hopweave.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, period_number, utc_day
 from hopweave.operators.components import extend_components
 from hopweave.plans.joins import lookup
 from hopweave.plans.ordering import top_per_group
+from hopweave.sources.partitioned import PartitionedTable
 from hopweave.sources.store import AppendTable, VersionedTable
-from hopweave.streaming.job import StreamJob, first_sightings, merge_batch
+from hopweave.streaming.job import DAYS_PER_PARTITION, StreamJob, first_sightings, merge_batch, totals_by, week_of
 
 
 class DailyFollows(StreamJob):
@@ -17,23 +18,18 @@ class DailyFollows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self._k = k
-        self.gains = AppendTable(spark, f"{folder}/follower_gains")
-        self.leaders = VersionedTable(spark, f"{folder}/daily_leaders")
+        week = week_of("follow_date")
+        self.gains = PartitionedTable(spark, f"{folder}/follower_gains", week, totals_by("follow_date", "id"))
+        self.leaders = PartitionedTable(spark, f"{folder}/daily_leaders", week)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_sightings(stream.select(utc_day("created_at").alias("follow_date"), F.expr("dst AS id"), "src"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.gains.append(batch.groupBy("follow_date", "id").agg(F.expr("count(1) AS followers")), batch_id)
-
-        def rerank(stored: DataFrame | None) -> DataFrame:
-            touched = _within_range(batch, "follow_date")
-            gains = self.gains.read().where(touched)
-            totals = gains.groupBy("follow_date", "id").agg(F.expr("sum(followers) AS followers"))
-            leaders = top_per_group(totals, ["follow_date"], [F.desc("followers"), "id"], self._k)
-            return leaders if stored is None else leaders.unionByName(stored.where(~touched))
-
-        merge_batch(self.leaders, batch_id, rerank)
+        touched = self.gains.partitions_of(batch)
+        leaders = top_per_group(self.gains.read(touched), ["follow_date"], [F.desc("followers"), "id"], self._k)
+        self.leaders.replace(leaders, touched, batch_id)
 
     def result(self) -> DataFrame:
         """``(follow_date, position, id, followers)``."""
@@ -46,7 +42,8 @@ class FollowBacks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, hours: int = 168):
         super().__init__(spark, folder)
         self._limit = hours * MICROS_PER_HOUR
-        self.follows = AppendTable(spark, f"{folder}/follows")
+        periods_per_partition = max(1, DAYS_PER_PARTITION * MICROS_PER_DAY // max(self._limit, 1))
+        self.follows = PartitionedTable(spark, f"{folder}/follows", F.expr(f"period div {periods_per_partition}"))
         self.matches = AppendTable(spark, f"{folder}/follow_backs")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,7 +55,7 @@ class FollowBacks(StreamJob):
         self.follows.append(follows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
         probes = follows.withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
-        nearby = self.follows.read().where(_within_range(probes, "period"))
+        nearby = self.follows.read(self.follows.partitions_of(probes))
         opposite = nearby.selectExpr("dst AS src", "src AS dst", "period", "created_at AS opposite_at", "batch_id")
         starts = "created_at < opposite_at OR (created_at = opposite_at AND src < dst)"
         matches = (
@@ -95,9 +92,3 @@ class LiveComponents(StreamJob):
         members = self.members.read()
         sizes = members.groupBy("component_id").agg(F.expr("count(1) AS component_size"))
         return lookup(members, sizes, "component_id")
-
-
-def _within_range(batch: DataFrame, column: str) -> Column:
-    """A condition for the range of ``column`` that ``batch`` covers, by which a scan can skip whole files."""
-    first, last = batch.agg(F.min(column), F.max(column)).first()
-    return F.lit(False) if first is None else F.col(column).between(first, last)

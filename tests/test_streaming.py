@@ -2,13 +2,16 @@
 
 import os
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hopweave.plans import supersteps
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.scratch import small_table
+from hopweave.sources.partitioned import PartitionedTable
 from hopweave.sources.replay import stream_folder
 from hopweave.sources.tables import SCHEMAS
 from hopweave.streaming.links import LinkIngest
@@ -56,6 +59,19 @@ def interrupted(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def loops_leave_the_session_alone(spark, monkeypatch):
+    seen, checkpoint = [], supersteps.checkpoint
+
+    def watched(*arguments, **metrics):
+        seen.append(spark.conf.get("spark.sql.adaptive.enabled"))
+        return checkpoint(*arguments, **metrics)
+
+    monkeypatch.setattr(supersteps, "checkpoint", watched)
+    yield
+    assert set(seen) == {"true"}
+
+
 def test_equal_lines_are_separate_links(spark, interrupted):
     articles = small_table(spark, [("a",), ("b",), ("c",)], "id string")
     job = interrupted(
@@ -81,6 +97,7 @@ def test_a_late_put_does_not_revive_a_deleted_edge(spark, interrupted):
     )
 
 
+@pytest.mark.usefixtures("loops_leave_the_session_alone")
 def test_the_maximum_is_fully_spread_after_every_batch(spark, interrupted):
     vertices = small_table(spark, [(1, None), (2, 3), (3, None), (4, 0)], "id bigint, value int")
     with Adjacency(edge_table(spark, [(1, 2), (2, 3), (3, 4)])) as adjacency:
@@ -105,6 +122,8 @@ def test_a_request_delivered_twice_is_quoted_once(spark, interrupted):
         after_second=[(date(2024, 3, 5), 1, 2, 1, 6), (date(2024, 3, 1), 1, 1, 0, 0)],
     )
     assert_rows(job.quotes.read().select("request_id", "cost"), [(1, 6), (3, None), (4, None)])
+    assert spark.read.format("statestore").load(f"{job.folder}/checkpoint").count() == 3
+    assert "RocksDB" in Path(job.folder, "checkpoint/offsets/0").read_text()
 
 
 def test_late_follows_correct_their_own_day(spark, interrupted):
@@ -129,6 +148,7 @@ def test_a_follow_back_is_found_when_the_answer_arrives_first(spark, interrupted
     )
 
 
+@pytest.mark.usefixtures("loops_leave_the_session_alone")
 def test_one_late_edge_joins_two_components(spark, interrupted):
     interrupted(
         lambda folder: LiveComponents(spark, folder),
@@ -138,3 +158,25 @@ def test_one_late_edge_joins_two_components(spark, interrupted):
         second=[(3, 5), (5, 1), (9, 8), (7, 7)],
         after_second=[*((member, 1, 5) for member in range(1, 6)), (8, 8, 2), (9, 8, 2)],
     )
+
+
+@pytest.mark.parametrize("make_job, history, weeks", [(DailyFollows, "gains", 20), (FollowBacks, "follows", 8)])
+def test_a_very_late_row_touches_only_its_own_partitions(spark, tmp_path, monkeypatch, make_job, history, weeks):
+    job = make_job(spark, str(tmp_path))
+
+    def feed(batch_id, *follows):
+        job.process(job.prepare(small_table(spark, follows, FOLLOWS)), batch_id)
+
+    for week in range(weeks):
+        feed(week, ("a", "b", day(1) + timedelta(weeks=week)))
+    files_before, scanned, scan = set(getattr(job, history).read().inputFiles()), set(), PartitionedTable._scan
+
+    def watched(table, folders, schema):
+        scanned.update(folder.rpartition("=")[2] for folder in folders)
+        return scan(table, folders, schema)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "_scan", watched)
+        feed(weeks, ("b", "a", day(1)), ("b", "a", day(1) + timedelta(weeks=weeks)))
+    assert len(scanned) <= 4
+    assert len(files_before - set(getattr(job, history).read().inputFiles())) == 1
