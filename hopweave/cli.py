@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from hopweave.jobs.catalog import JOBS, Job
+from hopweave.jobs.catalog import JOBS, STATEFUL, Job
 from hopweave.plans.scratch import scratch_scope
 from hopweave.session import build_session
 from hopweave.sources.store import VersionedTable
@@ -19,14 +19,16 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--output-dir", help="where to keep the result and whatever else the job writes")
+        command.add_argument(
+            "--output-dir", required=name in STATEFUL, help="where to keep the result and whatever else the job writes"
+        )
         command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         for option in _options(job):
             flag, default = "--" + option.name.replace("_", "-"), option.default
             if isinstance(default, bool):
                 command.add_argument(flag, action="store_true")
             elif default is None:
-                command.add_argument(flag, metavar="PATH", help="text files to read instead of the table of lines")
+                command.add_argument(flag, metavar="PATH", help="files to read instead of the data folder's tables")
             else:
                 command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
     return parser

@@ -18,3 +18,6 @@ JOBS: dict[str, Job] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The jobs that go on from what an earlier run stored. Their commands need a folder that outlives the run.
+STATEFUL = {name for name in JOBS if name.startswith(("stream_", "refresh_", "resume_", "apply_"))}

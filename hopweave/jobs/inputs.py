@@ -49,9 +49,13 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_vertices(text.parse_vertices(read_table(spark, data_dir, "article_lines")))
 
 
-def link_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The articles and the links between them."""
-    return Graph(articles(spark, data_dir), text.parse_edges(read_table(spark, data_dir, "link_lines")))
+def link_graph(spark: SparkSession, data_dir: str, articles: str | None = None, links: str | None = None) -> Graph:
+    """The articles and the links between them, each from text files if a path is given and else from its table."""
+    article_lines, link_lines = (
+        text.read_lines(spark, path) if path else read_table(spark, data_dir, table)
+        for table, path in (("article_lines", articles), ("link_lines", links))
+    )
+    return property_graph(text.parse_vertices(article_lines), text.parse_edges(link_lines))
 
 
 def text_files(spark: SparkSession, data_dir: str, table: str, path: str | None) -> str:

@@ -22,14 +22,24 @@ from hopweave.sources.tables import read_table
 SWEPT_RESET_PERCENTS = (5, 15, 30, 50)
 
 
-def pagerank(spark: SparkSession, data_dir: str, iterations: int = 10, reset: float = ranks.RESET) -> DataFrame:
+def pagerank(
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = 10,
+    reset: float = ranks.RESET,
+    articles: str | None = None,
+    links: str | None = None,
+) -> DataFrame:
     """Rank every article by a fixed number of PageRank iterations."""
-    return ranks.pagerank(inputs.link_graph(spark, data_dir), iterations, reset)
+    return ranks.pagerank(inputs.link_graph(spark, data_dir, articles, links), iterations, reset)
 
 
 def top_ranked(spark: SparkSession, data_dir: str, k: int = 10, iterations: int = 10) -> DataFrame:
     """List the most influential people of the social graph, in order, with their attributes."""
-    return ranks.top_ranked(ranks.pagerank(inputs.social_graph(spark, data_dir), iterations), k)
+    graph = inputs.social_graph(spark, data_dir)
+    coded = CodedGraph(graph.with_edges(graph.bare().edges))
+    leaders = coded.attach(ranks.top_ranked(ranks.coded_pagerank(coded, iterations), k), "inner")
+    return leaders.select("position", *graph.vertices.columns, "pagerank").orderBy("position")
 
 
 def stable_ranking(
@@ -57,9 +67,11 @@ def stable_ranking(
     return ranking.orderBy("position")
 
 
-def stable_iterations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def stable_iterations(
+    spark: SparkSession, data_dir: str, k: int = 10, articles: str | None = None, links: str | None = None
+) -> DataFrame:
     """Show how the top ten changes from iteration to iteration until it first repeats."""
-    history = stability.top_list_history(inputs.link_graph(spark, data_dir).bare(), k)
+    history = stability.top_list_history(inputs.link_graph(spark, data_dir, articles, links).bare(), k)
     return history.select("iteration", "position", "id", "chosen")
 
 

@@ -10,9 +10,10 @@ from hopweave.graph import Graph
 from hopweave.jobs import inputs
 from hopweave.jobs.inputs import DEFAULT_SOURCE
 from hopweave.jobs.output import JobOutput
-from hopweave.operators import construction, route_variants, shortest
+from hopweave.operators import construction, paths, route_variants, shortest
 from hopweave.plans.ordering import number_rows
 from hopweave.plans.scratch import materialize, save
+from hopweave.sources.store import VersionedTable
 from hopweave.sources.tables import read_table
 
 
@@ -57,6 +58,18 @@ def shortest_path_tree(spark: SparkSession, data_dir: str, source: int = DEFAULT
     return shortest.shortest_path_tree(inputs.network(spark, data_dir), source)
 
 
+def trace_routes(
+    spark: SparkSession, data_dir: str, routing_table: str | None = None, source: int = DEFAULT_SOURCE
+) -> DataFrame:
+    """Expand a stored routing table, or else that of the source, into the route to every vertex that it reaches.
+
+    ``routing_table`` is the ``result`` folder of a ``shortest_path_tree`` run.
+    """
+    tree = VersionedTable(spark, routing_table).read() if routing_table else shortest_path_tree(spark, data_dir, source)
+    traced = paths.trace_paths(tree.where("cost IS NOT NULL"))
+    return traced.withColumn("path", F.array_join(F.col("path").cast("array<string>"), ">"))
+
+
 def shortest_paths(
     spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE, output_dir: str | None = None
 ) -> DataFrame:

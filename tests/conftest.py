@@ -16,15 +16,17 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    """By default a job test runs on the awkward tables, and on the given tables that its marker names."""
+    """By default a job test runs on the awkward tables, and on those that its marker names."""
     if "dataset_name" in metafunc.fixturenames:
         chosen = metafunc.config.getoption("--datasets", None)
-        marked = [marker.args[0] for marker in metafunc.definition.iter_markers("also_on")]
+        marked = [name for marker in metafunc.definition.iter_markers("also_on") for name in marker.args]
         metafunc.parametrize("dataset_name", chosen.split(",") if chosen else ["awkward", *marked])
 
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

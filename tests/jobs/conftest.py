@@ -1,5 +1,10 @@
+import functools
+import sys
+
 import pytest
 
+from hopweave.jobs.catalog import JOBS
+from tests.jobs.schemas import RESULT_COLUMNS
 from tests.support.awkward import awkward_tables, barren_tables
 from tests.support.dataset import Dataset
 
@@ -16,3 +21,26 @@ def data(dataset_name, request, tmp_path_factory):
     if dataset_name in ("barren", "empty"):
         return Dataset.write(tmp_path_factory.mktemp(dataset_name), barren_tables() if dataset_name == "barren" else {})
     return Dataset(request.getfixturevalue("data_root") / dataset_name)
+
+
+@pytest.fixture(autouse=True)
+def checked_columns(monkeypatch):
+    """Make every job assert the names and types of its result."""
+
+    def checked(job):
+        def run(*arguments, **options):
+            result = job(*arguments, **options)
+            assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[job.__name__]
+            return result
+
+        return functools.wraps(job)(run)
+
+    for name, job in JOBS.items():
+        monkeypatch.setattr(sys.modules[job.__module__], name, checked(job))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Give a test that takes its job as a parameter the checked version too."""
+    if job := pyfuncitem.funcargs.get("job"):
+        pyfuncitem.funcargs["job"] = getattr(sys.modules[job.__module__], job.__name__)

@@ -8,13 +8,14 @@ from tests.support.checks import assert_close, assert_rows, notes, stored
 from tests.support.dataset import greatest_by_id
 
 
-@pytest.mark.also_on("sf0.001")
+@pytest.mark.also_on("sf0.001", "barren", "empty")
 def test_pagerank(spark, data):
     ranks = brute.pagerank(data.titles, data.links)
     expected = [(article, title, ranks[article]) for article, title in data.titles.items()]
     assert_close(ranking.pagerank(spark, data.folder), expected)
 
 
+@pytest.mark.also_on("barren", "empty")
 def test_top_ranked(spark, data):
     names = greatest_by_id(row[:2] for row in data.rows("people"))
     edges = [(src, dst) for src, dst, _, _ in data.rows("social_edges") if src in names and dst in names]
@@ -23,7 +24,7 @@ def test_top_ranked(spark, data):
     assert_close(ranking.top_ranked(spark, data.folder), expected)
 
 
-@pytest.mark.also_on("sf0.001")
+@pytest.mark.also_on("sf0.001", "barren", "empty")
 def test_stable_ranking(spark, data, tmp_path, capsys):
     lists = brute.top_lists_until_repeat(data.titles, data.links)
     iterations = len(lists) - 1
@@ -40,6 +41,7 @@ def test_stable_ranking(spark, data, tmp_path, capsys):
     assert "relationship" in preview and "title" in preview
 
 
+@pytest.mark.also_on("barren", "empty")
 def test_stable_iterations(spark, data):
     lists = brute.top_lists_until_repeat(data.titles, data.links)
     expected = [(n, *row[:2], n == len(lists) - 1) for n, leaders in enumerate(lists, 1) for row in leaders]

@@ -22,11 +22,12 @@ from tests.support.dataset import Dataset
         pytest.param(routes.report_lines, routes_sql.REPORT_LINES, id="report_lines"),
     ],
 )
-@pytest.mark.also_on("sf0.001")
+@pytest.mark.also_on("sf0.001", "barren", "empty")
 def test_job_matches_its_sql(spark, data, job, query):
     assert_matches_sql(job(spark, data.folder), data, query)
 
 
+@pytest.mark.also_on("barren", "empty")
 def test_order_by_vertex(spark, data):
     ordered = routes.order_by_vertex(spark, data.folder)
     assert_matches_sql(ordered, data, routes_sql.ORDER_BY_VERTEX)
@@ -37,7 +38,7 @@ def expected_report(data):
     return data.sql(f"SELECT line FROM ({routes_sql.REPORT_LINES}) ORDER BY id")["line"].to_pylist()
 
 
-@pytest.mark.also_on("sf0.001")
+@pytest.mark.also_on("sf0.001", "barren", "empty")
 def test_shortest_costs(spark, data, tmp_path):
     costs = routes.shortest_costs(spark, data.folder, output_dir=str(tmp_path))
     assert_matches_sql(costs, data, routes_sql.SHORTEST_COSTS)
@@ -46,7 +47,7 @@ def test_shortest_costs(spark, data, tmp_path):
     assert notes(tmp_path)[-1] == f"Edges skipped for lack of a weight: {weightless}"
 
 
-@pytest.mark.also_on("sf0.001")
+@pytest.mark.also_on("sf0.001", "barren", "empty")
 def test_shortest_paths(spark, data, tmp_path):
     paths = routes.shortest_paths(spark, data.folder, output_dir=str(tmp_path))
     assert_matches_sql(paths, data, routes_sql.SHORTEST_PATHS)
@@ -103,3 +104,13 @@ def test_hub_outage_impact(spark, data):
     after = brute.costs([edge for edge in data.roads if hub not in edge[:2]], 1)
     expected = [(vertex, cost, after.get(vertex)) for vertex, cost in before.items() if vertex != hub]
     assert_rows(routes.hub_outage_impact(spark, data.folder), expected)
+
+
+def test_trace_routes_follows_the_routing_table(spark, data):
+    tree = {row["id"]: row for row in data.sql(routes_sql.SHORTEST_PATH_TREE).to_pylist() if row["cost"] is not None}
+
+    def path(vertex):
+        return str(vertex) if tree[vertex]["pred"] is None else f"{path(tree[vertex]['pred'])}>{vertex}"
+
+    expected = [(vertex, 1, row["hops"], path(vertex)) for vertex, row in tree.items()]
+    assert_rows(routes.trace_routes(spark, data.folder), expected)

@@ -14,18 +14,19 @@ from tests.support.checks import assert_matches_sql, assert_rows, notes, stored
         pytest.param(values.graph_max, values_sql.GRAPH_MAX, id="graph_max"),
     ],
 )
-@pytest.mark.also_on("sf0.001")
+@pytest.mark.also_on("sf0.001", "barren", "empty")
 def test_job_matches_its_sql(spark, data, job, query):
     assert_matches_sql(job(spark, data.folder), data, query)
 
 
+@pytest.mark.also_on("barren", "empty")
 def test_update_vertices_can_be_repeated(spark, data, tmp_path):
     for _ in range(2):
         assert_matches_sql(values.update_vertices(spark, data.folder, str(tmp_path)), data, values_sql.UPDATE_VERTICES)
     assert_matches_sql(stored(spark, tmp_path / "vertex_state"), data, values_sql.UPDATE_VERTICES)
 
 
-@pytest.mark.also_on("sf0.001")
+@pytest.mark.also_on("sf0.001", "barren", "empty")
 def test_propagate_max(spark, data, tmp_path):
     assert_matches_sql(values.propagate_max(spark, data.folder, str(tmp_path)), data, values_sql.PROPAGATE_MAX)
     known = [value for value in data.values.values() if value is not None]
@@ -38,6 +39,7 @@ def test_max_value_origin(spark, data):
     assert_rows(values.max_value_origin(spark, data.folder), expected)
 
 
+@pytest.mark.also_on("barren", "empty")
 def test_propagate(spark, data):
     level, last_step, senders = dict(data.values), dict.fromkeys(data.values, 0), set(data.values)
     for step in range(1, 9):

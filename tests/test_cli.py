@@ -6,6 +6,7 @@ import pytest
 from hopweave import cli
 from hopweave.jobs.catalog import JOBS
 from tests.support.checks import assert_rows, notes, stored
+from tests.support.dataset import Dataset
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def test_an_unknown_job_is_rejected(capsys):
 def test_every_job_has_a_command_with_its_defaults():
     parser = cli.build_parser()
     for name, job in JOBS.items():
-        arguments = vars(parser.parse_args([name, "somewhere"]))
+        arguments = vars(parser.parse_args([name, "somewhere", "--output-dir=out"])) | {"output_dir": None}
         options = list(inspect.signature(job).parameters.values())[2:]
         assert all(arguments[option.name] == option.default for option in options)
 
@@ -43,3 +44,26 @@ def test_text_files_are_ranked_end_to_end(spark, main, tmp_path, capsys):
     assert_rows(stored(spark, output / "result").drop("pagerank"), [(1, "3", "Oak", 1), (2, "1", "Moss", 1)])
     assert notes(output)[-1] == "Iterations needed for a stable top 2: 1"
     assert "Oak" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", ["resume_pagerank", "apply_edge_changes", "refresh_pagerank", "stream_edge_state"])
+def test_a_job_that_keeps_state_needs_an_output_folder(job, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([job, "somewhere"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job, leading", [("pagerank", "pagerank > 1"), ("stable_iterations", "position = 1")])
+def test_rankings_read_text_files(spark, main, tmp_path, job, leading):
+    (tmp_path / "articles.txt").write_text("1\tMoss\n2\tOak\n")
+    (tmp_path / "links.txt").write_text("1\t2\n2\t2\n")
+    files = [f"--articles={tmp_path}/articles.txt", f"--links={tmp_path}/links.txt"]
+    main([job, "no tables here", *files, f"--output-dir={tmp_path}/out"])
+    assert_rows(stored(spark, tmp_path / "out/result").where(leading).select("id").distinct(), [("2",)])
+
+
+def test_a_stored_routing_table_is_traced(spark, main, tmp_path):
+    Dataset.write(tmp_path, {"weighted_edges": [(1, 2, 4), (2, 3, 1), (1, 3, 9), (4, 1, 1)]})
+    main(["shortest_path_tree", str(tmp_path), f"--output-dir={tmp_path}/tree"])
+    main(["trace_routes", "no tables here", f"--routing-table={tmp_path}/tree/result", f"--output-dir={tmp_path}/out"])
+    assert_rows(stored(spark, tmp_path / "out/result"), [(1, 1, 0, "1"), (2, 1, 1, "1>2"), (3, 1, 2, "1>2>3")])
