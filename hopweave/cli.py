@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from hopweave.jobs.catalog import JOBS, STATEFUL, Job
 from hopweave.plans.scratch import scratch_scope
@@ -11,11 +11,11 @@ from hopweave.session import build_session
 from hopweave.sources.store import VersionedTable
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job. A job's keyword arguments are its options."""
-    parser = argparse.ArgumentParser(prog="hopweave", description="Run a graph job on Spark.")
+    parser = argparse.ArgumentParser(prog="hopweave", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="the folder with the input tables")
@@ -28,19 +28,19 @@ def build_parser() -> argparse.ArgumentParser:
             if isinstance(default, bool):
                 command.add_argument(flag, action="store_true")
             elif default is None:
-                command.add_argument(flag, metavar="PATH", help="files to read instead of the data folder's tables")
+                command.add_argument(flag, metavar="PATH", help="what to read instead of the job's usual input")
             else:
                 command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that ``argv`` names, store its result if there is an output folder, and show the first rows."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("hopweave").setLevel(logging.INFO)
 
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     parameters = list(inspect.signature(job).parameters)[1:]
     spark = build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
     with scratch_scope():

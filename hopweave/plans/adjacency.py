@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hopweave.plans.partitioning import Lanes, fixed_partitioning
+from hopweave.plans.partitioning import MESSAGE_BYTES, Lanes, fixed_partitioning
 from hopweave.plans.scratch import joins_saved
 
 # True on the row in which a vertex meets its own state, as opposed to a neighbour's.
@@ -36,11 +36,18 @@ class Adjacency:
     have no null ends.
     """
 
-    def __init__(self, edges: DataFrame, layers: Sequence[str] = (), kept: Sequence[str] = (), **merged: Column):
+    def __init__(
+        self,
+        edges: DataFrame,
+        layers: Sequence[str] = (),
+        kept: Sequence[str] = (),
+        message_bytes: int = MESSAGE_BYTES,
+        **merged: Column,
+    ):
         self._held = ExitStack()
         edges = self._held.enter_context(joins_saved(edges))
         self.layers = list(layers)
-        self.lanes = Lanes(edges, "src")
+        self.lanes = Lanes(edges, "src", message_bytes)
         self.partitions = self.lanes.partitions
         # The edge table's name for each column of the state that the two are joined on.
         self._keys = {"id": "src"} | {layer: f"_edge_{layer}" for layer in layers}

@@ -9,7 +9,9 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EDGES_PER_PARTITION = 500_000
+# The messages that one task makes in a superstep, and the size assumed for a message of a few numbers.
+BYTES_PER_PARTITION = 64_000_000
+MESSAGE_BYTES = 128
 
 # Lanes this much smaller than a partition even out over the partitions that they hash to.
 LANES_PER_SHARE = 4
@@ -25,18 +27,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 class Lanes:
-    """How to partition ``edges`` evenly by their column ``end``.
+    """How to partition ``edges`` evenly by their column ``end``, if each carries ``message_bytes``.
 
     A vertex with more than one partition's share of the edges is a hub, so there are fewer hubs than
     partitions. A hub's edges are dealt out over several lanes and its state is copied to each. Every
     other vertex has the one lane 0. ``spark.sql.shuffle.partitions`` is the most partitions used.
     """
 
-    def __init__(self, edges: DataFrame, end: str):
+    def __init__(self, edges: DataFrame, end: str, message_bytes: int = MESSAGE_BYTES):
         spark = edges.sparkSession
         degrees = edges.groupBy(end).count()
         total, largest = degrees.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total / EDGES_PER_PARTITION))
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total * message_bytes / BYTES_PER_PARTITION))
         self.partitions = min(wanted, shuffle_partitions(spark))
 
         share = math.ceil(total / self.partitions)
