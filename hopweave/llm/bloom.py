@@ -64,7 +64,9 @@ class BloomCascade:
     levels: list[BloomFilter]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, universe_size: int, rate: float = FALSE_POSITIVE_RATE) -> Self:
+    def build(
+        cls, listed: DataFrame, universe: DataFrame, universe_size: int, rate: float = FALSE_POSITIVE_RATE
+    ) -> Self:
         """Both tables have one column ``key``, without nulls. ``universe`` is scanned once and may repeat keys.
 
         ``universe_size`` is an upper bound on its distinct keys. The first level is sized to let about as many of them

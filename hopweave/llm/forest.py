@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from hopweave.llm.columns import constant, let
 from hopweave.plans.scratch import scratch_folder
 
+# The share of the features that a split chooses from. With fewer, one decisive feature is too often not on offer.
+FEATURE_SHARE = "0.5"
+
 _NODES = "array<struct<feature int, threshold double, left int, right int, share double>>"
 
 
@@ -27,7 +30,8 @@ class Forest:
         """Fit to ``examples(features array<double>, label boolean)``, which must have a row."""
         spark = examples.sparkSession
         vectors = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
-        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(vectors)
+        trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy=FEATURE_SHARE, seed=seed)
+        model = trainer.fit(vectors)
         # The saved form is the public way to a model's nodes.
         folder = scratch_folder(spark, "forest")
         model.save(folder.path)

@@ -59,7 +59,8 @@ class ByteGru:
         for step in reversed(range(len(windows))):
             total = from_output[step] + carried
             state_error[step] = np.concatenate([total] * 3, axis=1)
-            carried = total * update[step] + _transposed(weights["recurrent"]) @ (state_error[step] * to_recurrent[step])
+            through_gates = _transposed(weights["recurrent"]) @ (state_error[step] * to_recurrent[step])
+            carried = total * update[step] + through_gates
 
         input_error = state_error * np.concatenate([*to_gates, to_candidate], axis=2)
         embedding = np.zeros_like(weights["embedding"])

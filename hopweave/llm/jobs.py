@@ -5,7 +5,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.llm import chat, decontamination, language, near_duplicates, neighbours, packing, secret_scan, toxicity, urls
+from hopweave.llm import (
+    chat,
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    secret_scan,
+    toxicity,
+    urls,
+)
 from hopweave.llm.columns import constant_table
 from hopweave.llm.secret_examples import starter_findings
 from hopweave.llm.sketches import Sketcher
@@ -133,3 +144,31 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.size("windows").alias("n_windows"),
         "most_tokens",
     )
+
+
+def training_chats(spark: SparkSession, data_dir: str, tokens: int = chat.Budget.tokens) -> DataFrame:
+    """Format all conversations as training windows with their loss masks."""
+    return chat.format_chats(read_corpus(spark, data_dir, "conversations"), chat.Budget(tokens))
+
+
+def file_licenses(spark: SparkSession, data_dir: str, path_column: str = "source") -> DataFrame:
+    """Find the licence of every document, from its own notice or from the nearest licence file above its path."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return licenses.scan_licenses(documents.withColumn("path", F.col(path_column)))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        sequence_packing,
+        training_chats,
+        similar_vectors,
+        toxicity_scores,
+        file_licenses,
+        duplicate_groups,
+        benchmark_overlap,
+        language_id,
+        secret_findings,
+    )
+}

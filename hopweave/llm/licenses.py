@@ -18,7 +18,9 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][a-z0-9.-]*)?$"
 _SOURCE_CODE = r"(?i)\.(py|js|ts|java|scala|go|rs|rb|php|cs?|cpp|h|json|ya?ml)$"
 
 # A sentence or line with one of these belongs to the file's licence header, wherever in the file it stands.
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|permi[st]|warrant|distribut|public domain|creative commons|free software"
+_CUE = (
+    r"(?i)licen[cs]|copyright|rights reserved|permi[st]|warrant|distribut|public domain|creative commons|free software"
+)
 _SENTENCE_END = r"\n|(?<=[a-z0-9)][.!?]) (?=\p{Lu})"
 
 
@@ -44,21 +46,20 @@ def scan_licenses(
 
     notices = noticed.where("key IS NOT NULL").select("key", "notice").dropDuplicates(["key"])
     matches = save(match_templates(notices, templates).where(F.col("cosine") >= min_cosine))
+    declaration = f"struct(coalesce(license, '{UNRECOGNISED}') AS license, cosine, path AS declared_in)"
     declared = lookup(noticed.drop("notice"), broadcast_if_small(matches), "key", "left").select(
         "doc_id",
         "path",
         "is_license",
         F.regexp_extract("path", "(?s)^.*/", 0).alias("directory"),
-        F.when(
-            F.col("is_license") | F.col("license").isNotNull(),
-            F.struct(F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "cosine", F.col("path").alias("declared_in")),
-        ).alias("own"),
+        F.expr(f"if(is_license OR license IS NOT NULL, {declaration}, NULL) AS own"),
     )
     origin = F.expr(
         """CASE WHEN is_license THEN 'license_file' WHEN own IS NOT NULL THEN 'header'
                 WHEN inherited IS NOT NULL THEN 'inherited' ELSE 'none' END AS origin"""
     )
-    resolved = lookup(declared, _inherited(declared), "directory", "left").withColumn("found", F.coalesce("own", "inherited"))
+    resolved = lookup(declared, _inherited(declared), "directory", "left")
+    resolved = resolved.withColumn("found", F.coalesce("own", "inherited"))
     return resolved.select("doc_id", "path", "found.license", "found.cosine", origin, "found.declared_in")
 
 
@@ -100,12 +101,11 @@ def _term_weights(notices: DataFrame, *keys: str) -> DataFrame:
 
     def counted(ordered: Column) -> Column:
         def runs(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, index: F.struct(
-                    ordered[end].alias("term"), (1 + F.ln(end - F.coalesce(F.get(ends, index - 1), F.lit(-1)))).alias("tf")
-                ),
-            )
+            def run(end: Column, index: Column) -> Column:
+                count = end - F.coalesce(F.get(ends, index - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("term"), (1 + F.ln(count)).alias("tf"))
+
+            return F.transform(ends, run)
 
         last = F.transform(ordered, lambda term, index: F.when(~term.eqNullSafe(F.get(ordered, index + 1)), index))
         return let(F.array_compact(last), runs)

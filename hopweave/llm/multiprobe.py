@@ -23,9 +23,11 @@ PROBE_COST = 4
 
 
 class MultiprobeIndex:
-    """``tables`` hash tables of ``hashes`` projections each, cut into slots of ``width``, for vectors up to ``radius``."""
+    """``tables`` of ``hashes`` projections each, cut into slots of ``width``, for vectors within ``radius``."""
 
-    def __init__(self, dimensions: int, radius: float, tables: int, hashes: int, width: float, probes: int, seed: int = 0):
+    def __init__(
+        self, dimensions: int, radius: float, tables: int, hashes: int, width: float, probes: int, seed: int = 0
+    ):
         random = np.random.default_rng(seed)
         self.radius, self.tables, self.hashes, self.width, self.probes = radius, tables, hashes, width, probes
         self._directions = random.normal(size=(dimensions + 1, tables * hashes)) / width

@@ -45,21 +45,20 @@ def drop_near_duplicates(documents: DataFrame, sketcher: Sketcher = Sketcher())
 
     Rows whose text is null or has no words are in no group, and all stay.
     """
-    grouped = saved_from(
-        lambda: _Search(documents, sketcher)
-        .groups()
-        .where("shared")
-        .select(_identity().alias("identity"), (F.col("text_hash") == F.col("leader.text_hash")).alias("leads"))
-        .distinct()
-    )
+
+    def judge() -> DataFrame:
+        grouped = _Search(documents, sketcher).groups().where("shared")
+        leads = F.col("text_hash") == F.col("leader.text_hash")
+        return grouped.select(F.struct("doc_id", "text_hash").alias("identity"), leads.alias("leads")).distinct()
+
     rows = documents.select(F.struct("*").alias("row"), F.struct("doc_id", _text_hash()).alias("identity"))
-    verdicts = broadcast_if_small(grouped)
+    verdicts = broadcast_if_small(saved_from(judge))
     leaders = rows.join(verdicts.where("leads"), "identity", "left_semi").dropDuplicates(["identity"])
     return rows.join(verdicts, "identity", "left_anti").unionByName(leaders).select("row.*")
 
 
 class _Search:
-    """The tables of one run. A ``node`` is a distinct non-empty shingle set, and its ``leader`` the first row with it."""
+    """The tables of one run. A ``node`` is a distinct non-empty shingle set, and its ``leader`` its first row."""
 
     def __init__(self, documents: DataFrame, sketcher: Sketcher):
         self.sketcher = sketcher
@@ -106,7 +105,8 @@ class _Search:
     def _pivot_links(self, followers: DataFrame, candidates: DataFrame) -> Saved:
         pairs = followers.selectExpr("node AS src", "pivot AS dst").distinct()
         sketched = lookup_ends(pairs, candidates.selectExpr("node AS id", "sketch"))
-        differing = F.expr("aggregate(zip_with(src_sketch, dst_sketch, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)")
+        counts = F.zip_with("src_sketch", "dst_sketch", lambda ours, theirs: F.bit_count(ours.bitwiseXOR(theirs)))
+        differing = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
         close = save(sketched.where(differing <= self.sketcher.most_differing_bits).select("src", "dst"))
         if not close.rows:
             return close
@@ -136,10 +136,12 @@ class _Search:
 
     def _full_sets(self, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
         """``(node, shingles)``, from a second look at just these nodes' texts."""
-        wanted = save(candidates.join(nodes.distinct(), "node", "left_semi").select("node", "digest", "leader.text_hash"))
+        leaders = candidates.select("node", "digest", "leader.text_hash")
+        wanted = save(leaders.join(nodes.distinct(), "node", "left_semi"))
         texts = lookup(self.texts, broadcast_if_small(wanted), "text_hash")
         sets = texts.select("node", "digest", map_texts(self.sketcher.shingles, "text", SHINGLES).alias("found"))
-        return materialize(sets.where("digest = found.digest").select("node", "found.shingles").dropDuplicates(["node"]))
+        genuine = sets.where("digest = found.digest").select("node", "found.shingles")
+        return materialize(genuine.dropDuplicates(["node"]))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -181,10 +183,6 @@ def _text_hash() -> Column:
     return F.xxhash64("doc_id", "text").alias("text_hash")
 
 
-def _identity() -> Column:
-    return F.struct("doc_id", "text_hash")
-
-
 def _precedence() -> Column:
     """Smallest for the row that leads its group."""
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")

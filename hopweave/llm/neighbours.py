@@ -48,7 +48,8 @@ def nearest_neighbours(
         return space.exact(space.queries, k)
 
     cells = math.ceil(space.rows * tables / (0.75 * ROWS_PER_TILE))
-    entries, visits = _by_cell(space.vectors, index.buckets, cells), _by_cell(space.queries, index.probe_sequence, cells)
+    entries = _by_cell(space.vectors, index.buckets, cells)
+    visits = _by_cell(space.queries, index.probe_sequence, cells)
     found = materialize(_search(entries, visits, k, tables))
     served = found.where(F.col("rank") == k).select("query_id")
     short = save(space.queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
@@ -114,8 +115,8 @@ def _by_cell(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], ce
                 places = (np.c_[: len(part)] * cells + buckets % cells).ravel()
                 order = np.argsort(places)
                 places, counts = np.unique(places, return_counts=True)
-                lists = list_column(offsets_of(counts), buckets.ravel()[order])
-                yield part.take(places // cells).append_column("cell", pa.array(places % cells)).append_column("buckets", lists)
+                copies = part.take(places // cells).append_column("cell", pa.array(places % cells))
+                yield copies.append_column("buckets", list_column(offsets_of(counts), buckets.ravel()[order]))
 
     return rows.mapInArrow(spread, f"{rows.schema.toNullable().toDDL()}, cell long, buckets array<long>")
 
@@ -128,7 +129,8 @@ def _search(entries: DataFrame, visits: DataFrame, k: int, tables: int) -> DataF
         F.expr(f"ceil(count_if(asks) / {QUERIES_PER_TILE}) AS query_blocks"),
     )
     sized = lookup(rows, sizes.where("row_blocks > 0 AND query_blocks > 0"), "cell")
-    tiled = sized.withColumn("other", F.expr("explode(sequence(0, if(asks, row_blocks, query_blocks) - 1))")).selectExpr(
+    other_blocks = F.expr("explode(sequence(0, if(asks, row_blocks, query_blocks) - 1))")
+    tiled = sized.withColumn("other", other_blocks).selectExpr(
         *rows.columns,
         "if(asks, other, pmod(hash(vec_id, embedding), row_blocks)) AS row_block",
         "if(asks, pmod(hash(vec_id, embedding), query_blocks), other) AS query_block",
@@ -149,26 +151,31 @@ def _search(entries: DataFrame, visits: DataFrame, k: int, tables: int) -> DataF
 def _rank_tile(tile: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` in one tile, by ``loss``, the negated score. Up to 1024 tiles share a ``lane``."""
     asks = tile["asks"].to_numpy()
-    rows, queries = tile.filter(~asks), tile.filter(asks & ~asks.all())
-    losses, found = [np.empty(0)], [np.empty(0, np.int64)]
-    if queries.num_rows:
-        points, ids, held = _vectors(rows), rows["vec_id"].to_numpy(), rows["buckets"].combine_chunks()
-        order = np.argsort(held.flatten().to_numpy())
-        buckets, members = held.flatten().to_numpy()[order], held.value_parent_indices().to_numpy()[order]
-        enough = k + len(ids) - len(distinct(ids))
-        for query_id, query, probes in zip(queries["vec_id"].to_numpy(), _vectors(queries), queries["buckets"].to_numpy()):
-            starts = np.searchsorted(buckets, probes)
-            candidates = distinct(members[ranges(starts, np.searchsorted(buckets, probes, "right") - starts)])
-            candidates = candidates[ids[candidates] != query_id]
-            loss, names = -np.einsum("ij,j->i", points[candidates], query), ids[candidates]
-            if len(loss) > enough:
-                shortlist = loss <= np.partition(loss, enough - 1)[enough - 1]
-                loss, names = loss[shortlist], names[shortlist]
-            ranking = np.lexsort((names, loss))
-            best = ranking[np.sort(np.unique(names[ranking], return_index=True)[1])[:k]]
-            losses.append(loss[best])
-            found.append(names[best])
-    pairs = pa.StructArray.from_arrays([np.concatenate(losses), np.concatenate(found)], ["loss", "vec_id"])
+    rows = tile.filter(~asks)
+    queries = tile.filter(asks) if rows.num_rows else rows
+    found = list(_best_rows(rows, queries, k)) if queries.num_rows else []
+    losses, ids = (np.concatenate(column) for column in zip((np.empty(0), np.empty(0, np.int64)), *found))
+    pairs = pa.StructArray.from_arrays([losses, ids], ["loss", "vec_id"])
     lane = queries["row_block"].to_numpy() << 32 | queries["cell"].to_numpy() >> 10
-    best = list_column(offsets_of([len(each) for each in found[1:]]), pairs)
+    best = list_column(offsets_of([len(loss) for loss, _ in found]), pairs)
     return pa.table({"query_id": queries["vec_id"], "lane": lane, "best": best})
+
+
+def _best_rows(rows: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per query, the losses and ids of the best ``k`` among the rows of all buckets that it probes."""
+    points, ids, held = _vectors(rows), rows["vec_id"].to_numpy(), rows["buckets"].combine_chunks()
+    order = np.argsort(held.flatten().to_numpy())
+    buckets, members = held.flatten().to_numpy()[order], held.value_parent_indices().to_numpy()[order]
+    enough = k + len(ids) - len(distinct(ids))
+    for query_id, query, probes in zip(queries["vec_id"].to_numpy(), _vectors(queries), queries["buckets"].to_numpy()):
+        starts = np.searchsorted(buckets, probes)
+        candidates = distinct(members[ranges(starts, np.searchsorted(buckets, probes, "right") - starts)])
+        candidates = candidates[ids[candidates] != query_id]
+        # Unlike a matrix product, einsum adds up every row alike, so that equal vectors tie exactly.
+        loss, names = -np.einsum("ij,j->i", points[candidates], query), ids[candidates]
+        if len(loss) > enough:
+            shortlist = loss <= np.partition(loss, enough - 1)[enough - 1]
+            loss, names = loss[shortlist], names[shortlist]
+        ranking = np.lexsort((names, loss))
+        best = ranking[np.sort(np.unique(names[ranking], return_index=True)[1])[:k]]
+        yield loss[best], names[best]

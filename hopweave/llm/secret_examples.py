@@ -47,8 +47,22 @@ _KNOWN_FORMATS = [
 ]
 _RANDOM = ["<hex 16 24>", "<hex 32 64>", "<hex 40 40>", "<mixed 16 48>", "<base64 24 64>", "<upper 16 32>"]
 _PASSWORDS = ["<typed 8 20>", "<hex 8 20>", "<mixed 8 16>", "<lower 5 9><digit 1 4>"]
-_PLACEHOLDERS = ["your_<snake 1 2>here", "${<constant 1 2>KEY}", "<cross 8 40>", "<star 6 16>", "<zero 8 40>", "[SECRET]"]
-_NAMES = ["get<camel 2 5>", "<snake 1 4><word 1 1>", "<constant 2 4>ID", "<dashed 2 5><word 1 1>", "<word 1 1>.<word 1 2>"]
+_PLACEHOLDERS = [
+    "your_<snake 1 2>here",
+    "${<constant 1 2>KEY}",
+    "<cross 8 40>",
+    "<star 6 16>",
+    "<zero 8 40>",
+    "[SECRET]",
+]
+_NAMES = [
+    "get<camel 2 5>",
+    "<snake 1 4><word 1 1>",
+    "<constant 2 4>ID",
+    "<dashed 2 5><word 1 1>",
+    "<word 1 1>.<word 1 2>",
+    "<lower 6 14><digit 0 2>(",
+]
 _EVERYDAY = [
     "<folder 2 5><word 1 1><digit 0 3>",
     "<digit 4 4>-<digit 4 4>-<digit 4 4>-<digit 4 4>",
@@ -71,7 +85,7 @@ _ANYWHERE = ["", "", "notes/day.txt", "src/client.py", "deploy/app.yaml", ".env"
 
 # Whether it is a secret, how many to make, and the choices of what precedes it, of its shape and of its path.
 _RECIPES = [
-    (True, 350, ["", "", "", *_AS_SECRET[:2], *_AS_SETTING[:1]], _KNOWN_FORMATS, _ANYWHERE),
+    (True, 350, ["", "", "", "", *_AS_SECRET[:2], *_AS_SETTING[:3], *_AS_OTHER[:1]], _KNOWN_FORMATS, _ANYWHERE),
     (True, 650, _AS_SECRET, _RANDOM + _PASSWORDS, _ANYWHERE),
     (True, 150, ["Authorization: Bearer ", "the key is ", "use token ", "password "], _RANDOM, _ANYWHERE),
     (True, 80, ["postgres://<lower 3 8>:", "https://<lower 3 8>:"], _PASSWORDS, _ANYWHERE),

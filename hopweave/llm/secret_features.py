@@ -16,7 +16,9 @@ token type undefined update user util value variable version view with write you
 """.split()
 
 # How the credentials of widely used services begin.
-KNOWN_PREFIX = r"^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|hf_|npm_|eyJ|-----BEGIN)"
+KNOWN_PREFIX = (
+    r"^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|hf_|npm_|eyJ|-----BEGIN)"
+)
 
 _SECRET_WORD = r"(?i)(token|passw(or)?d|passphrase|pwd|secret|key|auth|bearer|credentials?)\W*( is |: )?$|://[^/:\s]+:$"
 _HARMLESS_WORD = r"(?i)(sha\d*|md5|checksum|hash|digest|commit|revision|etag|integrity|uuid|[\W_]id)\W*$"
@@ -43,6 +45,7 @@ def secret_features(path: Column, before: Column, value: Column, after: Column)
         "punctuation": share(r"[^A-Za-z\d]"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(value, f"(?i){words}", "")) / length,
         "known_prefix": value.rlike(KNOWN_PREFIX) & ~value.rlike(rf"{_PRETENCE}|([^-])\1{{9}}"),
+        "function_call": value.endswith("("),
         "illustrative_path": path.rlike(_ILLUSTRATIVE_PATH),
         "settings_path": path.rlike(_SETTINGS_PATH),
         "assigned": before.rlike(r"""[=:]\s*["']?$"""),

@@ -16,23 +16,23 @@ CONTEXT_CHARACTERS = 40
 THRESHOLD = 0.5
 PLACEHOLDER = "[SECRET]"
 
-CANDIDATE = "|".join(
-    [
-        # A private key block, a web token, the password in a url, and whatever is assigned to a name.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
-        r"(?<=:)(?=[^\s/:@]{4,}+@)(?<=://[^\s/:@]{1,64}:)[^@]++",
-        r"""(?<=[=:] {0,2}["']?)(?!//|Bearer )[^\s"'`=,;<>()]{6,}+=*+(?!\()""",
-        # A long run of key characters that is not simply a word.
-        r"(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]{16,}+=*+",
-    ]
-)
-_CANDIDATE = rf"(?<![\w+/-])(?:{CANDIDATE})"
+_SHAPES = [
+    # A private key block, a web token, the password in a url, and whatever is assigned to a name.
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
+    r"(?<=:)(?=[^\s/:@]{4,}+@)(?<=://[^\s/:@]{1,64}:)[^@]++",
+    r"""(?<=[=:] {0,2}["']?)(?!//|Bearer )[^\s"'`=,;<>()]{6,}+=*+\(?""",
+    # A long run of key characters that is not simply a word.
+    r"(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]{16,}+=*+",
+]
+_CANDIDATE = rf"(?<![\w+/-])(?:{'|'.join(_SHAPES)})"
 
 _SCAN = "struct<findings array<struct<start long, length int, score double, is_secret boolean>>, redacted string>"
 
 
-def train_secret_model(findings: DataFrame, trees: int = 24, depth: int = 8, max_rows: int = MAX_LABELLED_ROWS) -> Forest:
+def train_secret_model(
+    findings: DataFrame, trees: int = 24, depth: int = 8, max_rows: int = MAX_LABELLED_ROWS
+) -> Forest:
     """Learn from ``findings(path, before, value, after, is_secret)``, or a pseudo-random ``max_rows`` of them.
 
     Null texts are empty, rows without a label are not used, and repeated rows count once. No labelled row at all is
@@ -51,7 +51,9 @@ def train_secret_model(findings: DataFrame, trees: int = 24, depth: int = 8, max
     return forest
 
 
-def scan_secrets(documents: DataFrame, model: Forest, path: str | None = None, threshold: float = THRESHOLD) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, model: Forest, path: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``findings`` and ``redacted`` to every row of ``documents(text)``. ``path`` names a column of file paths.
 
     ``findings`` has each candidate's ``start``, from 0, and ``length`` in characters, its ``score`` and ``is_secret``.
@@ -61,7 +63,9 @@ def scan_secrets(documents: DataFrame, model: Forest, path: str | None = None, t
     return with_fields(documents, _scan(model, path, threshold))
 
 
-def redact_secrets(documents: DataFrame, model: Forest, path: str | None = None, threshold: float = THRESHOLD) -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, model: Forest, path: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """``documents`` with the secrets in ``text`` replaced as in ``scan_secrets``. All else stays as it is."""
     return documents.withColumn("text", _scan(model, path, threshold)["redacted"])
 

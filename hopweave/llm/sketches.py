@@ -73,7 +73,8 @@ class Sketcher:
         """A value of the type ``SHINGLES`` per text."""
         sets = self.shingle_sets(texts)
         values, offsets = _end_to_end(sets)
-        return pa.StructArray.from_arrays([_digests(sets), list_column(offsets, values.view(np.int64))], ["digest", "shingles"])
+        fields = [_digests(sets), list_column(offsets, values.view(np.int64))]
+        return pa.StructArray.from_arrays(fields, ["digest", "shingles"])
 
     def signatures(self, texts: list[bytes]) -> pa.Array:
         """A value of the type ``SIGNATURE`` per text. Equal sets have equal digests."""

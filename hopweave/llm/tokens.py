@@ -76,7 +76,7 @@ class Encoder:
     @cached_property
     def _ranked(self) -> tiktoken.Encoding:
         """The same merges in a library that keeps no track of offsets, and is about three times as fast."""
-        return tiktoken.Encoding("byte_level", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding("ranked", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=self._ranks, special_tokens={})
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -17,7 +17,7 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages(url)``, by ``rules(host, path, verdict)``.
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``pages(url)``, by ``rules(host, path, verdict)``.
 
     The host follows the first ``://``, with A-Z lower-cased, and the path follows the host up to ``?`` or ``#``. A
     rule fits its host and all subdomains, where the path starts with the rule's. The longest rule wins, then that with
@@ -41,7 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         return F.array_distinct(F.transform(constant(shapes, "array<struct<labels int, characters int>>"), cut))
 
     keys = let(F.struct("host", "path"), cuts)
-    listed = BloomCascade.build(rules.select("key"), located.select(F.explode(keys).alias("key")), pages.count() * len(shapes))
+    universe = located.select(F.explode(keys).alias("key"))
+    listed = BloomCascade.build(rules.select("key"), universe, pages.count() * len(shapes))
     blocking = BloomCascade.build(rules.where("blocks").select("key"), rules.select("key"), rules.count())
 
     def precedence(key: Column) -> Column:

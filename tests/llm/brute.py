@@ -18,7 +18,7 @@ def duplicate_groups(texts, size):
         for shingle in own:
             holders[shingle].append(row)
     overlaps = Counter(pair for sharing in holders.values() for pair in itertools.combinations(sharing, 2))
-    links = [(a, b) for (a, b), shared in overlaps.items() if 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared)]
+    links = [(a, b) for (a, b), both in overlaps.items() if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both)]
     groups, names = components(range(len(texts)), links), defaultdict(list)
     for row, (doc_id, _) in enumerate(texts):
         names[groups[row]] += [] if doc_id is None else [doc_id]

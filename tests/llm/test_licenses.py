@@ -33,7 +33,8 @@ def test_cosines_equal_a_dense_computation(spark):
         return max(sorted(scored), key=lambda match: round(match[1], 9))
 
     templates = [(name, vector(text)) for name, text in TEMPLATES]
-    texts = [f"Copyright 2031 Vila Noruto. {text[: len(text) * 3 // 4]}" for text in PASSAGES.values()] + ["MIT Licence"]
+    texts = [f"Copyright 2031 Vila Noruto. {text[: len(text) * 3 // 4]}" for text in PASSAGES.values()]
+    texts.append("MIT Licence")
     notices = small_table(spark, [*enumerate(texts), (-1, "kalo"), (-2, "")], "key int, notice string")
     expected = [(key, *nearest(vector(text))) for key, text in enumerate(texts)]
     assert_close(match_templates(notices, TEMPLATES), expected, rel=1e-7)

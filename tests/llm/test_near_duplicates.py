@@ -31,8 +31,8 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch):
             words[place] = chance.choice(["x", "x", f"own{number}"])
         texts.append(" ".join(words))
     chain = [numbered("chain", 9 * step, 9 * step + 100) for step in range(25)]
-    exactly_at_and_just_below = [numbered("a", 0, 84), numbered("a", 0, 104), numbered("b", 0, 83), numbered("b", 0, 104)]
-    texts += chain + exactly_at_and_just_below + ["Short one", "short\tONE", "short one more", "É", "é"]
+    at_and_below_limit = [numbered("a", 0, 84), numbered("a", 0, 104), numbered("b", 0, 83), numbered("b", 0, 104)]
+    texts += chain + at_and_below_limit + ["Short one", "short\tONE", "short one more", "É", "é"]
     chance.shuffle(texts)
     table = [*enumerate(texts, -50), *ODD_DOCUMENTS, (None, texts[0])]
     expected = brute.duplicate_groups(table, 5)

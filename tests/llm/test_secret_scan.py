@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from hopweave.llm import jobs
-from hopweave.llm.forest import Forest
+from hopweave.llm.forest import FEATURE_SHARE, Forest
 from hopweave.llm.secret_examples import starter_findings
 from hopweave.llm.secret_scan import redact_secrets, scan_secrets, train_secret_model
 from hopweave.plans.scratch import small_table
@@ -35,6 +35,7 @@ HARMLESS = [
     'api_key = "your_api_key_here"',
     "password=${DATABASE_PASSWORD}",
     "token = getAccessTokenFromCache",
+    "secret = urandom32(8)",
     "card 4000123412341234, mail kalo@example.org",
     "see https://example.org/docs/getting-started/index",
     "Donaudampfschifffahrtsgesellschaft: Kapitänsmütze",
@@ -97,7 +98,7 @@ def test_a_team_can_teach_its_own_verdicts(spark):
 def test_the_forest_expression_equals_the_trained_model(spark):
     examples = spark.range(0, 300, 1, 1).selectExpr("array(sin(id), cos(3 * id)) features", "sin(id) > cos(id) label")
     vectors = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
-    trained = RandomForestClassifier(numTrees=5, maxDepth=4, seed=0).fit(vectors)
+    trained = RandomForestClassifier(numTrees=5, maxDepth=4, featureSubsetStrategy=FEATURE_SHARE, seed=0).fit(vectors)
     scored = examples.select("features", Forest.train(examples, 5, 4).probabilities(F.array("features"))[0])
     for features, probability in scored.collect():
         assert probability == pytest.approx(trained.predictProbability(Vectors.dense(features))[1])

@@ -57,7 +57,8 @@ def test_odd_rows_stay_unchanged(spark, model):
 
 def test_without_labels_nothing_is_toxic(spark):
     texts = documents(spark, [(1, "blorg")])
-    assert drop_toxic(texts, train_toxicity_model(texts, small_table(spark, [], LABELS), CATEGORIES), CATEGORIES).count()
+    untaught = train_toxicity_model(texts, small_table(spark, [], LABELS), CATEGORIES)
+    assert drop_toxic(texts, untaught, CATEGORIES).count() == 1
 
 
 def test_out_of_fold_predictions_cannot_remember_their_rows():
