@@ -35,11 +35,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every document stays, and ``n_chars`` follows its text."""
+    """Replace credentials by a placeholder. Every document stays, and ``n_chars`` changes as its text does."""
     model = train_secret_model(starter_findings(spark))
-    without_text = docs.withColumn("n_chars", F.col("n_chars") - F.coalesce(F.length("text"), F.lit(0)))
-    redacted = redact_secrets(without_text, model, path="source")
-    return redacted.withColumn("n_chars", F.col("n_chars") + F.coalesce(F.length("text"), F.lit(0)))
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model, path="source")
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
