@@ -17,6 +17,7 @@ _ALPHABETS = {
     "hex": "0123456789abcdef",
     "digit": string.digits,
     "lower": string.ascii_lowercase,
+    "capital": string.ascii_uppercase,
     "upper": string.ascii_uppercase + string.digits,
     "base32": string.ascii_uppercase + "234567",
     "mixed": string.ascii_letters + string.digits,
@@ -93,6 +94,7 @@ _RECIPES = [
     (False, 250, _AS_OTHER, _RANDOM, _ANYWHERE),
     (False, 120, ["", "", *_AS_SETTING[:1]], _RANDOM, _ANYWHERE),
     (False, 350, ["", "", *_AS_SETTING[:3]], _EVERYDAY + _NAMES, _ANYWHERE),
+    (False, 150, [""], ["<capital 16 30>", "<capital 20 20>", "<upper 20 20>"], _ANYWHERE),
     (False, 80, ["", *_AS_SECRET[:2]], ["AKIA<upper 9 9>EXAMPLE", "ghp_<cross 36 36>", "sk-<zero 32 48>"], _ANYWHERE),
     (False, 80, [f"{word} {lead}" for word in ("dummy", "fake") for lead in _AS_SECRET], _RANDOM, _ANYWHERE[-2:]),
 ]
