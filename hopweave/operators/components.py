@@ -80,14 +80,17 @@ def _connected_groups(edges: DataFrame) -> DataFrame:
     while True:
         groups, whole = nearby_groups(edges)
         levels.append(groups)
-        if between:
-            between.discard()
         if whole:
             break
-        between = save(undirected_pairs(lookup_ends(edges, groups).selectExpr("src_group AS src", "dst_group AS dst")))
+        merged_ends = lookup_ends(edges, groups).selectExpr("src_group AS src", "dst_group AS dst")
+        searched, between = between, save(undirected_pairs(merged_ends))
+        if searched:
+            searched.discard()
         if not between.rows:
             break
         edges = between.frame
+    if between:
+        between.discard()
 
     merged, untouched = levels.pop(), "group"
     for groups in reversed(levels):

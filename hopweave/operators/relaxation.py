@@ -73,7 +73,6 @@ class Relaxation(Supersteps):
         self._resting: DataFrame | None = None
         self._resting_rows = 0
         self._frontier: Supersteps | None = None
-        self._retired: Supersteps | None = None
         state = seeds.dropna("all", subset=values).selectExpr("id", *adjacency.layers, *by, *starts)
         super().__init__(state, step, adjacency.partitions, keep_history, sorted_by=self._keys)
 
@@ -89,7 +88,7 @@ class Relaxation(Supersteps):
 
     def advance(self, times: int = STEPS_PER_CHECKPOINT) -> Self:
         """Run some supersteps. ``measured`` then counts the ``rows`` of the state and those that are ``active``."""
-        if self._frontier is None:
+        if self._resting is None:
             return self._advance_all(times)
         counts = self._frontier.advance(times, active=F.count_if("active"), added=F.count_if("added")).measured
         changed = self._frontier.state.drop("added")
@@ -98,12 +97,12 @@ class Relaxation(Supersteps):
         self.measured = {"rows": self._resting_rows + counts["added"], "active": counts["active"]}
         self.steps += times
         if counts["active"] and counts["rows"] > FRONTIER_SHARE * self._resting_rows:
-            self._retired, self._frontier = self._frontier, None
+            self._resting = None
         return self
 
     def resume_from(self, state: DataFrame) -> None:
         """Go on with ``state``, a saved selection from the present one."""
-        self.state, self._retired, self._frontier = state, self._frontier or self._retired, None
+        self.state, self._resting = state, None
 
     def settle(self) -> Self:
         """Run until a superstep improves nothing."""
@@ -111,6 +110,12 @@ class Relaxation(Supersteps):
             self.advance()
         return self
 
+    def discard(self) -> None:
+        super().discard()
+        if self._frontier is not None:
+            self._frontier.discard()
+            self._frontier = None
+
     def frontier_step(self, changed: DataFrame) -> DataFrame:
         """One superstep over the rows that differ from the resting state. ``added`` marks those that it lacks."""
         offered = self._step(changed.drop("added"))
@@ -128,9 +133,6 @@ class Relaxation(Supersteps):
 
     def _advance_all(self, times: int) -> Self:
         super().advance(times, active=F.count_if("active"))
-        if self._retired is not None:
-            self._retired.discard()
-            self._retired = None
         if 0 < self.measured["active"] <= FRONTIER_SHARE * self.measured["rows"]:
             self._resting, self._resting_rows = self.state, self.measured["rows"]
             active = self.state.where("active")
