@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.llm.batches import map_texts, offsets_of, owners, ranges, rows_column, utf8
+from hopweave.llm.columns import broadcast_if_small
 from hopweave.llm.gru import PADDING, ByteGru
-from hopweave.plans.ordering import top_per_group
+from hopweave.plans.joins import lookup
+from hopweave.plans.scratch import save
 
 UNDETERMINED = "und"
 
@@ -59,20 +61,22 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``examples(text, lang)``. Rows without a language or without a letter are not used.
 
-    The network is fitted on a pseudo-random sample of at most ``rows_per_language`` distinct texts of each language,
-    and ``max_rows`` in all. Each gives an excerpt of ``EXCERPT_BYTES`` from anywhere in it. The sample does not depend
+    The network is fitted on a pseudo-random sample of about ``rows_per_language`` texts of each language, and at
+    most ``max_rows`` in all. Each gives an excerpt of ``EXCERPT_BYTES`` from anywhere in it. The sample does not depend
     on row order or partitioning, and every language is drawn equally often. Raise ``hidden`` for many languages.
     """
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = usable.select(F.col("lang").cast("string"), utf8("text").alias("text"), F.xxhash64("text", F.lit(seed)))
-    drawn = drawn.toDF("lang", "text", "draw")
-    ranked = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], rows_per_language)
-    chosen = ranked.orderBy("position", "lang").limit(max_rows)
-
+    draw = F.xxhash64("text", F.lit(seed)).alias("draw")
+    drawn = usable.select(F.col("lang").cast("string"), utf8("text").alias("text"), draw)
+    languages = save(drawn.groupBy("lang").agg(F.count("*").alias("texts"), F.min("draw").alias("first_draw")))
+    # A text's expected place in its language's random order, which takes no sort of a language's rows.
+    place = F.expr("(double(draw) - first_draw) / pow(2, 64) * texts").alias("place")
     start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_BYTES + 1, F.lit(1))) + 1
-    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-    excerpts = sample.select("lang", F.substring("text", start, EXCERPT_BYTES).alias("text")).distinct()
-    table = excerpts.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    excerpts = lookup(drawn, broadcast_if_small(languages), "lang").where(place < rows_per_language)
+    excerpts = excerpts.select(place, "lang", F.substring("text", start, EXCERPT_BYTES).alias("text")).distinct()
+    table = excerpts.orderBy(excerpts.columns).limit(max_rows).toArrow()
+    table = table.sort_by([("lang", "ascending"), ("text", "ascending")])
+    languages.discard()
     if not table.num_rows:
         return LanguageModel([], None)
 
