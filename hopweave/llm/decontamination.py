@@ -146,7 +146,7 @@ def _group(values: np.ndarray, keys: np.ndarray, key_count: int) -> tuple[np.nda
 
 
 def _parts(benchmark: DataFrame, bytes_per_pass: int) -> Iterator[pa.Table]:
-    """The items, hashed into parts of about ``bytes_per_pass``, of which the driver holds one at a time."""
+    """The items, hashed into parts of about ``bytes_per_pass``, which are collected one at a time."""
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + F.length(F.concat_ws("", "item_id")))).first()[0] or 1
     parts = math.ceil(size / bytes_per_pass)
