@@ -18,7 +18,7 @@ from hopweave.operators.edges import edge_ends
 from hopweave.plans.joins import lookup, lookup_ends
 from hopweave.plans.scratch import Saved, materialize, save, saved_from
 
-# A tile's side holds about this many shingles. Each node counts for some more, which bounds their number too.
+# A block holds about this many shingles. Each node counts for some more, which bounds their number too.
 SHINGLES_PER_BLOCK = 1 << 20
 SHINGLES_PER_NODE = 1 << 10
 
@@ -145,25 +145,29 @@ class _Search:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Copy the members of buckets with several components to tiles, such that any two components meet in some."""
+    """Copy the members of buckets with several components to tiles, such that any two components meet in one.
+
+    A bucket too large for one tile is cut into blocks, and a tile is a pair of them. The blocks of its largest
+    component come last and are ``passive``: they are not paired with each other.
+    """
     load = F.sum(F.col("n_shingles") + SHINGLES_PER_NODE) / SHINGLES_PER_BLOCK
     parts = members.groupBy("bucket", "component").agg(load.alias("load"))
     buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"),
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil(F.sum("load") - F.max("load")).alias("left_blocks"),
-        F.ceil(F.sum("load")).alias("right_blocks"),
+        F.expr("count(1) AS parts"),
+        F.expr("max(struct(load, component)).component AS largest"),
+        F.expr("if(sum(load) > 2, ceil(sum(load) - max(load)), 1) AS active_blocks"),
+        F.expr("if(sum(load) > 2, ceil(max(load)), 0) AS passive_blocks"),
     )
     mixed = lookup(members, buckets.where("parts > 1"), "bucket").withColumn("passive", F.expr("component = largest"))
-
-    def place(left: bool, block: Column) -> Column:
-        own = F.pmod(F.hash("node"), "left_blocks" if left else "right_blocks")
-        blocks = (own, block) if left else (block, own)
-        return F.struct(F.lit(left).alias("left"), blocks[0].alias("left_block"), blocks[1].alias("right_block"))
-
-    on_left = F.transform(F.expr("if(passive, array(), sequence(0, right_blocks - 1))"), lambda at: place(True, at))
-    on_right = F.transform(F.expr("sequence(0, left_blocks - 1)"), lambda at: place(False, at))
-    return mixed.select(*members.columns, "passive", F.inline(F.concat(on_left, on_right)))
+    placed = mixed.selectExpr(
+        *members.columns,
+        "passive",
+        """if(passive AND passive_blocks > 0,
+              active_blocks + pmod(hash(node), passive_blocks), pmod(hash(node), active_blocks)) AS block""",
+        "explode(sequence(0, active_blocks + if(passive, 0, passive_blocks) - 1)) AS other",
+    )
+    tile = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
+    return placed.withColumns(tile).drop("other")
 
 
 def _extend(components: DataFrame | None, links: Saved) -> DataFrame | None:

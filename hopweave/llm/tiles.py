@@ -1,7 +1,7 @@
 """Comparing the members of one band bucket, a bounded tile at a time, without listing their pairs.
 
-A tile has a block of ``left`` rows and a block of other rows, each with its ``node``, ``component``, ``n_shingles``,
-``bands`` and ``sketch``. ``passive`` rows belong to the bucket's largest component and are never on the left.
+A tile pairs its ``left_block`` with its ``right_block``, which may be the same. Each row has its ``block``, ``node``,
+``component``, ``n_shingles``, ``bands`` and ``sketch``. ``passive`` rows belong to the bucket's largest component.
 """
 
 from itertools import pairwise
@@ -46,16 +46,19 @@ def spanning_links(tile: pa.Table, sketcher: Sketcher) -> pa.Table:
 
 def _close_pairs(tile: pa.Table, sketcher: Sketcher) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the pairs that this tile answers for, and that sizes and sketches cannot rule out."""
-    on_left = tile["left"].to_numpy()
-    left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+    block, node, component, size, passive = (
+        tile[name].to_numpy() for name in ("block", "node", "component", "n_shingles", "passive")
+    )
+    left = np.flatnonzero((block == tile["left_block"][0].as_py()) & ~passive)
+    right = np.flatnonzero(block == tile["right_block"][0].as_py())
     differing = np.zeros((len(left), len(right)), np.uint16)
     for word in matrix_of(tile["sketch"]).view(np.uint64).T:
         differing += np.bitwise_count(word[left, None] ^ word[right])
     close = np.nonzero(differing <= sketcher.most_differing_bits)
     left, right = left[close[0]], right[close[1]]
 
-    node, component, size, passive = (tile[name].to_numpy() for name in ("node", "component", "n_shingles", "passive"))
-    wanted = (component[left] != component[right]) & (passive[right] | (node[left] < node[right]))
+    mirrored = (block[left] == block[right]) & ~passive[right] & (node[left] > node[right])
+    wanted = (component[left] != component[right]) & ~mirrored
     wanted &= 100 * np.minimum(size[left], size[right]) >= sketcher.percent * np.maximum(size[left], size[right])
     left, right = left[wanted], right[wanted]
     # A pair that shares several bands is compared in the first of them only.
