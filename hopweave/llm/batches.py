@@ -33,8 +33,10 @@ def map_texts(
 ) -> Column:
     """The column that ``compute`` makes from the bytes of ``text``, chunk by chunk, with one value per text."""
 
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+    def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (compute(chunk) for texts in batches for chunk in chunks(texts, chunk_bytes))
+        # The worker outlives the task, and Arrow's allocator would keep its largest batch reserved.
+        pa.default_memory_pool().release_unused()
 
     # The function is deterministic. Hiding that keeps the optimiser from running it again for a later filter.
     return F.arrow_udf(over_chunks, result_type).asNondeterministic()(utf8(text))

@@ -23,7 +23,7 @@ PIECES_PER_SHARD = 50_000
 ID_BYTES = 4
 
 # Larger than for other text work, because the share of words that repeat grows with the chunk.
-TOKENIZER_CHUNK_BYTES = 6 << 20
+TOKENIZER_CHUNK_BYTES = 3 << 20
 
 _PIECES = "array<struct<piece int, start long, length long, ids binary>>"
 
