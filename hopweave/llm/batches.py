@@ -1,12 +1,15 @@
 """Moving between Arrow batches and numpy arrays inside a task."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.plans.partitioning import session_settings
+
 # Working arrays are some tens of times as large as the text, and should stay near the processor's cache.
 CHUNK_BYTES = 1 << 20
 
@@ -34,14 +37,25 @@ def map_texts(
     """The column that ``compute`` makes from the bytes of ``text``, chunk by chunk, with one value per text."""
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         yield from (compute(chunk) for texts in batches for chunk in chunks(texts, chunk_bytes))
-        # The worker outlives the task, and Arrow's allocator would keep its largest batch reserved.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     # The function is deterministic. Hiding that keeps the optimiser from running it again for a later filter.
     return F.arrow_udf(over_chunks, result_type).asNondeterministic()(utf8(text))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to workers a few chunks at a time. Both sides hold a batch outside the heap, more than once."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)})
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak reserved."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

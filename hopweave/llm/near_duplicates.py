@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.llm.batches import map_texts
+from hopweave.llm.batches import map_texts, small_batches
 from hopweave.llm.columns import broadcast_if_small
 from hopweave.llm.sketches import SHINGLES, SIGNATURE, Sketcher
 from hopweave.llm.tiles import promising_rows, spanning_links
@@ -65,7 +65,8 @@ class _Search:
         self.texts = documents.select("doc_id", "text", _text_hash())
         signature = map_texts(sketcher.signatures, "text", SIGNATURE).alias("signature")
         signed = self.texts.select("doc_id", "text_hash", signature)
-        self.rows = materialize(signed.select("doc_id", "text_hash", "signature.*"))
+        with small_batches(documents.sparkSession):
+            self.rows = materialize(signed.select("doc_id", "text_hash", "signature.*"))
         sets = self.rows.where("n_shingles > 0").groupBy("digest")
         sets = sets.agg(
             F.min(_precedence()).alias("leader"),

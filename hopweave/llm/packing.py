@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.llm.batches import list_column, map_texts, offsets_of, owners, slices_of
+from hopweave.llm.batches import list_column, map_texts, offsets_of, owners, slices_of, small_batches
 from hopweave.llm.tokens import Encoder
 from hopweave.plans.scratch import save
 
@@ -23,7 +23,7 @@ PIECES_PER_SHARD = 50_000
 ID_BYTES = 4
 
 # Larger than for other text work, because the share of words that repeat grows with the chunk.
-TOKENIZER_CHUNK_BYTES = 3 << 20
+TOKENIZER_CHUNK_BYTES = 2 << 20
 
 _PIECES = "array<struct<piece int, start long, length long, ids binary>>"
 
@@ -60,7 +60,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_size: int = P
     numbered = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")
     )
-    saved = save(numbered, fitting=F.count_if(F.col("row.length").between(1, capacity)))
+    with small_batches(pieces.sparkSession):
+        saved = save(numbered, fitting=F.count_if(F.col("row.length").between(1, capacity)))
     if saved.metrics["fitting"] != saved.rows:
         raise ValueError(f"{saved.rows - saved.metrics['fitting']} pieces have no length from 1 to {capacity}")
     shards = max(1, math.ceil(saved.rows / shard_size))
