@@ -161,6 +161,25 @@ def spanning_forest(edges):
     return forest
 
 
+def bridges(edges):
+    """``(low, high, low side, high side)`` for each link whose ends a search cannot connect without it."""
+    linked, found = neighbours(edges), []
+
+    def side(start, other):
+        reached = {start} | linked[start] - {other}
+        queue = deque(reached - {start})
+        while queue and other not in reached:
+            new = linked[queue.popleft()] - reached
+            reached |= new
+            queue.extend(new)
+        return reached
+
+    for low, high in {(min(edge[:2]), max(edge[:2])) for edge in edges if edge[0] != edge[1]}:
+        if high not in (low_side := side(low, high)):
+            found.append((low, high, len(low_side), len(side(high, low))))
+    return found
+
+
 def rescaled(scores):
     total = sum(scores.values())
     return {vertex: score * len(scores) / total if total else 0.0 for vertex, score in scores.items()}
