@@ -36,16 +36,36 @@ def depot_costs(edges: DataFrame, depots: DataFrame, layers: Sequence[str] = ())
 
 
 def best_legs(edges: DataFrame, depots: DataFrame) -> DataFrame:
-    """``(depot_id, src, dst)`` for each edge on a best route from a depot: a cheapest one with the fewest edges."""
-    found = [depots.selectExpr("id AS depot_id", "id AS src", "id AS dst").limit(0)]
+    """``(depot_id, src, dst)`` for each edge on a best route from a depot: a cheapest one with the fewest edges.
+
+    ``cost`` and ``hops`` are those of the route up to ``dst``.
+    """
+    found = [_empty_routes(edges, depots).selectExpr("depot_id", "id AS src", "id AS dst", "cost", "hops").limit(0)]
     with cheapest_edges(edges) as adjacency:
         for page, values in _searches(adjacency, depots, zero_cost(edges), count_hops=True):
             ends = lookup(adjacency.follow(values), values.selectExpr("id AS dst", "struct(*) AS goal"), "dst")
             is_best = "value_{0} + weight = goal.value_{0} AND hops_{0} + 1 = goal.hops_{0}"
-            users = [F.when(F.expr(is_best.format(slot)), depot) for slot, depot in enumerate(page)]
-            legs = ends.select(F.explode(F.array(*users)).alias("depot_id"), F.expr("id AS src"), "dst")
+            users = [
+                F.struct(
+                    F.when(F.expr(is_best.format(slot)), depot).alias("depot_id"),
+                    F.expr(f"goal.value_{slot} AS cost"),
+                    F.expr(f"goal.hops_{slot} AS hops"),
+                )
+                for slot, depot in enumerate(page)
+            ]
+            legs = ends.select(F.inline(F.array(*users)), F.expr("id AS src"), "dst")
             found.append(materialize(legs.where("depot_id IS NOT NULL")))
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.unionByName, found)
+
+
+def routing_tables(edges: DataFrame, depots: DataFrame) -> DataFrame:
+    """``(depot_id, id, cost, hops, pred)`` for each id that a depot reaches.
+
+    ``pred`` is the smallest id directly before it on a best route, and null at the depot itself.
+    """
+    arrivals = best_legs(edges, depots).groupBy("depot_id", F.expr("dst AS id"), "cost", "hops")
+    reached = arrivals.agg(F.expr("min(src) AS pred"))
+    return reached.unionByName(_empty_routes(edges, depots), allowMissingColumns=True)
 
 
 def nearest_depot(edges: DataFrame, depots: DataFrame) -> DataFrame:
@@ -124,6 +144,10 @@ def push_amounts(legs: DataFrame, amounts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, arrivals).groupBy("depot_id", "id").agg(F.expr("sum(received) AS received"))
 
 
+def _empty_routes(edges: DataFrame, depots: DataFrame) -> DataFrame:
+    return depots.select(F.expr("id AS depot_id"), "id", zero_cost(edges).alias("cost"), F.expr("0L AS hops"))
+
+
 def _searches(
     adjacency: Adjacency, depots: DataFrame, zero: Column, count_hops: bool = False
 ) -> Iterator[tuple[list[Any], DataFrame]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.operators.depots import best_legs, depot_costs, push_amounts
+from hopweave.operators.depots import depot_costs, push_amounts, routing_tables
 from hopweave.operators.edges import both_directions, reverse_edges
 from hopweave.operators.shortest import zero_cost
 from hopweave.plans.joins import lookup, meeting_points
@@ -28,8 +28,7 @@ def edge_loads(edges: DataFrame, depots: DataFrame, requests: DataFrame) -> Data
     Requests are counted per destination, and the counts then climb the depot's tree together.
     """
     stop = ["depot_id", "id"]
-    trees = best_legs(edges, depots).groupBy("depot_id", F.expr("dst AS id")).agg(F.expr("min(src) AS pred"))
-    trees = materialize(trees)
+    trees = materialize(routing_tables(edges, depots).where("pred IS NOT NULL").select(*stop, "pred"))
     demand = requests.groupBy(F.expr("src AS depot_id"), F.expr("dst AS id")).agg(F.expr("count(1) AS amount"))
     ending = demand.join(trees, stop, "left_semi")
     passing = push_amounts(trees.selectExpr("depot_id", "id AS src", "pred AS dst"), ending)
