@@ -109,6 +109,13 @@ def coded_pagerank(coded: CodedGraph, iterations: int, reset: float = RESET, wei
         return RankIteration(links, coded.ids, {"rank": Walk(reset)}).advance(iterations).ranks("rank")
 
 
+def link_shares(edges: DataFrame) -> DataFrame:
+    """``(src, dst, weight)`` per ordered pair: the fraction of the edges of ``src``, and so of its rank, to ``dst``."""
+    pairs = edges.groupBy("src", "dst").agg(F.expr("count(1) AS repeats"))
+    totals = edges.groupBy("src").agg(F.expr("count(1) AS leaving"))
+    return lookup(pairs, totals, "src").selectExpr("src", "dst", "repeats / leaving AS weight")
+
+
 def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows with the highest ``pagerank``, with their ``position``."""
     return top_rows(ranks, by_score("pagerank"), k)

@@ -44,8 +44,7 @@ def top_list_history(
     with rank_links(coded.edges) as links:
         run = RankIteration(links, coded.ids, {name: Walk(search.reset) for name, search in searches.items()})
         while unfinished := [name for name, search in searches.items() if not search.finished]:
-            if run.steps >= max_iterations:
-                raise NotConvergedError(f"the top {k} still changes after {max_iterations} iterations")
+            _check_limit(run, k, max_iterations)
             run.advance(1)
             tops = [top_ranked(run.ranks(name), k).withColumn("walk", F.lit(name)) for name in unfinished]
             leaders = sorted(reduce(DataFrame.union, tops).collect(), key=lambda row: row.position)
@@ -71,3 +70,25 @@ def stable_ranking(graph: Graph, k: int = 10, reset: float = RESET, max_iteratio
     """The top ``k`` at the first repeat: ``position``, the vertex columns, ``pagerank`` and ``iterations``."""
     chosen = top_list_history(graph, k, [reset], max_iterations).where("chosen")
     return chosen.select("position", *graph.vertices.columns, "pagerank", F.expr("iteration AS iterations"))
+
+
+def stable_pagerank(
+    graph: Graph, k: int = 10, reset: float = RESET, max_iterations: int = MAX_ITERATIONS
+) -> tuple[DataFrame, int]:
+    """All vertices with their ``pagerank`` at the first iteration whose top ``k`` the next repeats, and its number."""
+    coded = CodedGraph(graph.with_edges(graph.edges.select("src", "dst")))
+    search = _Search(reset)
+    with rank_links(coded.edges) as links:
+        # A repeat shows one iteration late, so the state carries the ranks of the iteration before.
+        run = RankIteration(links, coded.ids.withColumn("earlier", F.lit(1.0)), {"rank": Walk(reset)})
+        while not search.finished:
+            _check_limit(run, k, max_iterations)
+            run.state = run.state.withColumn("earlier", F.col("rank"))
+            run.advance(1, earlier=F.avg("earlier"))
+            search.lists.append(sorted(top_ranked(run.ranks("rank"), k).collect(), key=lambda row: row.position))
+    return coded.attach(run.ranks("earlier")), run.steps - 1
+
+
+def _check_limit(run: RankIteration, k: int, max_iterations: int) -> None:
+    if run.steps >= max_iterations:
+        raise NotConvergedError(f"the top {k} still changes after {max_iterations} iterations")
