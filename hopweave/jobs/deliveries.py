@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.jobs import inputs
+from hopweave.jobs.output import JobOutput
 from hopweave.operators import depots, requests
-from hopweave.operators.construction import graph_of_edges
+from hopweave.operators.construction import graph_of_edges, label_vertices
+from hopweave.operators.itineraries import itineraries
+from hopweave.sources.store import VersionedTable
 from hopweave.sources.tables import read_table
 
 BUDGET_PERCENTILES = (50, 90, 99)
@@ -47,5 +50,27 @@ def request_edge_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.edge_loads(*_roads_and_depots(spark, data_dir), inputs.requests(spark, data_dir))
 
 
+def depot_routing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every depot's routing table: the cost, hops and predecessor of each vertex that it reaches."""
+    return depots.routing_tables(*_roads_and_depots(spark, data_dir))
+
+
+def route_itineraries(
+    spark: SparkSession, data_dir: str, routing_table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Trace stored routing tables into a labelled stop-by-stop itinerary for each delivery request.
+
+    ``routing_table`` is the ``result`` folder of a ``depot_routing_tables`` or ``shortest_path_tree`` run, or the
+    ``routing`` folder of an earlier run of this job. The edges are read only without it, to store that folder first.
+    """
+    if routing_table is None:
+        table = JobOutput(spark, "route_itineraries", output_dir).table("routing")
+        table.write(depot_routing_tables(spark, data_dir))
+        routing_table = table.path
+    stops = itineraries(VersionedTable(spark, routing_table).read(), inputs.requests(spark, data_dir))
+    labelled = label_vertices(stops, read_table(spark, data_dir, "vertex_labels"))
+    return labelled.select("request_id", "position", "id", "label", "cost")
+
+
 def _roads_and_depots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return inputs.roads(spark, data_dir), read_table(spark, data_dir, "depots")

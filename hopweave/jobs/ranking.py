@@ -7,6 +7,7 @@ from hopweave.functions.calendar import utc_month
 from hopweave.functions.sentences import iterations_sentence
 from hopweave.graph import Graph
 from hopweave.jobs import inputs
+from hopweave.jobs.links import load_link_graph
 from hopweave.jobs.output import JobOutput
 from hopweave.operators import convergence, hits, resumable, stability
 from hopweave.operators import pagerank as ranks
@@ -14,9 +15,11 @@ from hopweave.operators.coding import CodedGraph
 from hopweave.operators.construction import property_graph
 from hopweave.operators.edges import tag_edges
 from hopweave.operators.route_variants import round_trip_costs
+from hopweave.plans.joins import lookup_ends
 from hopweave.plans.ordering import top_per_group
 from hopweave.plans.scratch import materialize
 from hopweave.sources import text
+from hopweave.sources.store import VersionedTable
 from hopweave.sources.tables import read_table
 
 SWEPT_RESET_PERCENTS = (5, 15, 30, 50)
@@ -67,6 +70,39 @@ def stable_ranking(
     return ranking.orderBy("position")
 
 
+def rank_stored_graph(
+    spark: SparkSession,
+    data_dir: str,
+    graph_dir: str | None = None,
+    articles: str | None = None,
+    links: str | None = None,
+    k: int = 10,
+    reset: float = ranks.RESET,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rank a stored link graph until its top ten repeats, and store all articles with ranks and all links with weights.
+
+    ``graph_dir`` is the output folder of a ``load_link_graph`` run, and nothing else is read then. Without it, the text
+    files are first loaded into the folder ``loaded``. The result has each weighted link with the ranks of its ends.
+    """
+    if graph_dir and (articles or links):
+        raise ValueError("give either a stored graph or text files to load, not both")
+    output = JobOutput(spark, "rank_stored_graph", output_dir)
+    if graph_dir is None:
+        graph_dir = f"{output.folder}/loaded"
+        load_link_graph(spark, data_dir, articles, links, graph_dir)
+    tables = [VersionedTable(spark, f"{graph_dir}/{name}").read() for name in ("vertices", "edges")]
+    graph = Graph(*tables, complete=True)
+
+    ranked, iterations = stability.stable_pagerank(graph, k, reset)
+    vertices = output.table("ranked_vertices").write(ranked)
+    edges = output.table("weighted_links").write(ranks.link_shares(graph.edges))
+    output.note(iterations_sentence(iterations, k))
+    return lookup_ends(edges, vertices.selectExpr("id", "pagerank AS rank")).selectExpr(
+        "src", "dst", "weight", "src_rank", "dst_rank", f"{iterations}L AS iterations"
+    )
+
+
 def stable_iterations(
     spark: SparkSession, data_dir: str, k: int = 10, articles: str | None = None, links: str | None = None
 ) -> DataFrame:

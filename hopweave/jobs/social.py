@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopweave.jobs import inputs
 from hopweave.jobs.output import JobOutput
-from hopweave.operators import cohesion, communities, construction, messaging, suggestions
+from hopweave.operators import cohesion, communities, construction, messaging, patterns, suggestions
 from hopweave.sources.tables import read_table
 
 
@@ -43,6 +43,24 @@ def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_pattern(
+    spark: SparkSession,
+    data_dir: str,
+    required: str = "a friend b, a follow c, b follow c",
+    absent: str = "c follow a, c follow b",
+    condition: str = "a.age > b.age",
+    columns: str = "a.id, b.id, c.id, c.name",
+) -> DataFrame:
+    """Find every occurrence of a pattern of required edges, absent edges and a condition on attributes.
+
+    An edge is three words: variable, relationship or ``*`` for any, variable. The column ``a.id`` comes as ``a_id``.
+    By default: a person and a younger friend who both follow a third, who follows neither of them.
+    """
+    pattern = patterns.Pattern(_pattern_edges(required), _pattern_edges(absent), condition or "true")
+    matches = patterns.match_pattern(inputs.social_graph(spark, data_dir), pattern)
+    return matches.select(*(F.col(name).alias(name.replace(".", "_")) for name in _items(columns)))
+
+
 def friend_subgraph(
     spark: SparkSession, data_dir: str, min_age: int = 30, max_age: int = 60, output_dir: str | None = None
 ) -> DataFrame:
@@ -91,3 +109,14 @@ def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def _friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.friendships(read_table(spark, data_dir, "social_edges"))
+
+
+def _items(listed: str) -> list[str]:
+    return [item.strip() for item in listed.split(",") if item.strip()]
+
+
+def _pattern_edges(listed: str) -> list[patterns.PatternEdge]:
+    edges = [item.split() for item in _items(listed)]
+    if any(len(words) != 3 for words in edges):
+        raise ValueError(f"each edge must be three words, as in 'a follow b', but got {listed!r}")
+    return [patterns.PatternEdge(src, None if kind == "*" else kind, dst) for src, kind, dst in edges]

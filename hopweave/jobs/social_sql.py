@@ -46,3 +46,17 @@ SELECT src AS id, row_number() OVER (PARTITION BY src ORDER BY mutual_friends DE
        dst AS candidate, mutual_friends
 FROM mutual ANTI JOIN friends USING (src, dst)
 QUALIFY position <= 5"""
+
+SHARED_UNRETURNED_FOLLOWS = f"""
+WITH {PERSONS},
+friends AS (SELECT DISTINCT src, dst FROM social_edges WHERE relationship = 'friend' AND src <> dst),
+follows AS (SELECT DISTINCT src, dst FROM social_edges WHERE relationship = 'follow' AND src <> dst),
+unreturned AS (SELECT f.* FROM follows f ANTI JOIN follows back ON back.src = f.dst AND back.dst = f.src)
+SELECT a.id AS a_id, b.id AS b_id, c.id AS c_id, c.name AS c_name
+FROM friends
+JOIN unreturned ac ON ac.src = friends.src
+JOIN unreturned bc ON bc.src = friends.dst AND bc.dst = ac.dst
+JOIN persons a ON a.id = friends.src
+JOIN persons b ON b.id = friends.dst
+JOIN persons c ON c.id = ac.dst
+WHERE a.age > b.age"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.jobs import inputs
-from hopweave.operators import components, degrees, edges, spanning
+from hopweave.jobs.output import JobOutput
+from hopweave.operators import bridges, components, degrees, edges, sharding, spanning
 from hopweave.sources.tables import read_table
 
 
@@ -25,3 +26,30 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cheapest set of edges that keeps every piece of the network connected."""
     return spanning.minimum_spanning_forest(read_table(spark, data_dir, "weighted_edges"))
+
+
+def critical_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the links whose loss would split the network, and how many vertices lie on each side."""
+    return bridges.bridges(read_table(spark, data_dir, "weighted_edges"))
+
+
+def partition_graph(
+    spark: SparkSession, data_dir: str, shards: int = 8, imbalance: float = 0.1, output_dir: str | None = None
+) -> DataFrame:
+    """Split the network into shards of nearly equal size with few edges between them, store them, and report the cut.
+
+    The tables ``vertices`` and ``edges`` get a folder per shard. An edge is stored with its source.
+    """
+    graph = inputs.network(spark, data_dir)
+    assigned = sharding.assign_shards(graph, shards, imbalance)
+    output = JobOutput(spark, "partition_graph", output_dir)
+    # Without rows, a write by shard would leave no file that tells a reader the columns.
+    vertex_folders, edge_folders = ([] if table.isEmpty() else ["shard"] for table in (assigned, graph.edges))
+    vertices = output.table("vertices").write(assigned, partitionBy=vertex_folders)
+    stored = output.table("edges").write(sharding.shard_edges(graph.edges, assigned), partitionBy=edge_folders)
+
+    sizes = dict(vertices.groupBy("shard").count().collect())
+    cut, total = stored.selectExpr("count_if(shard <> dst_shard)", "count(1)").first()
+    output.note(f"Shard sizes: {', '.join(str(sizes.get(shard, 0)) for shard in range(shards))}")
+    output.note(f"Edges cut: {cut} of {total} ({cut / max(total, 1):.1%})")
+    return sharding.count_cut_edges(vertices, stored)

@@ -125,3 +125,16 @@ def test_hops_from_top_article(spark, data):
         away, towards = brute.costs(data.links, leader), brute.costs(brute.reverse(data.links), leader)
         expected = [(article, away.get(article), towards.get(article)) for article in data.titles]
     assert_rows(ranking.hops_from_top_article(spark, data.folder), expected)
+
+
+@pytest.mark.also_on("sf0.001", "empty")
+def test_rank_stored_graph(spark, data, tmp_path):
+    iterations = len(brute.top_lists_until_repeat(data.titles, data.links)) - 1
+    ranks = brute.pagerank(data.titles, data.links, iterations)
+    leaving = Counter(src for src, _ in data.links)
+    weights = [(src, dst, repeats / leaving[src]) for (src, dst), repeats in Counter(data.links).items()]
+    expected = [(src, dst, weight, ranks[src], ranks[dst], iterations) for src, dst, weight in weights]
+    assert_close(ranking.rank_stored_graph(spark, data.folder, output_dir=str(tmp_path)), expected)
+    articles = [(article, title, ranks[article]) for article, title in data.titles.items()]
+    assert_close(stored(spark, tmp_path / "ranked_vertices"), articles)
+    assert_close(stored(spark, tmp_path / "weighted_links"), weights)

@@ -82,3 +82,8 @@ def test_modularity_communities_beat_label_propagation(spark, data, tmp_path):
     modularity = brute.modularity(friends, community)
     assert float(notes(tmp_path)[0].split(": ")[1]) == pytest.approx(modularity, abs=1e-6)
     assert modularity >= brute.modularity(friends, propagated_labels(friends))
+
+
+@pytest.mark.also_on("sf0.01", "empty")
+def test_match_pattern(spark, data):
+    assert_matches_sql(social.match_pattern(spark, data.folder), data, social_sql.SHARED_UNRETURNED_FOLLOWS)

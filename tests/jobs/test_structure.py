@@ -1,8 +1,11 @@
+import math
+from collections import Counter
+
 import pytest
 
 from hopweave.jobs import structure, structure_sql
 from tests.support import brute
-from tests.support.checks import assert_matches_sql, assert_rows
+from tests.support.checks import assert_matches_sql, assert_rows, notes, rows, stored
 
 
 def test_degree_distribution(spark, data):
@@ -22,3 +25,31 @@ def test_connected_components(spark, data):
 
 def test_minimum_spanning_forest(spark, data):
     assert_rows(structure.minimum_spanning_forest(spark, data.folder), brute.spanning_forest(data.edges))
+
+
+@pytest.mark.also_on("sf0.001", "empty")
+def test_critical_links(spark, data):
+    assert_rows(structure.critical_links(spark, data.folder), brute.bridges(data.edges))
+
+
+@pytest.mark.also_on("sf0.001", "empty")
+def test_partition_graph(spark, data, dataset_name, tmp_path):
+    found = rows(structure.partition_graph(spark, data.folder, output_dir=str(tmp_path)))
+    shard = {vertex: place for vertex, place, _ in found}
+    cut = Counter(src for src, dst, _ in data.edges if shard[src] != shard[dst])
+    assert sorted(found) == [(vertex, shard[vertex], cut[vertex]) for vertex in sorted(data.values)]
+
+    sizes = Counter(shard.values())
+    assert all(place in range(8) and size <= math.ceil(11 * len(shard) / 80) for place, size in sizes.items())
+    # Only the generated network is known to have a split with a small cut.
+    if dataset_name.startswith("sf"):
+        assert cut.total() <= 0.4 * len(data.edges)
+
+    assert_rows(stored(spark, tmp_path / "vertices"), list(shard.items()))
+    edges = stored(spark, tmp_path / "edges").select("src", "dst", "weight", "shard")
+    assert_rows(edges, [(*edge, shard[edge[0]]) for edge in data.edges])
+    assert len(list(tmp_path.glob("vertices/*/shard=*"))) == len(sizes)
+    assert notes(tmp_path) == [
+        f"Shard sizes: {', '.join(str(sizes[place]) for place in range(8))}",
+        f"Edges cut: {cut.total()} of {len(data.edges)} ({cut.total() / max(len(data.edges), 1):.1%})",
+    ]

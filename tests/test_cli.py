@@ -5,7 +5,7 @@ import pytest
 
 from hopweave import cli
 from hopweave.jobs.catalog import JOBS
-from tests.support.checks import assert_rows, notes, stored
+from tests.support.checks import assert_close, assert_rows, notes, stored
 from tests.support.dataset import Dataset
 
 
@@ -67,3 +67,32 @@ def test_a_stored_routing_table_is_traced(spark, main, tmp_path):
     main(["shortest_path_tree", str(tmp_path), f"--output-dir={tmp_path}/tree"])
     main(["trace_routes", "no tables here", f"--routing-table={tmp_path}/tree/result", f"--output-dir={tmp_path}/out"])
     assert_rows(stored(spark, tmp_path / "out/result"), [(1, 1, 0, "1"), (2, 1, 1, "1>2"), (3, 1, 2, "1>2>3")])
+
+
+@pytest.mark.parametrize("job", ["shortest_path_tree", "depot_routing_tables"])
+def test_itineraries_are_traced_in_a_run_without_edges(spark, main, tmp_path, tmp_path_factory, job):
+    Dataset.write(tmp_path, {"weighted_edges": [(1, 2, 4), (2, 3, 1), (1, 3, 9), (4, 1, 1)], "depots": [(1, 0)]})
+    main([job, str(tmp_path), f"--output-dir={tmp_path}/tree"])
+    requests = [(7, 1, 3, None), (7, 1, 3, None), (8, 1, 1, None), (9, 1, 4, None), (10, 2, 3, None)]
+    later = Dataset.write(tmp_path_factory.mktemp("later"), {"route_requests": requests, "vertex_labels": [(2, "Oak")]})
+    main(["route_itineraries", later.folder, f"--routing-table={tmp_path}/tree/result", f"--output-dir={tmp_path}/out"])
+    expected = [(7, 1, 1, "1", 0), (7, 2, 2, "Oak", 4), (7, 3, 3, "3", 5), (8, 1, 1, "1", 0)]
+    assert_rows(stored(spark, tmp_path / "out/result"), expected)
+
+
+def test_a_loaded_graph_is_ranked_in_a_later_run(spark, main, tmp_path):
+    (tmp_path / "articles.txt").write_text("1\tMoss\n2\tOak\n")
+    (tmp_path / "links.txt").write_text("1\t2\n2\t2\n2\t3\n")
+    files = [f"--articles={tmp_path}/articles.txt", f"--links={tmp_path}/links.txt"]
+    main(["load_link_graph", "no tables here", *files, f"--output-dir={tmp_path}/graph"])
+    main(["rank_stored_graph", "no tables here", f"--graph-dir={tmp_path}/graph", f"--output-dir={tmp_path}/out"])
+    expected = [("1", "2", 1.0, 0.15, 1.85, 1), ("2", "2", 1.0, 1.85, 1.85, 1)]
+    assert_close(stored(spark, tmp_path / "out/result"), expected)
+
+
+def test_a_pattern_is_given_as_options(spark, main, tmp_path):
+    edges = [("1", "2", "block", None), ("2", "3", "block", None), ("3", "2", "follow", None)]
+    Dataset.write(tmp_path, {"people": [("1", "Moss", 30), ("2", "Fern", 40), ("3", "Oak", 50)], "social_edges": edges})
+    pattern = ["--required=x block y", "--absent=y * x", "--condition=", "--columns=x.name, y.age"]
+    main(["match_pattern", str(tmp_path), *pattern, f"--output-dir={tmp_path}/out"])
+    assert stored(spark, tmp_path / "out/result").toArrow().to_pylist() == [{"x_name": "Moss", "y_age": 40}]
