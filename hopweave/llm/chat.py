@@ -52,6 +52,22 @@ def format_chats(
     text is empty. Turns are ordered by number with nulls last, then by role and text, and a repeated row is a turn
     of its own. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
     """
+    segments = format_segments(conversations, budget, template, count_tokens, segment_turns)
+    # No segment lacks a window. For a plain inline, the optimiser would format it once more to make sure.
+    return segments.select("conv_id", F.inline_outer("windows"))
+
+
+def format_segments(
+    conversations: DataFrame,
+    budget: Budget = Budget(),
+    template: ChatTemplate = ChatTemplate(),
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    segment_turns: int = SEGMENT_TURNS,
+) -> DataFrame:
+    """``(conv_id, segment, whole, windows)``: the windows of ``format_chats`` in order, in one row per segment.
+
+    A conversation of at most ``segment_turns`` is one ``whole`` segment, so work on all its windows needs no shuffle.
+    """
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
         F.col("turn").isNull().alias("unnumbered"),
@@ -67,31 +83,36 @@ def format_chats(
 
     def windows(prepared: Column) -> Column:
         tokens = F.transform(prepared, lambda turn: count_tokens(turn["text"]) + TOKENS_PER_TURN)
-        return let(prefix_sums(tokens), lambda sums: _Segment(prepared, sums, budget, template).windows())
+        skipped = F.col("segment") * segment_turns - F.col("borrowed")
+        return let(prefix_sums(tokens), lambda sums: _Segment(prepared, sums, skipped, budget, template).windows())
 
-    return segments.select("*", F.inline(let(F.transform("turns", prepare), windows))).select(
+    return segments.select(
         "conversation.conv_id",
-        (F.col("segment") * segment_turns + F.col("first_new") - F.col("borrowed") + 1).alias("first_turn"),
-        "text",
-        "n_tokens",
-        "n_repeated",
-        "loss_spans",
+        "segment",
+        F.expr("turns[0].position = 0 AS whole"),
+        let(F.transform("turns", prepare), windows).alias("windows"),
     )
 
 
-def new_turns(template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``(role, text)`` of a window's new turns, read back from its formatted ``text``."""
-    return F.filter(template.read_turns(F.col("text")), lambda _, index: index >= F.col("n_repeated"))
+def new_turns(template: ChatTemplate = ChatTemplate(), window: Column | None = None) -> Column:
+    """The ``(role, text)`` of the new turns, read back from the ``text`` of the struct ``window`` or of the row."""
+    field = F.col if window is None else window.getField
+    return F.filter(template.read_turns(field("text")), lambda _, index: index >= field("n_repeated"))
 
 
-def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
-    """The unescaped text under a window's loss mask."""
-    masked = F.transform("loss_spans", lambda span: F.substring("text", span["start"] + 1, span["length"]))
+def loss_text(template: ChatTemplate = ChatTemplate(), window: Column | None = None) -> Column:
+    """The unescaped text under the loss mask of the struct ``window``, or of the row."""
+    field = F.col if window is None else window.getField
+    text = field("text")
+    masked = F.transform(field("loss_spans"), lambda span: F.substring(text, span["start"] + 1, span["length"]))
     return template.unescape(F.array_join(masked, ""))
 
 
 def _segments(turns: DataFrame, size: int, history_turns: int) -> DataFrame:
-    """Add each turn's ``segment``, and ``borrowed`` copies of the earlier turns that a later segment may repeat."""
+    """Add each turn's ``segment``, and ``borrowed`` copies of the earlier turns that a later segment may repeat.
+
+    Only a conversation of several segments is numbered, from 1. In any other, every turn's ``position`` is 0.
+    """
     long = save(turns.groupBy("conversation").count().where(F.col("count") > size).drop("count"))
     whole = {"position": F.lit(0).cast("long"), "segment": F.lit(0).cast("long"), "borrowed": F.lit(False)}
     if not long.rows:
@@ -113,10 +134,13 @@ def _segments(turns: DataFrame, size: int, history_turns: int) -> DataFrame:
 
 
 class _Segment:
-    """Expressions over the ordered ``turns`` of a segment, where ``sums[i]`` counts the tokens before turn ``i``."""
+    """Expressions over the ordered ``turns`` of a segment, where ``sums[i]`` counts the tokens before turn ``i``.
+
+    ``skipped`` counts the conversation's earlier turns that the segment does not hold.
+    """
 
-    def __init__(self, turns: Column, sums: Column, budget: Budget, template: ChatTemplate):
-        self.turns, self.sums, self.budget, self.template = turns, sums, budget, template
+    def __init__(self, turns: Column, sums: Column, skipped: Column, budget: Budget, template: ChatTemplate):
+        self.turns, self.sums, self.skipped, self.budget, self.template = turns, sums, skipped, budget, template
         self.system_turns = F.expr("int(turns[0].role = 'system' AND turns[0].position <= 1)")
 
     def windows(self) -> Column:
@@ -168,7 +192,7 @@ class _Segment:
         def describe(turns: Column, marked: Column) -> Column:
             places = prefix_sums(F.transform(marked, lambda text: F.length(text)))
             return F.struct(
-                opened["first_new"].alias("first_new"),
+                (self.skipped + opened["first_new"] + 1).alias("first_turn"),
                 F.concat(F.lit(template.start), F.array_join(marked, "")).alias("text"),
                 self._tokens(start, end).alias("n_tokens"),
                 repeated.alias("n_repeated"),

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.llm import (
@@ -122,26 +122,44 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, read the windows back, and digest each conversation's turns and its text under the loss.
 
-    A digest needs all of a conversation in one row. It is an audit of the formatting, which itself does not.
+    A conversation of one segment is digested where it is formatted. Only the text of a longer one is shuffled again,
+    since a digest needs all of it in one row. It is an audit of the formatting, which itself does not.
     """
-    spelled = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    windows = chat.format_chats(conversations).withColumns({"turns": chat.new_turns(), "loss": chat.loss_text()})
-    read = F.struct("first_turn", F.array_join(spelled, "").alias("spelled"), "loss")
-    gathered = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("windows"),
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.max("n_tokens").alias("most_tokens"),
+    turns = F.flatten(F.transform("windows", lambda window: chat.new_turns(window=window)))
+    loss = F.array_join(F.transform("windows", lambda window: chat.loss_text(window=window)), "")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    spelled = F.array_join(lines, "")
+    hashes = F.struct(F.unhex(F.sha2(spelled, 256)).alias("spelled"), F.unhex(F.sha2("loss", 256)).alias("loss"))
+
+    segments = chat.format_segments(conversations).withColumns({"turns": turns, "loss": loss})
+    measured = segments.select(
+        "conv_id",
+        F.when(F.col("whole"), hashes).alias("hashes"),
+        F.when(~F.col("whole"), F.struct("segment", spelled.alias("spelled"), "loss")).alias("part"),
+        F.size("turns").alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
+        F.length(F.array_join("windows.text", "")).alias("formatted_chars"),
+        F.size("windows").alias("n_windows"),
+        F.array_max("windows.n_tokens").alias("most_tokens"),
+    )
+    gathered = measured.groupBy("conv_id").agg(
+        F.first("hashes").alias("hashes"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
+        *(F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars", "n_windows")),
+        F.max("most_tokens").alias("most_tokens"),
     )
+
+    def digest(name: str) -> Column:
+        return F.coalesce(F.lower(F.hex(f"hashes.{name}")), F.sha2(F.array_join(f"parts.{name}", ""), 256))
+
     return gathered.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("windows.spelled", ""), 256).alias("turns_sha256"),
+        digest("spelled").alias("turns_sha256"),
         "loss_chars",
-        F.sha2(F.array_join("windows.loss", ""), 256).alias("loss_sha256"),
+        digest("loss").alias("loss_sha256"),
         "formatted_chars",
-        F.size("windows").alias("n_windows"),
+        "n_windows",
         "most_tokens",
     )
 
