@@ -5,6 +5,7 @@ import threading
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,15 @@ class Lanes:
     A vertex with more than one partition's share of the edges is a hub, so there are fewer hubs than
     partitions. A hub's edges are dealt out over several lanes and its state is copied to each. Every
     other vertex has the one lane 0. ``spark.sql.shuffle.partitions`` is the most partitions used.
+    ``counted`` is the number of edges and the largest degree, if they are already known.
     """
 
-    def __init__(self, edges: DataFrame, end: str, message_bytes: int = MESSAGE_BYTES):
+    def __init__(
+        self, edges: DataFrame, end: str, message_bytes: int = MESSAGE_BYTES, counted: tuple[int, int] | None = None
+    ):
         spark = edges.sparkSession
         degrees = edges.groupBy(end).count()
-        total, largest = degrees.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        total, largest = counted or degrees.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
         wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total * message_bytes / BYTES_PER_PARTITION))
         self.partitions = min(wanted, shuffle_partitions(spark))
 
@@ -45,6 +49,14 @@ class Lanes:
         hubs = degrees.where(f"count > {share}").collect() if largest > share else []
         self.hubs = {vertex: LANES_PER_SHARE * 2 ** math.ceil(math.log2(degree / share)) for vertex, degree in hubs}
 
+    @classmethod
+    def at_both_ends(cls, edges: DataFrame) -> dict[str, Self]:
+        """The lanes by ``src`` and by ``dst``, from one pass that counts both degrees."""
+        degrees = edges.selectExpr("explode(map('src', src, 'dst', dst)) AS (side, id)").groupBy("side", "id").count()
+        sides = degrees.groupBy("side").agg(F.sum("count"), F.max("count")).collect()
+        counted = {side: (total, largest) for side, total, largest in sides}
+        return {end: cls(edges, end, counted=counted.get(end, (0, 0))) for end in ("src", "dst")}
+
     def pick(self, vertex: str, *salt: str | Column) -> Column:
         """The lane of an edge whose end is in the column ``vertex``, chosen by a hash of ``salt``."""
         return F.pmod(F.hash(*salt), self._count(vertex))

@@ -16,7 +16,7 @@ class TripletView:
     def __init__(self, edges: DataFrame):
         self._held = ExitStack()
         edges = self._held.enter_context(joins_saved(edges.where("src IS NOT NULL AND dst IS NOT NULL")))
-        self._lanes = {end: Lanes(edges, end) for end in ("src", "dst")}
+        self._lanes = Lanes.at_both_ends(edges)
         self.partitions = self._lanes["src"].partitions
         # The input partition is part of the salt, so that many copies of one edge spread out too.
         salt = ["src", "dst", F.spark_partition_id()]
