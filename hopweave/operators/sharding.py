@@ -168,7 +168,7 @@ def _gather(mover: _Mover, adjacency: Adjacency, nodes: DataFrame) -> DataFrame:
 
 
 def _place(members: DataFrame, clusters: DataFrame, shards: int, mover: _Mover) -> DataFrame:
-    """A balanced state: the largest clusters go to the emptiest shard if they fit, and the rest evens the shards out."""
+    """A balanced state: the largest clusters go to the emptiest shard if they fit, and the rest evens them out."""
     loads, homes = [(0, shard) for shard in range(shards)], []
     for cluster in clusters.orderBy(F.desc("size"), "id").limit(WHOLE_CLUSTERS_PER_SHARD * shards).collect():
         load, shard = loads[0]
