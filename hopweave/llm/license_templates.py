@@ -1,4 +1,6 @@
-"""The default licence templates: usual notices and the telling passages of licence texts, by SPDX identifier."""
+"""The default licence templates: usual notices, and titles, passages and full texts, by SPDX identifier."""
+
+from importlib.resources import files
 
 PROPRIETARY = "LicenseRef-Proprietary"
 
@@ -73,8 +75,34 @@ for any purpose, commercial or non-commercial, and by any means.""",
     PROPRIETARY: "Copyright. All rights reserved.",
 }
 
+# The whole terms of licences. Superseded versions are among them, or they would pass for their successors.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted(files("hopweave.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
+}
+
+# What the long licences open with. A title tells texts apart that are otherwise almost equal, such as GPL and AGPL.
+_TITLES = [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    *(
+        (spdx, form.format(names[0].removeprefix("Creative Commons ").removesuffix(" License")))
+        for spdx, names in _NAMES.items()
+        if spdx.startswith("CC-BY")
+        for form in ("{}", "Creative Commons {}", "Creative Commons {} Public License")
+    ),
+]
+
 TEMPLATES: list[tuple[str, str]] = [
     *PASSAGES.items(),
+    *FULL_TEXTS.items(),
+    *_TITLES,
     *((spdx, f"Licensed under the {name}.") for spdx, names in _NAMES.items() for name in names),
     *((spdx, form.format(spdx)) for spdx in _NAMES for form in ("Licensed under {}.", "SPDX-License-Identifier: {}")),
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.llm.columns import broadcast_if_small, constant_table, let
-from hopweave.llm.license_templates import TEMPLATES
+from hopweave.llm.license_templates import PROPRIETARY, TEMPLATES
 from hopweave.plans.joins import lookup
 from hopweave.plans.scratch import materialize, save
 
@@ -14,6 +14,9 @@ from hopweave.plans.scratch import materialize, save
 UNRECOGNISED = "NOASSERTION"
 MIN_COSINE = 0.5
 
+# From this cosine on, the opening of a licence file quotes a template closely enough to speak for the whole file.
+VERBATIM_COSINE = 0.9
+
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][a-z0-9.-]*)?$"
 _SOURCE_CODE = r"(?i)\.(py|js|ts|java|scala|go|rs|rb|php|cs?|cpp|h|json|ya?ml)$"
 
@@ -34,6 +37,9 @@ def scan_licenses(
     ``min_cosine``. The ``origin`` is then ``license_file`` or ``header``. Any other file has ``inherited`` from the
     licence file in the nearest directory above it, which ``declared_in`` names, or has ``none`` and a null licence.
 
+    The openings of a licence file are matched too, and the shortest that is almost verbatim decides. So a licence is
+    also known by its title, or when the licences of bundled parts are appended to it.
+
     An unrecognised licence file, such as an empty one, declares ``NOASSERTION`` and still hides those further up. Ties
     go to the higher cosine, then to the licence and the path that sort first. A null text has no notice, and a null
     path inherits nothing. Repeated rows each get their result. Other columns are ignored.
@@ -42,10 +48,10 @@ def scan_licenses(
     header = F.array_join(F.filter(F.split("text", _SENTENCE_END), lambda sentence: sentence.rlike(_CUE)), " ")
     notice = F.when(is_license, F.col("text")).when(F.col("text").rlike(_CUE), header)
     noticed = files.select("doc_id", "path", is_license.alias("is_license"), notice.alias("notice"))
-    noticed = materialize(noticed.withColumn("key", F.unhex(F.sha2("notice", 256))))
+    noticed = materialize(noticed.withColumn("key", F.expr("unhex(sha2(string(is_license) || notice, 256))")))
 
-    notices = noticed.where("key IS NOT NULL").select("key", "notice").dropDuplicates(["key"])
-    matches = save(match_templates(notices, templates).where(F.col("cosine") >= min_cosine))
+    notices = noticed.where("key IS NOT NULL").select("key", "is_license", "notice").dropDuplicates(["key"])
+    matches = save(_best_matches(notices, templates, min_cosine))
     declaration = f"struct(coalesce(license, '{UNRECOGNISED}') AS license, cosine, path AS declared_in)"
     declared = lookup(noticed.drop("notice"), broadcast_if_small(matches), "key", "left").select(
         "doc_id",
@@ -63,6 +69,40 @@ def scan_licenses(
     return resolved.select("doc_id", "path", "found.license", "found.cosine", origin, "found.declared_in")
 
 
+def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """``(key, license, cosine)``: the best match of each of ``notices(key, is_license, notice)``, whole or in part."""
+    notice = F.col("notice")
+    parts = F.when(F.col("is_license"), _openings(notice)).otherwise(F.array())
+    parts = notices.select("key", "is_license", F.posexplode(F.array_distinct(F.array_prepend(parts, notice))))
+    parts = parts.selectExpr("struct(key, pos, is_license AND pos > 0 AS opening) AS key", "col AS notice")
+    matches = match_templates(parts, templates).where(F.col("cosine") >= min_cosine)
+    # Many open licences begin with "All rights reserved".
+    reserved = F.col("license") == PROPRIETARY
+    matches = matches.where(~F.col("key.opening") | ((F.col("cosine") >= VERBATIM_COSINE) & ~reserved))
+    matches = matches.groupBy(F.col("key.key").alias("key"), "license").agg(
+        F.expr("min(struct(NOT key.opening, if(key.opening, key.pos, 0))) AS shortest_opening"),
+        F.expr("max(cosine) AS cosine"),
+    )
+    best = F.min(F.struct("shortest_opening", -F.col("cosine"), "license", "cosine")).alias("best")
+    return matches.groupBy("key").agg(best).select("key", "best.license", "best.cosine")
+
+
+def _sentences(text: Column) -> Column:
+    """The sentences and lines of ``text``, without those that are blank or mere decoration."""
+    return F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(r"[\p{L}\d]"))
+
+
+def _openings(text: Column) -> Column:
+    """The first 1, 2, 3, 4, 6, 8, 11, ... sentences of ``text``: twice as many at every second step."""
+
+    def growing(sentences: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.floor(2 * F.log2(F.greatest(F.size(sentences), F.lit(1)))))
+        lengths = F.transform(steps, lambda step: F.round(F.pow(2, step / 2)).cast("int"))
+        return F.transform(lengths, lambda length: F.array_join(F.slice(sentences, 1, length), " "))
+
+    return let(_sentences(text), growing)
+
+
 def match_templates(notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """``(key, license, cosine)``: the template nearest to each of ``notices(key, notice)`` that shares a term with any.
 

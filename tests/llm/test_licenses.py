@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 
-from hopweave.llm.license_templates import PASSAGES, TEMPLATES
+from hopweave.llm.license_templates import FULL_TEXTS, PASSAGES, TEMPLATES
 from hopweave.llm.licenses import match_templates, scan_licenses
 from hopweave.plans.scratch import small_table
 from tests.llm.support import prose, with_clashes
@@ -75,3 +75,23 @@ def test_a_licence_at_the_root_and_no_files(spark):
     files = small_table(spark, [(1, "LICENSE", PASSAGES["ISC"]), (2, "x/y.c", "")], FILES)
     assert_rows(scan_licenses(files).select("doc_id", "license"), [(1, "ISC"), (2, "ISC")])
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+def test_long_licence_files_are_recognised_and_inherited(spark):
+    terms = {name: text.strip().split("\n", 2)[2] for name, text in FULL_TEXTS.items()}
+    assert terms.keys() >= {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"}
+    cases = [
+        *FULL_TEXTS.items(),
+        # Made up for the test: texts without their titles, titles above other terms, and licences joined together.
+        *((name, f"Copyright 2031 Vila Noruto\n{text}") for name, text in terms.items()),
+        ("AGPL-3.0", f"GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n{terms['GPL-3.0']}"),
+        ("EPL-2.0", f"Eclipse Public License - v 2.0\n\n{prose(3, 2000)}"),
+        ("CC-BY-NC-4.0", f"Attribution-NonCommercial 4.0 International\n\n{prose(4, 2000)}"),
+        ("MIT", f"{PASSAGES['MIT']}\n\nBundled:\n{FULL_TEXTS['GPL-2.0']}\n{FULL_TEXTS['Apache-2.0']}"),
+        ("NOASSERTION", f"Eclipse Public License - v 1.0\n\n{prose(3, 2000)}"),
+        ("NOASSERTION", f"Copyright.\nAll rights reserved.\n\n{prose(5, 2000)}"),
+    ]
+    files = [(number, f"{number}/COPYING", text) for number, (_, text) in enumerate(cases)]
+    files += [(number, f"{number}/src/main.c", "") for number in range(len(cases))]
+    found = scan_licenses(small_table(spark, files, FILES)).select("doc_id", "license")
+    assert_rows(found, 2 * [(number, name) for number, (name, _) in enumerate(cases)])
