@@ -20,11 +20,15 @@ VERBATIM_COSINE = 0.9
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][a-z0-9.-]*)?$"
 _SOURCE_CODE = r"(?i)\.(py|js|ts|java|scala|go|rs|rb|php|cs?|cpp|h|json|ya?ml)$"
 
-# A sentence or line with one of these belongs to the file's licence header, wherever in the file it stands.
+# A sentence or line with one of these may belong to a licence header, wherever in the file it stands.
 _CUE = (
     r"(?i)licen[cs]|copyright|rights reserved|permi[st]|warrant|distribut|public domain|creative commons|free software"
 )
 _SENTENCE_END = r"\n|(?<=[a-z0-9)][.!?]) (?=\p{Lu})"
+_POINTS_TO_FILE = r"(?i)licen[cs]e(\.\w+)?\W+file|(see|file)\W+licen[cs]e"
+
+# Wrapping leaves lines without a cue inside a header. A run of cue sentences is also tried across so many of them.
+_BRIDGED_SENTENCES = 4
 
 
 def scan_licenses(
@@ -37,6 +41,9 @@ def scan_licenses(
     ``min_cosine``. The ``origin`` is then ``license_file`` or ``header``. Any other file has ``inherited`` from the
     licence file in the nearest directory above it, which ``declared_in`` names, or has ``none`` and a null licence.
 
+    Sentences on legal matters are matched one by one, in runs of adjacent ones and all together. The best match
+    counts, so unrelated sentences cannot dilute a header. A licence that is granted outranks "all rights reserved".
+
     The openings of a licence file are matched too, and the shortest that is almost verbatim decides. So a licence is
     also known by its title, or when the licences of bundled parts are appended to it.
 
@@ -45,8 +52,7 @@ def scan_licenses(
     path inherits nothing. Repeated rows each get their result. Other columns are ignored.
     """
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE) & ~F.col("path").rlike(_SOURCE_CODE), F.lit(False))
-    header = F.array_join(F.filter(F.split("text", _SENTENCE_END), lambda sentence: sentence.rlike(_CUE)), " ")
-    notice = F.when(is_license, F.col("text")).when(F.col("text").rlike(_CUE), header)
+    notice = F.when(is_license, F.col("text")).when(F.col("text").rlike(_CUE), _legal_lines(F.col("text")))
     noticed = files.select("doc_id", "path", is_license.alias("is_license"), notice.alias("notice"))
     noticed = materialize(noticed.withColumn("key", F.expr("unhex(sha2(string(is_license) || notice, 256))")))
 
@@ -71,19 +77,24 @@ def scan_licenses(
 
 def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
     """``(key, license, cosine)``: the best match of each of ``notices(key, is_license, notice)``, whole or in part."""
-    notice = F.col("notice")
-    parts = F.when(F.col("is_license"), _openings(notice)).otherwise(F.array())
-    parts = notices.select("key", "is_license", F.posexplode(F.array_distinct(F.array_prepend(parts, notice))))
-    parts = parts.selectExpr("struct(key, pos, is_license AND pos > 0 AS opening) AS key", "col AS notice")
+    notice, is_license = F.col("notice"), F.col("is_license")
+    passages = F.when(is_license, F.array(notice)).otherwise(_runs(notice))
+    excerpts = F.when(is_license, _openings(notice)).otherwise(F.split(notice, r"\n+"))
+    parts = notices.withColumns({"passages": passages, "defers": ~is_license & notice.rlike(_POINTS_TO_FILE)})
+    parts = parts.withColumn("n_passages", F.size("passages"))
+    parts = parts.select("key", "is_license", "defers", "n_passages", F.posexplode(F.array_union("passages", excerpts)))
+    part = "struct(key, pos, defers, pos >= n_passages AS excerpt, is_license AND pos > 0 AS opening)"
+    parts = parts.selectExpr(f"{part} AS key", "col AS notice")
     matches = match_templates(parts, templates).where(F.col("cosine") >= min_cosine)
-    # Many open licences begin with "All rights reserved".
+    # Open licences say "All rights reserved" too, so it counts neither out of context nor beside a pointer to them.
     reserved = F.col("license") == PROPRIETARY
-    matches = matches.where(~F.col("key.opening") | ((F.col("cosine") >= VERBATIM_COSINE) & ~reserved))
+    matches = matches.where(~(reserved & F.expr("key.excerpt OR key.defers")))
+    matches = matches.where(f"NOT key.opening OR cosine >= {VERBATIM_COSINE}")
     matches = matches.groupBy(F.col("key.key").alias("key"), "license").agg(
         F.expr("min(struct(NOT key.opening, if(key.opening, key.pos, 0))) AS shortest_opening"),
         F.expr("max(cosine) AS cosine"),
     )
-    best = F.min(F.struct("shortest_opening", -F.col("cosine"), "license", "cosine")).alias("best")
+    best = F.min(F.struct("shortest_opening", reserved, -F.col("cosine"), "license", "cosine")).alias("best")
     return matches.groupBy("key").agg(best).select("key", "best.license", "best.cosine")
 
 
@@ -92,6 +103,20 @@ def _sentences(text: Column) -> Column:
     return F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(r"[\p{L}\d]"))
 
 
+def _legal_lines(text: Column) -> Column:
+    """The sentences of ``text`` that have a cue, one on each line. Empty lines stand for the sentences between them."""
+    lines = F.transform(_sentences(text), lambda sentence: F.when(sentence.rlike(_CUE), sentence).otherwise(""))
+    # All wide gaps are written alike, so that files with the same sentences share one notice.
+    wide_gap = "\n" * (_BRIDGED_SENTENCES + 2)
+    return F.btrim(F.regexp_replace(F.array_join(lines, "\n"), f"{wide_gap}+", wide_gap), F.lit("\n"))
+
+
+def _runs(lines: Column) -> Column:
+    """All ``_legal_lines`` together, each run of adjacent ones, and each run across narrow gaps."""
+    runs = (F.split(lines, "\n" * breaks + "+") for breaks in (2, _BRIDGED_SENTENCES + 2))
+    return F.array_distinct(F.concat(F.array(lines), *runs))
+
+
 def _openings(text: Column) -> Column:
     """The first 1, 2, 3, 4, 6, 8, 11, ... sentences of ``text``: twice as many at every second step."""
 

@@ -95,3 +95,20 @@ def test_long_licence_files_are_recognised_and_inherited(spark):
     files += [(number, f"{number}/src/main.c", "") for number in range(len(cases))]
     found = scan_licenses(small_table(spark, files, FILES)).select("doc_id", "license")
     assert_rows(found, 2 * [(number, name) for number, (name, _) in enumerate(cases)])
+
+
+def test_ordinary_uses_of_legal_words_do_not_dilute_a_header(spark):
+    topics = ["The distribution of {} has a long tail.", "Large samples permit an estimate of {}."]
+    body = "\n".join(topics[line % 2].format(" ".join(prose(line, 6).split())) for line in range(200))
+    headers = [
+        *PASSAGES.items(),
+        ("MIT", "# SPDX-License-Identifier: MIT"),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("MIT", "Copyright. All rights reserved.\nx = 1\nReleased under the MIT License."),
+        (None, "Copyright. All rights reserved.\nUse of this source code is governed by the terms in the LICENSE file."),
+    ]
+    code = "\nx = 1" * 6 + "\n"
+    cases = [(name, text) for name, header in headers for text in (header + code + body, body + code + header)]
+    cases += [("MIT", f"# SPDX-License-Identifier: MIT\n{body}"), (None, body)]
+    files = small_table(spark, [(number, f"{number}.py", text) for number, (_, text) in enumerate(cases)], FILES)
+    assert_rows(scan_licenses(files).select("doc_id", "license"), enumerate(name for name, _ in cases))
