@@ -1,8 +1,11 @@
-"""Predicting which ties form next, learnt from the ones that formed last."""
+"""Predicting which ties form next, learnt from the ones that formed last.
+
+Every pair with a neighbour in common is a candidate. Those with only hubs in common are far too many to list, but
+their features depend only on the hubs and the degree of either end. So vertices that agree in both form a cohort,
+and one row for two cohorts stands for all such pairs between them, in training and in ranking.
+"""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -13,10 +16,10 @@ from hopweave.functions.algebra import weighted_sum
 from hopweave.functions.calendar import MICROS_PER_HOUR, period_number
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.construction import graph_of_edges
-from hopweave.operators.edges import both_directions, edge_ends
-from hopweave.operators.suggestions import HUB_DEGREE, most_mutual
-from hopweave.plans.joins import lookup, meeting_points
-from hopweave.plans.ordering import top_per_group
+from hopweave.operators.edges import both_directions
+from hopweave.operators.suggestions import HUB_DEGREE, introduce
+from hopweave.plans.joins import block_join, lookup
+from hopweave.plans.ordering import number_within, top_per_group
 from hopweave.plans.scratch import Saved, materialize, save, small_table
 
 # The model is trained to predict this latest share of the ties from the graph before them.
@@ -27,12 +30,9 @@ FEATURES = {
     "closeness": "closeness",
     "overlap": "mutual / (degree + candidate_degree - mutual)",
     "log_degrees": "ln(degree) + ln(candidate_degree)",
-    "acquainted": "nvl2(acquainted, 1D, 0D)",
+    "acquainted": "double(acquainted)",
 }
 
-# How many of an id's suggested neighbours, ranked by neighbours in common, the model ranks anew.
-CANDIDATES = 50
-
 # One imagined example of each outcome, with average features and this weight, makes every history fit to learn from.
 PRIOR_WEIGHT = 0.5
 
@@ -46,16 +46,27 @@ class Prediction:
     formed: int
 
 
-def predict_ties(
-    edges: DataFrame, relationship: str, k: int = 5, candidates: int = CANDIDATES, hub_degree: int = HUB_DEGREE
-) -> Prediction:
+@dataclass(frozen=True)
+class _Candidates:
+    """All ordered pairs with a neighbour in common, with their ``FEATURES``.
+
+    ``listed`` has a row for each pair that has an ordinary neighbour in common, or is ``tied``, acquainted or labelled.
+    ``blocks`` has one for each two cohorts with a hub in common, and is None without hubs. The ``pairs`` of a block
+    include the listed ones that are ``in_block``. ``members`` has the ``cohort`` of each ``id`` next to a hub.
+    """
+
+    listed: DataFrame
+    blocks: DataFrame | None
+    members: DataFrame
+
+
+def predict_ties(edges: DataFrame, relationship: str, k: int = 5, *, hub_degree: int = HUB_DEGREE) -> Prediction:
     """``(id, position, candidate, score)``: each id's ``k`` likeliest new ties of one ``relationship``.
 
     ``edges`` has ``src``, ``dst``, ``relationship`` and a non-null ``created_at``; direction is ignored. In graphs of
-    any size and shape, an id's candidates are the ``candidates`` non-neighbours with the most neighbours in common,
-    and all that have one in common and are acquainted with it through another kind of edge. The score is the
-    probability given by a logistic regression on the common neighbours, the degrees and that acquaintance. Equal
-    scores keep the order by common neighbours. ``hub_degree`` affects speed only.
+    any size and shape, an id's candidates are all non-neighbours with a neighbour in common. The score is the
+    probability given by a logistic regression on the common neighbours, the degrees, and acquaintance through another
+    kind of edge. Equal scores are ordered by common neighbours, then by candidate. ``hub_degree`` affects speed only.
     """
     pairs = (
         edges.where("src <> dst")
@@ -69,55 +80,140 @@ def predict_ties(
         .agg(F.expr("min(hour) AS met_at"), F.expr("min(hour) FILTER (WHERE is_tie) AS tied_at"))
     )
     coded = CodedGraph(graph_of_edges(materialize(pairs)))
-    describe = partial(_candidates, count=max(k, candidates), hub_degree=hub_degree)
-    examples = _examples(coded.edges, describe)
+    examples = _examples(coded.edges, hub_degree)
     # Rounded, so that equal candidates tie whatever order their features were added up in.
     score = f"rint(1e9 / (1 + exp(-({_fit(examples)})))) / 1e9 AS score"
-    scored = describe(coded.edges).selectExpr("id", "candidate", "log_mutual", score)
+    present = coded.edges.selectExpr("src", "dst", "tied_at IS NOT NULL AS tied", "tied_at IS NULL AS acquainted")
+    candidates = _candidates(present.withColumn("label", F.lit(False)), hub_degree)
+    scored = candidates.listed.where("NOT tied").selectExpr("id", "candidate", "log_mutual", score)
+    if candidates.blocks is not None:
+        scored = scored.unionByName(_best_unlisted(candidates, score, k))
     best = top_per_group(scored, ["id"], [F.desc("score"), F.desc("log_mutual"), "candidate"], k)
     ties = coded.decode(best.select("id", "position", "candidate", "score"), "id", "candidate")
-    return Prediction(ties, examples.rows, examples.metrics["formed"])
-
-
-def _candidates(pairs: DataFrame, count: int, hub_degree: int) -> DataFrame:
-    """``id``, ``candidate`` and the ``FEATURES`` of the possible new ties among ``pairs``."""
-    ties = pairs.where("tied_at IS NOT NULL").select("src", "dst")
-    degrees = materialize(edge_ends(ties).groupBy("id").agg(F.expr("count(1) AS degree")))
-    acquaintances = materialize(_acquaintances(pairs.where("tied_at IS NULL").select("src", "dst"), ties, degrees))
-    strangers = most_mutual(ties, count, hub_degree).join(acquaintances, ["id", "candidate"], "left_anti")
-    rows = lookup(strangers.unionByName(acquaintances, allowMissingColumns=True), degrees, "id")
-    rows = lookup(rows, degrees.toDF("candidate", "candidate_degree"), "candidate")
-    return rows.selectExpr("id", "candidate", *(f"{expression} AS {name}" for name, expression in FEATURES.items()))
-
-
-def _acquaintances(others: DataFrame, ties: DataFrame, degrees: DataFrame) -> DataFrame:
-    """``(id, candidate, mutual, closeness, acquainted)`` for the ``others`` that have a neighbour in common."""
-    onward = both_directions(ties).selectExpr("src", "dst AS via")
-    common = lookup(meeting_points(others, onward, onward.toDF("dst", "via")), degrees.toDF("via", "degree"), "via")
-    counted = common.groupBy("src", "dst").agg(F.expr("count(1) AS mutual"), F.expr("sum(1 / degree) AS closeness"))
-    return both_directions(counted).selectExpr("src id", "dst candidate", "mutual", "closeness", "1 AS acquainted")
-
-
-def _examples(pairs: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> Saved:
-    """The candidates of an earlier moment, with a ``label`` for whether they tied later, and the features' means."""
+    return Prediction(ties, examples.metrics["pairs"], examples.metrics["formed"])
+
+
+def _candidates(pairs: DataFrame, hub_degree: int) -> _Candidates:
+    """The possible new ties, given what is known of the undirected ``pairs(src, dst, tied, acquainted, label)``."""
+    marks = ["tied", "acquainted", "label"]
+    marked = both_directions(pairs).selectExpr("src AS id", "dst AS candidate", *marks)
+    ties = marked.where("tied").selectExpr("id", "candidate AS via")
+    degrees = materialize(ties.groupBy("id").agg(F.expr("count(1) AS degree")))
+    ties = lookup(ties, degrees.toDF("via", "degree"), "via")
+
+    hubs = F.expr(f"sort_array(collect_list(struct(degree, via)) FILTER (WHERE degree > {hub_degree})) AS hubs")
+    vertices = materialize(ties.groupBy("id").agg(F.expr("count(1) AS degree"), hubs))
+    cohorts = vertices.where("size(hubs) > 0").groupBy("hubs", "degree")
+    cohorts = save(cohorts.agg(F.expr("min(id) AS cohort"), F.expr("count(1) AS size")))
+    vertices = lookup(vertices, cohorts.frame.drop("size"), ["hubs", "degree"], "left")
+
+    counted = (
+        introduce(ties, hub_degree)
+        .where("id <> candidate")
+        .unionByName(marked, allowMissingColumns=True)
+        .groupBy("id", "candidate")
+        .agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("mutual", "closeness")),
+            *(F.expr(f"any({name}) IS TRUE AS {name}") for name in marks),
+        )
+    )
+    both = lookup(counted, vertices, "id")
+    both = lookup(both, vertices.toDF("candidate", "candidate_degree", "theirs", "candidate_cohort"), "candidate")
+    with_hubs = {
+        "mutual": F.expr("mutual + size(shared)"),
+        "closeness": F.expr("aggregate(shared.degree, closeness, (sum, degree) -> sum + 1 / degree)"),
+        "in_block": F.expr("size(shared) > 0"),
+    }
+    both = both.withColumn("shared", F.array_intersect("hubs", "theirs")).withColumns(with_hubs).where("mutual > 0")
+    listed = _described(both, "id", "candidate", "cohort", "candidate_cohort", "in_block", "tied", "label")
+    members = vertices.where("cohort IS NOT NULL").select("id", "cohort")
+    return _Candidates(listed, _blocks(cohorts.frame) if cohorts.rows else None, members)
+
+
+def _blocks(cohorts: DataFrame) -> DataFrame:
+    """``(cohort, candidate_cohort, candidate_size, pairs)`` and the ``FEATURES`` that their common hubs alone give."""
+    ends = cohorts.selectExpr("cohort", "inline(hubs)")
+    met = block_join(ends, ends.selectExpr("cohort AS candidate_cohort", "via"), "via")
+    blocks = met.groupBy("cohort", "candidate_cohort")
+    blocks = blocks.agg(F.expr("count(1) AS mutual"), F.expr("sum(1 / degree) AS closeness"))
+    sizes = cohorts.select("cohort", "degree", "size")
+    blocks = lookup(blocks, sizes, "cohort")
+    blocks = lookup(blocks, sizes.toDF("candidate_cohort", "candidate_degree", "candidate_size"), "candidate_cohort")
+    pairs = "size * (candidate_size - int(cohort = candidate_cohort)) AS pairs"
+    strangers = blocks.withColumn("acquainted", F.lit(False))
+    return _described(strangers, "cohort", "candidate_cohort", "candidate_size", pairs)
+
+
+def _described(rows: DataFrame, *kept: str) -> DataFrame:
+    return materialize(rows.selectExpr(*kept, *(f"{expression} AS {name}" for name, expression in FEATURES.items())))
+
+
+def _best_unlisted(candidates: _Candidates, score: str, k: int) -> DataFrame:
+    """``(id, candidate, log_mutual, score)``: of the pairs that are not listed, at least each id's best ``k``.
+
+    A cohort shares one ranking. An id reads far enough down it that ``k`` remain without itself and its listed pairs.
+    """
+    listed = candidates.listed.where("in_block").select("id", "candidate")
+    members = candidates.members.join(listed.groupBy("id").count(), "id", "left")
+    members = members.selectExpr("id", "cohort", f"coalesce(count, 0) + {k + 1} AS length")
+    members = materialize(number_within(members, ["cohort"], ["id"], "seat"))
+    lengths = members.groupBy("cohort").agg(F.expr("max(length) AS length"))
+
+    # The candidates of a block tie, so it offers its smallest ids, as many as the better blocks leave room for.
+    ahead = """sum(candidate_size) OVER (PARTITION BY cohort ORDER BY score DESC, log_mutual DESC)
+        - sum(candidate_size) OVER (PARTITION BY cohort, score, log_mutual) AS ahead"""
+    blocks = candidates.blocks.selectExpr("cohort", "candidate_cohort", "candidate_size", "log_mutual", score)
+    offered = lookup(blocks.selectExpr("*", ahead), lengths, "cohort").where("ahead < length")
+    offered = offered.withColumn("seat", F.expr("explode(sequence(1L, least(candidate_size, length - ahead)))"))
+    seats = members.selectExpr("cohort AS candidate_cohort", "seat", "id AS candidate")
+    offered = lookup(offered, seats, ["candidate_cohort", "seat"]).select("cohort", "candidate", "log_mutual", "score")
+    rankings = number_within(offered, ["cohort"], [F.desc("score"), F.desc("log_mutual"), "candidate"])
+
+    readings = members.selectExpr("id", "cohort", "explode(sequence(1L, length)) AS position")
+    read = lookup(readings, rankings, ["cohort", "position"]).select("id", "candidate", "log_mutual", "score")
+    return read.where("id <> candidate").join(listed, ["id", "candidate"], "left_anti")
+
+
+def _examples(pairs: DataFrame, hub_degree: int) -> Saved:
+    """The candidates of an earlier moment, with a ``label`` for whether they tied later, and the features' means.
+
+    Equal examples are one row, whose ``weight`` is their number.
+    """
     # Times are whole hours, so the exact percentile needs only a small histogram.
     split = pairs.agg(F.floor(F.percentile("tied_at", 1 - TRAINING_SHARE))).first()[0] or 0
-    earlier = pairs.where(f"met_at <= {split}").withColumn("tied_at", F.expr(f"if(tied_at <= {split}, tied_at, NULL)"))
-    later = both_directions(pairs.where(f"tied_at > {split}"))
-    later = later.selectExpr("src AS id", "dst AS candidate", "1D AS label")
-    labelled = describe(earlier).join(later, ["id", "candidate"], "left").fillna({"label": 0.0})
-    means = {name: F.avg(name) for name in FEATURES}
-    return save(labelled.select(*FEATURES, "label"), formed=F.expr("count_if(label = 1)"), **means)
+    marks = [f"tied_at <= {split} AS tied", f"met_at <= {split} AS acquainted", f"tied_at > {split} AS label"]
+    candidates = _candidates(pairs.selectExpr("src", "dst", *marks).where("acquainted OR label"), hub_degree)
+    examples = candidates.listed.where("NOT tied").selectExpr(*FEATURES, "double(label) AS label", "1L AS weight")
+    if candidates.blocks is not None:
+        block = ["cohort", "candidate_cohort"]
+        rest = candidates.blocks.join(candidates.listed.where("in_block").groupBy(*block).count(), block, "left")
+        rest = rest.selectExpr(*FEATURES, "0D AS label", "pairs - coalesce(count, 0) AS weight")
+        examples = examples.unionByName(rest.where("weight > 0"))
+    examples = examples.withColumn("closeness", F.expr("rint(1e12 * closeness) / 1e12"))
+    # Bounded, so that rounding gives no spread to a constant feature.
+    mean = "least(greatest(sum(weight * {0}) / sum(weight), min({0})), max({0}))"
+    return save(
+        examples.groupBy(*FEATURES, "label").agg(F.expr("sum(weight) AS weight")),
+        pairs=F.expr("coalesce(sum(weight), 0)"),
+        formed=F.expr("coalesce(sum(if(label = 1, weight, 0)), 0)"),
+        squares=F.expr("coalesce(sum(cast(weight AS decimal(19, 0)) * weight), 0)").cast("string"),
+        **{name: F.expr(mean.format(name)) for name in FEATURES},
+    )
 
 
 def _fit(examples: Saved) -> str:
     """The fitted log odds of a new tie, as a SQL expression over the ``FEATURES``."""
     prior = [(*(examples.metrics[name] or 0.0 for name in FEATURES), label, PRIOR_WEIGHT) for label in (0.0, 1.0)]
-    weighted = examples.frame.withColumn("weight", F.lit(1.0))
+    weighted = examples.frame.withColumn("weight", F.expr("double(weight)"))
     weighted = weighted.union(small_table(weighted.sparkSession, prior, weighted.schema.toDDL()))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(weighted)
+    pairs, squares = examples.metrics["pairs"], int(examples.metrics["squares"])
     # The second term is a standard normal prior on the coefficients, which counts most for a short history.
-    penalty = 0.001 + 1 / (examples.rows + 1)
+    penalty = 0.001 + 1 / (pairs + 1)
+    # Spark scales the penalty by variances, which it divides by (sum of weights)^2 - sum of squared weights.
+    # This undoes what merging equal examples does to that divisor.
+    with_prior = 4 * pairs * PRIOR_WEIGHT + 2 * PRIOR_WEIGHT**2
+    penalty *= (pairs**2 - squares + with_prior) / (pairs**2 - pairs + with_prior)
     model = LogisticRegression(regParam=penalty, weightCol="weight", maxIter=25, tol=1e-5).fit(vectors)
     examples.discard()
     return weighted_sum([model.intercept, *model.coefficients.toArray()], ["1", *FEATURES])

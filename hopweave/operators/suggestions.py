@@ -40,21 +40,26 @@ def most_mutual(pairs: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> DataF
     return top_per_group(_mutual_counts(pairs, k, hub_degree), ["id"], [F.desc("mutual"), "candidate"], k)
 
 
-def _mutual_counts(pairs: DataFrame, k: int, hub_degree: int) -> DataFrame:
-    """Every pair with an ordinary neighbour in common, and of the others at least those that can be in a top ``k``."""
-    ties = both_directions(pairs).selectExpr("src AS id", "dst AS via")
-    degrees = save(ties.groupBy("id").agg(F.expr("count(1) AS degree")), hubs=F.expr(f"any(degree > {hub_degree})"))
-    ties = lookup(ties, degrees.frame.toDF("via", "degree"), "via")
-
-    introductions = (
+def introduce(ties: DataFrame, hub_degree: int) -> DataFrame:
+    """``(id, candidate, mutual, closeness)`` for any two ids of each ordinary ``via`` in ``ties(id, via, degree)``."""
+    return (
         ties.where(f"degree BETWEEN 2 AND {hub_degree}")
         # The pairs far outnumber the ties, so Spark must not merge these partitions by their size.
-        .repartition(shuffle_partitions(pairs.sparkSession), "via")
+        .repartition(shuffle_partitions(ties.sparkSession), "via")
         .groupBy("via")
         .agg(F.expr("collect_list(id) AS ids"), F.expr("1 / count(1) AS closeness"))
         .selectExpr("explode(ids) AS id", "ids", "closeness")
         .selectExpr("id", "explode(ids) AS candidate", "1L AS mutual", "closeness")
     )
+
+
+def _mutual_counts(pairs: DataFrame, k: int, hub_degree: int) -> DataFrame:
+    """Every pair with an ordinary neighbour in common, and of the others at least those that can be in a top ``k``."""
+    ties = both_directions(pairs).selectExpr("src AS id", "dst AS via")
+    degrees = save(ties.groupBy("id").agg(F.expr("count(1) AS degree")), hubs=F.expr(f"any(degree > {hub_degree})"))
+    ties = lookup(ties, degrees.frame.toDF("via", "degree"), "via")
+
+    introductions = introduce(ties, hub_degree)
     if not degrees.metrics["hubs"]:
         return _sum_for_strangers(introductions, pairs)
 

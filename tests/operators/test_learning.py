@@ -1,12 +1,15 @@
 """The learning operators on graphs with a planted answer."""
 
 import itertools
+import math
 import random
 import statistics
 
 import numpy as np
 import pytest
 
+from hopweave.functions.algebra import weighted_sum
+from hopweave.operators import link_prediction
 from hopweave.operators.communities import modularity_communities
 from hopweave.operators.embedding import spectral_embeddings
 from hopweave.operators.inference import classify_vertices, estimate_values
@@ -71,12 +74,46 @@ def friendships(spark, pairs):
 
 def test_tie_prediction_does_not_depend_on_who_counts_as_a_hub(spark):
     edges = friendships(spark, EDGES + [(1000, leaf) for leaf in range(200, 900)])
-    first, *others = (predict_ties(edges, "friend", 8, 8, hub_degree).ties for hub_degree in (2, 500, 10_000))
+    first, *others = (predict_ties(edges, "friend", 8, hub_degree=degree).ties for degree in (2, 500, 10_000))
     expected = rows(first)
     for other in others:
         assert_close(other, expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("hub_degree, weights", [(500, [-3, 1, 2, 1, 0.5, 1]), (20, [0, -1, -2, 1, -0.5, -1])])
+def test_tie_prediction_equals_scoring_every_pair(spark, monkeypatch, hub_degree, weights):
+    monkeypatch.setattr(link_prediction, "_fit", lambda _: weighted_sum(weights, ["1", *link_prediction.FEATURES]))
+    earlier = EDGES + [(1000, leaf) for leaf in range(150, 330)] + [(1001, leaf) for leaf in range(300, 380)]
+    later, acquainted = [(250, 251), (310, 370), (379, 1000)], {(240, 241), (300, 301), (331, 340)}
+    history = [(*pair, "friend", 1) for pair in earlier] + [(*pair, "follow", 1) for pair in acquainted]
+    history += [(*pair, "friend", 2) for pair in later]
+    edges = small_table(spark, history, "src bigint, dst bigint, relationship string, day int")
+    friends = brute.neighbours(earlier + later)
+
+    def candidates(graph, one):
+        return {other for via in graph[one] for other in graph[via]} - graph[one] - {one}
+
+    def rank(one, other):
+        common, either = friends[one] & friends[other], friends[one] | friends[other]
+        features = [1, math.log(len(common)), sum(1 / len(friends[via]) for via in common), len(common) / len(either)]
+        features += [math.log(len(friends[one]) * len(friends[other])), tuple(sorted((one, other))) in acquainted]
+        return -round(1 / (1 + math.exp(-np.dot(weights, features))), 9), -len(common), other
+
+    best = {one: sorted(rank(one, other) for other in candidates(friends, one))[:5] for one in friends}
+    expected = [(one, place, other, -score) for one in best for place, (score, _, other) in enumerate(best[one], 1)]
+    dated = edges.selectExpr("*", "timestamp_seconds(86400 * day) AS created_at")
+    prediction = predict_ties(dated, "friend", hub_degree=hub_degree)
+    assert_close(prediction.ties, expected, rel=1e-6)
+    past = brute.neighbours(earlier)
+    assert (prediction.examples, prediction.formed) == (sum(len(candidates(past, one)) for one in past), 4)
+
+
+def test_all_pairs_of_a_huge_star_are_learnt_from(spark):
+    star = spark.range(1, 50_001).selectExpr("0L AS src", "id AS dst", "'friend' AS relationship")
+    prediction = predict_ties(star.selectExpr("*", "timestamp_seconds(0) AS created_at"), "friend", 3)
+    assert (prediction.examples, prediction.ties.count()) == (50_000 * 49_999, 150_000)
+
+
 def test_a_short_history_is_fitted_too(spark):
     prediction = predict_ties(friendships(spark, planted_groups(seed=2, groups=2, size=8)), "friend")
     assert 0 < prediction.formed < 20 and prediction.formed < prediction.examples
