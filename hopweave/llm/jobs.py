@@ -1,8 +1,11 @@
 """The corpus operators as jobs over the tables of a data folder, with their production settings."""
 
+import hashlib
+import itertools
 import os
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.llm import (
@@ -17,16 +20,21 @@ from hopweave.llm import (
     toxicity,
     urls,
 )
-from hopweave.llm.columns import constant_table
+from hopweave.llm.columns import broadcast_if_small, constant_table
 from hopweave.llm.secret_examples import starter_findings
 from hopweave.llm.sketches import Sketcher
 from hopweave.llm.tables import read_corpus
+from hopweave.plans.joins import lookup
+from hopweave.plans.scratch import Saved, save
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LANGUAGE_FOLDS = 5
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 
+# A larger conversation is digested as a stream instead of in one row. The value does not affect the result.
+GATHERED_BYTES = 16 << 20
+
 # Host, path and verdict.
 URL_RULES = [
     ("net", "/", urls.BLOCK),
@@ -119,11 +127,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(conversations: DataFrame) -> DataFrame:
+def chat_digests(conversations: DataFrame, gathered_bytes: int = GATHERED_BYTES) -> DataFrame:
     """Format conversations, read the windows back, and digest each conversation's turns and its text under the loss.
 
     A conversation of one segment is digested where it is formatted. Only the text of a longer one is shuffled again,
-    since a digest needs all of it in one row. It is an audit of the formatting, which itself does not.
+    since the built-in digest needs all of it in one row. Beyond ``gathered_bytes`` its segments are streamed through
+    a Python worker instead, so no conversation has to fit in memory. The formatting itself needs neither.
     """
     turns = F.flatten(F.transform("windows", lambda window: chat.new_turns(window=window)))
     loss = F.array_join(F.transform("windows", lambda window: chat.loss_text(window=window)), "")
@@ -142,6 +151,11 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.size("windows").alias("n_windows"),
         F.array_max("windows.n_tokens").alias("most_tokens"),
     )
+    size = F.expr("sum(octet_length(concat_ws('', string(role), string(text))) + 2) AS size")
+    huge = conversations.groupBy("conv_id").agg(size).where(F.col("size") > gathered_bytes)
+    huge = save(huge.selectExpr("struct(conv_id) AS conversation", "monotonically_increasing_id() AS stream"))
+    if huge.rows:
+        measured = _digest_as_streams(measured, huge)
     gathered = measured.groupBy("conv_id").agg(
         F.first("hashes").alias("hashes"),
         F.sort_array(F.collect_list("part")).alias("parts"),
@@ -164,6 +178,28 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _digest_as_streams(segments: DataFrame, huge: Saved) -> DataFrame:
+    """Give the ``segments`` of ``huge(conversation, stream)`` their conversation's ``hashes`` for their ``part``."""
+
+    def digest(parts: Iterable[Row]) -> Iterator[tuple]:
+        for stream, own in itertools.groupby(parts, key=lambda part: part.stream):
+            spelled, loss = hashlib.sha256(), hashlib.sha256()
+            for part in own:
+                spelled.update(part.spelled)
+                loss.update(part.loss)
+            yield stream, (spelled.digest(), loss.digest())
+
+    segments = segments.withColumn("conversation", F.struct("conv_id"))
+    # Formatted twice rather than saved: Parquet would buffer hundreds of these wide rows at a time.
+    segments = lookup(segments, broadcast_if_small(huge), "conversation", "left")
+    texts = (f"binary(part.{name}) AS {name}" for name in ("spelled", "loss"))
+    parts = segments.where("stream IS NOT NULL AND part IS NOT NULL").selectExpr("stream", "part.segment", *texts)
+    digests = parts.repartition("stream").sortWithinPartitions("stream", "segment").rdd.mapPartitions(digest)
+    digests = save(digests.toDF("stream bigint, streamed struct<spelled: binary, loss: binary>"))
+    replaced = {"hashes": F.coalesce("hashes", "streamed"), "part": F.expr("if(stream IS NULL, part, NULL)")}
+    return lookup(segments, broadcast_if_small(digests), "stream", "left").withColumns(replaced)
+
+
 def training_chats(spark: SparkSession, data_dir: str, tokens: int = chat.Budget.tokens) -> DataFrame:
     """Format all conversations as training windows with their loss masks."""
     return chat.format_chats(read_corpus(spark, data_dir, "conversations"), chat.Budget(tokens))
