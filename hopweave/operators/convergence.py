@@ -1,25 +1,32 @@
-"""PageRank run to its limit, with a proven bound on the error of every single rank."""
+"""PageRank run to its limit, with a proven bound on the error of every single rank.
+
+A vertex's residual is what one more iteration would add to its rank. A vertex whose residual is above a
+threshold adds it to its rank and passes it on to its neighbours' residuals; all others send nothing.
+
+The limit is ``reset`` at every vertex, passed on for ever, and the error is the residuals, passed on for
+ever. So if no residual exceeds some fraction of ``reset``, no rank is off by more than that fraction,
+however large the graph.
+"""
 
-import itertools
 import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.errors import NotConvergedError
-from hopweave.functions.algebra import weighted_sum
 from hopweave.graph import Graph
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.pagerank import RESET, Walk, rank_links, with_out_weight
-from hopweave.plans.adjacency import own
+from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT, Supersteps
 
 MAX_ITERATIONS = 1000
 
-# The ranks of the iterations since the last checkpoint, newest first, and the relative changes between them.
-_RANKS = [f"rank_{age}" for age in range(STEPS_PER_CHECKPOINT + 1)]
-_CHANGES = [f"(({newer} - {older}) / rank_0)" for newer, older in itertools.pairwise(_RANKS)]
+# Scaling all ranks disturbs every vertex, so it is done only while more than this share is unsettled anyway.
+SCALING_SHARE = 0.1
+
+# Messages are rounded to this many binary digits, which compresses well. The rest stays in the sender's residual.
+MESSAGE_BITS = 5
 
 
 def converged_pagerank(
@@ -36,60 +43,68 @@ def converged_pagerank(
     """
     coded = CodedGraph(graph.with_edges(graph.edges.select("src", "dst")))
     if start is None:
-        vertices = coded.ids.selectExpr("id", "1D AS rank_0")
+        vertices = coded.ids.selectExpr("id", "1D AS rank")
     else:
         known = coded.encode(start.select("id", "raw_rank"), "id")
-        vertices = coded.ids.join(known, "id", "left").selectExpr("id", "coalesce(raw_rank, 1D) AS rank_0")
+        vertices = coded.ids.join(known, "id", "left").selectExpr("id", "coalesce(raw_rank, 1D) AS rank")
 
-    advanced = [F.expr(f"{own('out_weight')} AS out_weight"), F.expr(f"{Walk(reset).next_rank('rank_0')} AS rank_0")]
-    aged = {newer: F.expr(f"{own(newer)} AS {older}") for newer, older in itertools.pairwise(_RANKS)}
+    first = [F.expr(f"{own(name)} AS {name}") for name in ("out_weight", "rank")]
+    first.append(F.expr(f"{Walk(reset).next_rank('rank')} - {own('rank')} AS residual"))
+    # Rescaling the result divides by a mean that may be off by as much again.
+    threshold = float(reset * tolerance / (2 + tolerance))
     metrics = {
-        "mean": F.avg("rank_0"),
-        "largest_change": F.expr(f"coalesce(max(abs({_CHANGES[0]})), 0D)"),
-        "total_change": F.expr("sum(abs(rank_0 - rank_1))"),
-    } | {
-        f"product_{i}_{j}": F.expr(f"sum({_CHANGES[i]} * {_CHANGES[j]})")
-        for i, j in itertools.combinations_with_replacement(range(len(_CHANGES)), 2)
+        "mean": F.avg("rank"),
+        "mean_residual": F.avg("residual"),
+        "total_residual": F.expr("sum(abs(residual))"),
+        "unsettled": F.count_if(F.abs("residual") > threshold),
     }
 
     with rank_links(coded.edges) as links:
-
-        def step(state: DataFrame) -> DataFrame:
-            return links.deliver(state).agg(*advanced, *(aged[name] for name in state.columns if name in aged))
-
-        run = Supersteps(with_out_weight(links, vertices), step, links.partitions)
+        state = links.deliver(with_out_weight(links, vertices).fillna({"out_weight": 1.0})).agg(*first)
+        run = Supersteps(state, lambda ranks: _push(links, ranks, reset, threshold), links.partitions, sorted_by=["id"])
+        measured = run.advance(0, **metrics).measured
         progress_mark = math.inf
-        while run.steps < max_iterations:
-            measured = run.advance(**metrics).measured
-            if error_bound(measured["largest_change"], measured["total_change"], reset) <= tolerance:
-                rescaled = (F.col("rank_0") / F.lit(measured["mean"])).alias("pagerank")
-                return coded.attach(run.state.select("id", rescaled, F.expr("rank_0 AS raw_rank")))
-            # Extrapolating only while the changes keep halving leaves plain iteration as the fallback.
-            restart = F.col("rank_0")
-            if measured["total_change"] <= progress_mark / 2:
-                progress_mark = measured["total_change"]
-                restart = F.greatest(_extrapolate(measured), F.lit(reset))
-            run.state = run.state.select("id", "out_weight", restart.alias("rank_0"))
-    raise NotConvergedError(f"the ranks are not within {tolerance} of their limits after {max_iterations} iterations")
-
-
-def error_bound(largest_change: float, total_change: float, reset: float) -> float:
-    """The largest relative error that any rescaled rank can have, given the changes of the last iteration.
-
-    What is left to change is the last change, passed on again and again. Each pass moves a rank by at
-    most ``largest_change`` of itself, and by at most ``total_change`` damped once more, while no rank
-    is below ``reset``. Rescaling can double the error.
+        while measured["unsettled"]:
+            if run.steps * STEPS_PER_CHECKPOINT >= max_iterations:
+                raise NotConvergedError(
+                    f"the ranks are not within {tolerance} of their limits after {max_iterations} iterations"
+                )
+            # Scaling only while the residuals keep halving leaves plain iteration as the fallback.
+            halved = measured["total_residual"] <= progress_mark / 2
+            if halved and measured["unsettled"] > SCALING_SHARE * measured["rows"]:
+                progress_mark = measured["total_residual"]
+                run.state = _balance(run.state, measured["mean_residual"], reset)
+            measured = run.advance(1, **metrics).measured
+    rescaled = (F.col("rank") / F.lit(measured["mean"])).alias("pagerank")
+    return coded.attach(run.state.select("id", rescaled, F.expr("rank AS raw_rank")))
+
+
+def _push(links: Adjacency, state: DataFrame, reset: float, threshold: float) -> DataFrame:
+    """``state`` a few iterations later. Only the vertices that send or receive in them are shuffled.
+
+    Their rows hold what they have ``sent`` per unit of outgoing weight, and what they have ``received``.
     """
-    if largest_change == 0:
-        return 0.0
-    undamped_passes = max(0, math.ceil(math.log(largest_change * reset / total_change) / math.log(1 - reset)))
-    error = 2 * largest_change * (undamped_passes + 1 / reset)
-    return error / (1 - error) if error < 1 else math.inf
-
-
-def _extrapolate(measured: dict[str, float]) -> Column:
-    """Reduced rank extrapolation: the mix of the recent iterations in which their changes cancel best."""
-    size = len(_CHANGES)
-    products = np.array([[measured[f"product_{min(i, j)}_{max(i, j)}"] for j in range(size)] for i in range(size)])
-    weights = np.linalg.solve(products / products.trace() + 1e-14 * np.eye(size), np.ones(size))
-    return F.expr(weighted_sum(weights / weights.sum(), _RANKS[:size]))
+    residual = f"(residual - sent * out_weight + {1 - reset!r}D * received)"
+    due = f"if(abs({residual}) > {threshold!r}D, {residual} / out_weight, 0D) AS due"
+    # Veltkamp's splitting keeps the leading digits of a double.
+    widened = f"due * {2 ** (53 - MESSAGE_BITS) + 1}D"
+    share = F.expr(f"{widened} - ({widened} - due)")
+    totals = [
+        F.expr(f"sum(if({OWN}, sent + share, 0D)) AS sent"),
+        F.expr(f"sum(if({OWN}, received, share * weight)) AS received"),
+    ]
+    senders = state.where(F.abs("residual") > threshold).selectExpr("*", "0D AS sent", "0D AS received")
+    for _ in range(STEPS_PER_CHECKPOINT):
+        shares = senders.selectExpr("id", "sent", "received", due).withColumn("share", share)
+        moved = links.deliver(shares, sends="share <> 0").agg(*totals)
+        senders = moved.join(state, "id")
+    merged = state.join(moved, "id", "left").fillna({"sent": 0.0, "received": 0.0})
+    return merged.selectExpr("id", "out_weight", "rank + sent * out_weight AS rank", f"{residual} AS residual")
+
+
+def _balance(state: DataFrame, mean_residual: float, reset: float) -> DataFrame:
+    """Scale all ranks so that the residuals add up to zero. An error that all ranks share is the slowest to fade."""
+    if mean_residual >= reset:
+        return state
+    factor = reset / (reset - mean_residual)
+    return state.withColumns({"rank": factor * F.col("rank"), "residual": reset + factor * (F.col("residual") - reset)})
