@@ -27,6 +27,8 @@ class Relaxation(Supersteps):
 
     Several searches can share the supersteps. If they reach much the same vertices, give each a column
     ``value_0``, ``value_1``, ...; otherwise give each its own rows, told apart by the non-null columns ``by``.
+    Of several columns, a message carries only those that have just improved, and ``allowed`` may be one
+    condition for each.
 
     Once few vertices are active, the checkpointed state rests: it is neither shuffled, joined to edges nor
     written again. Supersteps then carry only the rows that have improved on it, and open only the partitions of
@@ -43,7 +45,7 @@ class Relaxation(Supersteps):
         offer: str = "value",
         best: Literal["min", "max"] = "min",
         by: Sequence[str] = (),
-        allowed: str = "true",
+        allowed: str | Sequence[str] = "true",
         count_hops: bool = False,
         keep_history: bool = False,
     ):
@@ -51,23 +53,33 @@ class Relaxation(Supersteps):
         values = [name for name in seeds.columns if re.fullmatch(r"value(_\d+)?", name)]
         # Per column of the state: its expression over the seeds, and its aggregate in a superstep.
         columns = {"clock": ("0L", "max(clock) + 1")} if count_hops else {}
-        improvements = []
-        for name in values:
-            offered = re.sub(r"\bvalue\b", name, offer)
+        conditions = [allowed] * len(values) if isinstance(allowed, str) else allowed
+        sending, improvements, hop_counts = [], [], {}
+        for slot, (name, condition) in enumerate(zip(values, conditions, strict=True)):
+            offered, sends = (re.sub(r"\bvalue\b", name, text) for text in (offer, f"({condition})"))
+            if len(values) > 1:
+                sends = f"(fresh & shiftleft(1L, {slot})) <> 0 AND {sends}"
+                offered = f"if({sends}, {offered}, NULL)"
             kept = f"{best}(if({OWN}, {name}, {offered}))"
             improved = f"NOT ({kept} <=> {own(name)})"
             columns[name] = (name, kept)
+            sending.append(sends)
             improvements.append(improved)
             if count_hops:
                 hops = name.replace("value", "hops")
-                columns[hops] = ("0L", f"if({improved}, max(clock) + 1, {own(hops)})")
+                hop_counts[hops] = ("0L", f"if({improved}, max(clock) + 1, {own(hops)})")
+        if len(values) > 1:
+            # A bit per value that has just improved.
+            bits = (f"shiftleft(bigint({improved}), {slot})" for slot, improved in enumerate(improvements))
+            columns["fresh"] = ("-1L", " | ".join(bits))
+        columns |= hop_counts
         columns["active"] = ("active" if "active" in seeds.columns else "true", " OR ".join(improvements))
 
         aggregates = [F.expr(f"{aggregate} AS {name}") for name, (_, aggregate) in columns.items()]
         starts = [f"{start} AS {name}" for name, (start, _) in columns.items()]
 
         def step(state: DataFrame) -> DataFrame:
-            return adjacency.deliver(state, by, sends=f"active AND ({allowed})").agg(*aggregates)
+            return adjacency.deliver(state, by, sends=f"active AND ({' OR '.join(sending)})").agg(*aggregates)
 
         self._keys, self._values, self._best = ["id", *adjacency.layers, *by], values, best
         self._resting: DataFrame | None = None
@@ -79,7 +91,7 @@ class Relaxation(Supersteps):
     @property
     def values(self) -> DataFrame:
         """The vertices reached, with their current values and, if counted, hops."""
-        return self.state.drop("active", "clock")
+        return self.state.drop("active", "clock", "fresh")
 
     @property
     def settled(self) -> bool:
