@@ -5,14 +5,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hopweave.graph import Graph
 from hopweave.operators.edges import both_directions
 from hopweave.operators.relaxation import Relaxation
 from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, non_negative, source_seed, zero_cost
 from hopweave.plans.adjacency import OWN, Adjacency
+from hopweave.plans.joins import lookup
 from hopweave.plans.ordering import top_per_group
-from hopweave.plans.scratch import materialize, small_table
+from hopweave.plans.scratch import materialize, save, small_table
 from hopweave.plans.supersteps import Supersteps
 
 
@@ -60,8 +62,33 @@ def bottleneck_capacities(edges: DataFrame, source: Any) -> DataFrame:
 def alternative_costs(edges: DataFrame, source: Any, k: int) -> DataFrame:
     """``(id, position, cost)``: the ``k`` lowest distinct costs of routes to each id reached.
 
-    Routes may repeat vertices and edges. Only a cost among a vertex's lowest ``k`` can lead to one
-    among the lowest ``k`` of the next, and likewise only the ``k`` lowest weights of parallel edges.
+    Routes may repeat vertices and edges. With integer weights, each position takes one plain search: a vertex's
+    next cost is either a dearer offer from a cost already known, or the next cost of a neighbour passed on.
+    """
+    if not isinstance(edges.select(zero_cost(edges)).schema[0].dataType, IntegralType):
+        return _lowest_rounded_costs(edges, source, k)
+    with Adjacency(non_negative(edges).select("src", "dst", "weight"), kept=["weight"]) as adjacency:
+        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT).settle()
+        known = search.values.selectExpr("id", "array(value) AS costs")
+        for _ in range(1, k):
+            offers = lookup(adjacency.follow(known), search.values.toDF("dst", "latest"), "dst")
+            dearer = F.expr("min(array_min(filter(costs, cost -> cost + weight > latest)) + weight) AS value")
+            seeds = save(offers.groupBy(F.expr("dst AS id")).agg(dearer).dropna())
+            if not seeds.rows:
+                break
+            search = Relaxation(adjacency, seeds.frame, ADD_WEIGHT).settle()
+            seeds.discard()
+            longer = known.join(search.values, "id", "left")
+            known = materialize(longer.selectExpr("id", "array_compact(array_append(costs, value)) AS costs"))
+    listed = known.selectExpr("id", "posexplode(costs) AS (slot, cost)").where(f"slot < {k}")
+    return listed.selectExpr("id", "slot + 1L AS position", "cost")
+
+
+def _lowest_rounded_costs(edges: DataFrame, source: Any, k: int) -> DataFrame:
+    """All positions in one search, since rounding can make two costs equal once a weight is added.
+
+    Only a cost among a vertex's lowest ``k`` can lead to one among the lowest ``k`` of the next, and
+    likewise only the ``k`` lowest weights of parallel edges.
     """
     distinct = non_negative(edges).select("src", "dst", "weight").distinct()
     useful = materialize(top_per_group(distinct, ["src", "dst"], ["weight"], k).drop("position"))
