@@ -8,11 +8,14 @@ from hopweave.operators.changes import edge_states, latest_states
 from hopweave.operators.relaxation import Relaxation
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.joins import lookup
-from hopweave.plans.scratch import materialize
+from hopweave.plans.partitioning import fixed_partitioning, shuffle_partitions
+from hopweave.plans.scratch import checkpoint, joins_saved, materialize
 from hopweave.sources.partitioned import PartitionedTable
 from hopweave.sources.store import AppendTable, VersionedTable
 from hopweave.streaming.job import StreamJob, bucket_of, first_sightings, merge_batch, totals_by, week_of
 
+ROUTE = ["depot_id", "dst"]
+
 
 class EdgeState(StreamJob):
     """Keeps the latest state of every changed edge, from a stream of changes in any order."""
@@ -66,7 +69,11 @@ class RouteQuotes(StreamJob):
 
     def __init__(self, costs: DataFrame, folder: str):
         super().__init__(costs.sparkSession, folder)
-        self._costs = materialize(costs.selectExpr("depot_id", "id AS dst", "cost"))
+        # Partitioned and sorted once, so that a batch shuffles only its own requests.
+        partitions = shuffle_partitions(self.spark)
+        routes = costs.selectExpr("depot_id", "id AS dst", "cost")
+        with joins_saved(routes) as table, fixed_partitioning(self.spark, partitions):
+            self._costs = checkpoint(table.repartition(partitions, *ROUTE), ROUTE).frame
         self._depots = materialize(self._costs.select("depot_id").distinct())
         self.quotes = AppendTable(self.spark, f"{folder}/quotes")
         by_day = totals_by("request_date", "depot_id")
@@ -77,8 +84,12 @@ class RouteQuotes(StreamJob):
         requests = stream.select("request_id", F.expr("src AS depot_id"), "dst", day)
         return first_sightings(requests.join(self._depots, "depot_id", "left_semi").select(requests.columns))
 
+    def costs_of(self, requests: DataFrame) -> DataFrame:
+        """``(depot_id, dst, cost)``, once for each route that ``requests(depot_id, dst)`` ask for and that exists."""
+        return requests.select(*ROUTE).distinct().join(self._costs, ROUTE)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        quotes = lookup(batch, self._costs, ["depot_id", "dst"], "left")
+        quotes = lookup(batch, self.costs_of(batch), ROUTE, "left")
         self.quotes.append(quotes, batch_id)
         counts = quotes.groupBy("request_date", "depot_id").agg(
             F.expr("count(1) AS request_count"),
