@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hopweave.operators.edges import reverse_edges
@@ -84,8 +84,11 @@ def service_areas(edges: DataFrame, depots: DataFrame) -> DataFrame:
     seeds = depots.where("budget IS NULL OR budget >= 0").select(
         "id", F.expr("id AS depot_id"), F.expr("coalesce(budget, -1) AS budget"), zero_cost(edges).alias("value")
     )
-    affordable = f"budget = -1 OR {ADD_WEIGHT} <= budget"
+    few = seeds.select("id", "budget").distinct().limit(DEPOTS_PER_RUN + 1).collect()
     with cheapest_edges(edges) as adjacency:
+        if 0 < len(few) <= DEPOTS_PER_RUN:
+            return _areas_side_by_side(adjacency, seeds, few)
+        affordable = f"budget = -1 OR {ADD_WEIGHT} <= budget"
         areas = Relaxation(adjacency, seeds, ADD_WEIGHT, by=["depot_id", "budget"], allowed=affordable).settle().values
     overlaps = areas.groupBy("id").agg(F.expr("count(1) AS served_by"))
     return lookup(areas, overlaps, "id").selectExpr("depot_id", "id", "value AS cost", "served_by")
@@ -144,6 +147,21 @@ def push_amounts(legs: DataFrame, amounts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, arrivals).groupBy("depot_id", "id").agg(F.expr("sum(received) AS received"))
 
 
+def _areas_side_by_side(adjacency: Adjacency, seeds: DataFrame, depots: Sequence[Row]) -> DataFrame:
+    """The service areas of a few ``depots(id, budget)``, searched with a column for each instead of a row."""
+    starts, affordable, costs = [], [], []
+    for slot, (depot, budget) in enumerate(depots):
+        name, depot_id = f"value_{slot}", F.lit(depot).cast(seeds.schema["id"].dataType)
+        starts.append(F.when((F.col("id") == depot) & (F.col("budget") == budget), F.col("value")).alias(name))
+        limit = f"CAST('{budget}' AS {seeds.schema['budget'].dataType.simpleString()})"
+        affordable.append("true" if budget == -1 else f"{ADD_WEIGHT} <= {limit}")
+        costs.append(F.struct(depot_id.alias("depot_id"), F.col(name).alias("cost")))
+    found = Relaxation(adjacency, seeds.select("id", *starts), ADD_WEIGHT, allowed=affordable).settle().values
+    served = found.select("id", F.filter(F.array(*costs), lambda entry: entry.cost.isNotNull()).alias("costs"))
+    areas = served.selectExpr("id", "bigint(size(costs)) AS served_by", "inline(costs)")
+    return areas.select("depot_id", "id", "cost", "served_by")
+
+
 def _empty_routes(edges: DataFrame, depots: DataFrame) -> DataFrame:
     return depots.select(F.expr("id AS depot_id"), "id", zero_cost(edges).alias("cost"), F.expr("0L AS hops"))
 
