@@ -17,6 +17,9 @@ from hopweave.plans.ordering import top_per_group
 from hopweave.plans.scratch import materialize, save, small_table
 from hopweave.plans.supersteps import Supersteps
 
+# The size of a message with one cost. Tasks that are filled with these are fewer, and so are their reports.
+ONE_COST_BYTES = 64
+
 
 def start_at(edges: DataFrame, source: Any) -> DataFrame:
     """The seed ``(id, value)`` of a search from ``source``, which reaches itself even if it has no edges."""
@@ -31,7 +34,8 @@ def round_trip_costs(graph: Graph, source: Any) -> DataFrame:
     Both searches run in the same supersteps.
     """
     seeds = source_seed(graph, source).selectExpr("*", "explode(array(true, false)) AS forward")
-    with cheapest_edges(both_directions(graph.resolved().edges), ["forward"]) as adjacency:
+    edges = both_directions(graph.resolved().edges)
+    with cheapest_edges(edges, ["forward"], message_bytes=ONE_COST_BYTES) as adjacency:
         search = Relaxation(adjacency, seeds, ADD_WEIGHT).settle()
     costs = search.values.groupBy("id").agg(
         F.expr("min(value) FILTER (WHERE forward) AS out_cost"),

@@ -17,6 +17,7 @@ from hopweave.operators.paths import find_roots, trace_paths
 from hopweave.operators.relaxation import Relaxation
 from hopweave.plans.adjacency import OWN, Adjacency, own
 from hopweave.plans.joins import add_columns, lookup
+from hopweave.plans.partitioning import MESSAGE_BYTES
 from hopweave.plans.supersteps import Supersteps
 
 # Supersteps before a search that has not settled is first examined for a negative cycle.
@@ -37,11 +38,13 @@ def non_negative(edges: DataFrame) -> DataFrame:
     return edges.where("weight IS NOT NULL").withColumn("weight", checked)
 
 
-def cheapest_edges(edges: DataFrame, layers: Sequence[str] = (), allow_negative: bool = False) -> Adjacency:
+def cheapest_edges(
+    edges: DataFrame, layers: Sequence[str] = (), allow_negative: bool = False, message_bytes: int = MESSAGE_BYTES
+) -> Adjacency:
     """Lay out the edges that have a weight for a search. Of parallel edges, the cheapest decides."""
     edges = edges.select("src", "dst", "weight", *layers)
     weighted = edges.where("weight IS NOT NULL") if allow_negative else non_negative(edges)
-    return Adjacency(weighted, layers, weight=F.min("weight"))
+    return Adjacency(weighted, layers, message_bytes=message_bytes, weight=F.min("weight"))
 
 
 def seed_costs(graph: Graph, source: Any) -> DataFrame:
