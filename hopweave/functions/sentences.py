@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STOP_SEPARATOR = ", "
+
 
 def path_text(stops: Column | str) -> Column:
-    """An array of labels as ``[A, C, E]``; null stays null."""
-    return F.concat(F.lit("["), F.array_join(stops, ", "), F.lit("]"))
+    """Labels joined by ``STOP_SEPARATOR`` as ``[A, C, E]``; null stays null."""
+    return F.concat(F.lit("["), stops, F.lit("]"))
 
 
 def route_sentence(origin: Column, label: Column | str, cost: Column | str, path: Column | str | None = None) -> Column:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.functions.sentences import path_text, route_sentence
+from hopweave.functions.sentences import STOP_SEPARATOR, path_text, route_sentence
 from hopweave.graph import Graph
 from hopweave.jobs import inputs
 from hopweave.jobs.inputs import DEFAULT_SOURCE
@@ -130,7 +130,8 @@ def _labelled_network(spark: SparkSession, data_dir: str, source: int, output: J
 
 def _reported_routes(spark: SparkSession, data_dir: str, source: int, output: JobOutput) -> DataFrame:
     graph, origin = _labelled_network(spark, data_dir, source, output)
-    routes = materialize(shortest.shortest_paths(graph, source, stop="label").withColumn("path", path_text("path")))
+    routes = shortest.shortest_paths(graph, source, stop="label", separator=STOP_SEPARATOR)
+    routes = materialize(routes.withColumn("path", path_text("path")))
     routes = routes.withColumn("line", route_sentence(origin, "label", "cost", "path"))
     output.write_lines("report", routes, "id")
     return routes

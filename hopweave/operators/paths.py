@@ -16,13 +16,14 @@ from hopweave.plans.scratch import save
 JUMPS_PER_PASS = 2
 
 
-def trace_paths(predecessors: DataFrame, stop: str = "id") -> DataFrame:
+def trace_paths(predecessors: DataFrame, stop: str = "id", separator: str | None = None) -> DataFrame:
     """``(id, root_id, hops, path)`` for a table ``(id, pred)``, in which a null ``pred`` marks a root.
 
     ``path`` is the array of the column ``stop`` from the root to the vertex, both included. A chain
     also ends at a vertex whose predecessor has no row. A cycle raises ``PredecessorCycleError``.
+    With a ``separator``, ``path`` is the stops joined into one text, which is cheaper to shuffle and to save.
     """
-    chains, endless = _climb(predecessors, stop=stop)
+    chains, endless = _climb(predecessors, stop=stop, separator=separator)
     if endless:
         raise PredecessorCycleError(f"the predecessors of {endless} vertices never reach a root")
     return chains.select("id", "root_id", "hops", "path")
@@ -34,7 +35,9 @@ def find_roots(predecessors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return chains.selectExpr("id", *by, "if(pred IS NULL, root_id, NULL) AS root_id")
 
 
-def _climb(predecessors: DataFrame, by: Sequence[str] = (), stop: str | None = None) -> tuple[DataFrame, int]:
+def _climb(
+    predecessors: DataFrame, by: Sequence[str] = (), stop: str | None = None, separator: str | None = None
+) -> tuple[DataFrame, int]:
     """All chains, and the number that never end. A chain is finished when its ``pred`` is null."""
     start = {"pred": "pred", "root_id": "id", "hops": "0L"}
     extended = {
@@ -42,7 +45,10 @@ def _climb(predecessors: DataFrame, by: Sequence[str] = (), stop: str | None = N
         "root_id": "coalesce(above.root_id, root_id)",
         "hops": "coalesce(above.hops + 1, 0) + hops",
     }
-    if stop is not None:
+    if separator is not None:
+        start["path"] = f"string(`{stop}`)"
+        extended["path"] = f"coalesce(above.path || string(X'{separator.encode().hex()}') || path, path, above.path)"
+    elif stop is not None:
         start["path"] = f"array(`{stop}`)"
         extended["path"] = "coalesce(concat(above.path, path), path)"
 

@@ -85,11 +85,14 @@ def shortest_path_tree(graph: Graph, source: Any) -> DataFrame:
     return add_columns(graph.vertices, _reached_tree(graph, source))
 
 
-def shortest_paths(graph: Graph, source: Any, stop: str = "id") -> DataFrame:
-    """The vertices with ``cost`` and ``path``: the vertex column ``stop`` along the best route, source first."""
+def shortest_paths(graph: Graph, source: Any, stop: str = "id", separator: str | None = None) -> DataFrame:
+    """The vertices with ``cost`` and ``path``: the vertex column ``stop`` along the best route, source first.
+
+    ``path`` is an array or, with a ``separator``, one text.
+    """
     tree = _reached_tree(graph, source)
     stops = graph.vertices.select("id", F.col(stop).alias("stop"))
-    paths = trace_paths(tree.join(stops, "id"), "stop").select("id", "path")
+    paths = trace_paths(tree.join(stops, "id"), "stop", separator).select("id", "path")
     return add_columns(graph.vertices, tree.select("id", "cost").join(paths, "id"))
 
 
