@@ -20,7 +20,8 @@ from hopweave.operators.edges import both_directions, edge_ends, low_to_high
 from hopweave.plans.adjacency import OWN, Adjacency
 from hopweave.plans.joins import lookup, lookup_ends
 from hopweave.plans.ordering import number_rows
-from hopweave.plans.scratch import Saved, materialize, save, saved_from, small_table
+from hopweave.plans.partitioning import fixed_partitioning
+from hopweave.plans.scratch import Saved, checkpoint, materialize, save, saved_from, small_table
 
 TURNS_PER_LEVEL = 3
 
@@ -81,19 +82,11 @@ class _Mover:
         self.capacity = capacity
         self._turns = itertools.count()
 
-    def wishes(self, adjacency: Adjacency, state: DataFrame) -> Saved:
+    def wishes(self, options: DataFrame) -> Saved:
         """The state with each node's ``target`` and ``lot``, measuring the edge weight that stays ``inside`` groups.
 
         A group is worth the node's edges into it, less those that chance would put in a group of that size.
         """
-        loads = state.groupBy("group").agg(F.expr("sum(size) AS load"))
-        options = adjacency.deliver(lookup(state, loads, "group").hint("merge"), ["group"]).agg(
-            F.expr(f"sum(if({OWN}, 0, weight)) AS bond"),
-            F.expr(f"max({OWN}) AS is_home"),
-            F.expr(f"max(if({OWN}, size, dst_size)) AS size"),
-            F.expr(f"coalesce(max(if({OWN}, weight, dst_volume)), 0) AS volume"),
-            F.expr(f"min(load - if({OWN}, size, 0)) AS others"),
-        )
         worth = f"bond - others / {self.total} * volume"
         choices = (
             options.where(f"is_home OR others + size <= {self.capacity}")
@@ -123,7 +116,59 @@ class _Mover:
         filled = lots.withColumn("filled", F.sum("size").over(Window.partitionBy("target").orderBy("lot")))
         admitted = filled.where("filled <= room").selectExpr("target", "lot", "target AS granted")
         moved = lookup(applying, admitted, ["target", "lot"], "left").unionByName(staying, allowMissingColumns=True)
-        return save(moved.selectExpr("id", "size", "coalesce(granted, group) AS group"))
+        return save(moved.selectExpr("id", "size", "coalesce(granted, group) AS group", "group AS former"))
+
+
+def _options(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+    """A row per node and group that it is in or next to, with its ``bond`` to it and the size of the ``others``."""
+    loads = state.groupBy("group").agg(F.expr("sum(size) AS load"))
+    return adjacency.deliver(lookup(state, loads, "group").hint("merge"), ["group"]).agg(
+        F.expr(f"sum(if({OWN}, 0, weight)) AS bond"),
+        F.expr(f"max({OWN}) AS is_home"),
+        F.expr(f"max(if({OWN}, size, dst_size)) AS size"),
+        F.expr(f"coalesce(max(if({OWN}, weight, dst_volume)), 0) AS volume"),
+        F.expr(f"min(load - if({OWN}, size, 0)) AS others"),
+    )
+
+
+class _ShardBonds:
+    """The weight of each vertex's edges into each shard. It stays in place, and only vertices that move send."""
+
+    def __init__(self, adjacency: Adjacency, state: DataFrame):
+        self._adjacency = adjacency
+        self._table: Saved | None = None
+        self._add(materialize(state.selectExpr("id", "group", "1 AS sign")))
+
+    def move(self, granted: DataFrame) -> None:
+        """Take vertices from their ``former`` shard to their ``group``."""
+        self._add(granted.where("group <> former").selectExpr("id", "stack(2, group, 1, former, -1) AS (group, sign)"))
+
+    def options(self) -> DataFrame:
+        """The rows that ``_options`` gives for the present state."""
+        bonds = self._table.frame
+        loads = bonds.groupBy("group").agg(F.expr("sum(member) AS load"))
+        return bonds.join(F.broadcast(loads), "group").selectExpr(
+            "id",
+            "group",
+            "bond",
+            "member > 0 AS is_home",
+            "1L AS size",
+            "sum(bond) OVER (PARTITION BY id) AS volume",
+            "load - member AS others",
+        )
+
+    def _add(self, changes: DataFrame) -> None:
+        before, partitions = self._table, self._adjacency.partitions
+        with fixed_partitioning(changes.sparkSession, partitions):
+            terms = self._adjacency.deliver(changes, ["group"]).agg(
+                F.expr(f"sum(if({OWN}, 0, sign * weight)) AS bond"), F.expr(f"sum(if({OWN}, sign, 0)) AS member")
+            )
+            terms = terms.repartition(partitions, "id")
+            totals = (before.frame.unionByName(terms) if before else terms).groupBy("id", "group")
+            bonds = totals.agg(F.expr("sum(bond) AS bond"), F.expr("sum(member) AS member"))
+            self._table = checkpoint(bonds.where("bond > 0 OR member > 0"))
+        if before:
+            before.discard()
 
 
 def _merge_ties(edges: DataFrame) -> Saved:
@@ -158,7 +203,7 @@ def _cluster(mover: _Mover, finest: Adjacency, nodes: DataFrame, ties: Saved) ->
 def _gather(mover: _Mover, adjacency: Adjacency, nodes: DataFrame) -> DataFrame:
     state, saved = nodes.selectExpr("id", "size", "id AS group"), None
     for _ in range(TURNS_PER_LEVEL):
-        wishes = mover.wishes(adjacency, state)
+        wishes = mover.wishes(_options(adjacency, state))
         if saved:
             saved.discard()
         saved = mover.grant(wishes.frame)
@@ -189,10 +234,12 @@ def _place(members: DataFrame, clusters: DataFrame, shards: int, mover: _Mover)
 
 def _refine(mover: _Mover, adjacency: Adjacency, state: DataFrame, weight: int, min_gain: float) -> DataFrame:
     """The state of the smallest cut, of all turns up to the first that gains too little."""
-    best = mover.wishes(adjacency, state)
+    bonds = _ShardBonds(adjacency, state)
+    best = mover.wishes(bonds.options())
     while cut := weight - best.metrics["inside"]:
         moved = mover.grant(best.frame)
-        latest = mover.wishes(adjacency, moved.frame)
+        bonds.move(moved.frame)
+        latest = mover.wishes(bonds.options())
         gain = latest.metrics["inside"] - best.metrics["inside"]
         best, beaten = (latest, best) if gain > 0 else (best, latest)
         moved.discard()

@@ -95,7 +95,7 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
     observed, observation = _observe(frame, metrics)
-    observed.write.parquet(folder.path)
+    observed.write.parquet(folder.path, compression="zstd")
     return Saved(spark.read.schema(frame.schema).parquet(folder.path), observation.get, folder)
 
 
