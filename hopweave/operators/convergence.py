@@ -10,6 +10,7 @@ however large the graph.
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from hopweave.graph import Graph
 from hopweave.operators.coding import CodedGraph
 from hopweave.operators.pagerank import RESET, Walk, rank_links, with_out_weight
 from hopweave.plans.adjacency import OWN, Adjacency, own
+from hopweave.plans.blocks import Rules
 from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT, Supersteps
 
 MAX_ITERATIONS = 1000
@@ -28,6 +30,9 @@ SCALING_SHARE = 0.1
 # Messages are rounded to this many binary digits, which compresses well. The rest stays in the sender's residual.
 MESSAGE_BITS = 5
 
+# While more than this share of the vertices is unsettled, a large graph iterates on blocks. It affects the plan only.
+BUSY_SHARE = 0.05
+
 
 def converged_pagerank(
     graph: Graph,
@@ -60,8 +65,15 @@ def converged_pagerank(
     }
 
     with rank_links(coded.edges) as links:
+
+        def step(ranks: DataFrame) -> DataFrame:
+            rows = measured["rows"]
+            # Blocks are sized by their edges, so they must not be outnumbered by vertices.
+            busy = measured["unsettled"] > BUSY_SHARE * rows and rows <= links.lanes.edge_count
+            return _push(links, ranks, reset, threshold, busy)
+
         state = links.deliver(with_out_weight(links, vertices).fillna({"out_weight": 1.0})).agg(*first)
-        run = Supersteps(state, lambda ranks: _push(links, ranks, reset, threshold), links.partitions, sorted_by=["id"])
+        run = Supersteps(state, step, links.partitions, sorted_by=["id"])
         measured = run.advance(0, **metrics).measured
         progress_mark = math.inf
         while measured["unsettled"]:
@@ -79,12 +91,41 @@ def converged_pagerank(
     return coded.attach(run.state.select("id", rescaled, F.expr("rank AS raw_rank")))
 
 
-def _push(links: Adjacency, state: DataFrame, reset: float, threshold: float) -> DataFrame:
-    """``state`` a few iterations later. Only the vertices that send or receive in them are shuffled.
+def _push(links: Adjacency, state: DataFrame, reset: float, threshold: float, busy: bool = False) -> DataFrame:
+    """``state`` a few iterations later.
 
-    Their rows hold what they have ``sent`` per unit of outgoing weight, and what they have ``received``.
+    The iterations add up what each vertex has ``sent`` per unit of outgoing weight, and what it has ``received``.
     """
     residual = f"(residual - sent * out_weight + {1 - reset!r}D * received)"
+    if busy and links.blocks is not None:
+        start = state.selectExpr("id", "out_weight", "residual", "0D AS sent", "0D AS received")
+        moved = links.blocks.run(start, _push_rules(reset, threshold), STEPS_PER_CHECKPOINT)
+    else:
+        moved = _push_rows(links, state, residual, threshold)
+    merged = state.join(moved.select("id", "sent", "received"), "id", "left").fillna({"sent": 0.0, "received": 0.0})
+    return merged.selectExpr("id", "out_weight", "rank + sent * out_weight AS rank", f"{residual} AS residual")
+
+
+def _push_rules(reset: float, threshold: float) -> Rules:
+    """The arithmetic of ``_push_rows``, on arrays."""
+    splitter = float(2 ** (53 - MESSAGE_BITS) + 1)
+
+    def send(state: np.ndarray) -> np.ndarray:
+        out_weight, earlier, sent, received = state
+        residual = earlier - sent * out_weight + (1 - reset) * received
+        due = np.where(np.abs(residual) > threshold, residual / out_weight, 0.0)
+        share = due * splitter - (due * splitter - due)
+        sent += share
+        return share[None]
+
+    def receive(state: np.ndarray, inbox: np.ndarray, step: int) -> None:
+        state[3] += inbox[0]
+
+    return Rules((4, 1), np.float64(0), np.add, send, np.multiply, receive)
+
+
+def _push_rows(links: Adjacency, state: DataFrame, residual: str, threshold: float) -> DataFrame:
+    """``(id, sent, received)`` for the vertices that send or receive, which are the only ones shuffled."""
     due = f"if(abs({residual}) > {threshold!r}D, {residual} / out_weight, 0D) AS due"
     # Veltkamp's splitting keeps the leading digits of a double.
     widened = f"due * {2 ** (53 - MESSAGE_BITS) + 1}D"
@@ -98,8 +139,7 @@ def _push(links: Adjacency, state: DataFrame, reset: float, threshold: float) ->
         shares = senders.selectExpr("id", "sent", "received", due).withColumn("share", share)
         moved = links.deliver(shares, sends="share <> 0").agg(*totals)
         senders = moved.join(state, "id")
-    merged = state.join(moved, "id", "left").fillna({"sent": 0.0, "received": 0.0})
-    return merged.selectExpr("id", "out_weight", "rank + sent * out_weight AS rank", f"{residual} AS residual")
+    return moved
 
 
 def _balance(state: DataFrame, mean_residual: float, reset: float) -> DataFrame:

@@ -10,17 +10,22 @@ so a vertex with very many incoming edges receives one row per task.
 
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from hopweave.plans.blocks import Blocks
 from hopweave.plans.partitioning import MESSAGE_BYTES, Lanes, fixed_partitioning
 from hopweave.plans.scratch import joins_saved
 
 # True on the row in which a vertex meets its own state, as opposed to a neighbour's.
 OWN = "(dst IS NULL)"
 
+# On fewer edges, starting Python workers costs more than the smaller shuffles of blocks save.
+MIN_EDGES_FOR_BLOCKS = 20_000
+
 
 def own(column: str) -> str:
     """The aggregate that carries a vertex's own ``column`` through a superstep."""
@@ -69,6 +74,23 @@ class Adjacency:
         names = {theirs: ours for ours, theirs in self._keys.items()}
         return self._table.where(OWN).drop("dst", "_edge_lane").withColumnsRenamed(names)
 
+    @property
+    def edges(self) -> DataFrame:
+        """The merged edges."""
+        names = {self._keys[layer]: layer for layer in self.layers}
+        return self._table.where(f"NOT {OWN}").drop("_edge_lane").withColumnsRenamed(names)
+
+    @cached_property
+    def blocks(self) -> Blocks | None:
+        """The edges, with a whole number as ``weight``, as ``Blocks``. None if they are few or of unsuitable types."""
+        kinds = [kind for _, kind in self.edges.select("src", "dst", *self.layers).dtypes]
+        if self.lanes.edge_count < MIN_EDGES_FOR_BLOCKS or kinds != ["bigint"] * 2 + ["boolean"] * len(self.layers):
+            return None
+        with fixed_partitioning(self._table.sparkSession, self.partitions):
+            blocks = Blocks(self.edges, self.layers, self.lanes.edge_count, self.partitions)
+        self._held.callback(blocks.release)
+        return blocks
+
     def follow(self, senders: DataFrame) -> DataFrame:
         """One row per sender and outgoing edge, with the edge's ``dst`` and attributes added."""
         joined = self._on_lanes(senders).join(self._table.where(f"NOT {OWN}"), F.expr(self._match))

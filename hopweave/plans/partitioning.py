@@ -42,6 +42,7 @@ class Lanes:
         spark = edges.sparkSession
         degrees = edges.groupBy(end).count()
         total, largest = counted or degrees.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        self.edge_count = total
         wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total * message_bytes / BYTES_PER_PARTITION))
         self.partitions = min(wanted, shuffle_partitions(spark))
 
