@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hopweave.operators.cost_search import CostSearch
 from hopweave.operators.edges import reverse_edges
 from hopweave.operators.relaxation import Relaxation
 from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, zero_cost
@@ -173,4 +174,4 @@ def _searches(
     for page in distinct_pages(depots, "id", DEPOTS_PER_RUN):
         starts = [F.when(F.col("id") == depot, zero).alias(f"value_{slot}") for slot, depot in enumerate(page)]
         seeds = depots.select("id", *adjacency.layers, *starts)
-        yield page, Relaxation(adjacency, seeds, ADD_WEIGHT, count_hops=count_hops).settle().values
+        yield page, CostSearch(adjacency, seeds, count_hops).settle().values

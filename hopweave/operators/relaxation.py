@@ -143,9 +143,16 @@ class Relaxation(Supersteps):
         improved = offered.join(rested, self._keys, "left").where(" OR ".join(better.values()))
         return improved.withColumns(kept).select(*offered.columns, F.expr("rested_active IS NULL AS added"))
 
-    def _advance_all(self, times: int) -> Self:
+    @property
+    def _may_rest(self) -> bool:
+        return 0 < self.measured["active"] <= FRONTIER_SHARE * self.measured["rows"]
+
+    def _move_all(self, times: int) -> None:
         super().advance(times, active=F.count_if("active"))
-        if 0 < self.measured["active"] <= FRONTIER_SHARE * self.measured["rows"]:
+
+    def _advance_all(self, times: int) -> Self:
+        self._move_all(times)
+        if self._may_rest:
             self._resting, self._resting_rows = self.state, self.measured["rows"]
             active = self.state.where("active")
             self._frontier = Supersteps(active, self.frontier_step, self._partitions, self._keep_history)

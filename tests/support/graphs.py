@@ -32,3 +32,12 @@ def planted_groups(seed, groups=4, size=60, inside=4, outside=0.4):
     rng, count = random.Random(seed), groups * size
     edges = [(vertex, vertex // size * size + rng.randrange(size)) for vertex in range(count) for _ in range(inside)]
     return edges + [(rng.randrange(count), rng.randrange(count)) for _ in range(int(outside * count))]
+
+
+def busy_roads(seed, vertices=1500):
+    """A network that is searched on blocks: ids of both signs and any size, a hub 0, ties and extreme weights."""
+    rng = random.Random(seed)
+    ids = [0, 1, 2, -(2**63), 2**63 - 1, *(rng.getrandbits(64) - 2**63 for _ in range(vertices - 5))]
+    weights = [0, *range(1, 40), 2**31 - 1]
+    edges = [(rng.choice(ids), rng.choice(ids), rng.choice(weights)) for _ in range(20_000)]
+    return edges + [(0, rng.choice(ids), rng.randint(20, 60)) for _ in range(8000)]
