@@ -54,8 +54,8 @@ def price_short_routes(edges: DataFrame, requests: DataFrame) -> DataFrame:
 
     middle = lookup(legs, first.groupBy(F.expr("dst AS src")).agg(F.expr("count(1) AS before")), "src")
     middle = materialize(lookup(middle, last.groupBy(F.expr("src AS dst")).agg(F.expr("count(1) AS after")), "dst"))
-    outward = _partial_routes(pairs, first, middle.where("before <= after"))
-    homeward = _partial_routes(reverse_edges(pairs), reverse_edges(last), reverse_edges(middle.where("before > after")))
+    outward = _partial_routes(pairs, first, middle.where("before <= after"), last)
+    homeward = _partial_routes(*map(reverse_edges, (pairs, last, middle.where("before > after"), first)))
 
     routes = meeting_points(pairs, outward.toDF("src", "via", "head"), homeward.toDF("dst", "via", "tail"))
     best = routes.groupBy("src", "dst").agg(F.expr(f"min({_BEST_JOINT}) AS best"))
@@ -73,13 +73,20 @@ _BEST_JOINT = "least({})".format(
 )
 
 
-def _partial_routes(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
-    """Per source and vertex, the least costs over no edge, a ``first`` edge, and a ``first`` and a ``second``."""
+def _partial_routes(pairs: DataFrame, first: DataFrame, second: DataFrame, last: DataFrame) -> DataFrame:
+    """Per source and vertex, the least costs over no edge, a ``first`` edge, and a ``first`` and a ``second``.
+
+    Two edges are only of use if a ``last`` edge leads on to a destination of their source. Each source has a one-word
+    Bloom filter of the vertices where that is so, which rules out most of the others before they are shuffled.
+    """
+    bit = "shiftleft(1L, hash(string({})) & 63)"
+    entries = last.groupBy("dst").agg(F.expr(f"bit_or({bit.format('src')}) AS useful"))
+    filters = lookup(pairs, entries, "dst").groupBy("src").agg(F.expr("bit_or(useful) AS useful"))
     two_legs = lookup(
-        first.selectExpr("src", "dst AS stop", "weight"),
+        lookup(first, filters, "src").selectExpr("src", "dst AS stop", "weight", "useful"),
         second.selectExpr("src AS stop", "dst", "weight AS onward"),
         "stop",
-    )
+    ).where(f"(useful & {bit.format('dst')}) <> 0")
     routes = (
         first.selectExpr("src", "dst", "weight AS cost", "1 AS hops")
         .union(two_legs.selectExpr("src", "dst", "weight + onward", "2"))
