@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hopweave.operators.components import strong_components
 from hopweave.operators.construction import graph_of_edges
+from hopweave.operators.cost_search import CostSearch
 from hopweave.operators.paths import find_roots
 from hopweave.operators.relaxation import Relaxation
 from hopweave.operators.route_variants import start_at
@@ -20,7 +21,7 @@ from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT
 def routing_table(edges: DataFrame, source: Any) -> DataFrame:
     """``(id, cost, pred)`` for the ids that ``source`` reaches. All weights must be zero or more."""
     with cheapest_edges(edges) as adjacency:
-        search = Relaxation(adjacency, start_at(edges, source), ADD_WEIGHT, count_hops=True).settle()
+        search = CostSearch(adjacency, start_at(edges, source), count_hops=True).settle()
         return predecessors(adjacency, search.values).select("id", "cost", "pred")
 
 
@@ -38,7 +39,7 @@ def refresh_routing_table(stored: DataFrame, edges: DataFrame, source: Any) -> D
 
     with cheapest_edges(edges) as adjacency:
         seeds = standing.selectExpr("id", "cost AS value")
-        search = Relaxation(adjacency, seeds, ADD_WEIGHT, count_hops=True).settle()
+        search = CostSearch(adjacency, seeds, count_hops=True).settle()
         found = predecessors(adjacency, search.values)
     kept = standing.selectExpr("id", "pred AS kept_pred")
     return found.join(kept, "id", "left").selectExpr("id", "cost", "coalesce(pred, kept_pred) AS pred")
