@@ -93,14 +93,18 @@ def rank_stored_graph(
         load_link_graph(spark, data_dir, articles, links, graph_dir)
     tables = [VersionedTable(spark, f"{graph_dir}/{name}").read() for name in ("vertices", "edges")]
     graph = Graph(*tables, complete=True)
-
-    ranked, iterations = stability.stable_pagerank(graph, k, reset)
-    vertices = output.table("ranked_vertices").write(ranked)
-    edges = output.table("weighted_links").write(ranks.link_shares(graph.edges))
+    coded = CodedGraph(graph.with_edges(graph.edges.select("src", "dst")))
+
+    # Links are ranked and weighed by their codes, and get their text ids back together with the ranks.
+    ranked, iterations = stability.stable_pagerank(Graph(coded.ids, coded.edges, complete=True), k, reset)
+    vertices = materialize(coded.attach(ranked.selectExpr("id", "id AS _link_end", "pagerank")))
+    output.table("ranked_vertices").write(vertices.drop("_link_end"))
+    ends = vertices.selectExpr("_link_end AS id", "id AS name", "pagerank AS rank")
+    named = lookup_ends(ranks.link_shares(coded.edges), ends)
+    edges = materialize(named.selectExpr("src_name AS src", "dst_name AS dst", "weight", "src_rank", "dst_rank"))
+    output.table("weighted_links").write(edges.select("src", "dst", "weight"))
     output.note(iterations_sentence(iterations, k))
-    return lookup_ends(edges, vertices.selectExpr("id", "pagerank AS rank")).selectExpr(
-        "src", "dst", "weight", "src_rank", "dst_rank", f"{iterations}L AS iterations"
-    )
+    return edges.selectExpr("*", f"{iterations}L AS iterations")
 
 
 def stable_iterations(

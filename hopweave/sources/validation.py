@@ -28,8 +28,10 @@ def check_vertex_lines(lines: DataFrame) -> DataFrame:
 def check_edge_lines(lines: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(line, src, dst, outcome)`` per line. A line is loaded if both its ends are among ``vertices``."""
     known = vertices.selectExpr("id", "true AS known")
-    return lookup_ends(split_lines(lines, "src", "dst"), known, "left").selectExpr(
-        "line",
+    # A line that has both its fields is put together again after the joins, instead of being shuffled beside them.
+    fields = split_lines(lines, "src", "dst").withColumn("line", F.expr("if(src IS NULL, line, NULL)"))
+    return lookup_ends(fields, known, "left").selectExpr(
+        "coalesce(line, src || '\\t' || dst) AS line",
         "src",
         "dst",
         """CASE WHEN src IS NULL THEN 'malformed'
