@@ -19,6 +19,9 @@ from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.joins import lookup, lookup_ends
 from hopweave.plans.scratch import materialize, save
 
+# From this many edge ends on, the strong component of the busiest vertex is taken out first. It affects the plan only.
+MIN_ENDS_FOR_PIVOT = 10_000
+
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component_id, component_size)``, ignoring direction. A component is named by its smallest id."""
@@ -107,13 +110,20 @@ def _strong_groups(edges: DataFrame) -> DataFrame:
     Each pass finds the smallest priority upstream and downstream of every vertex. Where the two are
     equal, the vertex is in the component of that priority's owner. An edge between vertices that
     differ in either lies on no cycle, so the rest of the graph falls apart for the next pass.
+
+    Most edges of a large graph tend to lie in one component, in which priorities would overtake one
+    another many times. So the first pass spreads only that of the busiest vertex, once over each edge.
     """
     found, rest = [], None
     edges = edges.where("src <> dst")
     while True:
-        with Adjacency(both_directions(edges), ["forward"]) as adjacency:
+        with Adjacency(both_directions(edges), ["forward"], degree=F.count("*")) as adjacency:
             # Only a vertex with both incoming and outgoing edges can be on a cycle.
-            passable = adjacency.sources.groupBy("id").count().where("count = 2")
+            sides = adjacency.sources.groupBy("id").agg(F.expr("count(1) AS sides"), F.expr("min(degree) AS degree"))
+            passable = sides.where("sides = 2")
+            pivot_only = not found and adjacency.lanes.edge_count >= MIN_ENDS_FOR_PIVOT
+            if pivot_only:
+                passable = materialize(passable.orderBy(F.desc("degree"), "id").limit(1))
             seeds = passable.selectExpr("id", "xxhash64(id) AS value", "explode(array(true, false)) AS forward")
             spread = Relaxation(adjacency, seeds).settle()
         marks = materialize(
@@ -123,8 +133,13 @@ def _strong_groups(edges: DataFrame) -> DataFrame:
             )
         )
         found.append(marks.where("upstream = downstream").selectExpr("id", "upstream AS group"))
-        undecided = lookup_ends(edges, marks.where("upstream <> downstream"))
-        alike = undecided.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+        if pivot_only:
+            alike = edges
+            for end in ("src", "dst"):
+                alike = lookup(alike, found[0].selectExpr(f"id AS {end}"), end, "left_anti")
+        else:
+            undecided = lookup_ends(edges, marks.where("upstream <> downstream"))
+            alike = undecided.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
         searched, rest = rest, save(alike.select("src", "dst"))
         spread.discard()
         if searched:

@@ -59,17 +59,12 @@ def negative_cycles(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("src", "dst", "weight").where("weight IS NOT NULL")
     members = strong_components(graph_of_edges(edges), flag_closed=False)
-    inside = materialize(
-        lookup_ends(edges, members)
-        .where("src_component_id = dst_component_id")
-        .selectExpr("src", "dst", "weight", "src_component_id AS component_id", "src_component_size AS component_size")
-    )
-    negative = inside.where("weight < 0")
+    negative = materialize(_inside(edges.where("weight < 0"), members))
     suspects = materialize(negative.groupBy("component_id", "component_size").agg(F.expr("count(1) AS negative_edges")))
     seeds = negative.select(F.expr("src AS id"), "component_id", zero_cost(edges).alias("value")).distinct()
 
     proven = [suspects.select("component_id").limit(0)]
-    searched = lookup(inside, suspects.select("component_id"), "component_id")
+    searched = _inside(edges, lookup(members, suspects.select("component_id"), "component_id"))
     with cheapest_edges(searched, ["component_id"], allow_negative=True) as adjacency:
         # A negative cycle has a start from which the running total stays below 0, so no other offer matters.
         search = Relaxation(adjacency, seeds, ADD_WEIGHT, allowed=f"{ADD_WEIGHT} < 0", count_hops=True)
@@ -81,3 +76,12 @@ def negative_cycles(edges: DataFrame) -> DataFrame:
                 search.resume_from(materialize(lookup(search.state, proven[-1], "component_id", "left_anti")))
     flags = reduce(DataFrame.union, proven).selectExpr("component_id", "true AS negative_cycle")
     return suspects.join(flags, "component_id", "left").fillna({"negative_cycle": False})
+
+
+def _inside(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The edges with both ends in one component of ``members``, with its id and size."""
+    return (
+        lookup_ends(edges, members)
+        .where("src_component_id = dst_component_id")
+        .selectExpr("src", "dst", "weight", "src_component_id AS component_id", "src_component_size AS component_size")
+    )
