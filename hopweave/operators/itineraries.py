@@ -2,17 +2,22 @@
 
 Only the requested destinations are traced, each once. In every pass all stops known so far jump back by as many
 edges as they span, so the passes grow with the logarithm of the longest route and no row holds a whole route.
+Before that, the table is narrowed to the vertices that a requested route can pass.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.graph import require_columns
+from hopweave.operators.depots import push_amounts
 from hopweave.plans.joins import lookup
 from hopweave.plans.scratch import materialize, save
 
 STOP = ["src", "id"]
 
+# Narrowing takes a superstep per edge, so it keeps all vertices from this depth on. It affects the plan only.
+NARROWED_HOPS = 30
+
 
 def itineraries(routing: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, position, id, cost)`` per stop of each request ``(request_id, src, dst)``, from 1 at ``src``.
@@ -20,8 +25,8 @@ def itineraries(routing: DataFrame, requests: DataFrame) -> DataFrame:
     ``routing`` is a result of ``routing_tables``, or of ``shortest_path_tree``, whose source is then the only depot.
     A request gives no row unless its ``src`` is a depot that reaches its ``dst``, and one row if the two are equal.
     """
-    table = _by_origin(routing)
     wanted = requests.selectExpr("src", "dst AS id").distinct()
+    table = _narrowed(_by_origin(routing), wanted)
     ends = save(
         table.join(wanted, STOP, "left_semi").selectExpr("src", "id AS dst", "id", "hops + 1 AS position"),
         longest=F.expr("coalesce(max(position), 0)"),
@@ -45,6 +50,19 @@ def itineraries(routing: DataFrame, requests: DataFrame) -> DataFrame:
     return routes.select("request_id", "position", "id", "cost")
 
 
+def _narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A part of ``table`` that has every stop on the routes to the ``wanted`` vertices."""
+    starts = wanted.union(table.where(f"hops = {NARROWED_HOPS}").select(*STOP))
+    legs = table.where(f"pred IS NOT NULL AND hops <= {NARROWED_HOPS}")
+    passed = push_amounts(
+        legs.selectExpr("src AS depot_id", "id AS src", "pred AS dst"),
+        starts.selectExpr("src AS depot_id", "id", "1L AS amount"),
+    )
+    shallow = F.expr(f"coalesce(hops < {NARROWED_HOPS}, false)")
+    on_route = table.where(shallow).join(starts.union(passed.select("depot_id", "id")), STOP, "left_semi")
+    return materialize(on_route.unionByName(table.where(~shallow)))
+
+
 def _by_origin(routing: DataFrame) -> DataFrame:
     """The reached vertices, with the start of their route as ``src``."""
     columns = ["id", "cost", "hops", "pred"]
