@@ -14,11 +14,11 @@ from hopweave.operators.cost_search import CostSearch
 from hopweave.operators.edges import reverse_edges
 from hopweave.operators.relaxation import Relaxation
 from hopweave.operators.shortest import ADD_WEIGHT, cheapest_edges, zero_cost
-from hopweave.plans.adjacency import OWN, Adjacency
+from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.joins import lookup
 from hopweave.plans.ordering import distinct_pages
-from hopweave.plans.scratch import materialize
-from hopweave.plans.supersteps import Supersteps
+from hopweave.plans.scratch import materialize, save
+from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT, Supersteps
 
 DEPOTS_PER_RUN = 12
 
@@ -124,27 +124,28 @@ def depot_betweenness(edges: DataFrame, depots: DataFrame) -> DataFrame:
 def push_amounts(legs: DataFrame, amounts: DataFrame) -> DataFrame:
     """Send ``amounts(depot_id, id, amount)`` down every path of each depot's acyclic ``legs(depot_id, src, dst)``.
 
-    Returns ``(depot_id, id, received)`` with the total for each vertex at which anything arrives. At
-    each checkpoint the totals so far are set aside, and only the amounts still under way go on.
+    Returns ``(depot_id, id, received)`` with the total for each vertex at which anything arrives. Only
+    amounts under way are shuffled: what has arrived stays where it is.
     """
-    arriving = F.expr(f"sum(if({OWN}, NULL, amount)) AS amount")
-    received = F.expr(f"sum(if({OWN}, received, amount)) AS received")
     arrivals = []
-
-    def under_way(state: DataFrame) -> DataFrame:
-        nothing = F.lit(None).cast(amounts.schema["amount"].dataType)
-        return state.where("amount IS NOT NULL").select("id", "depot_id", "amount", nothing.alias("received"))
-
     with Adjacency(legs, ["depot_id"]) as adjacency:
 
-        def step(state: DataFrame) -> DataFrame:
-            return adjacency.deliver(state, sends="amount IS NOT NULL").agg(arriving, received)
+        def steps(wave: DataFrame) -> DataFrame:
+            waves = []
+            for step in range(1, STEPS_PER_CHECKPOINT + 1):
+                arriving = adjacency.follow(wave).groupBy(F.expr("dst AS id"), "depot_id")
+                wave = arriving.agg(F.expr("sum(received) AS received"))
+                waves.append(wave.withColumn("moving", F.lit(step == STEPS_PER_CHECKPOINT)))
+            return reduce(DataFrame.union, waves)
 
-        run = Supersteps(under_way(amounts), step, adjacency.partitions, keep_history=True)
+        starts = amounts.selectExpr("id", "depot_id", "amount AS received", "amount IS NOT NULL AS moving")
+        run = Supersteps(starts, steps, adjacency.partitions, keep_history=True)
         while not arrivals or run.measured["moving"]:
-            run.advance(moving=F.count("amount"))
-            arrivals.append(run.state.where("received IS NOT NULL"))
-            run.state = under_way(run.state)
+            # Spark shares a wave's shuffle among the later waves if they start from a table, but not from a checkpoint.
+            under_way = save(run.state.where("moving").drop("moving"))
+            run.state = under_way.frame
+            arrivals.append(run.advance(1, moving=F.count_if("moving")).state)
+            under_way.discard()
     return reduce(DataFrame.union, arrivals).groupBy("depot_id", "id").agg(F.expr("sum(received) AS received"))
 
 
