@@ -30,7 +30,7 @@ def edge_loads(edges: DataFrame, depots: DataFrame, requests: DataFrame) -> Data
     stop = ["depot_id", "id"]
     trees = materialize(routing_tables(edges, depots).where("pred IS NOT NULL").select(*stop, "pred"))
     demand = requests.groupBy(F.expr("src AS depot_id"), F.expr("dst AS id")).agg(F.expr("count(1) AS amount"))
-    ending = demand.join(trees, stop, "left_semi")
+    ending = lookup(demand, depots.selectExpr("id AS depot_id"), "depot_id", "left_semi")
     passing = push_amounts(trees.selectExpr("depot_id", "id AS src", "pred AS dst"), ending)
     return (
         trees.join(ending.union(passing), stop)
