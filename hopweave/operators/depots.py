@@ -22,6 +22,10 @@ from hopweave.plans.supersteps import STEPS_PER_CHECKPOINT, Supersteps
 
 DEPOTS_PER_RUN = 12
 
+# All costs are summed up in at most this many sketches per depot. One task merges a depot's sketches, in a time that
+# grows much faster than their number. The rank error does not depend on it.
+SKETCHES_PER_DEPOT = 24
+
 
 def depot_costs(edges: DataFrame, depots: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
     """``(depot_id, id, cost)``: the least cost from each depot to each id that it reaches.
@@ -98,7 +102,8 @@ def service_areas(edges: DataFrame, depots: DataFrame) -> DataFrame:
 def cost_percentiles(costs: DataFrame, percents: tuple[int, ...], accuracy: int = 10_000) -> DataFrame:
     """``(depot_id, pct, reached, cost)`` from ``depot_costs``, with a rank error of at most 1 / ``accuracy``."""
     fractions = [percent / 100 for percent in percents]
-    summary = costs.groupBy("depot_id").agg(
+    by_depot = costs.coalesce(SKETCHES_PER_DEPOT).groupBy("depot_id")
+    summary = by_depot.agg(
         F.expr("count(1) AS reached"),
         F.lit(list(percents)).alias("pct"),
         F.percentile_approx("cost", fractions, accuracy).alias("cost"),

@@ -112,19 +112,23 @@ class Adjacency:
         """Merge parallel edges and add to each source a row without ``dst``, which carries its own state."""
         keys, lane_keys = list(self._keys.values()), list(self._lane_keys.values())
         edges = edges.withColumnsRenamed({layer: self._keys[layer] for layer in self.layers})
+
+        def merge(rows: DataFrame, by: list[str]) -> DataFrame:
+            rows = rows.withColumn("dst", F.expr("explode(array(dst, NULL))"))
+            if kept:
+                rows = rows.withColumns({name: F.expr(f"if({OWN}, NULL, `{name}`)") for name in kept})
+            if merged:
+                return rows.groupBy(*by, "dst", *kept).agg(*(column.alias(name) for name, column in merged.items()))
+            return rows.select(*by, "dst", *kept).distinct()
+
+        # Only a hub is too large for a task, so for all other sources one shuffle serves the merge as well.
         if not self.lanes.hubs:
-            # No source is too large for a task, so this one shuffle serves the merge as well.
-            edges = edges.repartition(self.partitions, *keys)
-        edges = edges.withColumn("dst", F.expr("explode(array(dst, NULL))"))
-        if kept:
-            edges = edges.withColumns({name: F.expr(f"if({OWN}, NULL, `{name}`)") for name in kept})
-        if merged:
-            table = edges.groupBy(*keys, "dst", *kept).agg(*(column.alias(name) for name, column in merged.items()))
-        else:
-            table = edges.select(*keys, "dst", *kept).distinct()
-        if self.lanes.hubs:
-            lane = F.when(F.expr(OWN), 0).otherwise(self.lanes.pick("src", "dst"))
-            table = table.withColumn("_edge_lane", lane).repartition(self.partitions, *lane_keys)
+            return merge(edges.repartition(self.partitions, *keys), keys).sortWithinPartitions(*keys)
+        from_hub, lane = F.col("src").isin(list(self.lanes.hubs)).eqNullSafe(True), self.lanes.pick("src", "dst")
+        others = edges.where(~from_hub).withColumn("_edge_lane", lane).repartition(self.partitions, *lane_keys)
+        hubs = merge(edges.where(from_hub), keys).withColumn("_edge_lane", F.when(F.expr(OWN), 0).otherwise(lane))
+        # Both parts are partitioned alike, so Spark unites them partition by partition.
+        table = hubs.repartition(self.partitions, *lane_keys).unionByName(merge(others, lane_keys))
         return table.sortWithinPartitions(*lane_keys)
 
     def _on_lanes(self, state: DataFrame) -> DataFrame:

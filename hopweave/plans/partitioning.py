@@ -17,6 +17,9 @@ MESSAGE_BYTES = 128
 # Lanes this much smaller than a partition even out over the partitions that they hash to.
 LANES_PER_SHARE = 4
 
+# Hubs are looked for in this many hash buckets of vertices per partition. It affects the plan only.
+BUCKETS_PER_SHARE = 16
+
 # Per session and setting: the session's own value under the key None, then the value of each open block.
 _overrides: dict[tuple[int, str], dict[object, str | None]] = {}
 _overrides_lock = threading.Lock()
@@ -40,14 +43,18 @@ class Lanes:
         self, edges: DataFrame, end: str, message_bytes: int = MESSAGE_BYTES, counted: tuple[int, int] | None = None
     ):
         spark = edges.sparkSession
-        degrees = edges.groupBy(end).count()
-        total, largest = counted or degrees.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        bucket = F.pmod(F.xxhash64(end), F.lit(BUCKETS_PER_SHARE * shuffle_partitions(spark)))
+        sizes = {} if counted else dict(edges.groupBy(bucket).count().collect())
+        total, largest = counted or (sum(sizes.values()), max(sizes.values(), default=0))
         self.edge_count = total
         wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total * message_bytes / BYTES_PER_PARTITION))
         self.partitions = min(wanted, shuffle_partitions(spark))
 
         share = math.ceil(total / self.partitions)
-        hubs = degrees.where(f"count > {share}").collect() if largest > share else []
+        if not counted:
+            # Only a bucket with more than a share can hold a hub, so no other degrees are shuffled.
+            edges = edges.where(bucket.isin([number for number, size in sizes.items() if size > share]))
+        hubs = edges.groupBy(end).count().where(f"count > {share}").collect() if largest > share else []
         self.hubs = {vertex: LANES_PER_SHARE * 2 ** math.ceil(math.log2(degree / share)) for vertex, degree in hubs}
 
     @classmethod
